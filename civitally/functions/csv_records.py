@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civitally.functions.text import blank_to_null
+from civitally.schemas import column_names
+
 # Possessive throughout, so that a match takes linear time and no stack however long the record.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?>"{QUOTED_TEXT}"|[^",\r\n]*+)'
@@ -32,8 +35,13 @@ def field_count(record: Column) -> Column:
 
 
 def parse_fields(record: Column, schema: str) -> Column:
-    """A sound record as a struct of the declared schema; empty fields are null."""
-    return F.from_csv(record, schema, {"escape": '"'})
+    """A sound record as a struct of the declared text schema; empty fields are null."""
+    names = F.split(F.lit(",".join(column_names(schema))), ",")
+    named = F.map_from_arrays(names, F.transform(split_fields(record), blank_to_null))
+    # Spark's parser is twice as fast as the pattern, but keeps two code points for its own use.
+    misleads_parser = record.contains(chr(0)) | record.contains(chr(0xFFFF))
+    parsed = F.from_csv(record, schema, {"escape": '"'})
+    return F.when(misleads_parser, F.from_json(F.to_json(named), schema)).otherwise(parsed)
 
 
 def split_fields(record: Column) -> Column:

@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from civitally.functions.times import week_start
 from civitally.models.forecast import FORECAST_DAYS, PRODUCTION, dated_forecast, forecast_fit
 from civitally.operators.joins import join_null_safe
 from civitally.operators.series import DateSpan, date_span, distinct_days, fill_calendar
+from civitally.storage.scratch import small_frame
 
 # How many requests' worth of trust a segment's long-run share gets against its recent one.
 _LONG_RUN_WEIGHT = 20
@@ -44,16 +44,12 @@ def smoothed_forecast(
     or filled with zeros. Days on which no series has a row are missed loads and are skipped.
     """
     days = distinct_days(counts, "day")
-    weights = pa.table(
-        {
-            "day": pa.array(days, pa.date32()),
-            "weights": pa.array(smoothing_weights(days, rate).tolist(), pa.list_(pa.float64())),
-        }
-    )
+    per_day = zip(days, smoothing_weights(days, rate).tolist())
+    weights = small_frame(counts.sparkSession, per_day, "day date, weights array<double>")
     week = ", ".join(f"sum(requests_count * weights[{weekday}])" for weekday in range(7))
     last = F.lit(max(days, default=None)).cast("date")
     return (
-        counts.join(counts.sparkSession.createDataFrame(weights), "day")
+        counts.join(weights, "day")
         .groupBy(*keys)
         .agg(F.expr(f"array({week}) AS week"))
         .withColumn("forecast_date", F.explode(F.sequence(last + 1, last + periods)))

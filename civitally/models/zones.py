@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from civitally.functions.geo import (
     nearest_site,
 )
 from civitally.operators.centres import weighted_points
+from civitally.storage.scratch import small_frame
 
 ZONES = 20
 
@@ -32,14 +32,9 @@ _TRIES = 8
 _SETTLED_METRES = 60.0
 _METRES = np.array([METRES_PER_LATITUDE, METRES_PER_LONGITUDE])
 
-_ZONE_ROW = pa.schema(
-    [
-        ("zone_id", pa.int32()),
-        ("centre_latitude", pa.float64()),
-        ("centre_longitude", pa.float64()),
-        ("requests_count", pa.int64()),
-        ("rms_metres", pa.float64()),
-    ]
+_ZONE_SCHEMA = (
+    "zone_id int, centre_latitude double, centre_longitude double, requests_count bigint, "
+    "rms_metres double"
 )
 
 Site = tuple[float, float]
@@ -63,15 +58,14 @@ def fit_zones(requests: DataFrame, zones: int = ZONES) -> DataFrame:
         restarts = [(stray.latitude, stray.longitude)] * (len(sites) - len(found))
         sites = sorted([(zone.latitude, zone.longitude) for zone in found] + restarts)
     rows = [(zone.site + 1, *sites[zone.site], zone.weight, zone.rms_metres) for zone in found]
-    table = pa.Table.from_pylist([dict(zip(_ZONE_ROW.names, row)) for row in rows], _ZONE_ROW)
-    return requests.sparkSession.createDataFrame(table)
+    return small_frame(requests.sparkSession, rows, _ZONE_SCHEMA)
 
 
 def assign_zones(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the ``zone_id`` of the nearest centre; null for requests that are not located."""
-    sites = [tuple(z) for z in zones.orderBy("zone_id").select(*_ZONE_ROW.names[1:3]).collect()]
-    zone = nearest_site(sites)["site"] + 1 if sites else F.lit(None).cast("int")
-    return requests.withColumn("zone_id", F.when(is_located(), zone))
+    sites = [(zone.centre_latitude, zone.centre_longitude) for zone in sorted(zones.collect())]
+    number = nearest_site(sites)["site"] + 1 if sites else F.lit(None).cast("int")
+    return requests.withColumn("zone_id", F.when(is_located(), number))
 
 
 def _weighted_centre() -> list[Column]:

@@ -31,11 +31,16 @@ def build_from_export(warehouse: Warehouse, folder: str) -> None:
 def build_from_service(warehouse: Warehouse, service: Service, days: Collection[dt.date]) -> None:
     """From the service to raw and typed tables, marts, views and forecast, for some days.
 
-    Ledgers record the days ingested and the days loaded, so a second run does only what is left.
+    Ledgers record the days ingested and the days loaded, so a second run does only what is left:
+    it finishes after a stop, and makes up for days whose fetch had failed.
     """
-    ingested = distinct_days(warehouse.read(tables.INGESTED_FETCHES), "request_date")
-    if missing := set(days) - set(ingested):
-        ingest_days(warehouse, service, missing)
-    run_nights(warehouse, days)
+
+    def unfetched() -> set[dt.date]:
+        ingested = distinct_days(warehouse.read(tables.INGESTED_FETCHES), "request_date")
+        return set(days) - set(ingested)
+
+    if wanted := unfetched():
+        ingest_days(warehouse, service, wanted)
+    run_nights(warehouse, days, incomplete=unfetched())
     rebuilds.publish_location_view(warehouse)
     run_forecast(warehouse)

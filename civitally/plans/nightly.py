@@ -6,7 +6,6 @@ import datetime as dt
 import logging
 from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from civitally.operators.joins import anti_join_new_keys
 from civitally.operators.requests import ClosedRule, parse_requests, where_parsed
 from civitally.operators.series import distinct_days
 from civitally.storage import tables
-from civitally.storage.scratch import materialize
+from civitally.storage.scratch import materialize, small_frame
 from civitally.storage.warehouse import Warehouse, is_one_of
 
 log = logging.getLogger(__name__)
@@ -78,30 +77,32 @@ def catch_up(
 
 
 def run_nights(
-    warehouse: Warehouse, days: Collection[dt.date], raw: DataFrame | None = None
+    warehouse: Warehouse,
+    days: Collection[dt.date],
+    raw: DataFrame | None = None,
+    incomplete: Collection[dt.date] = (),
 ) -> dict[dt.date, int]:
     """Load and refresh those of ``days`` that are not done yet; return the rows added for each.
 
     The outcome is that of one run per day in date order, but the history's keys are scanned once
     for all of them. If ``raw`` says when its rows arrived, a day sees only those that were there
-    at its load time. The job can be stopped at any point and started again.
+    at its load time. Days known to be ``incomplete`` stay due, so that a later run adds what has
+    come since. The job can be stopped at any point and started again.
     """
-    due = sorted(set(days) - set(distinct_days(warehouse.read(tables.LOADED_DAYS), "day")))
-    added = dict.fromkeys(due, 0)
-    if due:
+    ledger = warehouse.read(tables.LOADED_DAYS).groupBy("day").agg(F.bool_or("is_final"))
+    is_done = dict(ledger.collect())
+    added = {day: 0 for day in sorted(days) if not is_done.get(day)}
+    if added:
         load_id = warehouse.next_load_id(tables.LOADED_DAYS)
-        rows = _created_on(warehouse, due, raw)
-        if "arrived_at" in rows.columns:
-            is_late = F.col("arrived_at") >= nightly_load_time(F.col("created_date"))
-            rows = where_parsed(rows, ~F.coalesce(is_late, F.lit(False)))
-        batch = materialize(rows.select(*tables.REQUESTS.columns))
-        unseen = _unseen_by_day(batch, warehouse.read_other_loads(tables.REQUESTS, load_id))
-
-        mark_stale(warehouse, due)
+        batch = materialize(_in_time(_created_on(warehouse, added, raw)))
+        history = warehouse.read_other_loads(tables.REQUESTS, load_id)
+        unseen = _unseen_by_day(batch, history, begun=added.keys() & is_done.keys())
+
+        mark_stale(warehouse, added)
         stored = warehouse.append(tables.REQUESTS, unseen, load_id)
         added.update(stored.groupBy("created_date").count().collect())
-        entries = pa.table({"day": list(added), "rows_added": list(added.values())})
-        warehouse.append(tables.LOADED_DAYS, _small_frame(warehouse, entries), load_id)
+        entries = [(day, count, day not in incomplete) for day, count in added.items()]
+        _append_entries(warehouse, tables.LOADED_DAYS, entries, load_id)
         for day, count in added.items():
             log.info("Loaded %d requests for %s", count, day)
     refresh_stale(warehouse)
@@ -109,9 +110,9 @@ def run_nights(
 
 
 def mark_stale(warehouse: Warehouse, days: Collection[dt.date]) -> None:
-    """Note days whose requests are about to change, so that no stop can leave their marts behind."""
+    """Note days whose requests are about to change, so that no stop leaves their marts behind."""
     if days:
-        warehouse.append(tables.STALE_DAYS, _small_frame(warehouse, pa.table({"day": list(days)})))
+        _append_entries(warehouse, tables.STALE_DAYS, [(day,) for day in days])
 
 
 def refresh_stale(warehouse: Warehouse) -> list[dt.date]:
@@ -123,11 +124,15 @@ def refresh_stale(warehouse: Warehouse) -> list[dt.date]:
     return days
 
 
-def _small_frame(warehouse: Warehouse, table: pa.Table) -> DataFrame:
-    return warehouse.spark.createDataFrame(table).coalesce(1)
+def _append_entries(
+    warehouse: Warehouse, ledger: tables.Table, entries: list[tuple], load_id: str | None = None
+) -> None:
+    warehouse.append(ledger, small_frame(warehouse.spark, entries, ledger.schema), load_id)
 
 
-def _created_on(warehouse: Warehouse, days: Collection[dt.date], raw: DataFrame | None) -> DataFrame:
+def _created_on(
+    warehouse: Warehouse, days: Collection[dt.date], raw: DataFrame | None
+) -> DataFrame:
     """The raw rows created on some days, typed as daily loads type them."""
     if raw is None:
         return parse_requests(warehouse.read_days(tables.RAW_REQUESTS, days), ClosedRule.STATUS)
@@ -135,11 +140,23 @@ def _created_on(warehouse: Warehouse, days: Collection[dt.date], raw: DataFrame
     return where_parsed(requests, is_one_of(F.col("created_date"), days))
 
 
-def _unseen_by_day(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that day-by-day loads would append: a new key's rows of its earliest day only."""
-    keyed = batch.where("unique_key IS NOT NULL")
+def _in_time(requests: DataFrame) -> DataFrame:
+    """The typed columns of the rows that were there when their day's load started."""
+    if "arrived_at" in requests.columns:
+        is_late = F.col("arrived_at") >= nightly_load_time(F.col("created_date"))
+        requests = where_parsed(requests, ~F.coalesce(is_late, F.lit(False)))
+    return requests.select(*tables.REQUESTS.columns)
+
+
+def _unseen_by_day(batch: DataFrame, stored: DataFrame, begun: Collection[dt.date]) -> DataFrame:
+    """The rows that day-by-day loads would append: a new key's rows of its earliest day only.
+
+    Rows without a key always go in, except those that a ``begun`` day has stored already.
+    """
+    keyed, keyless = batch.where("unique_key IS NOT NULL"), batch.where("unique_key IS NULL")
+    if begun:
+        had = stored.where("unique_key IS NULL").where(is_one_of(F.col("created_date"), begun))
+        keyless = keyless.exceptAll(had)
     first_days = keyed.groupBy("unique_key").agg(F.min("created_date").alias("created_date"))
     accepted = anti_join_new_keys(first_days, stored)
-    return keyed.join(accepted, ["unique_key", "created_date"], "left_semi").unionByName(
-        batch.where("unique_key IS NULL")
-    )
+    return keyed.join(accepted, ["unique_key", "created_date"], "left_semi").unionByName(keyless)

@@ -96,7 +96,9 @@ KEYLESS_ARRIVALS = Table("ops", "keyless_arrivals", schemas.RAW_ARRIVALS, by_loa
 INGESTED_FETCHES = Table(
     "ops", "ingested_fetches", "fetch_id bigint, request_date date, rows_added bigint", by_load=True
 )
-LOADED_DAYS = Table("ops", "loaded_days", "day date, rows_added bigint", by_load=True)
+LOADED_DAYS = Table(
+    "ops", "loaded_days", "day date, rows_added bigint, is_final boolean", by_load=True
+)
 STALE_DAYS = Table("ops", "stale_days", "day date", by_load=True)
 
 # Views in the marts layer.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.times import month_start
 from civitally.operators.joins import broadcast_if_small, join_null_safe
-from civitally.session import prepare, setting
+from civitally.session import prepare
 from civitally.storage import folders
 from civitally.storage.scratch import scratch_folder
 from civitally.storage.tables import LOAD_COLUMN, Table
@@ -26,7 +26,6 @@ from civitally.storage.tables import LOAD_COLUMN, Table
 # The load that holds a table's initial rows and everything merged or compacted into it.
 BASE_LOAD = "base"
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A partition's values as text, in the order of the table's layout.
@@ -253,25 +252,24 @@ class Warehouse:
         if table.month_column:
             rows = rows.hint("rebalance", table.month_column)
             rows = rows.sortWithinPartitions(*table.layout, table.dated_by)
-        with setting(rows.sparkSession, _OVERWRITE_MODE, mode):
-            rows.write.insertInto(self.identifier(table), overwrite=True)
+        self.spark.sql(f"{self._insert(table, mode)} SELECT * FROM {{rows}}", rows=rows)
 
     def _clear(self, table: Table, prefix: Partition) -> None:
         """Empty the partitions whose values start with ``prefix``."""
-        name, layout = self.identifier(table), list(table.layout)
         fixed = [
             f"{column} = {'null' if value == _NULL_PARTITION else sql_text(value)}"
-            for column, value in zip(layout, prefix)
+            for column, value in zip(table.layout, prefix)
         ]
-        free = layout[len(prefix) :]
+        free = list(table.layout)[len(prefix) :]
+        partitions = f"PARTITION ({', '.join(fixed + free)})"
         nulls = ", ".join(["null"] * (len(table.columns) + len(free)))
-        with setting(self.spark, _OVERWRITE_MODE, "static"):
-            self.spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION ({', '.join(fixed + free)}) "
-                f"SELECT {nulls} WHERE false"
-            )
+        self.spark.sql(f"{self._insert(table, 'static')} {partitions} SELECT {nulls} WHERE false")
         if not free:
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({', '.join(fixed)})")
+            self.spark.sql(f"ALTER TABLE {self.identifier(table)} DROP IF EXISTS {partitions}")
+
+    def _insert(self, table: Table, mode: str) -> str:
+        options = f"WITH ('partitionOverwriteMode' = '{mode}')"
+        return f"INSERT OVERWRITE {self.identifier(table)} {options}"
 
     def _rewrite(
         self,

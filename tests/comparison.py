@@ -37,6 +37,12 @@ def run_sql(sql: str, folder: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, or all, as plain tuples in ascending order with nulls last."""
+    found = map(tuple, (rows.selectExpr(*columns) if columns else rows).collect())
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Same column names, types and rows in any order; payloads are compared as JSON values."""
     described = run_sql(f"DESCRIBE {sql}", folder)
@@ -56,7 +62,8 @@ def _in_order(rows: list[tuple], columns: list[str]) -> list[list]:
 
     def order(row: list) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
+        inexact = [value + 0.0 for value in row if isinstance(value, float)]
+        return exact, [f"{value:.6g}" for value in inexact], list(map(repr, inexact))
 
     return sorted(([normal(*cell) for cell in zip(columns, row)] for row in rows), key=order)
 

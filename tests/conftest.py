@@ -8,6 +8,17 @@ import pytest
 
 from civitally.session import build_session
 from civitally.storage.warehouse import Warehouse
+from tests.comparison import data_folder
+
+
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.01", help="data folder under TEST_DATA_DIR to test on")
+
+
+@pytest.fixture(scope="session")
+def data(request):
+    """The data folder that results and accuracy are checked on."""
+    return data_folder(request.config.getoption("--scale", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -21,8 +21,9 @@ from civitally.plans import (
 )
 from civitally.queries.catalog import all_queries
 from civitally.session import build_session
-from civitally.sources.csv_export import DEFAULT_SHARDS, read_export_records
+from civitally.sources.csv_export import read_export_records
 from civitally.sources.service import Endpoint, LiveService
+from civitally.sources.shards import DEFAULT_SHARDS
 from civitally.storage.scratch import materialize
 from civitally.storage.warehouse import Warehouse
 from civitally.streaming.loads import stream_marts

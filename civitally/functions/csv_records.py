@@ -28,6 +28,17 @@ def is_sound(record: Column, width: int) -> Column:
     return record.rlike(rf"\A(?!\z){FIELD}(?:,{FIELD}){{{width - 1}}}+\z")
 
 
+def has_unpaired_quote(text: Column) -> Column:
+    """Whether the text has an odd number of quotes."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
+def blurs_boundaries(record: Column) -> Column:
+    """Whether the record is broken so that, written to a file, it would not read back as itself."""
+    has_line_break = record.contains("\n") | record.contains("\r")
+    return has_unpaired_quote(record) | (has_line_break & ~is_well_quoted(record))
+
+
 def field_count(record: Column) -> Column:
     """Number of fields; null for an empty record and for broken quoting."""
     separators = F.length(F.regexp_replace(record, r'"[^"]*+"|[^,"]++', ""))

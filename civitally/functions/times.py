@@ -20,6 +20,7 @@ US_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 _US_TIME = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:1[0-2]|0?[1-9]):\d\d:\d\d [AaPp][Mm]\z"
+_PADDED_LENGTH = len("03/09/2024 08:05:00 PM")
 _ISO_TIME = (
     r"\A(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
@@ -28,18 +29,25 @@ _ISO_UP_TO_SECONDS = r"\A.{10}(?:.\d\d:\d\d(?::\d\d)?)?"
 
 
 def try_us_timestamp(text: Column) -> Column:
-    """Read ``3/9/2024 8:05:00 PM``, padded or not, as a wall-clock time.
-
-    The parts are put in ISO order and cast, which takes half the time of a pattern parser.
-    """
-    year = F.substring(F.substring_index(text, " ", 1), -4, 4)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    clock = F.substring_index(F.substring_index(text, " ", 2), " ", -1)
-    face_value = F.concat_ws(" ", F.concat_ws("-", year, month_and_day), clock)
-    afternoon = F.substring(text, -2, 1).isin("P", "p").cast("int")
-    twelfth_hour = text.contains(" 12:").cast("int")
+    """Read ``3/9/2024 8:05:00 PM``, padded or not, as a wall-clock time."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("M/d/yyyy h:mm:ss aX"))
+    moment = F.when(F.octet_length(text) == _PADDED_LENGTH, _padded_us_timestamp(text)).otherwise(
+        from_epoch_seconds(F.unix_seconds(in_utc))
+    )
+    return F.when(text.rlike(_US_TIME), moment)
+
+
+def _padded_us_timestamp(text: Column) -> Column:
+    """The usual, padded form by position, which takes a third of the pattern parser's time."""
+
+    def part(start: int, length: int) -> Column:
+        return text.cast("binary").substr(start, length).cast("string")
+
+    face_value = F.concat(F.concat_ws("-", part(7, 4), part(1, 2), part(4, 2)), part(11, 9))
+    afternoon = part(21, 1).isin("P", "p").cast("int")
+    twelfth_hour = (part(12, 2) == "12").cast("int")
     correction = ((afternoon - twelfth_hour) * 12).cast("interval hour")
-    return F.when(text.rlike(_US_TIME), face_value.try_cast("timestamp_ntz") + correction)
+    return face_value.try_cast("timestamp_ntz") + correction
 
 
 def try_us_date(text: Column) -> Column:

@@ -12,6 +12,15 @@ from civitally.storage.scratch import materialize
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows in memory, found by reading them all."""
+    sizes = [str(16 + 8 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct", "variant")):
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0L)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Materialize a join side, and mark it for broadcast if its measured size allows.
 
@@ -19,12 +28,7 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     the join before it finds out better. Beyond the limit the join is an ordinary shuffled one.
     """
     rows = materialize(rows)
-    sizes = [str(16 + 8 * len(rows.columns))]
-    for name, kind in rows.dtypes:
-        if kind.startswith(("string", "binary", "array", "map", "struct", "variant")):
-            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0L)")
-    size = rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= limit_bytes else rows
 
 
 def join_null_safe(

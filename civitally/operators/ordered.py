@@ -12,32 +12,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import join_null_safe
+from civitally.operators.joins import BROADCAST_LIMIT_BYTES, join_null_safe, measured_bytes
 from civitally.storage.scratch import materialize
 
 # A block spans 2**16 values of the ordering column.
 _BLOCK_BITS = 16
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: str, value: Column) -> DataFrame:
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, value: Column, order_bits: int = 64
+) -> DataFrame:
     """Add ``running_total``, the sum of ``value`` up to and including a row, and ``group_total``.
 
-    ``order`` names an integer column that has no value twice in a group, which bounds the size
-    of a block. ``rows`` is read twice.
+    ``order`` names an integer column of ``order_bits`` that has no value twice in a group, which
+    bounds the size of a block. ``rows`` is read twice.
     """
     blocked = rows.withColumn("block", F.shiftright(order, _BLOCK_BITS))
-    group = Window.partitionBy(*keys)
-    earlier = F.sum("block_total").over(group.orderBy("block")) - F.col("block_total")
-    offsets = (
-        blocked.groupBy(*keys, "block")
-        .agg(F.sum(value).alias("block_total"))
-        .select(
-            *keys,
-            "block",
-            earlier.alias("earlier_blocks"),
-            F.sum("block_total").over(group).alias("group_total"),
-        )
-    )
+    totals = materialize(blocked.groupBy(*keys, "block").agg(F.sum(value).alias("total")))
+    offsets = _block_offsets(totals, keys, order_bits - _BLOCK_BITS)
     inside = Window.partitionBy(*keys, "block").orderBy(order)
     summed = blocked.withColumn("running_total", F.sum(value).over(inside))
     return (
@@ -47,6 +39,25 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, value: Colum
     )
 
 
+def _block_offsets(totals: DataFrame, keys: Sequence[str], block_bits: int) -> DataFrame:
+    """Per block, the total of its group's ``earlier_blocks`` and the ``group_total``.
+
+    Ordering values that lie far apart make nearly as many blocks as rows. Then the blocks are in
+    turn summed block by block.
+    """
+    columns = [*keys, "block", "running_total - total AS earlier_blocks", "group_total"]
+    is_small = measured_bytes(totals) <= BROADCAST_LIMIT_BYTES
+    if not is_small and block_bits > _BLOCK_BITS:
+        inner = totals.withColumnRenamed("block", "inner_block")
+        summed = running_total(inner, keys, "inner_block", F.col("total"), block_bits)
+        return summed.withColumnRenamed("inner_block", "block").selectExpr(*columns)
+    group, total = Window.partitionBy(*keys), F.sum("total")
+    offsets = totals.withColumns(
+        {"running_total": total.over(group.orderBy("block")), "group_total": total.over(group)}
+    ).selectExpr(*columns)
+    return F.broadcast(offsets) if is_small else offsets
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number each group's rows from 1 as ``name``, and add the group's size as ``group_rows``."""
     numbered = running_total(rows, keys, order, F.lit(1))

@@ -142,7 +142,10 @@ def borough_repair_by_zip(raw: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(landed: DataFrame) -> DataFrame:
-    """Which keys the landed objects carry, two levels deep, with what types, how often and when."""
+    """Which keys the landed objects carry, two levels deep, with what types, how often and when.
+
+    Payloads with the same keys and types are counted first, and only one of them is taken apart.
+    """
     payload = F.col("raw_payload")
 
     def describe(value: Column, prefix: Column) -> Column:
@@ -159,23 +162,30 @@ def payload_schema_drift(landed: DataFrame) -> DataFrame:
         objects, lambda entry: describe(entry["value"], F.concat(entry["key"], F.lit(".")))
     )
     paths = F.array_distinct(F.concat(describe(payload, F.lit("")), F.flatten(nested)))
-    # A null entry per payload counts the source's objects in the same pass.
-    counted = (
+    shapes = (
         with_parsed_payload(landed)
-        .where(is_object(payload))
-        .select(
+        .groupBy(
+            F.unhex(F.sha2(F.schema_of_variant(payload), 256)).alias("shape"),
             F.when(is_service_payload(), "api").otherwise("csv").alias("source"),
-            "load_date",
-            F.inline(F.concat(paths, F.array(F.lit(None)))),
         )
-        .groupBy("source", "path", "json_type")
         .agg(
+            F.any_value(payload).alias("raw_payload"),
             F.count("*").alias("payloads"),
             F.min("load_date").alias("first_load_date"),
             F.max("load_date").alias("last_load_date"),
         )
     )
-    counted = materialize(counted)
+    # A null entry per shape counts the source's objects in the same pass.
+    counted = materialize(
+        shapes.where(is_object(payload))
+        .select("*", F.inline(F.concat(paths, F.array(F.lit(None)))))
+        .groupBy("source", "path", "json_type")
+        .agg(
+            F.sum("payloads").alias("payloads"),
+            F.min("first_load_date").alias("first_load_date"),
+            F.max("last_load_date").alias("last_load_date"),
+        )
+    )
     # There are two sources.
     sources = counted.where("path IS NULL").selectExpr("source", "payloads AS objects")
     return (

@@ -5,23 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.text import shard_file_name
+from civitally.operators.joins import broadcast_if_small
+from civitally.plans.reporting import log_rows
 from civitally.sources.csv_chunks import land_csv_payloads, read_chunk_records
-from civitally.sources.csv_export import (
-    DEFAULT_SHARDS,
-    assign_shards,
-    corrupt_records,
-    data_records,
-    file_headers,
-    read_export,
-    read_export_records,
-)
-from civitally.sources.record_files import write_records
+from civitally.sources.csv_export import corrupt_records, read_export
+from civitally.sources.shards import DEFAULT_SHARDS, place_records, plan_shards, write_shards
 from civitally.storage import tables
-from civitally.storage.folders import make_folder
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
@@ -57,57 +49,25 @@ def shard_export(
     the data records, shard size and number of shards per source file. Files already in the folder
     are overwritten but never removed, so give each export a folder of its own.
     """
-    make_folder(records.sparkSession, folder)
-    files = materialize(
-        file_headers(records)
-        .withColumn("shard_size", F.expr(f"(data_records + {shards - 1}) div {shards}"))
-        .withColumn("shards", F.expr("ceil(data_records / greatest(shard_size, 1))"))
-    )
-    headers = (
-        files.where("shards > 0")
-        .withColumn("shard", F.expr("explode(sequence(1, shards))"))
-        .withColumn("shard_name", shard_file_name(F.col("shard")))
-        .selectExpr("file_name", "shard_name", "0L AS row_in_shard", "header_text AS line_text")
-    )
-    ending = ".gz" if compress else ""
-    placed = assign_shards(data_records(records), shards).unionByName(headers)
-    written = write_records(
-        placed.selectExpr(
-            f"concat('source=', url_encode(file_name), '/', shard_name, '{ending}') AS file_name",
-            "row_in_shard AS line_id",
-            "line_text",
-        ),
-        folder,
-    )
+    plan = broadcast_if_small(plan_shards(records, shards))
+    written = write_shards(place_records(records, plan), folder, compress)
     log.info("Wrote %d shards to %s", written, folder)
-    return files.select("file_name", "data_records", "shard_size", "shards")
-
-
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The data records of the shards that ``shard_export`` wrote to a folder."""
-    return (
-        read_export_records(spark, folder)
-        .where("line_id > 0")
-        .selectExpr(
-            "url_decode(regexp_extract(file_name, '^source=(.*)/')) AS file_name",
-            "substring_index(file_name, '/', -1) AS shard_name",
-            "line_id AS row_in_shard",
-            "line_text",
-        )
-    )
+    report = plan.withColumn("shards", F.expr("bigint(size(first_ids))")).drop("first_ids")
+    return log_rows(report, "%s: %d data records, shard size %d, %d shards")
 
 
 def quarantine_export(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Store the export's corrupt records for repair; return sound and corrupt counts per file."""
-    corrupt = warehouse.replace(CORRUPT_RECORDS, corrupt_records(data_records(records)))
+    corrupt = warehouse.replace(CORRUPT_RECORDS, corrupt_records(records))
     faults = corrupt.groupBy("file_name").agg(F.count("*").alias("corrupt_records"))
     report = (
-        file_headers(records)
+        records.groupBy("file_name")
+        .agg(F.expr("count(*) - 1 AS checked"))
         .join(faults, "file_name", "left")
         .fillna(0, ["corrupt_records"])
-        .selectExpr("file_name", "data_records - corrupt_records AS sound_records", "corrupt_records")
+        .selectExpr("file_name", "checked - corrupt_records AS sound_records", "corrupt_records")
     )
-    return warehouse.replace(EXPORT_CHECK_REPORT, report)
+    return log_rows(warehouse.replace(EXPORT_CHECK_REPORT, report), "%s: %d sound, %d corrupt")
 
 
 def land_chunks(
@@ -129,6 +89,7 @@ def land_chunks(
     landed = warehouse.append(tables.RAW_PAYLOADS, payloads, load_id)
     counts = landed.groupBy("file_name").agg(F.count("*").alias("rows_landed"))
     files = records.where("line_id = 0").select("file_name")
-    report = warehouse.replace(CHUNK_LANDING_REPORT, files.join(counts, "file_name", "left").fillna(0))
-    log.info("Landed %d rows of %d files", *report.selectExpr("sum(rows_landed)", "count(*)").first())
+    report = files.join(counts, "file_name", "left").fillna(0)
+    report = log_rows(warehouse.replace(CHUNK_LANDING_REPORT, report), "%s: %d rows landed")
+    log.info("Landed %d rows in all", report.agg(F.sum("rows_landed")).first()[0])
     return report

@@ -10,14 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.csv_records import is_sound
 from civitally.operators import changes
 from civitally.operators.joins import broadcast_if_small
 from civitally.operators.requests import parse_requests
 from civitally.operators.series import distinct_days
 from civitally.plans.nightly import mark_stale, refresh_stale
-from civitally.sources.csv_export import EXPORT_WIDTH, data_records, export_to_raw
-from civitally.sources.pages import bad_pages, page_records
+from civitally.plans.reporting import log_rows
+from civitally.sources.csv_export import data_records, export_to_raw
+from civitally.sources.pages import page_records, parse_pages
 from civitally.sources.payloads import flatten_api_records
 from civitally.storage import tables
 from civitally.storage.scratch import materialize
@@ -130,26 +130,29 @@ def consolidate(
 
     ``ops.consolidation_report`` counts what each source could not contribute.
     """
-    export = data_records(export_records)
+    export, pages = data_records(export_records), materialize(parse_pages(pages))
     raw_sources = {
         "history": history,
         "export": export_to_raw(export),
         "service": flatten_api_records(page_records(pages)),
     }
     needed = ["unique_key", "created_at", "closed_at", "complaint_type"]
-    sources = {
-        name: materialize(parse_requests(raw).select(*needed)) for name, raw in raw_sources.items()
-    }
-    losses = {
-        ("export", "corrupt_record"): export.where(~is_sound(F.col("line_text"), EXPORT_WIDTH)),
-        ("service", "bad_page"): bad_pages(pages),
-        **{(name, "no_key"): rows.where("unique_key IS NULL") for name, rows in sources.items()},
-    }
+    sources = {name: parse_requests(raw).select(*needed) for name, raw in raw_sources.items()}
+    # Reading the history's keys again is cheap; parsing CSV and JSON again is not.
+    sources.update({name: materialize(sources[name]) for name in ("export", "service")})
+    tallies = [
+        (export, "export", "corrupt_record", 1),
+        (sources["export"], "export", "corrupt_record", -1),
+        (pages, "service", "bad_page", "int(records IS NULL)"),
+        *[(rows, name, "no_key", "int(unique_key IS NULL)") for name, rows in sources.items()],
+    ]
     lines = [
-        rows.selectExpr(f"'{source}' AS source", f"'{reason}' AS reason", "count(*) AS skipped")
-        for (source, reason), rows in losses.items()
+        rows.selectExpr(f"'{source}' AS source", f"'{reason}' AS reason", f"{count} AS skipped")
+        for rows, source, reason, count in tallies
     ]
-    warehouse.replace(CONSOLIDATION_REPORT, functools.reduce(DataFrame.union, lines))
+    report = functools.reduce(DataFrame.union, lines).groupBy("source", "reason")
+    report = warehouse.replace(CONSOLIDATION_REPORT, report.agg(F.sum("skipped").alias("skipped")))
+    log_rows(report, "Skipped in the %s as %s: %d")
     return warehouse.replace(CONSOLIDATED_REQUESTS, changes.consolidate_sources(sources))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from civitally.functions.text import BOROUGH_LABELS
 from civitally.operators import marts
 from civitally.operators.requests import ClosedRule, type_requests
+from civitally.plans.reporting import log_rows
 from civitally.storage import tables
 from civitally.storage.warehouse import Warehouse, sql_text
 
@@ -35,7 +36,8 @@ def rebuild_metrics(warehouse: Warehouse, requests: DataFrame | None = None) ->
     """Refill the metrics mart and publish its location view; return the boroughs and labels."""
     requests = warehouse.read(tables.REQUESTS) if requests is None else requests
     warehouse.replace(tables.DAILY_METRICS, marts.daily_metrics(requests))
-    return marts.distinct_values(publish_location_view(warehouse), ["borough", "borough_location"])
+    labels = marts.distinct_values(publish_location_view(warehouse), ["borough", "borough_location"])
+    return log_rows(labels, "The map shows borough %s as %s")
 
 
 def rebuild_totals(warehouse: Warehouse, requests: DataFrame | None = None) -> DataFrame:

@@ -1,0 +1,24 @@
+"""How jobs put their reports in the log."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+log = logging.getLogger(__name__)
+
+_LOGGED_ROWS = 1000
+
+
+def log_rows(report: DataFrame, line: str) -> DataFrame:
+    """Log a report with one formatted ``line`` per row, in order, and return it whole.
+
+    A very long report is logged only in part.
+    """
+    rows = report.orderBy(*report.columns).take(_LOGGED_ROWS + 1)
+    for row in rows[:_LOGGED_ROWS]:
+        log.info(line, *row)
+    if len(rows) > _LOGGED_ROWS:
+        log.info("The report goes on; the job returns all of it")
+    return report

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civitally import schemas
 from civitally.functions.json_values import is_object
 from civitally.operators.series import distinct_days
+from civitally.plans.reporting import log_rows
 from civitally.sources.pages import (
     audit_fetches,
     bad_pages,
@@ -20,6 +21,7 @@ from civitally.sources.pages import (
     land_json_payloads,
     page_records,
     page_sizes,
+    parse_pages,
 )
 from civitally.sources.payloads import (
     flatten_api_records,
@@ -52,7 +54,7 @@ def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date
     A failed or unfinished fetch writes nothing. A ledger keeps a fetch from being ingested twice.
     Returns per fetched day the rows inserted and the number of failed fetches.
     """
-    pages = service.pages(days)
+    pages = materialize(parse_pages(service.pages(days)))
     sizes = page_sizes(pages)
     done = warehouse.read(tables.INGESTED_FETCHES)
     outcomes = materialize(fetch_outcomes(sizes).join(done, "fetch_id", "left_anti"))
@@ -76,9 +78,7 @@ def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date
             F.expr("count_if(NOT is_complete) AS failed_fetches"),
         ),
     )
-    for day, inserted, failed in sorted(report.collect()):
-        log.info("Inserted %d rows for %s; %d fetches failed", inserted, day, failed)
-    return report
+    return log_rows(report, "%s: %d rows inserted, %d fetches failed")
 
 
 def land_days(
@@ -89,7 +89,7 @@ def land_days(
     Other pages are kept in a quarantine. Returns per day the rows landed and the pages rejected.
     Giving a ``load_id`` makes a second try replace the first.
     """
-    pages = service.pages(days)
+    pages = materialize(parse_pages(service.pages(days)))
     landed = warehouse.append(tables.RAW_PAYLOADS, land_json_payloads(pages), load_id)
     rejected = warehouse.append(REJECTED_PAGES, bad_pages(pages), load_id)
     report = warehouse.replace(
@@ -100,9 +100,7 @@ def land_days(
         .groupBy("request_date")
         .agg(F.sum("landed").alias("rows_landed"), F.sum("rejected").alias("rejected_pages")),
     )
-    for day, rows, refused in sorted(report.collect()):
-        log.info("Landed %d rows for %s; %d pages rejected", rows, day, refused)
-    return report
+    return log_rows(report, "%s: %d rows landed, %d pages rejected")
 
 
 def audit_service(warehouse: Warehouse, pages: DataFrame) -> list[dt.date]:

@@ -1,7 +1,7 @@
 """Queries on the bulk export and the chunk folder.
 
-The data folder keeps these files as tables of records. Queries about reading files restore them,
-unchanged, to the shared folder first.
+The data folder keeps these files as tables of records. Queries about reading files restore them
+to the shared folder first.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civitally.functions.json_values import json_field
 from civitally.plans import csv_loads
 from civitally.queries.sql_terms import EXPORT, csv_records
-from civitally.sources import csv_chunks, csv_export
+from civitally.sources import csv_chunks, csv_export, shards
 from civitally.sources.dataset import read_table
 from civitally.sources.record_files import write_records
 from civitally.storage import tables
@@ -24,25 +24,17 @@ from civitally.storage.warehouse import Warehouse
 CHUNK_RUN_DATE = dt.date(2025, 6, 1)
 
 
-def restore_export(spark: SparkSession, data_dir: str) -> str:
-    """Write the export out as gzip CSV files, a shard per core and source; return their folder."""
-    folder = scratch_folder(spark, "export").location
-    records = read_table(spark, data_dir, "export_lines")
-    csv_loads.shard_export(records, folder, spark.sparkContext.defaultParallelism, compress=True)
-    return folder
-
-
-def restore_chunks(spark: SparkSession, data_dir: str) -> str:
-    """Write the chunks out as CSV files, and return their folder."""
-    folder = scratch_folder(spark, "chunks").location
-    write_records(csv_chunks.chunk_files(read_table(spark, data_dir, "chunk_lines")), folder)
+def restore_files(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Write a table of records out as the gzipped CSV files it stands for; return their folder."""
+    folder = f"{scratch_folder(spark, table).location}/files"
+    write_records(read_table(spark, data_dir, table), folder)
     return folder
 
 
 def historical_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a bulk load of the compressed export, without its corrupt records."""
     warehouse = Warehouse.scratch(spark)
-    csv_loads.load_export(warehouse, restore_export(spark, data_dir))
+    csv_loads.load_export(warehouse, restore_files(spark, data_dir, "export_lines"))
     return warehouse.read(tables.RAW_REQUESTS)
 
 
@@ -90,8 +82,8 @@ CSV_REJECT_QUARANTINE_SQL = f"""
 
 def row_number_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every data record of the export in its file."""
-    data = csv_export.data_records(read_table(spark, data_dir, "export_lines"))
-    return csv_export.row_number_in_file(data).select("file_name", "line_id", "row_number_in_file")
+    records = read_table(spark, data_dir, "export_lines")
+    return csv_export.row_number_in_file(records.select("file_name", "line_id"))
 
 
 ROW_NUMBER_IN_FILE_SQL = f"""
@@ -103,7 +95,7 @@ def csv_export_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the files hold after each export file is cut into at most 40 shards with headers."""
     folder = scratch_folder(spark, "shards").location
     csv_loads.shard_export(read_table(spark, data_dir, "export_lines"), folder)
-    return csv_loads.read_shards(spark, folder)
+    return shards.read_shards(spark, folder)
 
 
 CSV_EXPORT_SHARDING_SQL = f"""
@@ -142,7 +134,7 @@ def _chunk_summary(payloads: DataFrame) -> DataFrame:
 
 def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the chunk folder's CSV files, read by its own file's header."""
-    records = csv_chunks.read_chunk_records(spark, restore_chunks(spark, data_dir))
+    records = csv_chunks.read_chunk_records(spark, restore_files(spark, data_dir, "chunk_lines"))
     return _chunk_summary(csv_chunks.chunk_payloads(records))
 
 
@@ -177,7 +169,7 @@ def csv_chunk_landing(
 ) -> DataFrame:
     """The landing table after the chunk folder is landed, with three fields read back from it."""
     warehouse = Warehouse.scratch(spark)
-    csv_loads.land_chunks(warehouse, restore_chunks(spark, data_dir), run_date)
+    csv_loads.land_chunks(warehouse, restore_files(spark, data_dir, "chunk_lines"), run_date)
     return _chunk_summary(warehouse.read(tables.RAW_PAYLOADS))
 
 
@@ -187,7 +179,8 @@ CSV_CHUNK_LANDING_SQL = f"""
 
 def land_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk landing's report: the rows landed from each CSV file."""
-    return csv_loads.land_chunks(Warehouse.scratch(spark), restore_chunks(spark, data_dir))
+    folder = restore_files(spark, data_dir, "chunk_lines")
+    return csv_loads.land_chunks(Warehouse.scratch(spark), folder)
 
 
 LAND_CSV_PAYLOADS_SQL = f"""

@@ -19,6 +19,7 @@ from civitally.queries.sql_terms import (
 from civitally.queries.warehouse_runs import backfilled_warehouse, metrics_with_day_total
 from civitally.sources.dataset import read_requests, read_table
 from civitally.storage import tables
+from civitally.storage.scratch import spread
 from civitally.storage.warehouse import Warehouse
 from civitally.streaming import follow_ups, loads, monitors
 from civitally.streaming.replay import replay
@@ -60,7 +61,7 @@ def stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, from the first of the streamed service pages that holds it."""
     warehouse = Warehouse.scratch(spark)
     job = functools.partial(loads.stream_service_pages, warehouse)
-    replay(read_table(spark, data_dir, "api_pages"), "fetch_id", job)
+    replay(spread(read_table(spark, data_dir, "api_pages"), "fetch_id", "page_offset"), "fetch_id", job)
     return warehouse.read(loads.SERVICE_REQUESTS)
 
 

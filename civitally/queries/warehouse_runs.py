@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators.requests import ClosedRule, type_requests
 from civitally.plans import end_to_end, nightly, rebuilds
-from civitally.queries.csv_files import restore_export
+from civitally.queries.csv_files import restore_files
 from civitally.queries.service_feed import recorded_service
 from civitally.queries.sql_terms import (
     ARRIVALS,
@@ -188,7 +188,7 @@ NIGHTLY_ETL_CATCH_UP_SQL = f"""
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics mart of a warehouse set up from the bulk export, forecast and backtest included."""
     warehouse = Warehouse.scratch(spark)
-    end_to_end.build_from_export(warehouse, restore_export(spark, data_dir))
+    end_to_end.build_from_export(warehouse, restore_files(spark, data_dir, "export_lines"))
     return metrics_with_day_total(warehouse)
 
 

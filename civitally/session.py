@@ -9,8 +9,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# A JSON object that repeats a key is valid; without this Spark rejects the whole page around it.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+REQUIRED_SETTINGS = {
+    # A JSON object that repeats a key is valid; without this Spark rejects the page around it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Landed payloads are read whole and their keys drift, so a column per key only costs time.
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.csv_records import is_well_quoted, split_fields
 from civitally.operators.joins import broadcast_if_small
-from civitally.sources.csv_export import file_headers, row_number_in_file
+from civitally.sources.csv_export import row_number_in_file
 from civitally.sources.record_files import read_records
 
 # The payload key that collects the fields of a record beyond its header's width.
@@ -21,11 +21,6 @@ def read_chunk_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, folder, "*.csv")
 
 
-def chunk_files(records: DataFrame) -> DataFrame:
-    """The records of those files in a folder's record table that count as chunks."""
-    return records.where(F.col("file_name").rlike(r"(?i)\A[^/]*\.csv\z"))
-
-
 def _is_readable(record: Column) -> Column:
     return (record != "") & is_well_quoted(record)
 
@@ -33,7 +28,8 @@ def _is_readable(record: Column) -> Column:
 def _header_positions(records: DataFrame) -> DataFrame:
     """Per file with a readable header: its ``width`` and the last position of every name."""
     return (
-        file_headers(records)
+        records.groupBy("file_name")
+        .agg(F.expr("min_by(line_text, line_id) AS header_text"))
         .where(_is_readable(F.col("header_text")))
         .select("file_name", split_fields(F.col("header_text")).alias("names"))
         .selectExpr(
@@ -54,25 +50,18 @@ def chunk_payloads(records: DataFrame) -> DataFrame:
     list, and a name that the header repeats takes its last field. Empty records and those with
     broken quoting are skipped, and so are files with such a header.
     """
-    readable = records.where(_is_readable(F.col("line_text")))
-    # A readable header takes number 1, so the data records move up by one.
-    data = (
-        row_number_in_file(readable)
-        .withColumn("row_number_in_file", F.expr("row_number_in_file - 1"))
-        .where("row_number_in_file > 0")
+    data = row_number_in_file(records.where(_is_readable(F.col("line_text"))))
+    with_surplus = f"""map_concat(
+        CAST(map_filter(named, (name, text) -> name <> '{SURPLUS_KEY}') AS map<string, variant>),
+        map('{SURPLUS_KEY}', CAST(slice(fields, width + 1, size(fields)) AS variant)))"""
+    payload = F.when(F.size("fields") <= F.col("width"), F.to_variant_object("named")).otherwise(
+        F.to_variant_object(F.expr(with_surplus))
     )
-    payload = f"""to_variant_object(CASE
-        WHEN size(fields) <= width THEN named
-        ELSE map_concat(
-            map_filter(named, (name, value) -> name <> '{SURPLUS_KEY}'),
-            map('{SURPLUS_KEY}', CAST(slice(fields, width + 1, size(fields)) AS variant)))
-    END)"""
-    named = "transform_values(positions, (name, position) -> CAST(get(fields, position) AS variant))"
     return (
         data.join(broadcast_if_small(_header_positions(records)), "file_name")
         .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn("named", F.expr(named))
-        .selectExpr("file_name", "row_number_in_file", f"{payload} AS raw_payload")
+        .withColumn("named", F.expr("transform_values(positions, (name, n) -> get(fields, n))"))
+        .select("file_name", "row_number_in_file", payload.alias("raw_payload"))
     )
 
 

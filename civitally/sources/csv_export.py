@@ -14,24 +14,16 @@ from pyspark.sql import functions as F
 from civitally import schemas
 from civitally.functions.csv_records import field_count, is_sound, parse_fields
 from civitally.functions.numbers import try_double
-from civitally.functions.text import case_when, shard_file_name
+from civitally.functions.text import case_when
 from civitally.operators.joins import broadcast_if_small
 from civitally.operators.ordered import number_rows
 from civitally.sources.record_files import read_records
+from civitally.storage.scratch import spread
 
 # Fields in an export record, and where the 15 raw columns stand among them, counted from 1.
 EXPORT_WIDTH = 52
 RAW_POSITIONS = (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 19, 24, 51, 52)
 
-DEFAULT_SHARDS = 40
-
-
-def file_headers(records: DataFrame) -> DataFrame:
-    """Each file's ``header_text`` and its number of ``data_records``."""
-    return records.groupBy("file_name").agg(
-        F.expr("min_by(line_text, line_id) AS header_text"), F.expr("count(*) - 1 AS data_records")
-    )
-
 
 def data_records(records: DataFrame) -> DataFrame:
     """All records but the headers."""
@@ -40,8 +32,9 @@ def data_records(records: DataFrame) -> DataFrame:
 
 
 def row_number_in_file(records: DataFrame) -> DataFrame:
-    """Number each file's records from 1 in their order, however large a file is."""
-    return number_rows(records, ["file_name"], "line_id", "row_number_in_file").drop("group_rows")
+    """The data records, numbered from 1 in each file's order however large a file is."""
+    numbered = number_rows(records, ["file_name"], "line_id", "position").where("position > 1")
+    return numbered.select(*records.columns, F.expr("position - 1 AS row_number_in_file"))
 
 
 def text_schema(width: int = EXPORT_WIDTH) -> str:
@@ -52,9 +45,9 @@ def text_schema(width: int = EXPORT_WIDTH) -> str:
 def skip_malformed(data: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
     """The fields of the sound data records. Corrupt ones are skipped and never fail a load."""
     record = F.col("line_text")
-    fields = parse_fields(record, text_schema(width))
+    fields = F.when(is_sound(record, width), F.array(parse_fields(record, text_schema(width))))
     # As a generator's output the fields are parsed once, whatever filters follow.
-    return data.where(is_sound(record, width)).select(F.inline(F.array(fields)))
+    return spread(data, "file_name", "line_id").select(F.inline(fields))
 
 
 def export_to_raw(
@@ -84,11 +77,13 @@ def read_export(
     return export_to_raw(read_export_records(spark, folder).where("line_id > 0"), positions, width)
 
 
-def corrupt_records(data: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
+def corrupt_records(records: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
     """The data records that a load skips, with their place in the file and the reason."""
     record = F.col("line_text")
     # Sound records are needed only for counting, so their text stays out of the shuffle.
-    slim = data.withColumn("line_text", F.when(~is_sound(record, width), record))
+    slim = spread(records, "file_name", "line_id").withColumn(
+        "line_text", F.when(~is_sound(record, width), record)
+    )
     corrupt = row_number_in_file(slim).where(record.isNotNull())
     fields = F.col("field_count")
     reason = case_when(
@@ -106,22 +101,3 @@ def corrupt_records(data: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
         "field_count",
         "line_text",
     )
-
-
-def assign_shards(data: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Cut each file's data records into at most ``shards`` contiguous runs of equal size.
-
-    Each record gets its ``shard_name`` and ``row_in_shard``; the last run may be short.
-    """
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
-    return (
-        number_rows(data, ["file_name"], "line_id", "position")
-        .withColumn("shard_size", F.expr(f"(group_rows + {shards - 1}) div {shards}"))
-        .select(
-            "file_name",
-            shard_file_name(F.expr("(position - 1) div shard_size + 1")).alias("shard_name"),
-            F.expr("(position - 1) % shard_size + 1").alias("row_in_shard"),
-            "line_text",
-        )
-    )

@@ -7,7 +7,7 @@ a gap from offset 0 to a short one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.json_values import is_object, json_field, parse_payload
@@ -16,14 +16,23 @@ from civitally.functions.times import try_iso_timestamp
 from civitally.operators.joins import broadcast_if_small
 from civitally.operators.ordered import number_rows
 from civitally.operators.requests import where_parsed
-from civitally.storage.scratch import materialize
+from civitally.storage.scratch import materialize, spread
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``records``, the array of a good page's records; null for any other page."""
+    """Give each good page ``records``, an array, in place of its body; other pages keep theirs.
+
+    Parsing is the main cost of all work on pages. The functions below take pages in either form,
+    so a job that reads them more than once should materialize this one.
+    """
+    if "records" in pages.columns:
+        return pages
     answer = F.when(F.col("http_status") == 200, F.col("body"))
-    return pages.withColumn("records", parse_payload(answer).try_cast("array<variant>")).withColumn(
-        "records", F.when(F.forall("records", is_object), F.col("records"))
+    return (
+        spread(pages, "fetch_id", "page_offset")
+        .withColumn("records", parse_payload(answer).try_cast("array<variant>"))
+        .withColumn("records", F.when(F.forall("records", is_object), F.col("records")))
+        .withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
     )
 
 
@@ -90,7 +99,8 @@ def completed_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def complete_fetch_records(pages: DataFrame) -> DataFrame:
     """The records of complete fetches; a failed or unfinished fetch gives none."""
-    return page_records(completed_pages(pages, fetch_outcomes(page_sizes(pages))))
+    parsed = materialize(parse_pages(pages))
+    return page_records(completed_pages(parsed, fetch_outcomes(page_sizes(parsed))))
 
 
 def first_page_records(pages: DataFrame) -> DataFrame:
@@ -100,15 +110,17 @@ def first_page_records(pages: DataFrame) -> DataFrame:
 
 def audit_fetches(pages: DataFrame) -> DataFrame:
     """Per fetch: failed pages, keys repeated by paging, records of other days and truncation."""
-    outcomes = fetch_outcomes(page_sizes(pages))
-    payload = F.col("raw_payload")
+
+    def essentials(record: Column) -> Column:
+        day = try_iso_timestamp(json_field(record, "$.created_date")).cast("date")
+        return F.struct(json_field(record, "$.unique_key").alias("key_text"), day.alias("day"))
+
+    slim = materialize(
+        parse_pages(pages).withColumn("records", F.transform("records", essentials)).drop("body")
+    )
+    outcomes = fetch_outcomes(page_sizes(slim))
     findings = (
-        page_records(pages)
-        .select(
-            "fetch_id",
-            json_field(payload, "$.unique_key").alias("key_text"),
-            try_iso_timestamp(json_field(payload, "$.created_date")).cast("date").alias("day"),
-        )
+        slim.select("fetch_id", F.inline("records"))
         .join(broadcast_if_small(outcomes.select("fetch_id", "request_date")), "fetch_id")
         .groupBy("fetch_id")
         .agg(

@@ -12,6 +12,7 @@ from civitally.functions.json_values import has_field, json_field, parse_payload
 from civitally.functions.numbers import try_double
 from civitally.functions.text import blank_to_null
 from civitally.functions.times import iso_to_us_text
+from civitally.storage.scratch import spread
 
 
 def is_service_payload() -> Column:
@@ -24,7 +25,8 @@ def with_parsed_payload(landed: DataFrame) -> DataFrame:
     if dict(landed.dtypes)["raw_payload"] == "variant":
         return landed
     # As a generator's output the text is parsed once, whatever filters follow.
-    return landed.withColumn("raw_payload", F.explode(F.array(parse_payload(F.col("raw_payload")))))
+    parsed = F.explode(F.array(parse_payload(F.col("raw_payload"))))
+    return spread(landed, "file_name", "row_number_in_file").withColumn("raw_payload", parsed)
 
 
 def resolve_coordinates(payload: Column) -> dict[str, Column]:

@@ -1,74 +1,54 @@
 """CSV files as a table of whole records, and back.
 
-Loading, quarantining and sharding all need each record's exact text, which Spark's readers do not
-give: the text source cuts at quoted line breaks, and the CSV source drops empty records and lets
-one stray quote swallow the good records after it. So tasks stream the files, gzipped or not, and
-only find the record boundaries; all checking and parsing happens in Spark.
+Loading, quarantining and sharding all need each record's exact text. Spark's CSV source does not
+give that: it drops empty records, cannot split a file whose fields hold line breaks, and lets one
+stray quote swallow the good records after it. So files are read with the text source, and the
+lines of a record are joined again in the same task. All checking and parsing follows in Spark.
+
+A *file* is a plain or gzipped file, or a folder ``file_name=<name>`` whose parts follow one
+another, which is how ``write_records`` shares a large file among tasks. As everywhere in Spark,
+names that start with a dot or an underscore are hidden.
 """
 
 from __future__ import annotations
 
 import fnmatch
-import io
 import itertools
-import json
 import operator
-import os
-import posixpath
 import re
-import uuid
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import unquote, unquote_plus, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally import schemas
-from civitally.functions.csv_records import FIELD, QUOTED_TEXT, is_well_quoted
-
-_ENDS_INSIDE_QUOTES = re.compile(rf'(?:{FIELD},)*+"{QUOTED_TEXT}')
-_ENDS_A_RECORD = re.compile(rf"{FIELD}(?:,{FIELD})*+\r?")
+from civitally.functions.csv_records import blurs_boundaries
+from civitally.sources.framing import frame_records, whole_records
+from civitally.storage import folders
 
+_PART_OF_FILE = re.compile(r"file_name=([^/]+)/part-[^/]+")
 _BATCH_CHARACTERS = 8 << 20
-_TASK_BYTES = 32 << 20
-# A quote that stays open longer than this is a stray one: no such record would fit in a row.
-_LONGEST_RECORD = 256 << 20
 
+# A line's id grows with its byte position, so a part needs as many ids as it can have bytes.
+_IDS_PER_PART = 1 << 40
 
-def frame_records(lines: Iterable[str], spans: Mapping[int, int] | None = None) -> Iterator[str]:
-    """Join physical lines into CSV records.
 
-    A line that ends inside quotes takes the following lines up to the closing quote. If they do
-    not make a well-quoted record, the line stands alone and the others are read afresh, so that
-    a cut record costs only itself. ``spans`` fixes the line counts of records by their number.
-    """
-    source = (line.removesuffix("\n") for line in lines)
-    unread: deque[str] = deque()
-
-    def next_line() -> str | None:
-        return unread.popleft() if unread else next(source, None)
-
-    def rest_of_record() -> list[str]:
-        held, size = [], 0
-        while size < _LONGEST_RECORD and (line := next_line()) is not None:
-            held.append(line)
-            size += len(line) + 1
-            if _ENDS_A_RECORD.fullmatch('"' + line):
-                return held
-            if not _ENDS_INSIDE_QUOTES.fullmatch('"' + line):
-                break
-        unread.extendleft(reversed(held))
-        return []
-
-    for number, line in enumerate(iter(next_line, None)):
-        if spans and number in spans:
-            yield "\n".join([line, *(next_line() for _ in range(spans[number] - 1))])
-        elif line.count('"') % 2 and _ENDS_INSIDE_QUOTES.fullmatch(line):
-            yield "\n".join([line, *rest_of_record()]).removesuffix("\r")
-        else:
-            yield line.removesuffix("\r")
+class _Part(NamedTuple):
+    """A physical file, the file that it belongs to, and the id of its first line there."""
+
+    location: str
+    file_name: str
+    first_id: int
+
+
+def read_lines(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """The lines of some files and of all files below some folders. Only a line feed ends a line."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", location) for location in locations]
+    return spark.read.text(literal, lineSep="\n", recursiveFileLookup=True)
 
 
 def read_records(
@@ -76,136 +56,134 @@ def read_records(
 ) -> DataFrame:
     """One row per record of the folder's UTF-8 files whose name matches ``pattern`` in any case.
 
-    ``file_name`` is relative to the folder, and ``line_id`` counts from 0 for the header. A file
-    is streamed by one task, as gzip demands; the records of large files are then spread out.
+    ``file_name`` is relative to the folder. ``line_id`` is 0 for the header and rises from there.
+    Large plain files are read by many tasks; only the few lines at the cuts are shuffled.
 
     Raises:
         FileNotFoundError: if the folder does not exist.
     """
-    file_system, root = _open_folder(folder)
-    listed = file_system.get_file_info(fs.FileSelector(root, recursive=recursive))
-    paths = {info.path for info in listed}
-    files = [
-        info
-        for info in listed
-        if info.is_file
-        and not info.base_name.endswith((".spans", ".partial"))
-        and fnmatch.fnmatchcase(info.base_name.lower(), pattern.lower())
-    ]
-    if not files:
+    parts = {
+        path: part
+        for path, part in _list_parts(spark, folder).items()
+        if (recursive or "/" not in part.file_name)
+        and fnmatch.fnmatchcase(part.file_name.rpartition("/")[2].lower(), pattern.lower())
+    }
+    if not parts:
         return spark.createDataFrame([], schemas.FILE_RECORDS).limit(0)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, has_spans in _rows(batches):
-            yield from _read_file(folder, name, has_spans)
-
-    cores, total_bytes = spark.sparkContext.defaultParallelism, sum(info.size for info in files)
-    listing = pa.table(
-        {
-            "file_name": [posixpath.relpath(info.path, root) for info in files],
-            "has_spans": [_spans_path(info.path) in paths for info in files],
-        }
-    )
-    tasks = max(cores, total_bytes // _TASK_BYTES)
-    records = (
-        spark.createDataFrame(listing)
-        .repartition(min(tasks, len(files)))
-        .mapInArrow(read, schemas.FILE_RECORDS)
+    def frame_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splits = itertools.groupby(_rows(batches), operator.itemgetter(0, 1, 2))
+        for (uri, start, cut_after), rows in splits:
+            lines = map(operator.itemgetter(3), rows)
+            yield from _frame_split(parts[_path_of(uri)], start, cut_after, lines)
+
+    framed = (
+        read_lines(spark, [part.location for part in parts.values()])
+        .selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            "_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size AS cut",
+            "make_valid_utf8(value) AS line",
+        )
+        .mapInArrow(frame_splits, f"{schemas.FILE_RECORDS}, is_record boolean")
     )
-    lopsided = max(info.size for info in files) > max(_TASK_BYTES, total_bytes / cores)
-    return records.repartition(tasks, "file_name", "line_id") if lopsided else records
+    records = framed.where("is_record")
+    if not all(path.endswith(".gz") for path in parts):
+        at_cuts = framed.where("NOT is_record").repartition("file_name")
+        at_cuts = at_cuts.sortWithinPartitions("file_name", "line_id")
+        records = records.union(at_cuts.mapInArrow(_frame_cuts, framed.schema))
+    return records.drop("is_record")
 
 
-def write_records(records: DataFrame, folder: str) -> int:
-    """Write each ``file_name`` as a file of its records in ``line_id`` order; count the files.
+def write_records(records: DataFrame, folder: str) -> None:
+    """Write a record table to a new folder as gzipped files, each in as many parts as it needs.
 
-    Names ending in ``.gz`` are compressed. A file appears under its name only once it is whole,
-    so a task that is lost or repeated does no harm. Records with broken quoting cannot be told
-    from their neighbours by text alone; a hidden ``.spans`` file notes their line counts.
+    A corrupt record that would run into its neighbours is written as an empty one, which is just
+    as unusable and keeps its place.
     """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, rows in itertools.groupby(_rows(batches), operator.itemgetter(0)):
-            _write_file(folder, name, (row[1:] for row in rows))
-            yield pa.record_batch({"file_name": [name]})
-
-    return (
-        records.repartition("file_name")
+    record = F.col("line_text")
+    (
+        records.withColumn("file_name", F.url_encode("file_name"))
+        .repartitionByRange("file_name", "line_id")
         .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", "line_text", is_well_quoted(F.col("line_text")).alias("well_quoted"))
-        .mapInArrow(write, "file_name string")
-        .count()
+        .select("file_name", F.when(blurs_boundaries(record), "").otherwise(record).alias("line"))
+        .write.partitionBy("file_name")
+        .text(folder, compression="gzip")
     )
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location written as Spark takes it."""
-    location = re.sub(r"^file:(//)?", "", str(folder))
-    if "://" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))
-    return file_system, root.rstrip("/")
-
-
-def _spans_path(path: str) -> str:
-    parent, name = posixpath.split(path)
-    return f"{parent}/.{name}.spans"
-
-
-def _compression(name: str) -> str | None:
-    return "gzip" if name.lower().endswith(".gz") else None
+def _path_of(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _list_parts(spark: SparkSession, folder: str) -> dict[str, _Part]:
+    """The physical files in and below a folder, by path."""
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    root = folders.absolute_path(spark, folder)
+    parts, earlier_parts = {}, Counter()
+    # Part numbers can outgrow their five digits, so shorter names come first.
+    for uri in sorted(read_lines(spark, [folder]).inputFiles(), key=lambda uri: (len(uri), uri)):
+        name = _path_of(uri).removeprefix(f"{root}/")
+        if match := _PART_OF_FILE.fullmatch(name):
+            name = unquote_plus(unquote(match[1]))
+        parts[_path_of(uri)] = _Part(unquote(uri), name, earlier_parts[name] * _IDS_PER_PART)
+        earlier_parts[name] += 1
+    return parts
+
+
+def _frame_split(
+    part: _Part, start: int, cut_after: bool, lines: Iterable[str]
+) -> Iterator[pa.RecordBatch]:
+    """The records of one task's share of a file, and the loose lines at its cut ends."""
+    name, first_id = part.file_name, part.first_id + (start + 1 if start else 0)
+    if start or cut_after:
+        lines = list(lines)
+        whole = whole_records(lines, start > 0, cut_after)
+        # A null stands for the records that lie between the loose lines of the two ends.
+        before = lines[: whole.start] + ([None] if whole else [])
+        yield from _batches(name, first_id, before, is_record=False)
+        yield from _batches(name, first_id + whole.stop, lines[whole.stop :], is_record=False)
+        first_id, lines = first_id + whole.start, lines[whole.start : whole.stop]
+    yield from _batches(name, first_id, frame_records(lines), is_record=True)
+
+
+def _frame_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records that the loose lines on both sides of each cut make together."""
+    runs = itertools.groupby(_rows(batches), lambda row: (row[1], row[2] is None))
+    for (name, is_gap), rows in runs:
+        if not is_gap:
+            first_id, _, first_line, _ = next(rows)
+            lines = itertools.chain([first_line], map(operator.itemgetter(2), rows))
+            yield from _batches(name, first_id, frame_records(lines), is_record=True)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _read_file(folder: str, name: str, has_spans: bool) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_folder(folder)
-    path, spans = f"{root}/{name}", {}
-    if has_spans:
-        with file_system.open_input_stream(_spans_path(path)) as stream:
-            spans = dict(json.loads(stream.read()))
-    stream = file_system.open_input_stream(path, compression=_compression(name))
-    buffered = io.BufferedReader(stream, 1 << 20)
-    with io.TextIOWrapper(buffered, "utf-8", errors="replace", newline="\n") as lines:
-        first_id = 0
-        for texts in _in_batches(frame_records(lines, spans)):
-            ids = pa.array(range(first_id, first_id + len(texts)), pa.int64())
-            yield pa.record_batch(
-                {"line_id": ids, "file_name": pa.repeat(name, len(texts)), "line_text": texts}
-            )
-            first_id += len(texts)
-
-
-def _in_batches(texts: Iterator[str]) -> Iterator[list[str]]:
-    batch, size = [], 0
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+
+def _batches(
+    file_name: str, first_id: int, texts: Iterable[str | None], is_record: bool
+) -> Iterator[pa.RecordBatch]:
+    """Texts of one file with consecutive ids, in batches of bounded size."""
+    texts = iter(texts)
+    while batch := list(_until_full(texts)):
+        yield pa.record_batch(
+            {
+                "line_id": pa.array(range(first_id, first_id + len(batch)), pa.int64()),
+                "file_name": pa.repeat(file_name, len(batch)),
+                "line_text": pa.array(batch, pa.string()),
+                "is_record": pa.repeat(is_record, len(batch)),
+            }
+        )
+        first_id += len(batch)
+
+
+def _until_full(texts: Iterator[str | None]) -> Iterator[str | None]:
+    size = 0
     for text in texts:
-        batch.append(text)
-        size += len(text) + 64
+        yield text
+        size += len(text or "") + 64
         if size >= _BATCH_CHARACTERS:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
-
-
-def _write_file(folder: str, name: str, records: Iterator[tuple[str, bool]]) -> None:
-    if {"", ".", ".."} & set(name.split("/")):
-        raise ValueError(f"{name!r} does not name a file inside the folder")
-    file_system, root = _open_folder(folder)
-    path, spans = f"{root}/{name}", []
-    parent = posixpath.dirname(path)
-    partial = f"{parent}/.{uuid.uuid4().hex}.partial"
-    file_system.create_dir(parent)
-    stream = file_system.open_output_stream(partial, compression=_compression(name))
-    with io.BufferedWriter(stream, 1 << 20) as out:
-        for number, (text, well_quoted) in enumerate(records):
-            out.write(f"{text}\n".encode())
-            if not well_quoted:
-                spans.append((number, text.count("\n") + 1))
-    if spans or file_system.get_file_info(_spans_path(path)).is_file:
-        with file_system.open_output_stream(_spans_path(path)) as out:
-            out.write(json.dumps(spans).encode())
-    file_system.move(partial, path)
+            return

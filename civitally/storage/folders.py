@@ -18,6 +18,18 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path within its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().getPath()
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The length of a file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
@@ -31,6 +43,16 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return location
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new name in the same file system; a file of that name is replaced."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, hadoop.Path(source), target_path, options)
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write a small text file."""
     file_system, path = _resolve(spark, location)

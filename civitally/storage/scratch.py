@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civitally.storage.folders import OwnFolder
+from civitally.storage.folders import OwnFolder, size_in_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet's default size of a row group, which no two tasks can share.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -48,6 +52,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores if their files are too few and too small to be scanned by all.
+
+    This pays before work that costs much more per row than a shuffle, such as parsing long texts.
+    Input that already keeps the cluster busy is left as it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) < cores:
+        return rows
+    row_groups = sum(size_in_bytes(spark, unquote(uri)) // _ROW_GROUP_BYTES + 1 for uri in files)
+    return rows.repartition(cores, *keys) if row_groups < cores else rows
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows as one partition. They go through Arrow, so no Python worker is needed."""
     layout = to_arrow_schema(StructType.fromDDL(schema))

@@ -114,8 +114,11 @@ class Warehouse:
         self.drop(table)
         self._register(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the stored table."""
+    def replace(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return the stored table.
+
+        Rows that come ``by_month`` already, as from a table laid out that way, are not shuffled.
+        """
         if table.schema is None:
             self._create_layer(table.layer)
             rows.write.saveAsTable(
@@ -124,7 +127,8 @@ class Warehouse:
             self._registered.add(table)
         else:
             self._register(table)
-            self._overwrite(table, _laid_out(table, rows, BASE_LOAD), "static")
+            rows = _laid_out(table, rows, BASE_LOAD)
+            self._overwrite(table, rows if by_month else _gathered(table, rows), "static")
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -136,7 +140,7 @@ class Warehouse:
         load_id = _checked(load_id or f"append-{uuid.uuid4().hex[:12]}", r"[\w-]+")
         if load_id in self.loads(table):
             self._clear(table, (load_id,))
-        self._overwrite(table, _laid_out(table, rows, load_id), "dynamic")
+        self._overwrite(table, _gathered(table, _laid_out(table, rows, load_id)), "dynamic")
         return self.read_load(table, load_id)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[dt.date]) -> None:
@@ -151,7 +155,7 @@ class Warehouse:
         replaced = F.coalesce(is_one_of(table.day(), days), F.lit(False))
         kept = self._read_months(table, days).where(~replaced)
         fresh = _laid_out(table, rows.where(replaced), BASE_LOAD)
-        self._rewrite(table, touched, kept.unionByName(fresh))
+        self._rewrite(table, touched, kept, fresh)
 
     def merge(
         self, table: Table, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None
@@ -162,16 +166,17 @@ class Warehouse:
         any. Only partitions that lose or gain a row are rewritten. ``rows`` is read several
         times, so it should be stored or materialized.
         """
+        stored, fresh = self.read_with_layout(table), _laid_out(table, rows, BASE_LOAD)
+        if table.layout and not self._partitions(table):
+            self._overwrite(table, _gathered(table, fresh), "dynamic")
+            return
         keys = broadcast_if_small((rows if keys is None else keys).select(*on).distinct())
-        stored = self.read_with_layout(table)
-        fresh = _laid_out(table, rows, BASE_LOAD)
         touched: list[Partition] = []
         if table.layout:
             outdated = join_null_safe(stored, keys, on, "left_semi")
             touched = _partitions_of(table, outdated.unionByName(fresh))
             stored = stored.where(_lies_in(table, touched))
-        kept = join_null_safe(stored, keys, on, "left_anti")
-        self._rewrite(table, touched, kept.unionByName(fresh))
+        self._rewrite(table, touched, join_null_safe(stored, keys, on, "left_anti"), fresh)
 
     def compact(self, table: Table, loads: Collection[str]) -> int:
         """Fold the given loads into the base load, and return the number of rows rewritten.
@@ -186,7 +191,8 @@ class Warehouse:
             return 0
         rows = self.read_with_layout(table).where(_lies_in(table, touched))
         expected = rows.count()
-        self._rewrite(table, touched, rows.withColumn(LOAD_COLUMN, F.lit(BASE_LOAD)), expected)
+        folded = _gathered(table, rows.withColumn(LOAD_COLUMN, F.lit(BASE_LOAD)))
+        self._swap(table, touched, folded, expected)
         return expected
 
     def publish_view(self, view: str, query: str, **sources: Table) -> DataFrame:
@@ -247,10 +253,8 @@ class Warehouse:
 
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         """Overwrite the whole table (``static``) or the partitions of ``rows`` (``dynamic``)."""
-        # Rebalancing joins small months into few files and cuts large ones into many. Sorting by
-        # day lets a reader of one day skip the rest of the month by the files' statistics.
+        # Sorting by day lets a reader of one day skip the rest of the month by file statistics.
         if table.month_column:
-            rows = rows.hint("rebalance", table.month_column)
             rows = rows.sortWithinPartitions(*table.layout, table.dated_by)
         self.spark.sql(f"{self._insert(table, mode)} SELECT * FROM {{rows}}", rows=rows)
 
@@ -272,6 +276,19 @@ class Warehouse:
         return f"INSERT OVERWRITE {self.identifier(table)} {options}"
 
     def _rewrite(
+        self, table: Table, partitions: list[Partition], kept: DataFrame, fresh: DataFrame
+    ) -> None:
+        """Replace partitions by the rows ``kept`` from them and ``fresh`` ones.
+
+        The kept rows stay in the tasks that read them, so only the fresh ones are shuffled.
+        """
+        fresh = _gathered(table, fresh)
+        if table.layout and not set(partitions) & set(self._partitions(table)):
+            self._overwrite(table, fresh, "dynamic")
+        else:
+            self._swap(table, partitions, kept.unionByName(fresh))
+
+    def _swap(
         self,
         table: Table,
         partitions: list[Partition],
@@ -351,6 +368,11 @@ def _laid_out(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
     return rows.select(*table.columns, *layout)
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows brought together by month: a small month makes one file, and a large one many."""
+    return rows.hint("rebalance", table.month_column) if table.month_column else rows
+
+
 def _partition_path(table: Table) -> Column:
     values = [F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in table.layout]
     return F.concat_ws("/", *values)

@@ -12,7 +12,7 @@ from civitally.operators.requests import closed_by_status, filter_keyed, parse_r
 from civitally.operators.series import distinct_days
 from civitally.plans.nightly import refresh_days
 from civitally.plans.service_loads import REJECTED_PAGES
-from civitally.sources.pages import bad_pages, page_records
+from civitally.sources.pages import bad_pages, page_records, parse_pages
 from civitally.sources.payloads import flatten_api_records
 from civitally.storage import tables
 from civitally.storage.scratch import materialize
@@ -76,7 +76,8 @@ def stream_service_pages(warehouse: Warehouse, inbox: Inbox) -> None:
         stored = warehouse.read_other_loads(SERVICE_REQUESTS, load_id)
         warehouse.append(SERVICE_REQUESTS, anti_join_new_keys(firsts, stored), load_id)
 
-    drain(inbox.stream(warehouse.spark, schemas.SERVICE_PAGES), warehouse, "pages", handle)
+    arriving = inbox.stream(warehouse.spark, schemas.SERVICE_PAGES)
+    drain(parse_pages(arriving), warehouse, "pages", handle)
 
 
 def stream_current_state(warehouse: Warehouse, inbox: Inbox) -> None:

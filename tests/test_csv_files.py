@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 from civitally import schemas
 from civitally.plans import csv_loads, rebuilds
 from civitally.sources.csv_export import read_export_records
-from civitally.sources.record_files import frame_records, read_records, write_records
+from civitally.sources.framing import frame_records
+from civitally.sources.record_files import read_records, write_records
+from civitally.sources.shards import read_shards
 from civitally.storage import tables
 from tests.comparison import rows_of
 from tests.sample_data import EXPORT_HEADER, at, csv_record, export_record, frame, raw_row
@@ -30,18 +33,59 @@ def test_a_cut_record_does_not_swallow_its_neighbours():
     assert list(frame_records("\n".join(records).split("\n"))) == records
 
 
-def test_any_record_table_survives_the_way_through_files(spark, tmp_path):
-    texts = ["head", "", "bare\nbreak", '"open', 'close"', "cr\r", '"a\n\nb",\xe9', "x" * 300_000]
-    rows = [(n, name, text) for name in ("a.csv", "in/b.csv.gz") for n, text in enumerate(texts)]
-    assert write_records(frame(spark, rows, schemas.FILE_RECORDS), str(tmp_path)) == 2
-    assert rows_of(read_records(spark, str(tmp_path), recursive=True)) == sorted(rows)
+def texts_by_file(records):
+    found = {}
+    for name, _, text in rows_of(records, "file_name", "line_id", "line_text"):
+        found.setdefault(name, []).append(text)
+    return found
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_any_record_table_survives_the_way_through_shards(spark, tmp_path, compress):
+    texts = ['he"ad', "", "bare\nbreak", '"open', 'close"', "cr\r", '"a\n\nb",\xe9', "x" * 300_000]
+    rows = [(n, name, text) for name in ("a.csv", "in/\xe9 [*].gz") for n, text in enumerate(texts)]
+    for _ in range(2):
+        csv_loads.shard_export(frame(spark, rows, schemas.FILE_RECORDS), str(tmp_path), 1, compress)
+    found = rows_of(read_shards(spark, str(tmp_path)), "row_in_shard", "file_name", "line_text")
+    assert found == sorted(row for row in rows if row[0] > 0)
+
+
+def test_a_file_written_in_parts_reads_back_as_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [f'{n},"a\n""{n}""",\xe9' for n in range(200)]
+    names = ("_a+b %41.csv", "in/[b].csv")
+    rows = [(n, name, text) for name in names for n, text in enumerate([*texts, '"open', "end"])]
+    folder = tmp_path / "new folder"
+    write_records(frame(session, rows, schemas.FILE_RECORDS), str(folder))
+    assert len(list(folder.glob("*/part-*.gz"))) > 4
+    records = read_records(session, str(folder), recursive=True)
+    assert texts_by_file(records) == dict.fromkeys(names, [*texts, "", "end"])
+    assert rows_of(records.where("line_id = 0"), "line_text") == [(texts[0],)] * 2
+
+
+def test_a_plain_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    chance = random.Random(5)
+    mixed = ["1,plain", "", '2,"a\nb\n",x', '3,"cut', '"\n","\n"', 'stray"', '4,"q",\xe9\r']
+    contents = {
+        "mixed.csv": "\n".join(chance.choices(mixed, k=900)),
+        "never certain.csv": "\n".join(f'{n},"\n{n}\n",x' for n in range(150)),
+        "unquoted.csv": "\n".join(f"{n},plain" for n in range(150)),
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(f"{text}\n".encode())
+    expected = {name: list(frame_records(text.split("\n"))) for name, text in contents.items()}
+    assert texts_by_file(read_records(session, str(tmp_path))) == expected
 
 
 def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path):
-    records = frame(spark, [(1, "../outside.csv", "x")], schemas.FILE_RECORDS)
-    with pytest.raises(Exception, match="inside the folder"):
-        write_records(records, str(tmp_path / "folder"))
-    assert not (tmp_path / "outside.csv").exists()
+    records = frame(spark, [(n, "../../outside.csv", "x") for n in (1, 2)], schemas.FILE_RECORDS)
+    write_records(records, str(tmp_path / "inner" / "parts"))
+    csv_loads.shard_export(records, str(tmp_path / "inner" / "shards"))
+    assert [path.name for path in tmp_path.iterdir()] == ["inner"]
+    assert {path.name for path in (tmp_path / "inner").iterdir()} == {"parts", "shards"}
 
 
 @pytest.fixture
@@ -100,7 +144,7 @@ def test_shards_start_with_the_header_and_add_up_to_their_source(spark, tmp_path
     report = csv_loads.shard_export(frame(spark, rows, schemas.FILE_RECORDS), str(folder))
     assert dict(rows_of(report, "data_records", "shards")) == shards_by_size
     for size, count in shards_by_size.items():
-        files = [path.read_text().splitlines() for path in sorted(folder.glob(f"*={size}.csv/*"))]
+        files = [path.read_text().splitlines() for path in sorted(folder.glob(f"*={size}.csv/*.csv"))]
         assert [lines[0] for lines in files] == ["row 0"] * count
         assert [line for lines in files for line in lines[1:]] == [f"row {n + 1}" for n in range(size)]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitally import schemas
-from civitally.operators import changes, marts
+from civitally.operators import changes, marts, ordered
 from civitally.operators.components import connected_components
 from civitally.operators.joins import broadcast_if_small
 from civitally.operators.ordered import exact_quantiles, running_total
@@ -36,6 +36,16 @@ def test_running_totals_carry_across_blocks(spark):
     ]
 
 
+def test_blocks_too_many_to_broadcast_are_summed_in_blocks_themselves(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BROADCAST_LIMIT_BYTES", 0)
+    chance = random.Random(6)
+    ids = sorted({chance.randrange(-(1 << bits), 1 << bits) for bits in (20, 36, 52, 63) * 40})
+    rows = frame(spark, [(g, n) for g in "ab" for n in ids], "g string, id bigint")
+    assert rows_of(ordered.number_rows(rows, ["g"], "id", "place")) == [
+        (g, n, place, len(ids)) for g in "ab" for place, n in enumerate(ids, 1)
+    ]
+
+
 def test_quantiles_are_exact(spark):
     chance = random.Random(2)
     groups = {"one": [7], "ties": [1] * 50 + [10**9], None: chance.choices(range(10**6), k=500)}

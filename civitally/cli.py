@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from civitally import schemas
+from civitally.operators.requests import parse_requests
+from civitally.operators.series import distinct_days
 from civitally.plans import (
     csv_loads,
     end_to_end,
@@ -18,12 +20,14 @@ from civitally.plans import (
     nightly,
     rebuilds,
     service_loads,
+    training,
 )
 from civitally.queries.catalog import all_queries
 from civitally.session import build_session
 from civitally.sources.csv_export import read_export_records
 from civitally.sources.service import Endpoint, LiveService
 from civitally.sources.shards import DEFAULT_SHARDS
+from civitally.storage import tables
 from civitally.storage.scratch import materialize
 from civitally.storage.warehouse import Warehouse
 from civitally.streaming.loads import stream_marts
@@ -31,11 +35,27 @@ from civitally.streaming.runner import Inbox
 
 Job = Callable[[Warehouse, argparse.Namespace], object]
 
+_MODELS = {
+    "borough-trends": forecasting.forecast_boroughs,
+    "borough-designs": forecasting.select_borough_models,
+    "rolling-backtest": forecasting.run_rolling_backtest,
+    "reconciled": forecasting.run_reconciled_forecast,
+    "next-day": forecasting.train_next_day_model,
+    "response-time": training.train_response_time_model,
+    "late-risk": training.train_late_risk_model,
+    "borough-borders": training.train_borough_model,
+    "zones": training.build_service_zones,
+    "address-sketches": training.build_address_sketches,
+    "key-filter": training.build_key_filter,
+}
+
 _A_DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 _ARGUMENTS = {
     "folder": {"help": "folder of input files"},
     "url": {"help": "address of the JSON service"},
+    "model": {"choices": list(_MODELS)},
+    "statement": {"help": "Spark SQL, naming tables like civitally_marts.borough_metrics"},
     "--day": {**_A_DAY, "help": "default: yesterday"},
     "--first": {**_A_DAY, "help": "default: the last day"},
     "--last": {**_A_DAY, "help": "default: yesterday"},
@@ -50,12 +70,39 @@ def _days(options: argparse.Namespace) -> list[dt.date]:
     return nightly.days_between(options.first or last, last)
 
 
-def _from_service(job: Callable) -> Job:
-    def run(warehouse: Warehouse, options: argparse.Namespace) -> object:
-        endpoint = Endpoint(options.url, options.page_size, max_pages=vars(options).get("max_pages"))
-        return job(warehouse, LiveService(warehouse.spark, endpoint), _days(options))
+def _service(warehouse: Warehouse, options: argparse.Namespace) -> LiveService:
+    endpoint = Endpoint(options.url, options.page_size, max_pages=vars(options).get("max_pages"))
+    return LiveService(warehouse.spark, endpoint)
+
+
+def _fail_for(days: Collection[dt.date]) -> None:
+    """End with an error if some days could not be fetched, so that the scheduler notices."""
+    if days:
+        raise SystemExit(f"Could not fetch {', '.join(map(str, days))}; the other days are stored")
+
+
+def _from_service(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    service = _service(warehouse, options)
+    _fail_for(end_to_end.build_from_service(warehouse, service, _days(options)))
+
+
+def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    report = service_loads.ingest_days(warehouse, _service(warehouse, options), _days(options))
+    _fail_for(distinct_days(report.where("failed_fetches > 0"), "request_date"))
+
 
-    return run
+def _land(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    report = service_loads.land_days(warehouse, _service(warehouse, options), _days(options))
+    _fail_for(distinct_days(report.where("rejected_pages > 0"), "request_date"))
+
+
+def _train(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    _MODELS[options.model](warehouse, parse_requests(warehouse.read(tables.RAW_REQUESTS)))
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    end_to_end.attach(warehouse)
+    return warehouse.spark.sql(options.statement)
 
 
 def _with(job: Callable, *names: str) -> Job:
@@ -84,7 +131,7 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
         "from-service",
         "fetch, load and publish days from the service",
         _FETCHING,
-        _from_service(end_to_end.build_from_service),
+        _from_service,
     ),
     (
         "load-export",
@@ -99,18 +146,9 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
         ["folder"],
         _with(csv_loads.land_chunks, "folder"),
     ),
-    (
-        "ingest",
-        "append days from the service to the raw table",
-        _FETCHING,
-        _from_service(service_loads.ingest_days),
-    ),
-    (
-        "land",
-        "land days from the service as JSON payloads",
-        [*_FETCHING, "--max-pages"],
-        _from_service(service_loads.land_days),
-    ),
+    ("ingest", "append days from the service to the raw table", _FETCHING, _ingest),
+    ("land", "land days from the service as JSON payloads", [*_FETCHING, "--max-pages"], _land),
+    ("replay", "rewrite landed payloads as raw rows", [], _with(service_loads.replay_landing)),
     ("backfill", "rebuild the typed table", [], _with(rebuilds.backfill_requests)),
     ("marts", "rebuild both marts and their views", [], _with(rebuilds.rebuild_marts)),
     (
@@ -128,9 +166,13 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
         lambda warehouse, options: stream_marts(warehouse, Inbox(options.folder)),
     ),
     ("restate", "merge delivered files and correct the marts", ["folder"], _restate),
+    ("deduplicate", "store one row per request", [], _with(maintenance.deduplicate_history)),
+    ("audit", "find and mark the days whose marts are stale", [], _with(maintenance.audit_marts)),
     ("compact", "fold appends into the raw table's months", [], _with(maintenance.compact_raw)),
     ("forecast", "refit and publish the 14-day forecast", [], _with(forecasting.run_forecast)),
     ("backtest", "score the forecast on the last 60 days", [], _with(forecasting.run_backtest)),
+    ("train", "fit and store one of the other models or summaries", ["model"], _train),
+    ("sql", "run a statement on the warehouse's tables and views", ["statement"], _sql),
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.numbers import error_terms
@@ -80,7 +80,7 @@ def forecast_errors(comparison: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 
 def backtest(totals: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
-    """The day-by-day comparison over the holdout. A gap just before it leaves its end unpredicted."""
+    """The day-by-day comparison over the holdout. A gap before it leaves its end unpredicted."""
     actuals = holdout_actuals(totals, holdout_config(totals, days))
     return compare_predictions(actuals, holdout_predictions(totals, days))
 

@@ -52,7 +52,8 @@ def fit_boroughs(training: DataFrame) -> BoroughModel:
     )
     cells = (
         votes.withColumn("resolution", F.explode(F.lit(list(_RESOLUTIONS))))
-        .withColumns({c: F.expr(f"floor({c} * resolution / {finest})") for c in ("cell_y", "cell_x")})
+        .withColumn("cell_y", F.expr(f"floor(cell_y * resolution / {finest})"))
+        .withColumn("cell_x", F.expr(f"floor(cell_x * resolution / {finest})"))
         .groupBy("resolution", "cell_y", "cell_x", "known_borough")
         .agg(F.sum("votes").alias("votes"))
         .where(F.col("votes") >= _MIN_VOTES)

@@ -16,11 +16,21 @@ from pyspark.sql import functions as F
 
 from civitally.models.backtest import HOLDOUT_DAYS
 from civitally.operators.joins import broadcast_if_small
-from civitally.operators.requests import filter_dated, with_clean_borough
+from civitally.operators.lateness import LATE_DAYS, is_late
+from civitally.operators.requests import filter_dated
 from civitally.operators.series import date_span
 from civitally.storage.scratch import materialize
 
-LATE_DAYS = 7
+# What is known at filing, in SQL. Only the baselines tell spellings of one value apart.
+_FEATURES = {
+    "exact_agency": "agency",
+    "exact_type": "complaint_type",
+    "office": "upper(trim(agency))",
+    "subject": "upper(trim(complaint_type))",
+    "area": "upper(substring_index(borough, ' ', -1))",
+    "weekend": "string(weekday(created_date) >= 5)",
+}
+_BINS_PER_UNIT = 50
 
 
 class Level(NamedTuple):
@@ -39,43 +49,58 @@ class Split(NamedTuple):
 
 
 _OVERALL = Level("overall")
-_AGENCY, _TYPE = "upper(trim(agency))", "upper(trim(complaint_type))"
-_WEEKEND = "string(weekday(created_date) >= 5)"
 
 RESPONSE_LEVELS = (
     _OVERALL,
-    Level("agency", (_AGENCY,), 1),
-    Level("type", (_TYPE,), 2),
-    Level("type_and_setting", (_TYPE, _AGENCY, "upper(borough)", _WEEKEND), 40),
+    Level("agency", ("office",), 1),
+    Level("type", ("subject",), 2),
+    Level("type_and_setting", ("subject", "office", "area", "weekend"), 40),
 )
-RESPONSE_BASELINE = (_OVERALL, Level("exact_type", ("complaint_type",)))
+RESPONSE_BASELINE = (_OVERALL, Level("exact_type", ("exact_type",)))
 
 RISK_LEVELS = (
     _OVERALL,
-    Level("agency", (_AGENCY,), 2),
-    Level("agency_and_type", (_AGENCY, _TYPE), 20),
-    Level("type_and_setting", (_AGENCY, _TYPE, "upper(borough)", _WEEKEND), 100),
+    Level("agency", ("office",), 2),
+    Level("agency_and_type", ("office", "subject"), 20),
+    Level("type_and_setting", ("office", "subject", "area", "weekend"), 100),
 )
-RISK_BASELINE = (_OVERALL, Level("exact_agency", ("agency",)))
+RISK_BASELINE = (_OVERALL, Level("exact_agency", ("exact_agency",)))
+
+
+def _with_features(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _FEATURES.items()])
 
 
 def _segment(level: Level) -> Column:
-    return F.array(F.lit(level.name), *map(F.expr, level.features))
+    return F.array(F.lit(level.name), *level.features)
+
 
+def fit_segments(
+    training: DataFrame, levels: Sequence[Level], target: Column, estimate: str
+) -> DataFrame:
+    """Every segment's number of ``training_rows`` and its ``estimate`` of the target.
 
-def fit_segments(training: DataFrame, levels: Sequence[Level], estimate: Column) -> DataFrame:
-    """The aggregate ``estimate`` and the number of ``training_rows`` for every segment."""
-    segments = F.array(*map(_segment, dict.fromkeys(levels)))
+    Rows are first reduced to a histogram per combination of features, so only its bins are copied
+    to each level. ``estimate`` is a SQL aggregate of a segment's bins: ``value`` and ``copies``.
+    """
+    histogram = (
+        _with_features(training)
+        .withColumn("value", target)
+        .groupBy(*_FEATURES, F.floor(F.col("value") * _BINS_PER_UNIT).alias("bin"))
+        .agg(F.min("value").alias("value"), F.count("*").alias("copies"))
+    )
     return (
-        training.withColumn("segment", F.explode(segments))
+        histogram.withColumn("segment", F.explode(F.array(*map(_segment, dict.fromkeys(levels)))))
+        .groupBy("segment", "bin")
+        .agg(F.min("value").alias("value"), F.sum("copies").alias("copies"))
         .groupBy("segment")
-        .agg(F.count("*").alias("training_rows"), estimate.alias("estimate"))
+        .agg(F.sum("copies").alias("training_rows"), F.expr(estimate).alias("estimate"))
     )
 
 
 def predict_segments(rows: DataFrame, model: DataFrame, **outputs: Sequence[Level]) -> DataFrame:
     """Add one column per keyword, blended along its levels; null only if the model is empty."""
-    model = broadcast_if_small(model)
+    rows, model = _with_features(rows), broadcast_if_small(model)
     for name, levels in outputs.items():
         rows = rows.withColumn(name, F.lit(None).cast("double"))
         for level in levels:
@@ -86,13 +111,13 @@ def predict_segments(rows: DataFrame, model: DataFrame, **outputs: Sequence[Leve
                 .withColumn(name, F.expr(blend))
                 .drop(*model.columns)
             )
-    return rows
+    return rows.drop(*_FEATURES)
 
 
 def _filed(requests: DataFrame) -> tuple[DataFrame, Column]:
     """The dated requests cut down to what the models need, and the last creation date."""
     rows = materialize(
-        with_clean_borough(filter_dated(requests)).select(
+        filter_dated(requests).select(
             "unique_key_str",
             "agency",
             "complaint_type",
@@ -116,8 +141,8 @@ def response_time_split(requests: DataFrame, days: int = HOLDOUT_DAYS) -> Split:
 
 def fit_response_time(training: DataFrame) -> DataFrame:
     """Each segment's median of ln(1 + hours), which stray decade-long durations do not move."""
-    median = F.percentile_approx(F.log1p("actual_hours"), 0.5, 1000)
-    return fit_segments(training, [*RESPONSE_LEVELS, *RESPONSE_BASELINE], median)
+    levels = [*RESPONSE_LEVELS, *RESPONSE_BASELINE]
+    return fit_segments(training, levels, F.log1p("actual_hours"), "percentile(value, 0.5, copies)")
 
 
 def predict_response_time(rows: DataFrame, model: DataFrame) -> DataFrame:
@@ -144,9 +169,8 @@ def late_risk_split(requests: DataFrame, days: int = HOLDOUT_DAYS) -> Split:
     the holdout so that its labels were known by then.
     """
     rows, last = _filed(requests)
-    labelled = rows.where("coalesce(actual_hours >= 0, true)").withColumn(
-        "is_late", F.expr(f"coalesce(actual_hours > {24 * LATE_DAYS}, true)")
-    )
+    plausible = rows.where("coalesce(actual_hours >= 0, true)")
+    labelled = plausible.withColumn("is_late", is_late(F.col("actual_hours")))
     end = F.date_sub(last, LATE_DAYS + 1)
     start = F.date_sub(end, days - 1)
     filed = F.col("created_date")
@@ -158,7 +182,8 @@ def late_risk_split(requests: DataFrame, days: int = HOLDOUT_DAYS) -> Split:
 
 def fit_late_risk(training: DataFrame) -> DataFrame:
     """Each segment's share of late requests."""
-    return fit_segments(training, [*RISK_LEVELS, *RISK_BASELINE], F.expr("avg(int(is_late))"))
+    levels, share = [*RISK_LEVELS, *RISK_BASELINE], "sum(value * copies) / sum(copies)"
+    return fit_segments(training, levels, F.col("is_late").cast("int"), share)
 
 
 def predict_late_risk(rows: DataFrame, model: DataFrame) -> DataFrame:

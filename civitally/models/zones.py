@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from civitally.functions.geo import (
+    LATITUDE_RANGE,
+    LONGITUDE_RANGE,
     METRES_PER_LATITUDE,
     METRES_PER_LONGITUDE,
     grid_cell,
@@ -54,8 +56,8 @@ def fit_zones(requests: DataFrame, zones: int = ZONES) -> DataFrame:
         if len(found) == len(sites) and max(math.hypot(*move) for move in moves) <= _SETTLED_METRES:
             break
         # A zone that lost all its points starts again at the worst-served point.
-        stray = max(zone.farthest for zone in found)
-        restarts = [(stray.latitude, stray.longitude)] * (len(sites) - len(found))
+        lost = len(sites) - len(found)
+        restarts = [_worst_served(points, sites)] * lost if lost else []
         sites = sorted([(zone.latitude, zone.longitude) for zone in found] + restarts)
     rows = [(zone.site + 1, *sites[zone.site], zone.weight, zone.rms_metres) for zone in found]
     return small_frame(requests.sparkSession, rows, _ZONE_SCHEMA)
@@ -69,14 +71,21 @@ def assign_zones(requests: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _weighted_centre() -> list[Column]:
-    """Aggregates for mean position and weight. Decimal sums make reruns agree to the last bit."""
+    """Aggregates for mean position and weight.
 
-    def mean(axis: str) -> Column:
-        total = f"sum(CAST({axis} AS decimal(18, 15)) * CAST(weight AS decimal(15, 0)))"
-        inside = f"least(greatest(double({total}) / sum(weight), min({axis})), max({axis}))"
-        return F.expr(inside).alias(axis)
+    Whole millionths of a degree add up exactly in any order, so reruns agree to the last bit.
+    """
+
+    def mean(axis: str, origin: float) -> Column:
+        total = f"sum(weight * rint(({axis} - {origin}D) * 1e6))"
+        centre = f"{origin}D + {total} / sum(weight) / 1e6"
+        return F.expr(f"least(greatest({centre}, min({axis})), max({axis})) AS {axis}")
 
-    return [mean("latitude"), mean("longitude"), F.sum("weight").alias("weight")]
+    return [
+        mean("latitude", LATITUDE_RANGE[0]),
+        mean("longitude", LONGITUDE_RANGE[0]),
+        F.sum("weight").alias("weight"),
+    ]
 
 
 def _summary(points: DataFrame) -> np.ndarray:
@@ -84,7 +93,8 @@ def _summary(points: DataFrame) -> np.ndarray:
     distinct_points, resolution = points.count(), _COARSEST_GRID
     cells = points.select("latitude", "longitude", "weight")
     while distinct_points > _SUMMARY_CELLS:
-        cells = points.groupBy(*grid_cell(resolution)).agg(*_weighted_centre()).select(cells.columns)
+        grid = points.groupBy(*grid_cell(resolution))
+        cells = grid.agg(*_weighted_centre()).select(cells.columns)
         refinement = math.isqrt(_SUMMARY_CELLS // cells.count())
         if refinement < 2:
             break
@@ -128,16 +138,16 @@ def _k_means(
     return centres, cost
 
 
+def _with_nearest(points: DataFrame, sites: list[Site]) -> DataFrame:
+    return points.withColumn("nearest", nearest_site(sites)).select("*", "nearest.*")
+
+
 def _measure(points: DataFrame, sites: list[Site]) -> list[Row]:
-    """Per site that is nearest to any point: their mean, weight, spread and farthest one."""
-    return (
-        points.withColumn("nearest", nearest_site(sites))
-        .select("*", "nearest.*")
-        .groupBy("site")
-        .agg(
-            *_weighted_centre(),
-            F.expr("sqrt(sum(weight * squared_metres) / sum(weight)) AS rms_metres"),
-            F.expr("max((squared_metres, latitude, longitude)) AS farthest"),
-        )
-        .collect()
-    )
+    """Per site that is nearest to any point: their mean, weight and spread."""
+    spread = F.expr("sqrt(sum(weight * squared_metres) / sum(weight)) AS rms_metres")
+    return _with_nearest(points, sites).groupBy("site").agg(*_weighted_centre(), spread).collect()
+
+
+def _worst_served(points: DataFrame, sites: list[Site]) -> Site:
+    farthest = _with_nearest(points, sites).selectExpr("max((squared_metres, latitude, longitude))")
+    return farthest.first()[0][1:]

@@ -41,7 +41,7 @@ def weighted_points(requests: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def demand_centres(requests: DataFrame, keys: Sequence[str] = ("agency", "borough")) -> DataFrame:
-    """Per group, a point whose mean distance to the requests is within 0.1% of the least possible."""
+    """Per group, a point whose mean distance to the requests is within 0.1% of the least."""
     points = weighted_points(with_clean_borough(requests), keys)
 
     def mean_of(axis: str) -> str:
@@ -81,7 +81,10 @@ def _judge(points: DataFrame, guesses: DataFrame, keys: Sequence[str], fineness:
         )
         .agg(
             F.sum("weight").alias("weight"),
-            *[F.expr(f"sum(weight * {c}) / sum(weight) AS {c}") for c in ("north", "east", "metres")],
+            *[
+                F.expr(f"sum(weight * {name}) / sum(weight) AS {name}")
+                for name in ("north", "east", "metres")
+            ],
         )
     )
 

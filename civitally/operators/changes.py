@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.text import CLOSED_STATUS, blank_to_null
-from civitally.functions.times import HOUR_SECONDS, epoch_seconds, midnight
+from civitally.functions.times import HOUR_SECONDS, epoch_seconds, midnight, seconds_between
 from civitally.operators.joins import anti_join_new_keys
 from civitally.operators.marts import METRIC_KEYS, with_metric_keys
+from civitally.operators.ordered import exact_quantiles
 from civitally.operators.requests import filter_keyed, response_seconds, where_parsed
 from civitally.operators.series import date_span, fill_calendar
 from civitally.storage.scratch import materialize
 
 ARRIVAL_ORDER = ("arrived_at", "arrival_id")
 
+REVISABLE_FIELDS = ("created_at", "closed_at", "agency", "complaint_type", "status", "borough")
+
 # The hour of the following day at which a day's requests are loaded.
 NIGHTLY_LOAD_HOUR = 3
 
@@ -123,6 +126,56 @@ def status_history(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """From ``status_history``: how often one status gives way to another, and after how long."""
+    following = history.selectExpr("unique_key", "version - 1 AS version", "status AS to_status")
+    moves = history.join(following, ["unique_key", "version"]).select(
+        F.col("status").alias("from_status"),
+        "to_status",
+        seconds_between(F.col("valid_from"), F.col("valid_to")).alias("seconds"),
+    )
+    keys, fractions = ["from_status", "to_status"], {"p50_hours": 0.5, "p90_hours": 0.9}
+    return exact_quantiles(moves, keys, "seconds", fractions).selectExpr(
+        *keys,
+        "group_rows AS transitions",
+        *[f"{name} / {HOUR_SECONDS} AS {name}" for name in fractions],
+    )
+
+
+def field_revisions(arrivals: DataFrame, fields: Sequence[str] = REVISABLE_FIELDS) -> DataFrame:
+    """Per field, the requests whose last delivery fills, clears or changes what their first said.
+
+    The nightly load keeps a request as first delivered, so this is what it gets wrong.
+    """
+    state, order = F.struct(*fields), F.struct(*ARRIVAL_ORDER)
+
+    def outcome(field: str) -> Column:
+        old, new = F.col(f"first.{field}"), F.col(f"last.{field}")
+        return F.struct(
+            F.lit(field).alias("field"),
+            (old.isNull() & new.isNotNull()).alias("filled"),
+            (old.isNotNull() & new.isNull()).alias("cleared"),
+            (old != new).alias("changed"),
+        )
+
+    return (
+        filter_keyed(arrivals)
+        .groupBy("unique_key")
+        .agg(
+            F.min_by(state, order).alias("first"),
+            F.max_by(state, order).alias("last"),
+            F.count("*").alias("deliveries"),
+        )
+        .where("deliveries > 1")
+        .select("first.agency", F.inline(F.array(*map(outcome, fields))))
+        .groupBy("agency", "field")
+        .agg(
+            F.count("*").alias("redelivered"),
+            *[F.count_if(name).alias(name) for name in ("filled", "cleared", "changed")],
+        )
+    )
+
+
 def status_counts_as_known(arrivals: DataFrame) -> DataFrame:
     """For every day, how many delivered requests stood in each status as far as was known then."""
     state = F.struct("status")
@@ -149,13 +202,18 @@ def status_counts_as_known(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def late_arrival_audit(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """Per creation date, the new requests that arrived too late for that date's nightly load."""
+def _new_requests(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """When each request that the history lacks was first delivered with a date, and that date."""
     dated = where_parsed(arrivals, "created_date IS NOT NULL")
     first_seen = first_per_key(dated.select("unique_key", *ARRIVAL_ORDER, "created_date"))
+    return anti_join_new_keys(materialize(first_seen), history)
+
+
+def late_arrival_audit(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """Per creation date, the new requests that arrived too late for that date's nightly load."""
     late = F.count_if(F.col("arrived_at") >= nightly_load_time(F.col("created_date")))
     return (
-        anti_join_new_keys(materialize(first_seen), history)
+        _new_requests(arrivals, history)
         .groupBy("created_date")
         .agg(
             F.count("*").alias("new_requests"),
@@ -166,6 +224,36 @@ def late_arrival_audit(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def arrival_nowcast(arrivals: DataFrame, history: DataFrame, settling_days: int = 28) -> DataFrame:
+    """For the latest creation dates, the count to expect once their late requests are in.
+
+    Dates older than ``settling_days`` show what share of a day's requests has usually arrived at
+    each age. Without this correction the end of every series dips, and pulls forecasts down.
+    """
+    counts = materialize(
+        _new_requests(arrivals, history)
+        .groupBy("created_date", F.expr("date(arrived_at) AS day"))
+        .agg(F.count("*").alias("requests"))
+    )
+    span = date_span(counts)
+    watched = counts.where(F.col("created_date").between(span.first, span.last)).withColumns(
+        {"delay": F.datediff("day", "created_date"), "age": F.datediff(span.last, "created_date")}
+    )
+    shares = [
+        f"sum(if(delay <= {age}, requests, 0)) / sum(requests)" for age in range(settling_days)
+    ]
+    settled = watched.where(f"age >= {settling_days} AND delay <= {settling_days}")
+    share_by_age = settled.selectExpr(f"array({', '.join(shares)})").scalar()
+    return (
+        watched.where(F.col("age") < settling_days)
+        .groupBy("created_date", "age")
+        .agg(F.sum("requests").alias("received_requests"))
+        .withColumn("usual_share", share_by_age[F.col("age")])
+        .withColumn("expected_requests", F.try_divide("received_requests", "usual_share"))
+        .drop("age")
+    )
+
+
 def metric_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The mart groups whose counts or total response time differ between two sets of requests."""
     columns = [*METRIC_KEYS, "is_closed", response_seconds().alias("seconds")]
@@ -199,7 +287,7 @@ def _tagged(sources: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFra
 def reconcile_export(
     export: DataFrame, stored: DataFrame, first_day: dt.date, last_day: dt.date
 ) -> DataFrame:
-    """Keys that only the export has, that it lacks within its period, or that it closes otherwise."""
+    """Keys that only the export has, that it lacks in its period, or that it closes otherwise."""
     finding = """CASE
         WHEN NOT is_stored THEN 'only_export'
         WHEN NOT is_exported THEN if(in_period, 'only_stored', null)

@@ -152,3 +152,35 @@ def demand_spikes(requests: DataFrame, weeks: int = 8, threshold: float = 3.0) -
         .withColumn("score", F.expr("(requests_count - baseline) / sqrt(baseline + 1)"))
         .where(F.col("score") >= threshold)
     )
+
+
+def demand_shifts(requests: DataFrame, min_days: int = 28, min_score: float = 10.0) -> DataFrame:
+    """The complaint types whose share of all requests has shifted for good, and from which day.
+
+    Every day with ``min_days`` on both sides is tried as the break. The score is the log of the
+    likelihood ratio of two shares against one, so citywide storms and growth do not count.
+    """
+    counts = daily_counts(requests, ["complaint_type"])
+    span = date_span(counts)
+    series = Window.partitionBy("complaint_type")
+    earlier = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {}
+    for name, count in (("own", F.sum("requests_count")), ("city", F.sum("city_count"))):
+        sums[f"{name}_before"] = count.over(earlier)
+        sums[f"{name}_after"] = count.over(series) - count.over(earlier)
+    overall = "(own_before + own_after) / (city_before + city_after)"
+    sides = ("before", "after")
+    score = " + ".join(f"coalesce(own_{s} * ln(share_{s} / ({overall})), 0)" for s in sides)
+    return (
+        fill_calendar(counts, ["complaint_type"], span)
+        .withColumn("city_count", F.expr("sum(requests_count) OVER (PARTITION BY day)"))
+        .withColumns(sums)
+        .where(F.col("day").between(span.first + min_days, span.last - (min_days - 1)))
+        .withColumns({f"share_{side}": F.expr(f"own_{side} / city_{side}") for side in sides})
+        .withColumn("score", F.expr(f"round({score}, 6)"))
+        .groupBy("complaint_type")
+        .agg(F.expr("min_by((day, share_before, share_after, score), (-score, day)) AS best"))
+        .select("complaint_type", "best.*")
+        .withColumnRenamed("day", "shift_date")
+        .where(F.col("score") >= min_score)
+    )

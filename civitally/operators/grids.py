@@ -36,7 +36,9 @@ def grid_density(requests: DataFrame, resolutions: Sequence[int] = (32, 128, 512
         .groupBy(*grid_cell(finest), "complaint_type")
         .agg(F.count("*").alias("total"))
         .withColumn("cells_per_degree", F.explode(F.lit(list(resolutions))))
-        .selectExpr("cells_per_degree", coarser("cell_y"), coarser("cell_x"), "complaint_type", "total")
+        .selectExpr(
+            "cells_per_degree", coarser("cell_y"), coarser("cell_x"), "complaint_type", "total"
+        )
         .groupBy("cells_per_degree", "cell_y", "cell_x", "complaint_type")
         .agg(F.sum("total").alias("total"))
         .groupBy("cells_per_degree", "cell_y", "cell_x")

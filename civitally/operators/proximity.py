@@ -130,14 +130,15 @@ def _tiled(reports: DataFrame, close: Closeness) -> DataFrame:
         .withColumn("is_probe", F.lit(False))
     )
     for name, (axis, length, back, ahead) in axes.items():
-        first, last = f"floor(({axis} - {back}) / {length})", f"floor(({axis} + {ahead}) / {length})"
+        first = f"floor(({axis} - {back}) / {length})"
+        last = f"floor(({axis} + {ahead}) / {length})"
         probes = probes.withColumn(name, F.expr(f"floor({axis} / {length})"))
         targets = targets.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
     return probes.unionByName(targets)
 
 
 def _split_crowded(tiled: DataFrame, limit: int) -> DataFrame:
-    """Cut the probes and the targets of crowded tiles into parts, and let every part meet every other."""
+    """Cut a crowded tile's probes and targets into parts, with a task for each pair of parts."""
     crowded = (
         tiled.groupBy(*_TILE)
         .agg(
@@ -149,7 +150,8 @@ def _split_crowded(tiled: DataFrame, limit: int) -> DataFrame:
     rows = tiled.join(broadcast_if_small(crowded), _TILE, "left")
     for role, has_role in (("probe", "is_probe"), ("target", "NOT is_probe")):
         parts = f"coalesce({role}_parts, 1)"
-        own, every = f"array(pmod(xxhash64(unique_key, second), {parts}))", f"sequence(0, {parts} - 1)"
+        own = f"array(pmod(xxhash64(unique_key, second), {parts}))"
+        every = f"sequence(0, {parts} - 1)"
         rows = rows.withColumn(f"{role}_part", F.expr(f"explode(if({has_role}, {own}, {every}))"))
     return rows
 
@@ -168,7 +170,7 @@ def _candidate_ranges(
     span = max(probes.second.max(), targets.second.max()) - origin + 1
     timeline = cell_numbers * span + (targets.second - origin)
     boxes = {
-        axis: (np.minimum.reduceat(targets[axis], starts), np.maximum.reduceat(targets[axis], starts))
+        axis: [extreme.reduceat(targets[axis], starts) for extreme in (np.minimum, np.maximum)]
         for axis in ("latitude", "longitude")
     }
     ranges = []
@@ -207,7 +209,9 @@ def _first_matches(bundle: pd.DataFrame, close: Closeness) -> pd.DataFrame:
             hits = (
                 (other.unique_key != own.unique_key)
                 & ((other.second < own.second) | (other.unique_key < own.unique_key))
-                & _within_reach(own.latitude - other.latitude, own.longitude - other.longitude, close)
+                & _within_reach(
+                    own.latitude - other.latitude, own.longitude - other.longitude, close
+                )
             )
             done = hits.any(axis=1)
             matches.append(np.stack([probe, start + hits.argmax(axis=1)])[:, done])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.functions.geo import is_located
+from civitally.functions.geo import LATITUDE_RANGE, LONGITUDE_RANGE, is_located
 from civitally.functions.json_values import is_object, json_type, members
-from civitally.functions.text import is_zip_code, known_borough
-from civitally.functions.times import month_start
+from civitally.functions.text import case_when, is_zip_code, known_borough, normal_address
+from civitally.functions.times import month_start, week_start
+from civitally.operators.joins import broadcast_if_small, join_null_safe
+from civitally.operators.marts import METRIC_KEYS, daily_metrics
 from civitally.operators.requests import (
     closed_by_status,
     closed_by_timestamp,
@@ -24,10 +28,18 @@ from civitally.storage.scratch import materialize
 UNKNOWN_BOROUGH = "Unspecified"
 UNKNOWN_ZIP = "00000"
 
+WATCHED_COLUMNS = ("agency", "complaint_type", "location_type", "borough")
+
 # Spaces, tabs, line breaks and no-break spaces.
 _WHITE_SPACE = r"[ \t\n\r\xA0]+"
 
 
+def has_real_zip() -> Column:
+    """Whether the row's postal code has five digits and is not the placeholder."""
+    zip_code = F.col("incident_zip")
+    return is_zip_code(zip_code) & (zip_code != UNKNOWN_ZIP)
+
+
 def raw_quality_report(requests: DataFrame) -> DataFrame:
     """Per agency, the rows that typing turns into nulls or lets through wrong, by fault."""
     faults = {
@@ -122,9 +134,8 @@ def series_gaps(requests: DataFrame) -> DataFrame:
 def borough_repair_by_zip(raw: DataFrame) -> DataFrame:
     """The rows without a usable borough, each with the one most common in its postal code."""
     rows = raw.withColumn("known", known_borough(F.col("borough")))
-    zip_code = F.col("incident_zip")
     winners = (
-        rows.where(F.col("known").isNotNull() & is_zip_code(zip_code) & (zip_code != UNKNOWN_ZIP))
+        rows.where(F.col("known").isNotNull() & has_real_zip())
         .groupBy("incident_zip", "known")
         .agg(F.count("*").alias("votes"))
         .groupBy("incident_zip")
@@ -141,6 +152,104 @@ def borough_repair_by_zip(raw: DataFrame) -> DataFrame:
     )
 
 
+def coordinate_repair(raw: DataFrame) -> DataFrame:
+    """The rows that no map can show, each with the best point available and its ``method``.
+
+    In order of trust: the row's own coordinates the other way round, the most reported point of
+    its address and postal code, and the mean point of its postal code.
+    """
+    place = ["address", "incident_zip"]
+    rows = raw.withColumn("address", normal_address(F.col("incident_address")))
+    located, unlocated = rows.where(is_located()), rows.where(~is_located())
+    wanted = broadcast_if_small(unlocated.select(*place).dropna().distinct())
+    by_address = (
+        located.join(wanted, place, "left_semi")
+        .groupBy(*place, "latitude", "longitude")
+        .agg(F.count("*").alias("votes"))
+        .groupBy(*place)
+        .agg(F.expr("min_by((latitude, longitude), (-votes, latitude, longitude)) AS at_address"))
+    )
+    by_zip = (
+        located.where(has_real_zip())
+        .groupBy("incident_zip")
+        .agg(F.expr("struct(avg(latitude) AS latitude, avg(longitude) AS longitude) AS in_zip"))
+    )
+    is_swapped = F.col("longitude").between(*LATITUDE_RANGE)
+    is_swapped &= F.col("latitude").between(*LONGITUDE_RANGE)
+    offers = {
+        "swapped": F.when(is_swapped, F.expr("(longitude AS latitude, latitude AS longitude)")),
+        "address": F.col("at_address"),
+        "postal_code": F.col("in_zip"),
+    }
+    point = F.coalesce(*offers.values())
+    # Five digits allow fewer than 100,000 mean points.
+    return (
+        unlocated.join(broadcast_if_small(by_address), place, "left")
+        .join(F.broadcast(by_zip), "incident_zip", "left")
+        .select(
+            "unique_key_str",
+            "incident_address",
+            "incident_zip",
+            case_when((offer.isNotNull(), name) for name, offer in offers.items()).alias("method"),
+            point["latitude"].alias("repaired_latitude"),
+            point["longitude"].alias("repaired_longitude"),
+        )
+    )
+
+
+def delivery_drift(
+    arrivals: DataFrame, history: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS
+) -> DataFrame:
+    """Per delivery week and text column, how far its mix of values lies from the history's.
+
+    ``distance`` is the total variation: the share of the week's rows that would need another
+    value for the two to agree. A feed that recodes a column shows here before it splits the marts.
+    """
+
+    def tally(rows: DataFrame, *keys: str) -> DataFrame:
+        cells = with_clean_borough(rows).unpivot(list(keys), list(columns), "column_name", "value")
+        return cells.groupBy(*keys, "column_name", "value").agg(F.count("*").alias("copies"))
+
+    usual_share = F.col("copies") / history.agg(F.count("*")).scalar()
+    usual = tally(history).select("column_name", "value", usual_share.alias("usual_share"))
+    by_week = arrivals.withColumn("week_start", week_start(F.expr("date(arrived_at)")))
+    group = ["week_start", "column_name"]
+    return (
+        join_null_safe(tally(by_week, "week_start"), usual, ["column_name", "value"], "left")
+        .withColumn("share", F.col("copies") / F.sum("copies").over(Window.partitionBy(*group)))
+        .withColumn("excess", F.expr("greatest(share - coalesce(usual_share, 0), 0)"))
+        .groupBy(*group)
+        .agg(
+            F.expr("sum(copies) AS arrived_rows"),
+            F.expr("sum(excess) AS distance"),
+            F.expr("count_if(usual_share IS NULL) AS new_values"),
+            F.expr("min_by(value, (-excess, value)) AS most_risen_value"),
+        )
+    )
+
+
+def mart_drift(requests: DataFrame, metrics: DataFrame, totals: DataFrame) -> DataFrame:
+    """The days on which the stored marts are not what the typed requests would give."""
+    expected = daily_metrics(requests).withColumn("is_stored", F.lit(False))
+    figures = "(requests_count, closed_count, avg_response_hours)"
+    agree = f"count(*) = 2 AND count_if(is_stored) = 1 AND min({figures}) = max({figures})"
+    counts = ["typed_requests", "metrics_requests", "totals_requests", "stale_groups"]
+    days = totals.selectExpr("target_date AS metric_date", "total_requests AS totals_requests")
+    return (
+        expected.unionByName(metrics.withColumn("is_stored", F.lit(True)))
+        .groupBy(*METRIC_KEYS)
+        .agg(
+            F.expr("sum(requests_count) FILTER (WHERE NOT is_stored) AS typed_requests"),
+            F.expr("sum(requests_count) FILTER (WHERE is_stored) AS metrics_requests"),
+            F.expr(f"int(NOT ({agree})) AS stale_groups"),
+        )
+        .unionByName(days, allowMissingColumns=True)
+        .groupBy("metric_date")
+        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts])
+        .where("stale_groups > 0 OR totals_requests <> typed_requests")
+    )
+
+
 def payload_schema_drift(landed: DataFrame) -> DataFrame:
     """Which keys the landed objects carry, two levels deep, with what types, how often and when.
 

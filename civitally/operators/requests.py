@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import enum
 import functools
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +113,23 @@ def filter_day(rows: DataFrame, column: str, day: dt.date) -> DataFrame:
     return rows.where(F.col(column) == day)
 
 
+def filter_days(rows: DataFrame, day: Column, days: Collection[dt.date]) -> DataFrame:
+    """The rows whose ``day`` is among ``days``. A Parquet scan can use this filter."""
+    return rows.withColumn("own_day", day).where(_own_day_among(days)).drop("own_day")
+
+
+def filter_other_days(rows: DataFrame, day: Column, days: Collection[dt.date]) -> DataFrame:
+    """The rows that ``filter_days`` leaves out, undated ones included."""
+    is_other = f"({_own_day_among(days)}) IS NOT TRUE"
+    return rows.withColumn("own_day", day).where(is_other).drop("own_day")
+
+
+def _own_day_among(days: Collection[dt.date]) -> str:
+    # As SQL text, because ``isin`` calls the JVM for every value: seconds for a year of days.
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return f"own_day IN ({listed})" if days else "false"
+
+
 def filter_day_window(rows: DataFrame, column: str, day: dt.date) -> DataFrame:
     """The rows whose time lies from the day's midnight up to, not including, the next."""
     start, end = midnight(F.lit(day)), midnight(F.lit(day + dt.timedelta(days=1)))

@@ -170,6 +170,26 @@ def closure_survival(requests: DataFrame) -> DataFrame:
     )
 
 
+def backlog_clearance(survival: DataFrame, horizons: Sequence[int] = (7, 30)) -> DataFrame:
+    """From ``closure_survival``: how many open requests each agency should close within N days.
+
+    Every open request counts with the chance that one of its age closes in that time, so an old
+    backlog clears more slowly than a young one of the same size.
+    """
+    ages = Window.partitionBy("agency").orderBy("age_days")
+    stays_open = F.product(F.expr("1 - closures / at_risk"))
+    expected = {
+        f"expected_closures_{days}d": F.col("censored")
+        * (1 - F.coalesce(stays_open.over(ages.rangeBetween(1, days)), F.lit(1)))
+        for days in horizons
+    }
+    return (
+        survival.withColumns({"open_requests": F.col("censored"), **expected})
+        .groupBy("agency")
+        .agg(*[F.sum(name).alias(name) for name in ("open_requests", *expected)])
+    )
+
+
 def queue_depth_at_filing(requests: DataFrame) -> DataFrame:
     """Every request with the number of earlier ones that its agency still had open.
 

@@ -86,7 +86,7 @@ def land_chunks(
         log.info("%s holds no CSV records", folder)
         return records.selectExpr("file_name", "0L AS rows_landed")
     payloads = land_csv_payloads(records, run_date or dt.date.today())
-    landed = warehouse.append(tables.RAW_PAYLOADS, payloads, load_id)
+    landed = warehouse.append(tables.RAW_PAYLOADS, payloads, load_id, by_month=True)
     counts = landed.groupBy("file_name").agg(F.count("*").alias("rows_landed"))
     files = records.where("line_id = 0").select("file_name")
     report = files.join(counts, "file_name", "left").fillna(0)

@@ -1,4 +1,4 @@
-"""The two ways to set up a whole warehouse in one run."""
+"""The two ways to set up a whole warehouse in one run, and how to open one again."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ import datetime as dt
 from collections.abc import Collection
 
 from civitally.operators.series import distinct_days
-from civitally.plans import rebuilds
+from civitally.plans import forecasting, rebuilds
 from civitally.plans.csv_loads import load_export
-from civitally.plans.forecasting import run_backtest, run_forecast
 from civitally.plans.nightly import run_nights
 from civitally.plans.service_loads import ingest_days
 from civitally.sources.service import Service
@@ -24,15 +23,18 @@ def build_from_export(warehouse: Warehouse, folder: str) -> None:
     load_export(warehouse, folder)
     rebuilds.backfill_requests(warehouse)
     rebuilds.rebuild_marts(warehouse)
-    run_forecast(warehouse)
-    run_backtest(warehouse)
+    forecasting.run_forecast(warehouse)
+    forecasting.run_backtest(warehouse)
 
 
-def build_from_service(warehouse: Warehouse, service: Service, days: Collection[dt.date]) -> None:
+def build_from_service(
+    warehouse: Warehouse, service: Service, days: Collection[dt.date]
+) -> list[dt.date]:
     """From the service to raw and typed tables, marts, views and forecast, for some days.
 
     Ledgers record the days ingested and the days loaded, so a second run does only what is left:
-    it finishes after a stop, and makes up for days whose fetch had failed.
+    it finishes after a stop, and makes up for days whose fetch had failed. Returns the days that
+    are still without a complete fetch.
     """
 
     def unfetched() -> set[dt.date]:
@@ -41,6 +43,20 @@ def build_from_service(warehouse: Warehouse, service: Service, days: Collection[
 
     if wanted := unfetched():
         ingest_days(warehouse, service, wanted)
-    run_nights(warehouse, days, incomplete=unfetched())
+    missing = unfetched()
+    run_nights(warehouse, days, incomplete=missing)
     rebuilds.publish_location_view(warehouse)
-    run_forecast(warehouse)
+    forecasting.run_forecast(warehouse)
+    return sorted(missing)
+
+
+def attach(warehouse: Warehouse) -> None:
+    """Make the main tables and views known to a new session, so that SQL can name them."""
+    declared = [tables.RAW_REQUESTS, tables.RAW_PAYLOADS, tables.REQUESTS]
+    for table in [*declared, forecasting.FORECAST_RESULTS, *forecasting.EVAL_TABLES]:
+        if table.schema or warehouse.has(table):
+            warehouse.read(table)
+    rebuilds.publish_location_view(warehouse)
+    rebuilds.publish_training_view(warehouse)
+    if warehouse.has(forecasting.EVAL_CONFIG):
+        forecasting.publish_eval_training_view(warehouse)

@@ -31,6 +31,7 @@ EVAL_CONFIG = Table("marts", "eval_config")
 EVAL_PREDICTIONS = Table("marts", "eval_predictions")
 EVAL_DAILY = Table("marts", "eval_daily")
 EVAL_METRICS = Table("marts", "eval_metrics")
+EVAL_TABLES = (EVAL_CONFIG, EVAL_PREDICTIONS, EVAL_DAILY, EVAL_METRICS)
 
 BOROUGH_TREND_MODELS = Table("models", "borough_trends")
 ROLLING_TRIALS = Table("marts", "rolling_origin_trials")
@@ -63,12 +64,7 @@ def run_backtest(warehouse: Warehouse, days: int = backtest.HOLDOUT_DAYS) -> Row
     """
     totals = warehouse.read(tables.DAILY_TOTALS)
     config = warehouse.replace(EVAL_CONFIG, backtest.holdout_config(totals, days))
-    training = warehouse.publish_view(
-        tables.EVAL_TRAINING_VIEW,
-        TRAINING_SERIES_QUERY + " AND target_date < (SELECT test_start FROM {config})",
-        totals=tables.DAILY_TOTALS,
-        config=EVAL_CONFIG,
-    )
+    training = publish_eval_training_view(warehouse)
     fitted = forecast.forecast_fit(training, "target_ts", "total_requests")
     model = warehouse.replace(EVAL_MODEL, fitted)
     predictions = warehouse.replace(EVAL_PREDICTIONS, backtest.point_predictions(model, days))
@@ -79,13 +75,25 @@ def run_backtest(warehouse: Warehouse, days: int = backtest.HOLDOUT_DAYS) -> Row
     return scores
 
 
+def publish_eval_training_view(warehouse: Warehouse) -> DataFrame:
+    """Publish the training series up to the start of the stored holdout."""
+    return warehouse.publish_view(
+        tables.EVAL_TRAINING_VIEW,
+        TRAINING_SERIES_QUERY + " AND target_date < (SELECT test_start FROM {config})",
+        totals=tables.DAILY_TOTALS,
+        config=EVAL_CONFIG,
+    )
+
+
 def forecast_boroughs(warehouse: Warehouse, requests: DataFrame, min_days: int = 14) -> DataFrame:
     """Store a plain trend-and-weekday model per borough, and return its forecast.
 
     Boroughs with fewer than ``min_days`` observed days, or an unseen weekday, get none.
     """
     counts = daily_counts(requests, ["borough"])
-    fitted = forecast.forecast_fit(counts, "day", "requests_count", ["borough"], forecast.PLAIN_TREND)
+    fitted = forecast.forecast_fit(
+        counts, "day", "requests_count", ["borough"], forecast.PLAIN_TREND
+    )
     usable = fitted.where(f"observed_days >= {min_days} AND size(weekdays) = 7")
     models = warehouse.replace(BOROUGH_TREND_MODELS, usable)
     predicted = forecast.dated_forecast(models, keys=["observed_days", "borough"])

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators import changes
+from civitally.operators import changes, quality
 from civitally.operators.joins import broadcast_if_small
 from civitally.operators.requests import parse_requests
 from civitally.operators.series import distinct_days
@@ -30,6 +30,7 @@ UNIQUE_REQUESTS = Table("typed", "unique_requests")
 KEYLESS_REQUESTS = Table("ops", "keyless_requests", tables.RAW_REQUESTS.schema)
 LAST_MERGE = Table("ops", "last_merge")
 STATUS_HISTORY = Table("typed", "status_history")
+MART_AUDIT = Table("ops", "mart_audit")
 RESTATED_GROUPS = Table("ops", "restated_groups")
 CONSOLIDATED_REQUESTS = Table("typed", "consolidated_requests")
 CONSOLIDATION_REPORT = Table("ops", "consolidation_report")
@@ -89,6 +90,19 @@ def restate_marts(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     return moved
 
 
+def audit_marts(warehouse: Warehouse) -> DataFrame:
+    """Store and return the days on which the marts disagree with the typed table.
+
+    The days are marked stale, so the next nightly run or ``refresh_stale`` repairs them.
+    """
+    stored = map(warehouse.read, (tables.REQUESTS, tables.DAILY_METRICS, tables.DAILY_TOTALS))
+    drift = warehouse.replace(MART_AUDIT, quality.mart_drift(*stored))
+    days = distinct_days(drift, "metric_date")
+    mark_stale(warehouse, days)
+    log.info("The marts are out of date on %d days", len(days))
+    return drift
+
+
 def _plan_merge(warehouse: Warehouse, arrivals: DataFrame) -> _Merge:
     delivered = parse_requests(arrivals)
     winners = materialize(

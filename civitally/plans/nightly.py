@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from civitally.operators import marts
 from civitally.operators.changes import nightly_load_time
 from civitally.operators.joins import anti_join_new_keys
-from civitally.operators.requests import ClosedRule, parse_requests, where_parsed
+from civitally.operators.requests import ClosedRule, filter_days, parse_requests, where_parsed
 from civitally.operators.series import distinct_days
 from civitally.storage import tables
 from civitally.storage.scratch import materialize, small_frame
-from civitally.storage.warehouse import Warehouse, is_one_of
+from civitally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,9 @@ def refresh_days(warehouse: Warehouse, days: Collection[dt.date]) -> None:
         log.info("Refreshed the marts for %s", day)
 
 
-def daily_etl(warehouse: Warehouse, day: dt.date | None = None, raw: DataFrame | None = None) -> int:
+def daily_etl(
+    warehouse: Warehouse, day: dt.date | None = None, raw: DataFrame | None = None
+) -> int:
     """Load one day and refresh that same day; return the number of requests added."""
     day = day or yesterday()
     added = load_day(warehouse, day, raw)
@@ -135,9 +137,10 @@ def _created_on(
 ) -> DataFrame:
     """The raw rows created on some days, typed as daily loads type them."""
     if raw is None:
-        return parse_requests(warehouse.read_days(tables.RAW_REQUESTS, days), ClosedRule.STATUS)
-    requests = parse_requests(raw, ClosedRule.STATUS)
-    return where_parsed(requests, is_one_of(F.col("created_date"), days))
+        rows = warehouse.read_days(tables.RAW_REQUESTS, days)
+    else:
+        rows = filter_days(raw, tables.RAW_REQUESTS.day(), days)
+    return parse_requests(rows, ClosedRule.STATUS)
 
 
 def _in_time(requests: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def _unseen_by_day(batch: DataFrame, stored: DataFrame, begun: Collection[dt.dat
     """
     keyed, keyless = batch.where("unique_key IS NOT NULL"), batch.where("unique_key IS NULL")
     if begun:
-        had = stored.where("unique_key IS NULL").where(is_one_of(F.col("created_date"), begun))
+        had = filter_days(stored.where("unique_key IS NULL"), F.col("created_date"), begun)
         keyless = keyless.exceptAll(had)
     first_days = keyed.groupBy("unique_key").agg(F.min("created_date").alias("created_date"))
     accepted = anti_join_new_keys(first_days, stored)

@@ -25,8 +25,9 @@ TRAINING_SERIES_QUERY = """
 
 def backfill_requests(warehouse: Warehouse, raw: DataFrame | None = None) -> Row:
     """Replace the typed table by the whole raw history; return its date range and row count."""
-    raw = warehouse.read(tables.RAW_REQUESTS) if raw is None else raw
-    stored = warehouse.replace(tables.REQUESTS, type_requests(raw, ClosedRule.TIMESTAMP))
+    history = warehouse.read(tables.RAW_REQUESTS) if raw is None else raw
+    typed = type_requests(history, ClosedRule.TIMESTAMP)
+    stored = warehouse.replace(tables.REQUESTS, typed, by_month=raw is None)
     coverage = marts.date_coverage(stored).first()
     log.info("The typed table runs from %s to %s and has %d rows", *coverage)
     return coverage
@@ -36,7 +37,8 @@ def rebuild_metrics(warehouse: Warehouse, requests: DataFrame | None = None) ->
     """Refill the metrics mart and publish its location view; return the boroughs and labels."""
     requests = warehouse.read(tables.REQUESTS) if requests is None else requests
     warehouse.replace(tables.DAILY_METRICS, marts.daily_metrics(requests))
-    labels = marts.distinct_values(publish_location_view(warehouse), ["borough", "borough_location"])
+    view = publish_location_view(warehouse)
+    labels = marts.distinct_values(view, ["borough", "borough_location"])
     return log_rows(labels, "The map shows borough %s as %s")
 
 

@@ -22,6 +22,7 @@ from civitally.sources.pages import (
     page_records,
     page_sizes,
     parse_pages,
+    truncated_fetches,
 )
 from civitally.sources.payloads import (
     flatten_api_records,
@@ -44,10 +45,16 @@ REJECTED_PAGES = Table(
 )
 UNUSABLE_PAYLOADS = Table("ops", "unusable_payloads", schemas.PAYLOAD_TEXTS)
 REPLAYED_REQUESTS = Table(
-    "raw", "replayed_requests", f"file_name string, row_number_in_file bigint, {schemas.RAW_REQUESTS}"
+    "raw",
+    "replayed_requests",
+    f"file_name string, row_number_in_file bigint, {schemas.RAW_REQUESTS}",
 )
 
 
+def _listed(days: Collection[dt.date]) -> str:
+    return ", ".join(map(str, days)) or "none"
+
+
 def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date]) -> DataFrame:
     """Fetch some days and append their records to the raw table, without any key check.
 
@@ -61,7 +68,7 @@ def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date
 
     load_id = warehouse.next_load_id(tables.INGESTED_FETCHES)
     rows = flatten_api_records(page_records(completed_pages(pages, outcomes)))
-    warehouse.append(tables.RAW_REQUESTS, rows, load_id)
+    warehouse.append(tables.RAW_REQUESTS, rows, load_id, by_month=True)
     fetches = (
         completed_pages(sizes, outcomes)
         .groupBy("fetch_id", "request_date")
@@ -71,7 +78,8 @@ def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date
 
     report = warehouse.replace(
         INGEST_REPORT,
-        ingested.unionByName(outcomes.select("request_date", "is_complete"), allowMissingColumns=True)
+        outcomes.select("request_date", "is_complete")
+        .unionByName(ingested, allowMissingColumns=True)
         .groupBy("request_date")
         .agg(
             F.expr("coalesce(sum(rows_added), 0) AS rows_inserted"),
@@ -90,7 +98,8 @@ def land_days(
     Giving a ``load_id`` makes a second try replace the first.
     """
     pages = materialize(parse_pages(service.pages(days)))
-    landed = warehouse.append(tables.RAW_PAYLOADS, land_json_payloads(pages), load_id)
+    payloads = land_json_payloads(pages)
+    landed = warehouse.append(tables.RAW_PAYLOADS, payloads, load_id, by_month=True)
     rejected = warehouse.append(REJECTED_PAGES, bad_pages(pages), load_id)
     report = warehouse.replace(
         LANDING_REPORT,
@@ -100,6 +109,8 @@ def land_days(
         .groupBy("request_date")
         .agg(F.sum("landed").alias("rows_landed"), F.sum("rejected").alias("rejected_pages")),
     )
+    if cut := distinct_days(truncated_fetches(pages), "request_date"):
+        log.warning("Fetches ended on a full page, and may lack records: %s", _listed(cut))
     return log_rows(report, "%s: %d rows landed, %d pages rejected")
 
 
@@ -108,7 +119,7 @@ def audit_service(warehouse: Warehouse, pages: DataFrame) -> list[dt.date]:
     audit = warehouse.replace(FETCH_AUDIT, audit_fetches(pages))
     days = audit.groupBy("request_date").agg(F.bool_or("is_complete").alias("is_covered"))
     missing = distinct_days(days.where("NOT is_covered"), "request_date")
-    log.info("Days without a complete fetch: %s", ", ".join(map(str, missing)) or "none")
+    log.info("Days without a complete fetch: %s", _listed(missing))
     return missing
 
 

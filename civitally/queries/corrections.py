@@ -10,7 +10,7 @@ from civitally.operators import changes
 from civitally.operators.requests import parse_requests
 from civitally.plans import maintenance
 from civitally.queries.csv_files import csv_positional_load
-from civitally.queries.sql_terms import ARRIVALS, EXPORT, HISTORY, RAW, SERVICE
+from civitally.queries.sql_terms import ARRIVALS, EXPORT, HISTORY, RAW, SERVICE, mean_hours
 from civitally.queries.warehouse_runs import backfilled_warehouse
 from civitally.sources.dataset import read_arrivals, read_received, read_requests, read_table
 from civitally.storage import tables
@@ -78,7 +78,7 @@ MART_RESTATEMENT_SQL = f"""
         count(*) FILTER (NOT is_new) AS old_requests, count(*) FILTER (is_new) AS new_requests,
         count(closed_at) FILTER (NOT is_new) AS old_closed,
         count(closed_at) FILTER (is_new) AS new_closed,
-        avg(hours) FILTER (is_new) AS new_avg_response_hours
+        {mean_hours("if(is_new, seconds, NULL)")} AS new_avg_response_hours
     FROM states WHERE created_date IS NOT NULL GROUP BY 1, 2, 3
     HAVING old_requests <> new_requests OR old_closed <> new_closed
         OR sum(seconds) FILTER (NOT is_new) IS DISTINCT FROM sum(seconds) FILTER (is_new)"""
@@ -108,6 +108,41 @@ STATUS_HISTORY_SQL = f"""
     FROM versions WINDOW w AS (PARTITION BY unique_key ORDER BY version)"""
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often requests go from one status to another, and how long they wait before they do."""
+    return changes.status_transitions(status_history(spark, data_dir))
+
+
+STATUS_TRANSITIONS_SQL = f"""
+    WITH moves AS (
+        SELECT status AS from_status, floor(epoch(valid_to - valid_from)) AS seconds,
+            lead(status) OVER (PARTITION BY unique_key ORDER BY version) AS to_status
+        FROM ({STATUS_HISTORY_SQL}) QUALIFY NOT is_current)
+    SELECT from_status, to_status, count(*) AS transitions,
+        quantile_cont(seconds, 0.5) / 3600 AS p50_hours,
+        quantile_cont(seconds, 0.9) / 3600 AS p90_hours
+    FROM moves GROUP BY from_status, to_status"""
+
+
+def field_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency and field, how many redelivered requests end up other than they first came."""
+    return changes.field_revisions(read_arrivals(spark, data_dir))
+
+
+_FIELD_STATES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS field, first(agency ORDER BY turn) AS agency,
+        first({name} ORDER BY turn)::VARCHAR AS old, last({name} ORDER BY turn)::VARCHAR AS new
+        FROM keyed GROUP BY unique_key HAVING count(*) > 1"""
+    for name in changes.REVISABLE_FIELDS
+)
+
+FIELD_REVISIONS_SQL = f"""
+    WITH {ARRIVALS}
+    SELECT agency, field, count(*) AS redelivered, count(new) FILTER (old IS NULL) AS filled,
+        count(old) FILTER (new IS NULL) AS cleared, count(*) FILTER (old <> new) AS changed
+    FROM ({_FIELD_STATES}) GROUP BY agency, field"""
+
+
 def status_counts_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the delivered requests in each status as known on that day."""
     return changes.status_counts_as_known(read_arrivals(spark, data_dir))
@@ -122,19 +157,23 @@ STATUS_COUNTS_AS_KNOWN_SQL = f"""
     known AS (
         SELECT as_of_date, max(turn) AS turn FROM days JOIN keyed ON arrived_at::DATE <= as_of_date
         GROUP BY as_of_date, unique_key)
-    SELECT as_of_date, status, count(*) AS requests FROM known JOIN keyed USING (turn) GROUP BY ALL"""
+    SELECT as_of_date, status, count(*) AS requests
+    FROM known JOIN keyed USING (turn) GROUP BY ALL"""
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date, the new requests that the nightly load misses because they come late."""
-    return changes.late_arrival_audit(read_arrivals(spark, data_dir), read_requests(spark, data_dir))
+    history = read_requests(spark, data_dir)
+    return changes.late_arrival_audit(read_arrivals(spark, data_dir), history)
 
 
-LATE_ARRIVAL_AUDIT_SQL = f"""
-    WITH {HISTORY}, {ARRIVALS},
+_NEW_REQUESTS = f"""{HISTORY}, {ARRIVALS},
     firsts AS (
         FROM keyed ANTI JOIN history USING (unique_key) WHERE created_at IS NOT NULL
-        QUALIFY turn = min(turn) OVER (PARTITION BY unique_key))
+        QUALIFY turn = min(turn) OVER (PARTITION BY unique_key))"""
+
+LATE_ARRIVAL_AUDIT_SQL = f"""
+    WITH {_NEW_REQUESTS}
     SELECT created_date, count(*) AS new_requests,
         count(*) FILTER (arrived_at >= created_date + INTERVAL 27 HOUR) AS late_requests,
         late_requests / new_requests AS late_share,
@@ -142,6 +181,26 @@ LATE_ARRIVAL_AUDIT_SQL = f"""
     FROM firsts GROUP BY created_date"""
 
 
+def arrival_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last four weeks' daily counts, scaled up by the requests that are still on their way."""
+    return changes.arrival_nowcast(read_arrivals(spark, data_dir), read_requests(spark, data_dir))
+
+
+ARRIVAL_NOWCAST_SQL = f"""
+    WITH {_NEW_REQUESTS},
+    watched AS (
+        SELECT created_date, arrived_at::DATE - created_date AS delay,
+            (max(arrived_at) OVER ())::DATE - created_date AS age
+        FROM firsts QUALIFY age >= 0 AND created_date >= (min(arrived_at) OVER ())::DATE),
+    recent AS (SELECT created_date, age, count(*) AS n FROM watched WHERE age < 28 GROUP BY ALL),
+    rated AS (
+        SELECT created_date, n AS received_requests,
+            (SELECT avg((delay <= recent.age)::INT) FROM watched WHERE age >= 28 AND delay <= 28)
+                AS usual_share
+        FROM recent)
+    SELECT *, received_requests / nullif(usual_share, 0) AS expected_requests FROM rated"""
+
+
 def export_reconciliation(
     spark: SparkSession, data_dir: str, period: tuple[dt.date, dt.date] = EXPORT_PERIOD
 ) -> DataFrame:
@@ -168,7 +227,8 @@ EXPORT_RECONCILIATION_SQL = f"""
 
 def source_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """History, bulk export and service feed united into one row per request."""
-    sources = [read_table(spark, data_dir, n) for n in ("raw_requests", "export_lines", "api_pages")]
+    names = ("raw_requests", "export_lines", "api_pages")
+    sources = [read_table(spark, data_dir, name) for name in names]
     return maintenance.consolidate(Warehouse.scratch(spark), *sources)
 
 
@@ -187,7 +247,7 @@ SOURCE_CONSOLIDATION_SQL = f"""
 
 
 def raw_compaction_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after the deliveries appended to the history are folded in by creation month."""
+    """The raw table after the appended deliveries are folded into the history's months."""
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(tables.RAW_REQUESTS, read_table(spark, data_dir, "raw_requests"))
     warehouse.append(tables.RAW_REQUESTS, read_table(spark, data_dir, "raw_arrivals"))

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators import marts
 from civitally.operators.requests import filter_dated
-from civitally.queries.sql_terms import BACKFILLED, HISTORY, map_label, metrics_mart, totals_mart
+from civitally.queries.sql_terms import (
+    BACKFILLED,
+    HISTORY,
+    map_label,
+    mean_hours,
+    metrics_mart,
+    totals_mart,
+)
 from civitally.sources.dataset import read_requests
 
 
@@ -73,7 +80,8 @@ def avg_response_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVG_RESPONSE_HOURS_SQL = f"""
-    WITH {HISTORY} SELECT agency, avg(hours) AS avg_response_hours FROM history GROUP BY agency"""
+    WITH {HISTORY}
+    SELECT agency, {mean_hours("seconds")} AS avg_response_hours FROM history GROUP BY agency"""
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators import quality
-from civitally.queries.sql_terms import HISTORY
+from civitally.queries.sql_terms import ARRIVALS, HAS_REAL_ZIP, HISTORY
 from civitally.sources.dataset import read_requests, read_table
 
 
@@ -23,7 +23,7 @@ RAW_QUALITY_REPORT_SQL = f"""
         count(*) FILTER (closed_date_str <> '' AND closed_at IS NULL) AS bad_closed,
         count(*) FILTER (hours < 0) AS negative_hours,
         count(*) FILTER (clean_borough IS NULL OR clean_borough = 'Unspecified') AS no_borough,
-        count(*) FILTER (NOT regexp_full_match(coalesce(incident_zip, ''), '[0-9]{{5}}')) AS bad_zip,
+        count(*) FILTER (regexp_full_match(incident_zip, '[0-9]{{5}}') IS NOT TRUE) AS bad_zip,
         count(*) FILTER (NOT located) AS unlocated
     FROM (SELECT *, count(unique_key) OVER (PARTITION BY unique_key) AS key_rows FROM history)
     GROUP BY agency"""
@@ -57,7 +57,8 @@ COMPLAINT_TYPE_SPELLINGS_SQL = r"""
                 lower(nfc_normalize(complaint_type)), '[ \t\n\r\x{A0}]+', ' ', 'g'), ' ') AS folded
         FROM raw_requests WHERE complaint_type IS NOT NULL GROUP BY complaint_type)
     SELECT complaint_type,
-        first(complaint_type) OVER (PARTITION BY folded ORDER BY requests_count DESC, complaint_type)
+        first(complaint_type)
+            OVER (PARTITION BY folded ORDER BY requests_count DESC, complaint_type)
             AS canonical_type,
         requests_count, (sum(requests_count) OVER (PARTITION BY folded))::BIGINT AS type_requests
     FROM spellings"""
@@ -92,13 +93,14 @@ BOROUGH_REPAIR_BY_ZIP_SQL = f"""
     WITH {HISTORY},
     judged AS (
         SELECT *, coalesce(
-            clean_borough IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'ISLAND'), false) AS mapped
+            clean_borough IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'ISLAND'), false
+        ) AS mapped
         FROM history),
     winners AS (
         SELECT incident_zip, clean_borough AS repaired_borough,
             count(*) / sum(count(*)) OVER (PARTITION BY incident_zip) AS vote_share
         FROM judged
-        WHERE mapped AND regexp_full_match(incident_zip, '[0-9]{{5}}') AND incident_zip <> '00000'
+        WHERE mapped AND {HAS_REAL_ZIP}
         GROUP BY incident_zip, clean_borough
         QUALIFY row_number() OVER (
             PARTITION BY incident_zip ORDER BY count(*) DESC, clean_borough) = 1)
@@ -106,6 +108,64 @@ BOROUGH_REPAIR_BY_ZIP_SQL = f"""
     FROM judged LEFT JOIN winners USING (incident_zip) WHERE NOT mapped"""
 
 
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests without usable coordinates, placed by what else is known about them."""
+    return quality.coordinate_repair(read_table(spark, data_dir, "raw_requests"))
+
+
+COORDINATE_REPAIR_SQL = f"""
+    WITH {HISTORY},
+    doors AS (
+        SELECT address, incident_zip, [latitude, longitude] AS door FROM history WHERE located
+        GROUP BY address, incident_zip, door
+        QUALIFY row_number() OVER (
+            PARTITION BY address, incident_zip ORDER BY count(*) DESC, door) = 1),
+    areas AS (
+        SELECT incident_zip, [avg(latitude), avg(longitude)] AS area FROM history
+        WHERE located AND {HAS_REAL_ZIP} GROUP BY incident_zip),
+    offers AS (
+        SELECT *, CASE WHEN longitude BETWEEN 40 AND 41 AND latitude BETWEEN -75 AND -73
+            THEN [longitude, latitude] END AS swap
+        FROM history LEFT JOIN doors USING (address, incident_zip)
+        LEFT JOIN areas USING (incident_zip) WHERE NOT located)
+    SELECT unique_key_str, incident_address, incident_zip,
+        CASE WHEN swap IS NOT NULL THEN 'swapped' WHEN door IS NOT NULL THEN 'address'
+            WHEN area IS NOT NULL THEN 'postal_code' END AS method,
+        coalesce(swap, door, area)[1] AS repaired_latitude,
+        coalesce(swap, door, area)[2] AS repaired_longitude
+    FROM offers"""
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's deliveries stray from the history in agency, type, place and borough."""
+    arrivals = read_table(spark, data_dir, "raw_arrivals")
+    return quality.delivery_drift(arrivals, read_table(spark, data_dir, "raw_requests"))
+
+
+_WATCHED_CELLS = """unnest(['agency', 'complaint_type', 'location_type', 'borough']) AS column_name,
+    unnest([agency, complaint_type, location_type, clean_borough]) AS value"""
+
+DELIVERY_DRIFT_SQL = f"""
+    WITH {HISTORY}, {ARRIVALS},
+    usual AS (
+        SELECT column_name, value, count(*) / (SELECT count(*) FROM history) AS share
+        FROM (SELECT {_WATCHED_CELLS} FROM history) GROUP BY column_name, value),
+    weeks AS (
+        SELECT week_start, column_name, value, count(*) AS n,
+            count(*) / sum(count(*)) OVER (PARTITION BY week_start, column_name) AS share
+        FROM (SELECT date_trunc('week', arrived_at)::DATE AS week_start, {_WATCHED_CELLS}
+              FROM arrivals)
+        GROUP BY week_start, column_name, value)
+    SELECT week_start, w.column_name, sum(n)::BIGINT AS arrived_rows,
+        1 - sum(least(w.share, coalesce(u.share, 0))) AS distance,
+        count(*) - count(u.share) AS new_values,
+        first(w.value ORDER BY w.share - coalesce(u.share, 0) DESC, w.value NULLS FIRST)
+            AS most_risen_value
+    FROM weeks w LEFT JOIN usual u
+        ON u.column_name = w.column_name AND u.value IS NOT DISTINCT FROM w.value
+    GROUP BY week_start, w.column_name"""
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that landed payloads carry, with their types and first and last appearance."""
     return quality.payload_schema_drift(read_table(spark, data_dir, "raw_payloads"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators import demand
-from civitally.queries.sql_terms import HISTORY
+from civitally.queries.sql_terms import HISTORY, mean_hours
 from civitally.sources.dataset import read_requests
 
 
@@ -18,7 +18,7 @@ MONTHLY_ROLLUP_SQL = f"""
     WITH {HISTORY}
     SELECT (3 - grouping(month) - grouping(clean_borough) - grouping(complaint_type))::INT AS level,
         month, clean_borough AS borough, complaint_type, count(*) AS requests_count,
-        count(closed_at) AS closed_count, avg(hours) AS avg_response_hours
+        count(closed_at) AS closed_count, {mean_hours("seconds")} AS avg_response_hours
     FROM dated GROUP BY ROLLUP (month, clean_borough, complaint_type) HAVING count(*) > 0"""
 
 
@@ -81,7 +81,8 @@ YEAR_OVER_YEAR_CHANGE_SQL = f"""
             100 * (requests_count - past.n) / past.n AS change_percent
         FROM now FULL JOIN past ON now.month = past.month
             AND now.complaint_type IS NOT DISTINCT FROM past.complaint_type)
-    FROM paired WHERE month BETWEEN (SELECT min(month) FROM past) AND (SELECT max(month) FROM now)"""
+    FROM paired
+    WHERE month BETWEEN (SELECT min(month) FROM past) AND (SELECT max(month) FROM now)"""
 
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,8 @@ def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WEEKDAY_COUNTS = ", ".join(
-    f"count(*) FILTER (hour(created_at) = hour_of_day AND dayname(created_at) ILIKE '{name}%') {name}"
+    f"""count(*) FILTER (hour(created_at) = hour_of_day AND dayname(created_at) ILIKE '{name}%')
+        AS {name}"""
     for name in demand.WEEKDAY_NAMES
 )
 
@@ -119,3 +121,28 @@ DEMAND_SPIKES_SQL = f"""
         GROUP BY ALL)
     SELECT *, (requests_count - baseline) / sqrt(baseline + 1) AS score FROM judged
     WHERE score >= 3"""
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaint types whose share of all requests changed for good, with the day it did."""
+    return demand.demand_shifts(read_requests(spark, data_dir))
+
+
+DEMAND_SHIFTS_SQL = f"""
+    WITH {HISTORY},
+    counts AS (SELECT complaint_type, created_date, count(*) AS n FROM dated GROUP BY ALL),
+    splits AS (
+        SELECT complaint_type, day, sum(if(created_date < day, n, 0)) AS early,
+            sum(if(created_date >= day, n, 0)) AS late
+        FROM counts, calendar, span
+        WHERE day BETWEEN first_day + 28 AND last_day - 27 GROUP BY ALL),
+    shares AS (
+        SELECT *, early / sum(early) OVER w AS share_before, late / sum(late) OVER w AS share_after,
+            (early + late) / sum(early + late) OVER w AS share
+        FROM splits WINDOW w AS (PARTITION BY day))
+    SELECT complaint_type, day AS shift_date, share_before, share_after,
+        round(if(early = 0, 0, early * ln(share_before / share))
+            + if(late = 0, 0, late * ln(share_after / share)), 6) AS score
+    FROM shares
+    QUALIFY score >= 10
+        AND row_number() OVER (PARTITION BY complaint_type ORDER BY score DESC, day) = 1"""

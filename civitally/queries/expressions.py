@@ -75,7 +75,8 @@ ISO_TO_US_TEXT_SQL = f"""
 def seconds_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's signed seconds from creation to closing."""
     seconds = times.seconds_between(F.col("created_at"), F.col("closed_at"))
-    return read_requests(spark, data_dir).select("created_at", "closed_at", seconds.alias("seconds"))
+    requests = read_requests(spark, data_dir)
+    return requests.select("created_at", "closed_at", seconds.alias("seconds"))
 
 
 SECONDS_BETWEEN_SQL = f"WITH {HISTORY} SELECT created_at, closed_at, seconds FROM history"
@@ -90,7 +91,9 @@ def add_days(spark: SparkSession, data_dir: str) -> DataFrame:
 ADD_DAYS_SQL = f"WITH {HISTORY} SELECT created_date, created_date + 1 AS run_date FROM history"
 
 
-def run_clock(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = RUN_TIME) -> DataFrame:
+def run_clock(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = RUN_TIME
+) -> DataFrame:
     """Every request's age in seconds at the time of a run."""
     now = times.run_clock(as_of)
     age = times.seconds_between(F.col("created_at"), now)
@@ -185,7 +188,8 @@ def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CASE_WHEN_SQL = f"""
     WITH {HISTORY}
-    SELECT unique_key, CASE WHEN created_at IS NULL THEN 'undated' WHEN closed_at IS NULL THEN 'open'
+    SELECT unique_key,
+        CASE WHEN created_at IS NULL THEN 'undated' WHEN closed_at IS NULL THEN 'open'
         WHEN seconds < 0 THEN 'closed_before_filing' ELSE 'closed' END AS state
     FROM history"""
 

@@ -29,15 +29,18 @@ def _production_forecast_sql(totals: str, periods: int) -> str:
             row_number() OVER (weekday ORDER BY target_date DESC) <= 8 AS recent
         FROM {totals} WINDOW weekday AS (PARTITION BY dow_iso)),
     line AS (
-        SELECT nullif(sum(dt * dt), 0) AS sxx, coalesce(sum(dt * dy) / sxx, 0) AS slope FROM points),
+        SELECT nullif(sum(dt * dt), 0) AS sxx, coalesce(sum(dt * dy) / sxx, 0) AS slope
+        FROM points),
     fit AS (
-        SELECT sxx, slope, max(target_date) AS origin, avg(dy - slope * dt) FILTER (recent) AS shift,
+        SELECT sxx, slope, max(target_date) AS origin,
+            avg(dy - slope * dt) FILTER (recent) AS shift,
             sum((dy - slope * dt) ** 2)
                 / nullif(count(*) - count(DISTINCT dow_iso) - (sxx IS NOT NULL)::INT, 0) AS noise,
             avg(t) AS all_t, avg(y) AS all_y, avg(y) FILTER (recent) AS all_recent
         FROM points, line GROUP BY sxx, slope),
     weekdays AS (
-        SELECT dow_iso, count(*) AS n, avg(t) AS t, avg(y) AS y, avg(y) FILTER (recent) AS own_recent
+        SELECT dow_iso, count(*) AS n, avg(t) AS t, avg(y) AS y,
+            avg(y) FILTER (recent) AS own_recent
         FROM points GROUP BY dow_iso),
     ahead AS (
         SELECT *, origin + step::INT AS day, 1.9 ** ceil(step / 14) AS drift
@@ -322,6 +325,6 @@ def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's best forecast design by validation, and whether it displaces the one in use."""
+    """Each borough's best forecast design by validation, and whether it replaces the one in use."""
     requests = read_requests(spark, data_dir)
     return forecasting.select_borough_models(Warehouse.scratch(spark), requests)

@@ -42,7 +42,8 @@ ADDRESS_EPISODES_SQL = f"""
         SELECT *, count(*) FILTER (breaks)
             OVER (PARTITION BY address, complaint_type ORDER BY created_at) AS episode
         FROM spaced)
-    SELECT address, complaint_type, min(created_at) AS episode_start, max(created_at) AS episode_end,
+    SELECT address, complaint_type,
+        min(created_at) AS episode_start, max(created_at) AS episode_end,
         count(*) AS requests_count, count(*) - count(closed_at) AS open_count
     FROM numbered GROUP BY address, complaint_type, episode"""
 
@@ -55,7 +56,8 @@ def complaint_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPLAINT_COOCCURRENCE_SQL = f"""
     WITH {HISTORY},
     items AS (
-        SELECT address, month, complaint_type, count(*) OVER (PARTITION BY complaint_type) AS baskets
+        SELECT address, month, complaint_type,
+            count(*) OVER (PARTITION BY complaint_type) AS baskets
         FROM dated WHERE address IS NOT NULL AND complaint_type IS NOT NULL GROUP BY 1, 2, 3),
     pairs AS (
         SELECT a.complaint_type AS type_a, b.complaint_type AS type_b, count(*) AS baskets_both,
@@ -123,14 +125,15 @@ HOTSPOT_REGIONS_SQL = f"""
         SELECT a, a FROM touching GROUP BY a HAVING min(b) = a
         UNION SELECT b, origin FROM reach JOIN touching ON a = id WHERE origin < b),
     regions AS (SELECT id, min(origin) AS origin FROM reach GROUP BY id)
-    SELECT c.agency, c.cell_y, c.cell_x, c.requests_count, o.cell_y AS region_y, o.cell_x AS region_x,
+    SELECT c.agency, c.cell_y, c.cell_x, c.requests_count,
+        o.cell_y AS region_y, o.cell_x AS region_x,
         count(*) OVER (PARTITION BY origin) AS region_cells,
         (sum(c.requests_count) OVER (PARTITION BY origin))::BIGINT AS region_requests
     FROM busy c JOIN regions USING (id) JOIN busy o ON o.id = origin"""
 
 
 def nearby_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request that repeats an earlier report within 100 metres and an hour, with that report."""
+    """Each request that repeats a report within 100 metres and an hour, with that report."""
     return proximity.nearby_duplicate_reports(read_requests(spark, data_dir))
 
 
@@ -163,7 +166,8 @@ def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 INCIDENT_CLUSTERS_SQL = f"""
     WITH RECURSIVE {_CLOSE_PAIRS},
     links(a, b) AS MATERIALIZED (
-        SELECT unique_key, original_key FROM pairs UNION SELECT original_key, unique_key FROM pairs),
+        SELECT unique_key, original_key FROM pairs
+        UNION SELECT original_key, unique_key FROM pairs),
     reach(unique_key, origin) AS (
         SELECT unique_key, unique_key FROM reports
         UNION SELECT b, origin FROM reach JOIN links ON a = unique_key WHERE origin < b)

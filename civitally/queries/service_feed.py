@@ -134,7 +134,8 @@ API_FETCH_AUDIT_SQL = f"""
             count(*) FILTER (page_offset = 0 AND len(records) >= page_limit) > 0 AS hits_cap,
             count(last_page) > 0 AS is_complete
         FROM checked_pages LEFT JOIN complete USING (fetch_id) GROUP BY fetch_id)
-    SELECT fetch_id, day AS request_date, pages, good_pages, is_complete, count(position) AS records,
+    SELECT fetch_id, day AS request_date, pages, good_pages, is_complete,
+        count(position) AS records,
         count(unique_key_str) - count(DISTINCT unique_key_str) AS repeated_keys,
         count(*) FILTER (created_date <> day) AS outside_day,
         count(position) - count(created_date) AS undated, hits_cap

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitally.operators import service_levels
-from civitally.queries.sql_terms import HISTORY
+from civitally.operators import lateness, service_levels
+from civitally.queries.sql_terms import HAS_REAL_ZIP, HISTORY
 from civitally.sources.dataset import read_requests
 
 
@@ -96,7 +96,8 @@ CLOSURE_SURVIVAL_SQL = f"""
     WITH {HISTORY},
     lives AS (
         SELECT agency, coalesce(closed_at <= cutoff, false) AS closes,
-            (date_diff('second', created_at, if(closes, closed_at, cutoff)) // 86400)::INT AS age_days
+            (date_diff('second', created_at, if(closes, closed_at, cutoff)) // 86400)::INT
+                AS age_days
         FROM dated, (SELECT max(created_at) AS cutoff FROM dated)
         WHERE coalesce(seconds >= 0, true)),
     ages AS (
@@ -109,6 +110,27 @@ CLOSURE_SURVIVAL_SQL = f"""
     FROM ages"""
 
 
+def backlog_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its open requests each agency should close within a week and within a month."""
+    return service_levels.backlog_clearance(closure_survival(spark, data_dir))
+
+
+BACKLOG_CLEARANCE_SQL = f"""
+    WITH curve AS MATERIALIZED ({CLOSURE_SURVIVAL_SQL}),
+    chances AS (
+        SELECT now.agency, now.age_days, now.censored,
+            1 - product(if(later.age_days - now.age_days BETWEEN 1 AND 7,
+                1 - later.closures / later.at_risk, 1)) AS in_week,
+            1 - product(if(later.age_days - now.age_days BETWEEN 1 AND 30,
+                1 - later.closures / later.at_risk, 1)) AS in_month
+        FROM curve now JOIN curve later ON later.agency IS NOT DISTINCT FROM now.agency
+        GROUP BY ALL)
+    SELECT agency, sum(censored)::BIGINT AS open_requests,
+        sum(censored * in_week) AS expected_closures_7d,
+        sum(censored * in_month) AS expected_closures_30d
+    FROM chances GROUP BY agency"""
+
+
 def queue_depth_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the number that its agency already had open, and its response time."""
     return service_levels.queue_depth_at_filing(read_requests(spark, data_dir))
@@ -125,3 +147,45 @@ QUEUE_DEPTH_AT_FILING_SQL = f"""
         (sum(change) OVER (PARTITION BY agency ORDER BY moment, step))::BIGINT AS queue_depth,
         hours AS response_time_hours
     FROM events QUALIFY step = 2"""
+
+
+def lateness_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each postal code's late requests against what its mix of complaint types would explain."""
+    return lateness.lateness_by_zip(read_requests(spark, data_dir))
+
+
+_JUDGED = f"""{HISTORY},
+    judged AS (
+        SELECT *, coalesce(hours > 168, true)::INT AS late FROM dated, span
+        WHERE created_date < last_day - 7 AND coalesce(hours >= 0, true))"""
+
+LATENESS_BY_ZIP_SQL = f"""
+    WITH {_JUDGED},
+    rated AS (
+        SELECT *, avg(late) OVER (PARTITION BY complaint_type) AS rate FROM judged
+        WHERE {HAS_REAL_ZIP})
+    SELECT incident_zip, count(*) AS requests_count, sum(late)::BIGINT AS late_requests,
+        sum(rate) AS expected_late,
+        (late_requests - expected_late) / nullif(sqrt(sum(rate * (1 - rate))), 0) AS z_score
+    FROM rated GROUP BY incident_zip"""
+
+
+def lateness_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's monthly change in late closures, split into complaint mix and pace of work."""
+    return lateness.lateness_change(read_requests(spark, data_dir))
+
+
+LATENESS_CHANGE_SQL = f"""
+    WITH {_JUDGED},
+    now AS (
+        SELECT [agency] AS office, month, [complaint_type] AS kind, avg(late) AS rate,
+            count(*) / sum(count(*)) OVER (PARTITION BY agency, month) AS weight
+        FROM judged GROUP BY agency, month, complaint_type),
+    past AS (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM now)
+    SELECT office[1] AS agency, month, sum(now.weight * now.rate) AS late_share,
+        sum(past.weight * past.rate) AS prior_late_share,
+        sum((coalesce(now.weight, 0) - coalesce(past.weight, 0))
+            * coalesce((now.rate + past.rate) / 2, now.rate, past.rate)) AS mix_effect,
+        late_share - prior_late_share - mix_effect AS pace_effect
+    FROM now FULL JOIN past USING (office, month, kind) GROUP BY office, month
+    HAVING count(now.rate) > 0 AND count(past.rate) > 0"""

@@ -9,6 +9,7 @@ _NUMERAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _CSV_FIELD = r'("([^"]|"")*"|[^",\r\n]*)'
 
 RAW = ", ".join(RAW_COLUMNS)
+HAS_REAL_ZIP = "regexp_full_match(incident_zip, '[0-9]{5}') AND incident_zip <> '00000'"
 
 
 def key(text: str) -> str:
@@ -50,6 +51,11 @@ def map_label(borough: str) -> str:
         THEN {borough}[1] || lower({borough}[2:]) || ', New York City, USA' ELSE {borough} END"""
 
 
+def mean_hours(seconds: str) -> str:
+    """The mean of whole seconds in hours. They are summed exactly, so row order cannot matter."""
+    return f"sum({seconds})::DOUBLE / nullif(count({seconds}), 0) / 3600"
+
+
 def typed(raw: str) -> str:
     """A raw table with everything that is derived from its text."""
     return f"""SELECT *,
@@ -81,7 +87,7 @@ def metrics_mart(requests: str) -> str:
     return f"""SELECT created_date AS metric_date,
         nullif(split_part(r.borough, ' ', -1), '') AS borough, complaint_type,
         count(*) AS requests_count, count(*) FILTER (is_closed) AS closed_count,
-        avg(response_time_hours) AS avg_response_hours
+        {mean_hours("date_diff('second', created_at, closed_at)")} AS avg_response_hours
         FROM ({requests}) r WHERE created_date IS NOT NULL GROUP BY 1, 2, 3"""
 
 
@@ -127,7 +133,8 @@ HISTORY = f"""history AS ({typed("raw_requests")}),
     dated AS (FROM history WHERE created_at IS NOT NULL),
     span AS (SELECT min(created_date) AS first_day, max(created_date) AS last_day FROM dated),
     calendar AS (
-        SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day FROM span)"""
+        SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day
+        FROM span)"""
 
 BACKFILLED = typed_table("history", "closed_by_time")
 

@@ -61,7 +61,8 @@ def stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, from the first of the streamed service pages that holds it."""
     warehouse = Warehouse.scratch(spark)
     job = functools.partial(loads.stream_service_pages, warehouse)
-    replay(spread(read_table(spark, data_dir, "api_pages"), "fetch_id", "page_offset"), "fetch_id", job)
+    pages = spread(read_table(spark, data_dir, "api_pages"), "fetch_id", "page_offset")
+    replay(pages, "fetch_id", job)
     return warehouse.read(loads.SERVICE_REQUESTS)
 
 
@@ -89,7 +90,8 @@ STREAM_REQUEST_UPSERT_SQL = f"""
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per borough in 24-hour windows that start every six hours."""
-    warehouse = _after_deliveries(Warehouse.scratch(spark), data_dir, monitors.stream_sliding_demand)
+    warehouse = Warehouse.scratch(spark)
+    _after_deliveries(warehouse, data_dir, monitors.stream_sliding_demand)
     return warehouse.read(monitors.SLIDING_DEMAND)
 
 
@@ -142,7 +144,8 @@ STREAM_CLOSURE_MATCHING_SQL = f"""
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every time that an open request went seven days without a delivery."""
     job = follow_ups.stream_overdue_alerts
-    return _after_deliveries(Warehouse.scratch(spark), data_dir, job).read(follow_ups.OVERDUE_ALERTS)
+    warehouse = _after_deliveries(Warehouse.scratch(spark), data_dir, job)
+    return warehouse.read(follow_ups.OVERDUE_ALERTS)
 
 
 STREAM_OVERDUE_ALERTS_SQL = f"""
@@ -155,7 +158,8 @@ STREAM_OVERDUE_ALERTS_SQL = f"""
 
 def stream_address_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of requests from one address less than two hours apart, after the whole stream."""
-    warehouse = _after_deliveries(Warehouse.scratch(spark), data_dir, monitors.stream_address_bursts)
+    warehouse = Warehouse.scratch(spark)
+    _after_deliveries(warehouse, data_dir, monitors.stream_address_bursts)
     return warehouse.read(monitors.ADDRESS_BURSTS)
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators import marts
 from civitally.plans.rebuilds import publish_training_view
-from civitally.queries.sql_terms import ARRIVALS, BACKFILLED, HISTORY, RAW, metrics_mart, totals_mart
+from civitally.queries.sql_terms import (
+    ARRIVALS,
+    BACKFILLED,
+    HISTORY,
+    RAW,
+    metrics_mart,
+    totals_mart,
+)
 from civitally.queries.warehouse_runs import HANDOVER_DAY, backfilled_warehouse
 from civitally.sources.dataset import read_arrivals, read_requests, read_table
 from civitally.storage import tables
@@ -48,7 +55,7 @@ RESET_TABLE_SQL = f"SELECT {RAW} FROM raw_arrivals"
 
 
 def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A metrics mart that held the deliveries, after being emptied and refilled from the history."""
+    """A metrics mart that held the deliveries, once emptied and refilled from the history."""
     warehouse = Warehouse.scratch(spark)
     for requests in (read_arrivals(spark, data_dir), read_requests(spark, data_dir)):
         warehouse.replace(tables.DAILY_METRICS, marts.daily_metrics(requests))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators.requests import ClosedRule, type_requests
-from civitally.plans import end_to_end, nightly, rebuilds
+from civitally.plans import end_to_end, maintenance, nightly, rebuilds
 from civitally.queries.csv_files import restore_files
 from civitally.queries.service_feed import recorded_service
 from civitally.queries.sql_terms import (
@@ -150,6 +150,23 @@ def refresh_day(spark: SparkSession, data_dir: str, day: dt.date = HANDOVER_DAY)
 REFRESH_DAY_SQL = f"WITH {HISTORY}, {ARRIVALS} {totals_mart(_REFRESHED)}"
 
 
+def mart_consistency_audit(
+    spark: SparkSession, data_dir: str, day: dt.date = HANDOVER_DAY
+) -> DataFrame:
+    """The days whose marts are still out of date after the refresh in ``daily_mart_refresh``."""
+    return maintenance.audit_marts(_refreshed_warehouse(spark, data_dir, day))
+
+
+MART_CONSISTENCY_AUDIT_SQL = f"""
+    WITH {_RECEIVED}
+    SELECT created_date AS metric_date, count(*) AS typed_requests,
+        count(*) - count(arrival_id) AS metrics_requests, metrics_requests AS totals_requests,
+        count(DISTINCT [clean_borough, complaint_type]) FILTER (arrival_id IS NOT NULL)
+            AS stale_groups
+    FROM received WHERE created_date <> DATE '{HANDOVER_DAY}'
+    GROUP BY created_date HAVING stale_groups > 0"""
+
+
 def daily_etl(spark: SparkSession, data_dir: str, day: dt.date = HANDOVER_DAY) -> DataFrame:
     """The metrics mart after one night's load and refresh on top of the history."""
     warehouse = backfilled_warehouse(spark, data_dir, marts=True)
@@ -186,7 +203,7 @@ NIGHTLY_ETL_CATCH_UP_SQL = f"""
 
 
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics mart of a warehouse set up from the bulk export, forecast and backtest included."""
+    """The metrics mart of a warehouse set up from the bulk export, up to forecast and backtest."""
     warehouse = Warehouse.scratch(spark)
     end_to_end.build_from_export(warehouse, restore_files(spark, data_dir, "export_lines"))
     return metrics_with_day_total(warehouse)
@@ -206,5 +223,6 @@ def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 API_TO_DASHBOARD_SQL = f"""
     WITH {SERVICE},
     loaded AS (
-        FROM ingested WHERE created_date IN (SELECT request_date FROM api_pages) {_ON_ITS_FIRST_DAY})
+        FROM ingested WHERE created_date IN (SELECT request_date FROM api_pages)
+        {_ON_ITS_FIRST_DAY})
     {metrics_mart(typed_table("loaded", "closed_by_status"))}"""

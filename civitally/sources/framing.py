@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from civitally.functions.csv_records import FIELD, QUOTED_TEXT
 
-# A line can start a record and leave a quote open, end a record whose quote is open, or lie between.
+# A line can open a record's quote, close it and end the record, or lie between two such lines.
 _OPENS = re.compile(rf'(?:{FIELD},)*+"{QUOTED_TEXT}')
 _CLOSES = re.compile(rf'{QUOTED_TEXT}"(?:,{FIELD})*+\r?')
 _CONTINUES = re.compile(rf'{QUOTED_TEXT}(?:",{_OPENS.pattern})?')

@@ -72,7 +72,7 @@ def page_sizes(pages: DataFrame) -> DataFrame:
 
 
 def fetch_outcomes(sizes: DataFrame) -> DataFrame:
-    """From ``page_sizes``, one row per fetch: its pages, whether it is complete and where it ends."""
+    """From ``page_sizes``, per fetch: its pages, whether it is complete and where it ends."""
     is_faulty = "records IS NULL OR page_offset <> (page_number - 1) * page_limit"
     ends_before_fault = "end_offset IS NOT NULL AND coalesce(end_offset < fault_offset, true)"
     outcomes = (
@@ -108,6 +108,17 @@ def first_page_records(pages: DataFrame) -> DataFrame:
     return page_records(pages.where("page_offset = 0"))
 
 
+def truncated_fetches(pages: DataFrame) -> DataFrame:
+    """The fetches whose last page is full, so that the service may hold more for their day."""
+    return (
+        parse_pages(pages)
+        .groupBy("fetch_id", "request_date")
+        .agg(F.expr("max_by(array_size(records) >= page_limit, page_offset) AS ends_full"))
+        .where("ends_full")
+        .drop("ends_full")
+    )
+
+
 def audit_fetches(pages: DataFrame) -> DataFrame:
     """Per fetch: failed pages, keys repeated by paging, records of other days and truncation."""
 

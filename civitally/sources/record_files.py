@@ -17,9 +17,9 @@ import itertools
 import operator
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
-from urllib.parse import unquote, unquote_plus, urlsplit
+from urllib.parse import unquote, unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from civitally.storage import folders
 
 _PART_OF_FILE = re.compile(r"file_name=([^/]+)/part-[^/]+")
 _BATCH_CHARACTERS = 8 << 20
+_GZIP_BYTES_PER_TASK = 32 << 20
 
 # A line's id grows with its byte position, so a part needs as many ids as it can have bytes.
 _IDS_PER_PART = 1 << 40
@@ -41,14 +42,15 @@ class _Part(NamedTuple):
     """A physical file, the file that it belongs to, and the id of its first line there."""
 
     location: str
+    size: int
     file_name: str
     first_id: int
 
 
 def read_lines(spark: SparkSession, locations: list[str]) -> DataFrame:
     """The lines of some files and of all files below some folders. Only a line feed ends a line."""
-    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", location) for location in locations]
-    return spark.read.text(literal, lineSep="\n", recursiveFileLookup=True)
+    paths = [_literal(location) for location in locations]
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
 def read_records(
@@ -57,7 +59,8 @@ def read_records(
     """One row per record of the folder's UTF-8 files whose name matches ``pattern`` in any case.
 
     ``file_name`` is relative to the folder. ``line_id`` is 0 for the header and rises from there.
-    Large plain files are read by many tasks; only the few lines at the cuts are shuffled.
+    Large plain files are read by many tasks, and only the few lines at the cuts are shuffled. A
+    gzipped file can only be streamed by one task; the records of large ones are then dealt out.
 
     Raises:
         FileNotFoundError: if the folder does not exist.
@@ -75,7 +78,7 @@ def read_records(
         splits = itertools.groupby(_rows(batches), operator.itemgetter(0, 1, 2))
         for (uri, start, cut_after), rows in splits:
             lines = map(operator.itemgetter(3), rows)
-            yield from _frame_split(parts[_path_of(uri)], start, cut_after, lines)
+            yield from _frame_split(parts[_path_of(unquote(uri))], start, cut_after, lines)
 
     framed = (
         read_lines(spark, [part.location for part in parts.values()])
@@ -92,7 +95,7 @@ def read_records(
         at_cuts = framed.where("NOT is_record").repartition("file_name")
         at_cuts = at_cuts.sortWithinPartitions("file_name", "line_id")
         records = records.union(at_cuts.mapInArrow(_frame_cuts, framed.schema))
-    return records.drop("is_record")
+    return _balanced(records.drop("is_record"), parts.values())
 
 
 def write_records(records: DataFrame, folder: str) -> None:
@@ -112,26 +115,44 @@ def write_records(records: DataFrame, folder: str) -> None:
     )
 
 
-def _path_of(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
+def _literal(location: str) -> str:
+    """A location in which Spark's readers see no wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
+def _path_of(location: str) -> str:
+    """A location without its scheme and host, which Spark does not always write alike."""
+    return re.sub(r"\A[^/]*:(//[^/]*)?", "", location)
 
 
 def _list_parts(spark: SparkSession, folder: str) -> dict[str, _Part]:
     """The physical files in and below a folder, by path."""
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
-    root = folders.absolute_path(spark, folder)
-    parts, earlier_parts = {}, Counter()
+    root = _path_of(folders.qualified(spark, folder))
+    files = spark.read.load(_literal(folder), "binaryFile", recursiveFileLookup=True)
     # Part numbers can outgrow their five digits, so shorter names come first.
-    for uri in sorted(read_lines(spark, [folder]).inputFiles(), key=lambda uri: (len(uri), uri)):
-        name = _path_of(uri).removeprefix(f"{root}/")
+    listed = sorted(files.select(F.length("path"), "path", "length").collect())
+    parts, earlier_parts = {}, Counter()
+    for _, location, size in listed:
+        name = _path_of(location).removeprefix(f"{root}/")
         if match := _PART_OF_FILE.fullmatch(name):
             name = unquote_plus(unquote(match[1]))
-        parts[_path_of(uri)] = _Part(unquote(uri), name, earlier_parts[name] * _IDS_PER_PART)
+        parts[_path_of(location)] = _Part(location, size, name, earlier_parts[name] * _IDS_PER_PART)
         earlier_parts[name] += 1
     return parts
 
 
+def _balanced(records: DataFrame, parts: Collection[_Part]) -> DataFrame:
+    """The records dealt out evenly, if one gzipped file is well over a core's fair share."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    total = sum(part.size for part in parts)
+    largest = max((part.size for part in parts if part.location.endswith(".gz")), default=0)
+    if largest <= max(_GZIP_BYTES_PER_TASK, 1.5 * total / cores):
+        return records
+    return records.repartition(max(cores, total // _GZIP_BYTES_PER_TASK), "file_name", "line_id")
+
+
 def _frame_split(
     part: _Part, start: int, cut_after: bool, lines: Iterable[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -160,7 +181,8 @@ def _frame_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+        yield from zip(*columns)
 
 
 def _batches(

@@ -24,6 +24,9 @@ from civitally.storage.scratch import materialize
 # Takes a URL and a timeout in seconds; gives status and body, or two Nones without an answer.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
+# No answer, too many requests, and the server errors that usually pass.
+_PASSING_FAILURES = (None, 429, 500, 502, 503, 504)
+
 _PAGE_ROW = pa.schema(
     [
         ("fetch_id", pa.int64()),
@@ -67,13 +70,18 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Where and how to ask. ``max_pages=1`` makes a single capped request per day."""
+    """Where and how to ask. ``max_pages=1`` makes a single capped request per day.
+
+    A page that times out or finds the service busy is asked for again after each of the
+    ``retry_pauses``, in seconds.
+    """
 
     url: str
     page_size: int = 50_000
     timeout_seconds: float = 60
     max_pages: int | None = None
     transport: Transport = http_get
+    retry_pauses: tuple[float, ...] = (2, 10, 30)
 
     def page_url(self, day: dt.date, offset: int) -> str:
         """The request for one page of the requests created on a day.
@@ -93,11 +101,19 @@ class Endpoint:
     def answers(self, day: dt.date) -> Iterator[tuple[int, int | None, str | None]]:
         """Offset, status and body of a day's pages, up to the first that is not full."""
         for offset in itertools.islice(itertools.count(0, self.page_size), self.max_pages):
-            status, body = self.transport(self.page_url(day, offset), self.timeout_seconds)
+            status, body = self._ask(self.page_url(day, offset))
             yield offset, status, body
             if status != 200 or _list_length(body) < self.page_size:
                 return
 
+    def _ask(self, url: str) -> tuple[int | None, str | None]:
+        for pause in (0, *self.retry_pauses):
+            time.sleep(pause)
+            status, body = self.transport(url, self.timeout_seconds)
+            if status not in _PASSING_FAILURES:
+                break
+        return status, body
+
 
 @dataclass(frozen=True)
 class LiveService:

@@ -75,7 +75,8 @@ def write_shards(placed: DataFrame, folder: str, compress: bool = False) -> int:
         .text(f"{staging.location}/shards", compression="gzip" if compress else "none")
     )
     _irregular_lines(placed).write.parquet(f"{folder}/{_IRREGULAR_LINES}", mode="overwrite")
-    staged = [unquote(uri) for uri in read_lines(spark, [f"{staging.location}/shards"]).inputFiles()]
+    written = read_lines(spark, [f"{staging.location}/shards"])
+    staged = [unquote(uri) for uri in written.inputFiles()]
     for location in staged:
         shard = unquote(location.split("/")[-2].removeprefix("shard="))
         folders.move(spark, location, f"{folder}/{shard}{'.gz' if compress else ''}")

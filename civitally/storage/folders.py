@@ -7,8 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    """A class of Hadoop's file system package."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _hadoop(spark, "Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -18,12 +23,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The location as an absolute path within its file system."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().getPath()
-
-
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The length of a file."""
     file_system, path = _resolve(spark, location)
@@ -45,12 +44,13 @@ def make_folder(spark: SparkSession, location: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new name in the same file system; a file of that name is replaced."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, target_path = _resolve(spark, target)
     file_system.mkdirs(target_path.getParent())
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, hadoop.Path(source), target_path, options)
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    source_path = _hadoop(spark, "Path")(source)
+    _hadoop(spark, "FileUtil").rename(file_system, source_path, target_path, options)
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

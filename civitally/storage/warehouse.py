@@ -13,11 +13,12 @@ import uuid
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.times import month_start
 from civitally.operators.joins import broadcast_if_small, join_null_safe
+from civitally.operators.requests import filter_days, filter_other_days
 from civitally.session import prepare
 from civitally.storage import folders
 from civitally.storage.scratch import scratch_folder
@@ -63,6 +64,10 @@ class Warehouse:
         """The checkpoint folder of a streaming job that writes to this warehouse."""
         return f"{self.root}/streams/{stream}"
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has ever been created."""
+        return folders.exists(self.spark, self.location(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A declared table that was never written is empty."""
         return self.read_with_layout(table).drop(*table.layout)
@@ -75,8 +80,7 @@ class Warehouse:
 
     def read_days(self, table: Table, days: Collection[dt.date]) -> DataFrame:
         """The rows of some days, without opening the folders of other months."""
-        rows = self._read_months(table, days).where(is_one_of(table.day(), days))
-        return rows.drop(*table.layout)
+        return filter_days(self._read_months(table, days), table.day(), days).drop(*table.layout)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one append wrote."""
@@ -104,7 +108,7 @@ class Warehouse:
 
     def drop(self, table: Table) -> None:
         """Drop a declared table with its rows, if there is one."""
-        if folders.exists(self.spark, self.location(table)):
+        if self.has(table):
             self.replace(table, self._no_rows(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
         self._registered.discard(table)
@@ -117,7 +121,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table.
 
-        Rows that come ``by_month`` already, as from a table laid out that way, are not shuffled.
+        Rows that come ``by_month`` already, so that a task holds few months, are not shuffled.
         """
         if table.schema is None:
             self._create_layer(table.layer)
@@ -131,7 +135,9 @@ class Warehouse:
             self._overwrite(table, rows if by_month else _gathered(table, rows), "static")
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, load_id: str | None = None, by_month: bool = False
+    ) -> DataFrame:
         """Add rows without any key check, and return them as stored.
 
         Appending under a ``load_id`` that the table already has replaces that load. A job that
@@ -140,7 +146,8 @@ class Warehouse:
         load_id = _checked(load_id or f"append-{uuid.uuid4().hex[:12]}", r"[\w-]+")
         if load_id in self.loads(table):
             self._clear(table, (load_id,))
-        self._overwrite(table, _gathered(table, _laid_out(table, rows, load_id)), "dynamic")
+        rows = _laid_out(table, rows, load_id)
+        self._overwrite(table, rows if by_month else _gathered(table, rows), "dynamic")
         return self.read_load(table, load_id)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[dt.date]) -> None:
@@ -152,9 +159,8 @@ class Warehouse:
             return
         months = {day.replace(day=1).isoformat() for day in days}
         touched = [p for p in self._partitions(table) if not table.month_column or p[-1] in months]
-        replaced = F.coalesce(is_one_of(table.day(), days), F.lit(False))
-        kept = self._read_months(table, days).where(~replaced)
-        fresh = _laid_out(table, rows.where(replaced), BASE_LOAD)
+        kept = filter_other_days(self._read_months(table, days), table.day(), days)
+        fresh = _laid_out(table, filter_days(rows, table.day(), days), BASE_LOAD)
         self._rewrite(table, touched, kept, fresh)
 
     def merge(
@@ -217,7 +223,7 @@ class Warehouse:
             return
         self._create_layer(table.layer)
         name, location = self.identifier(table), self.location(table)
-        is_new = not folders.exists(self.spark, location)
+        is_new = not self.has(table)
         layout = "".join(f", {column} {kind}" for column, kind in table.layout.items())
         columns = f"({table.schema}{layout})" if table.schema else ""
         partitioning = f"PARTITIONED BY ({', '.join(table.layout)})" if table.layout else ""
@@ -246,7 +252,7 @@ class Warehouse:
         rows = self.read_with_layout(table)
         if not table.month_column:
             return rows
-        return rows.where(is_one_of(F.col(table.month_column), {d.replace(day=1) for d in days}))
+        return filter_days(rows, F.col(table.month_column), {day.replace(day=1) for day in days})
 
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.schema).limit(0)
@@ -349,11 +355,6 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_one_of(day: Column, days: Collection[dt.date]) -> Column:
-    """Whether a date is among ``days``, in a form that Parquet scans can use."""
-    return day.isin(sorted(days)) if days else F.lit(False)
-
-
 def _checked(name: str, pattern: str) -> str:
     if not re.fullmatch(pattern, name, re.ASCII):
         raise ValueError(f"{name!r} is not a usable name")
@@ -373,15 +374,17 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", table.month_column) if table.month_column else rows
 
 
-def _partition_path(table: Table) -> Column:
-    values = [F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in table.layout]
-    return F.concat_ws("/", *values)
+def _partition_path(table: Table) -> str:
+    """SQL for a row's partition values as one text."""
+    values = [f"coalesce(string({column}), '{_NULL_PARTITION}')" for column in table.layout]
+    return f"concat_ws('/', {', '.join(values)})"
 
 
 def _partitions_of(table: Table, rows: DataFrame) -> list[Partition]:
-    found = rows.select(*table.layout).distinct().select(_partition_path(table)).collect()
+    found = rows.select(*table.layout).distinct().selectExpr(_partition_path(table)).collect()
     return [tuple(row[0].split("/")) for row in found]
 
 
-def _lies_in(table: Table, partitions: list[Partition]) -> Column:
-    return _partition_path(table).isin(["/".join(partition) for partition in partitions])
+def _lies_in(table: Table, partitions: list[Partition]) -> str:
+    paths = ", ".join(sql_text("/".join(partition)) for partition in partitions)
+    return f"{_partition_path(table)} IN ({paths})" if partitions else "false"

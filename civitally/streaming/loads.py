@@ -65,7 +65,7 @@ def stream_marts(warehouse: Warehouse, inbox: Inbox) -> None:
 
 
 def stream_service_pages(warehouse: Warehouse, inbox: Inbox) -> None:
-    """Append each request once as service pages arrive; quarantine bad pages and keyless records."""
+    """Append each request once as pages arrive; quarantine bad pages and keyless records."""
 
     def handle(pages: DataFrame, load_id: str) -> None:
         warehouse.append(REJECTED_PAGES, bad_pages(pages), load_id)

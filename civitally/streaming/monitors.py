@@ -58,7 +58,8 @@ def stream_sliding_demand(
         )
         counts.add(warehouse, windows, load_id)
 
-    requests = first_arrivals(filter_dated(inbox.arrivals(warehouse.spark)), ["created_at", "borough"])
+    dated = filter_dated(inbox.arrivals(warehouse.spark))
+    requests = first_arrivals(dated, ["created_at", "borough"])
     drain(requests, warehouse, "sliding_demand", handle)
 
 
@@ -79,7 +80,8 @@ def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -
     def handle(batch: DataFrame, load_id: str) -> None:
         rows = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
         for column in ("unique_key", "complaint_type"):
-            known = known_keys(batch, history, column).withColumn(f"has_known_{column}", F.lit(True))
+            known = known_keys(batch, history, column)
+            known = known.withColumn(f"has_known_{column}", F.lit(True))
             rows = rows.join(broadcast_if_small(known), column, "left")
         sums = [F.expr(f"sum(if({test}, copies, 0)) AS {name}") for name, test in findings.items()]
         counts.add(warehouse, rows.groupBy(*counts.keys).agg(*sums), load_id)
@@ -112,7 +114,8 @@ def stream_address_bursts(warehouse: Warehouse, inbox: Inbox, pause_minutes: int
         ]
 
     def handle(requests: DataFrame, load_id: str) -> None:
-        summaries = slot_summaries(requests, ["address"], gap, F.min("unique_key").alias("first_key"))
+        first_key = F.min("unique_key").alias("first_key")
+        summaries = slot_summaries(requests, ["address"], gap, first_key)
         added = warehouse.append(ADDRESS_SLOTS, summaries, load_id)
         touched = broadcast_if_small(added.select("address").distinct())
         slots = (

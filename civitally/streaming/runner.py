@@ -71,7 +71,8 @@ def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
 
 def per_key(arrivals: DataFrame) -> GroupedData:
     """Group a stream by key, with ``batch_time`` on each row for ``happens_in_this_batch``."""
-    return filter_keyed(arrivals).withColumn("batch_time", F.current_timestamp()).groupBy("unique_key")
+    stamped = filter_keyed(arrivals).withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy("unique_key")
 
 
 def first_arrival(columns: Sequence[str], condition: Column | None = None) -> Column:
@@ -98,7 +99,10 @@ def first_arrivals(arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     return (
         per_key(arrivals)
-        .agg(first_arrival(columns).alias("row"), happens_in_this_batch(F.lit(True)).alias("is_new"))
+        .agg(
+            first_arrival(columns).alias("row"),
+            happens_in_this_batch(F.lit(True)).alias("is_new"),
+        )
         .where("is_new")
         .select("unique_key", "row.*")
     )

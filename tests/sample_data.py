@@ -1,4 +1,4 @@
-"""Small tables for the tests. Every row here is made up, and the corrupt text is corrupt on purpose."""
+"""Small tables for the tests. Every row is made up, and corrupt text is corrupt on purpose."""
 
 from __future__ import annotations
 
@@ -114,7 +114,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     }
 
 
-_ODD_KEYS = [None, "", "X7", "7,000", " 7 ", "007", "6.5", "7.4", "-2.5", "1e2", "+8", ".5", "9" * 30]
+_ODD_KEYS = [
+    *(None, "", "X7", "7,000"),
+    *(" 7 ", "007", "6.5", "7.4", "-2.5", "1e2", "+8", ".5", "9" * 30),
+]
 _ODD_TIMES = [
     *(None, "", "soon", "12/31/2024", " 12/31/2024 01:00:00 AM", "02/30/2024 09:00:00 AM"),
     *("12/31/2024 13:00:00 PM", "12/31/2024 00:10:00 AM", "12/31/2024 01:00:00 AM\n"),
@@ -122,8 +125,15 @@ _ODD_TIMES = [
 ]
 _DURATIONS = [0, 1, -1, 3600, 86_400, 86_401, 604_800, 2_592_000, -864_000, 315_360_000]
 _TYPES = ["Noise"] * 6 + ["Heat"] * 3 + ["noise", " Noise\xa0", "Caf\xe9", "Cafe\u0301", "", None]
-_BOROUGHS = ["03 BRONX", "BRONX", "QUEENS", "STATEN ISLAND", "Bronx", "QUEENS ", "0 Unspecified", None]
-_ADDRESSES = ["1 ELM ROW"] * 5 + [" 1  elm row ", "2 OAK ROW", "2 oak row", "3\xa0ASH ROW", " ", None]
+_BOROUGHS = [
+    *("03 BRONX", "BRONX", "QUEENS", "STATEN ISLAND"),
+    *("Bronx", "QUEENS ", "0 Unspecified", None),
+]
+_ADDRESSES = [
+    *["1 ELM ROW"] * 5,
+    *(" 1  elm row ", "2 OAK ROW", "2 oak row", "3\xa0ASH ROW", " ", None),
+]
+_DESCRIPTORS = [None, " a, b ", 'say "no"', "one\n\ntwo,\n", "cr\r\nlf", "\\", "#"]
 _POINTS = [
     *[(40.75 + 0.0004 * step, -73.9) for step in range(6)] * 3,
     *[(40.75, -73.9011), (40.0, -75.0), (41.0, -73.0), (0.0, 0.0), (None, -73.9)],
@@ -142,7 +152,7 @@ def _request(chance: random.Random, start: dt.datetime, days: int, keys: range)
         chance.choice(_ODD_TIMES) if chance.random() < 0.3 else closed,
         agency=chance.choice(["BQN", "BQN", "bqn", "ZZZ", "", None]),
         complaint_type=chance.choice(_TYPES),
-        descriptor=chance.choice([None, " a, b ", 'say "no"', "one\n\ntwo,\n", "cr\r\nlf", "\\", "#"]),
+        descriptor=chance.choice(_DESCRIPTORS),
         incident_zip=chance.choice(["00110", "00110", "99999", "00000", "1234", "12345\n", None]),
         incident_address=chance.choice(_ADDRESSES),
         status=chance.choice(["Open", "Open", "Pending", "Closed", "Closed", "closed", None]),
@@ -157,7 +167,8 @@ def _arrivals(chance: random.Random) -> list[dict]:
     return [
         {
             "arrival_id": arrival_id,
-            "arrived_at": at("2025-01-01") + dt.timedelta(chance.choice(days), hours=chance.choice(hours)),
+            "arrived_at": at("2025-01-01")
+            + dt.timedelta(chance.choice(days), hours=chance.choice(hours)),
             **_request(chance, at("2024-12-28"), 7, range(250, 450)),
         }
         for arrival_id in chance.sample(range(-300, 3000), 600)
@@ -176,7 +187,8 @@ def _numbered(files: Mapping[str, list[str]]) -> list[tuple]:
 def _export_lines(chance: random.Random) -> list[tuple]:
     def record() -> str:
         text = export_record(_request(chance, at("2024-12-20"), 20, range(200, 500)))
-        corrupt = ["", text + ",", text[:30], text + '"', f'"{text}', f"{text}\n{text}", text + "\r"]
+        corrupt = ["", text + ",", text[:30]]
+        corrupt += [text + '"', f'"{text}', f"{text}\n{text}", text + "\r"]
         return chance.choice(corrupt) if chance.random() < 0.3 else text
 
     return _numbered(
@@ -189,7 +201,10 @@ def _export_lines(chance: random.Random) -> list[tuple]:
 
 
 _CHUNK_FILES = {
-    "a b.csv": ["Unique Key,Status,Latitude", "1,Open,40.7", "", "2", '3,"a\n""b""",,x,', 'x"y', ",,"],
+    "a b.csv": [
+        "Unique Key,Status,Latitude",
+        *("1,Open,40.7", "", "2", '3,"a\n""b""",,x,', 'x"y', ",,"),
+    ],
     "B.CSV": ['Status,"Unique Key",Status,,null', "Open,4,Closed", "Open,5", "a,b,c,d,e,f"],
     "broken.csv": ['Unique "Key', "6", "7"],
     "blank.csv": ["", "Unique Key", "8"],
@@ -232,13 +247,15 @@ def _pages(chance: random.Random) -> list[tuple]:
             body = chance.choice(bad_bodies) if chance.random() < 0.1 else body
             status = chance.choice([200] * 20 + [None, 500])
             if chance.random() < 0.95:
-                pages.append((fetch_id, 3 * number, chance.choice([3] * 20 + [6]), day, status, body))
+                limit = chance.choice([3] * 20 + [6])
+                pages.append((fetch_id, 3 * number, limit, day, status, body))
     return pages
 
 
 def _payloads(chance: random.Random) -> list[tuple]:
     day = dt.date(2025, 3, 9)
-    others = ["[]", "7", "null", "{", "{} x", "{}", '{"Unique Key": 5, "Status": "", "Latitude": "1"}']
+    from_csv = '{"Unique Key": 5, "Status": "", "Latitude": "1"}'
+    others = ["[]", "7", "null", "{", "{} x", "{}", from_csv]
     return [
         (
             day + dt.timedelta(chance.randrange(2)),

@@ -4,19 +4,23 @@ import datetime as dt
 
 import pytest
 
+from civitally import cli
 from civitally.cli import main
 from civitally.plans import forecasting
 from civitally.storage import tables
 from tests.comparison import rows_of
 from tests.failures import stopped_at
-from tests.sample_data import EXPORT_HEADER, at, export_record, raw_row
+from tests.sample_data import EXPORT_HEADER, at, export_record, raw_frame, raw_row
+from tests.test_service import DAYS, URL, service
 
 
 def test_an_export_is_sharded_and_built_into_a_warehouse_despite_a_stop(warehouse, tmp_path):
     rows = [raw_row(n, at("2024-01-01") + dt.timedelta(days=n // 2)) for n in range(200)]
     (tmp_path / "export").mkdir()
-    (tmp_path / "export" / "all.csv").write_text("\n".join([EXPORT_HEADER, *map(export_record, rows)]))
-    shards, where = str(tmp_path / "shards"), ["--warehouse", warehouse.root, "--name", warehouse.name]
+    records = [EXPORT_HEADER, *map(export_record, rows)]
+    (tmp_path / "export" / "all.csv").write_text("\n".join(records))
+    shards = str(tmp_path / "shards")
+    where = ["--warehouse", warehouse.root, "--name", warehouse.name]
 
     main(["shard", str(tmp_path / "export"), shards, "--shards", "3", "--gzip"])
     with stopped_at("replace", tables.DAILY_TOTALS):
@@ -24,11 +28,34 @@ def test_an_export_is_sharded_and_built_into_a_warehouse_despite_a_stop(warehous
     main(["from-export", shards, *where])
     main(["nightly", "--last", "2024-04-09", *where])
 
-    assert rows_of(warehouse.read(tables.DAILY_TOTALS), "count(*)", "sum(total_requests)") == [(100, 200)]
-    assert rows_of(warehouse.read(forecasting.FORECAST_RESULTS), "predicted_requests") == [(2.0,)] * 14
+    totals = warehouse.read(tables.DAILY_TOTALS)
+    assert rows_of(totals, "count(*)", "sum(total_requests)") == [(100, 200)]
+    forecast = warehouse.read(forecasting.FORECAST_RESULTS)
+    assert rows_of(forecast, "predicted_requests") == [(2.0,)] * 14
     assert rows_of(warehouse.read(forecasting.EVAL_METRICS)) == [(60, 0.0, 0.0, 0.0)]
 
 
+def test_sql_sees_tables_and_views_from_a_new_catalog(spark, warehouse, capsys):
+    rows = [raw_row(n, at("2024-01-01"), borough="01 QUEENS") for n in range(3)]
+    warehouse.replace(tables.RAW_REQUESTS, raw_frame(spark, rows))
+    for command in (["backfill"], ["marts"], ["backtest"], ["audit"], ["train", "key-filter"]):
+        main([*command, "--warehouse", warehouse.root, "--name", warehouse.name])
+    other = f"{warehouse.name}_other"
+    statement = f"""SELECT borough_location, requests_count,
+        (SELECT count(*) FROM {other}_marts.eval_training) AS n
+        FROM {other}_marts.borough_metrics"""
+    main(["sql", statement, "--warehouse", warehouse.root, "--name", other])
+    assert "|Queens,NewYorkCity,USA|3|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_day_that_cannot_be_fetched_fails_the_command(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "LiveService", lambda *_: service(spark, failing=DAYS[3:]))
+    days = ["--first", str(DAYS[0]), "--last", str(DAYS[3])]
+    with pytest.raises(SystemExit, match=f"Could not fetch {DAYS[3]};"):
+        main(["ingest", URL, *days, "--warehouse", warehouse.root, "--name", warehouse.name])
+    assert warehouse.read(tables.RAW_REQUESTS).count() == 7
+
+
 def test_a_query_is_listed_and_its_result_written(spark, data, tmp_path, capsys):
     main(["list"])
     assert "date_coverage: " in capsys.readouterr().out

@@ -8,9 +8,11 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from civitally import schemas
 from civitally.plans import csv_loads, rebuilds
+from civitally.sources import record_files
 from civitally.sources.csv_export import read_export_records
 from civitally.sources.framing import frame_records
 from civitally.sources.record_files import read_records, write_records
@@ -80,6 +82,15 @@ def test_a_plain_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path)
     assert texts_by_file(read_records(session, str(tmp_path))) == expected
 
 
+def test_the_records_of_a_large_gzipped_file_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(record_files, "_GZIP_BYTES_PER_TASK", 100)
+    texts = [f"{n},{n * n}" for n in range(300)]
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
+    records = read_records(spark, str(tmp_path))
+    assert texts_by_file(records) == {"large.csv.gz": texts}
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     records = frame(spark, [(n, "../../outside.csv", "x") for n in (1, 2)], schemas.FILE_RECORDS)
     write_records(records, str(tmp_path / "inner" / "parts"))
@@ -144,9 +155,11 @@ def test_shards_start_with_the_header_and_add_up_to_their_source(spark, tmp_path
     report = csv_loads.shard_export(frame(spark, rows, schemas.FILE_RECORDS), str(folder))
     assert dict(rows_of(report, "data_records", "shards")) == shards_by_size
     for size, count in shards_by_size.items():
-        files = [path.read_text().splitlines() for path in sorted(folder.glob(f"*={size}.csv/*.csv"))]
+        paths = sorted(folder.glob(f"*={size}.csv/*.csv"))
+        files = [path.read_text().splitlines() for path in paths]
         assert [lines[0] for lines in files] == ["row 0"] * count
-        assert [line for lines in files for line in lines[1:]] == [f"row {n + 1}" for n in range(size)]
+        data = [line for lines in files for line in lines[1:]]
+        assert data == [f"row {n + 1}" for n in range(size)]
 
 
 def test_chunks_are_keyed_by_their_own_headers(warehouse, tmp_path):

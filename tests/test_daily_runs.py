@@ -135,6 +135,16 @@ def test_a_restatement_corrects_the_days_that_requests_left_despite_a_stop(spark
     assert maintenance.upsert_requests(warehouse, arrivals) == (0, 2, 1)
 
 
+def test_an_audit_finds_stale_days_and_the_next_refresh_repairs_them(spark, landed):
+    rebuilds.backfill_requests(landed)
+    rebuilds.rebuild_marts(landed)
+    closed_later = {**RAW[0], "closed_date_str": "03/09/2024 11:30:00 AM"}
+    rebuilds.backfill_requests(landed, raw_frame(spark, [closed_later, *RAW[1:8]]))
+    assert rows_of(maintenance.audit_marts(landed)) == [(SAT, 4, 4, 4, 1), (MON, 0, 4, 4, 3)]
+    assert nightly.refresh_stale(landed) == [SAT, MON]
+    assert maintenance.audit_marts(landed).isEmpty()
+
+
 def test_deduplication_accounts_for_every_row(landed):
     copies = dict(rows_of(maintenance.deduplicate_history(landed), "unique_key", "copies"))
     assert copies[5] == 2

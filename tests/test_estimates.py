@@ -61,7 +61,8 @@ def test_predictions_ignore_holdout_outcomes_and_cover_unseen_inputs(spark, ware
     def request(filed, hours, **columns):
         return raw_row(1, at(filed), at(filed) + dt.timedelta(hours=hours), **columns)
 
-    quick, slow = {"agency": "A", "complaint_type": "quick"}, {"agency": "B", "complaint_type": "slow"}
+    quick = {"agency": "A", "complaint_type": "quick"}
+    slow = {"agency": "B", "complaint_type": "slow"}
     past = [request("2024-01-02", 2, **quick), request("2024-01-02", 400, **slow)] * 60
     recent = [
         request("2024-06-04", hours, **columns)
@@ -80,8 +81,9 @@ def test_predictions_ignore_holdout_outcomes_and_cover_unseen_inputs(spark, ware
         assert [value for _, value in found[:2]] == pytest.approx([low, high], rel=0.01, abs=0.01)
         assert all(value is not None for _, value in found)
 
-    untrained = closure.fit_late_risk(closure.late_risk_split(requests_frame(spark, recent)).training)
-    assert closure.predict_late_risk(requests, untrained).dropna(subset="late_probability").isEmpty()
+    no_rows = closure.late_risk_split(requests_frame(spark, recent)).training
+    untrained = closure.predict_late_risk(requests, closure.fit_late_risk(no_rows))
+    assert untrained.dropna(subset="late_probability").isEmpty()
 
 
 def test_boroughs_are_placed_as_well_as_by_the_nearest_mean_point(spark, data):
@@ -89,11 +91,13 @@ def test_boroughs_are_placed_as_well_as_by_the_nearest_mean_point(spark, data):
     trains = f"coalesce({five}, false) AND coalesce(created_date < last_day - 59, true)"
     located = "FROM history, span WHERE located"
     means = ask(
-        data, f"SELECT clean_borough, avg(latitude), avg(longitude) {located} AND {trains} GROUP BY 1"
+        data,
+        f"SELECT clean_borough, avg(latitude), avg(longitude) {located} AND {trains} GROUP BY 1",
     )
     others = f"SELECT unique_key_str, latitude, longitude, if({five}, clean_borough, NULL)"
     rows = estimates.borough_from_coordinates(spark, data).collect()
-    assert Counter(row[:4] for row in rows) == Counter(ask(data, f"{others} {located} AND NOT ({trains})"))
+    placed = ask(data, f"{others} {located} AND NOT ({trains})")
+    assert Counter(row[:4] for row in rows) == Counter(placed)
     assert len({row[1:3] for row in rows}) == len({(*row[1:3], row[4]) for row in rows})
 
     def nearest(row):
@@ -109,7 +113,8 @@ def test_distinct_addresses_are_within_five_percent(spark, data):
     exact = ask(
         data,
         f"""SELECT clean_borough, period, count(*), count(DISTINCT address)
-        FROM (SELECT *, {periods} FROM dated WHERE address IS NOT NULL) GROUP BY ALL ORDER BY ALL""",
+        FROM (SELECT *, {periods} FROM dated WHERE address IS NOT NULL)
+        GROUP BY ALL ORDER BY ALL""",
     )
     found = rows_of(estimates.approx_distinct_addresses(spark, data))
     for ours, theirs in zip(found, exact, strict=True):
@@ -156,7 +161,8 @@ def test_heavy_addresses_stand_out_from_far_more_than_the_sketch_can_track(spark
 def test_the_key_filter_misses_no_known_key_and_passes_few_others(spark, data):
     exact = ask(
         data,
-        """SELECT unique_key, count(*), coalesce(unique_key IN (SELECT unique_key FROM history), false)
+        """SELECT unique_key, count(*),
+            coalesce(unique_key IN (SELECT unique_key FROM history), false)
         FROM keyed GROUP BY 1 ORDER BY 1""",
     )
     found = rows_of(estimates.approx_known_key_filter(spark, data))

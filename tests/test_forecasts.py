@@ -27,7 +27,8 @@ def noise_free(number):
 
 
 def totals_of(spark, counts):
-    return frame(spark, [(day(n), count) for n, count in counts.items()], tables.DAILY_TOTALS.schema)
+    rows = [(day(n), count) for n, count in counts.items()]
+    return frame(spark, rows, tables.DAILY_TOTALS.schema)
 
 
 def counts_of(spark, series):
@@ -99,7 +100,8 @@ def test_a_gap_before_the_holdout_leaves_its_end_unpredicted(spark):
 def test_zero_actuals_are_left_out_of_the_percentage_error_only(spark):
     pairs = [(100, 110.0), (200, 180.0), (0, 6.0), (50, None)]
     comparison = frame(spark, pairs, "actual_requests bigint, predicted_requests double")
-    assert list(backtest.forecast_errors(comparison).first()) == pytest.approx([3, 12, 13.366625, 10])
+    scores = backtest.forecast_errors(comparison).first()
+    assert list(scores) == pytest.approx([3, 12, 13.366625, 10])
 
 
 def test_the_backtest_job_sees_no_holdout_and_spares_the_published_model(spark, warehouse):
@@ -119,7 +121,8 @@ def test_no_origin_sees_what_came_after_it(spark):
     steady = {n: noise_free(n) + n % 3 for n in range(150) if n != 121}
     series = {"steady": steady, None: steady | {n: 9000 for n in range(122, 150)}}
     trials = backtest.rolling_origin_backtest(counts_of(spark, series), ["name"])
-    assert rows_of(trials.select("origin_date").distinct()) == [(day(n),) for n in (93, 107, 121, 135)]
+    origins = rows_of(trials.select("origin_date").distinct())
+    assert origins == [(day(n),) for n in (93, 107, 121, 135)]
     early = trials.where(trials.origin_date <= day(121))
     columns = ["origin_date", "horizon_days", "predicted_requests", "upper_bound"]
     assert rows_of(early.where("name IS NULL"), *columns) == rows_of(early.dropna(), *columns)
@@ -187,7 +190,8 @@ def test_rolling_intervals_hold_and_errors_match_the_weekday_mean(spark, data):
 
     actual, baseline = trials.actual_requests, trials.apply(weekday_mean, axis=1)
     assert 0.85 <= actual.between(trials.lower_bound, trials.upper_bound).mean() <= 0.995
-    assert ((actual - trials.predicted_requests) ** 2).mean() <= 1.25 * ((actual - baseline) ** 2).mean()
+    squared_error = ((actual - trials.predicted_requests) ** 2).mean()
+    assert squared_error <= 1.25 * ((actual - baseline) ** 2).mean()
 
 
 def test_the_next_day_model_beats_repeating_last_week(spark, data):
@@ -195,21 +199,26 @@ def test_the_next_day_model_beats_repeating_last_week(spark, data):
     rows = forecasts.calendar_feature_forecast(spark, data).collect()
     assert all(actual == counts.get((agency, date), 0) for agency, date, actual, _ in rows)
     assert min(row.predicted_requests for row in rows) >= 0
-    naive = sum((n - counts.get((agency, date - dt.timedelta(7)), 0)) ** 2 for agency, date, n, _ in rows)
+    week = dt.timedelta(7)
+    naive = sum((n - counts.get((agency, date - week), 0)) ** 2 for agency, date, n, _ in rows)
     assert sum((actual - predicted) ** 2 for *_, actual, predicted in rows) <= naive
 
 
 def test_reconciled_forecasts_add_up_and_follow_recent_levels(spark, data):
     found = forecasts.reconciled_forecasts(spark, data).fillna("<null>").toPandas()
-    counts = daily(data, "clean_borough", "complaint_type").rename(columns={"clean_borough": "borough"})
+    counts = daily(data, "clean_borough", "complaint_type")
+    counts = counts.rename(columns={"clean_borough": "borough"})
     counts["recent"] = counts.n * (counts.day > counts.day.max() - dt.timedelta(56))
     leaves = found[found.level == "segment"].assign(city="all")
     assert (found.predicted_requests >= 0).all()
-    for level, keys in {"city": [], "borough": ["borough"], "segment": ["borough", "complaint_type"]}.items():
+    levels = {"city": [], "borough": ["borough"], "segment": ["borough", "complaint_type"]}
+    for level, keys in levels.items():
         keys, own = ["city", *keys], found[found.level == level].assign(city="all")
         by_day = own.set_index([*keys, "forecast_date"]).predicted_requests.sort_index()
-        assert np.allclose(by_day, leaves.groupby([*keys, "forecast_date"]).predicted_requests.sum())
-        history, series = counts.assign(city="all").groupby(keys)[["n", "recent"]].sum(), own.groupby(keys)
+        summed = leaves.groupby([*keys, "forecast_date"]).predicted_requests.sum()
+        assert np.allclose(by_day, summed)
+        history = counts.assign(city="all").groupby(keys)[["n", "recent"]].sum()
+        series = own.groupby(keys)
         assert (series.size() == 14).all()
         assert series.history_requests.max().to_dict() == history.n.to_dict()
         ratio = series.predicted_requests.mean() / (history.recent / 56)

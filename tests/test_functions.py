@@ -28,7 +28,8 @@ def check(spark, function, expected):
 def test_keys_are_numerals_taken_to_the_nearest_whole_number(spark):
     readable = {"007": 7, " 7 ": 7, "7.4": 7, "6.5": 7, "-6.5": -7, "+7.": 7, ".5": 1, "7e2": 700}
     extreme = {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "1e-999999999": 0}
-    unreadable = ["", " ", "7,000", "X7", "7d", "\t7", "7\n", "NaN", "1e999999999", str(2**63), None]
+    unreadable = ["", " ", "7,000", "X7", "7d", "\t7", "7\n", "NaN", None]
+    unreadable += ["1e999999999", str(2**63)]
     check(spark, numbers.try_number, readable | extreme | dict.fromkeys(unreadable))
 
 
@@ -86,7 +87,8 @@ def test_boroughs_and_addresses_are_cleaned(spark):
 
 
 def test_fields_are_counted_only_in_well_quoted_records(spark):
-    counted = {"a": 1, ",": 2, '"a,b",c': 2, '"a\n""b""",': 2, '""': 1, '"' + "x," * 200_000 + '"': 1}
+    counted = {"a": 1, ",": 2, '"a,b",c': 2, '"a\n""b""",': 2, '""': 1}
+    counted['"' + "x," * 200_000 + '"'] = 1
     broken = ["", 'a"b', '"a"b', '"a', ' "a"', "a\nb", "a\r"]
     check(spark, csv_records.field_count, counted | dict.fromkeys(broken))
 

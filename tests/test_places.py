@@ -20,7 +20,7 @@ METRES = np.array([111_000, 84_000])
 
 
 def crowded_reports():
-    """Key, second, type and point: a scatter, a busy point with ties, and a crowd just beyond it."""
+    """Key, second, type and point: a scatter, a busy point with ties, and a crowd just beyond."""
     chance = random.Random(5)
 
     def near(north, east, spread):
@@ -130,7 +130,8 @@ def zone_cost(found, points):
 def test_zones_find_planted_clusters_of_very_different_weight(spark):
     chance = np.random.default_rng(7)
     sites = list(itertools.product(np.linspace(40.1, 40.9, 5), np.linspace(-74.8, -73.2, 4)))
-    clusters = [site + chance.normal(0, 1e-4, (size, 2)) for site, size in zip(sites, [5000] + [4] * 19)]
+    sizes = [5000] + [4] * 19
+    clusters = [site + chance.normal(0, 1e-4, (size, 2)) for site, size in zip(sites, sizes)]
     points = np.concatenate(clusters)
     raw = raw_frame(spark, [{"latitude": y, "longitude": x} for y, x in points.tolist()] + [{}])
     fitted = zones.fit_zones(raw)
@@ -142,7 +143,8 @@ def test_zones_find_planted_clusters_of_very_different_weight(spark):
 
 def test_few_points_each_get_a_zone(spark):
     rows = [{"latitude": 40.7, "longitude": -74.0 + step * 1e-9} for step in (2, 1, 1)]
-    assert rows_of(zones.fit_zones(raw_frame(spark, rows)), "zone_id", "requests_count", "rms_metres") == [
+    fitted = zones.fit_zones(raw_frame(spark, rows))
+    assert rows_of(fitted, "zone_id", "requests_count", "rms_metres") == [
         (1, 2, 0.0),
         (2, 1, 0.0),
     ]

@@ -31,10 +31,11 @@ def checks(request, spark, data, tmp_path_factory):
         "empty": write_folder(tmp_path_factory.mktemp("empty"), {}),
     }
     selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (name, tables): pool.submit(check, spark, name, folders[tables])
-            for name, tables in ((i.callspec.params["name"], i.callspec.params["tables"]) for i in selected)
+            for name, tables in ((case["name"], case["tables"]) for case in cases)
         }
         pool.shutdown(cancel_futures=True)
 

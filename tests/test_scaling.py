@@ -50,7 +50,8 @@ def test_quantiles_are_exact(spark):
     chance = random.Random(2)
     groups = {"one": [7], "ties": [1] * 50 + [10**9], None: chance.choices(range(10**6), k=500)}
     fractions = {"low": 0.0, "mid": 0.5, "tail": 0.99, "top": 1.0}
-    rows = frame(spark, [(g, v) for g, values in groups.items() for v in values], "g string, v bigint")
+    pairs = [(g, v) for g, values in groups.items() for v in values]
+    rows = frame(spark, pairs, "g string, v bigint")
     for name, size, *found in exact_quantiles(rows, ["g"], "v", fractions).collect():
         assert size == len(groups[name])
         assert found == pytest.approx(np.quantile(groups[name], list(fractions.values())))

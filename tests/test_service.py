@@ -10,6 +10,7 @@ from civitally.storage import tables
 from tests.comparison import rows_of
 from tests.failures import reopened, stopped_at
 
+URL = "http://service.invalid/r"
 DAYS = [dt.date(2025, 3, day) for day in (1, 2, 3, 4)]
 
 
@@ -29,7 +30,8 @@ def service(spark, sizes=(0, 3, 4, 5), failing=(), **options):
         ]
         return 200, json.dumps(records[offset : offset + int(asked["$limit"])])
 
-    return LiveService(spark, Endpoint("http://service.invalid/r", 2, transport=transport, **options))
+    endpoint = Endpoint(URL, 2, transport=transport, retry_pauses=(0,), **options)
+    return LiveService(spark, endpoint)
 
 
 def test_a_request_asks_for_a_half_open_day_in_a_stable_order():
@@ -43,6 +45,17 @@ def test_the_default_transport_reports_no_answer_instead_of_failing(tmp_path):
     assert http_get((tmp_path / "missing").as_uri(), 1) == (None, None)
 
 
+def test_a_busy_service_is_asked_again_but_a_refusal_is_final():
+    def statuses(*answers):
+        waiting = iter(answers)
+        endpoint = Endpoint(URL, transport=lambda *_: (next(waiting), "[]"), retry_pauses=(0, 0))
+        return [status for _, status, _ in endpoint.answers(DAYS[0])]
+
+    assert statuses(None, 429, 200) == [200]
+    assert statuses(503, 503, 502, 200) == [502]
+    assert statuses(403, 200) == [403]
+
+
 def test_paging_stops_at_the_first_short_or_failed_page(spark):
     pages = service(spark, failing=DAYS[3:]).pages(DAYS)
     assert rows_of(pages, "day(request_date)", "page_offset", "http_status") == [
@@ -57,10 +70,11 @@ def test_a_failed_fetch_is_reported_and_writes_nothing(spark, warehouse):
     assert warehouse.read(tables.RAW_REQUESTS).count() == 7
 
 
-def test_a_capped_request_lands_one_page_and_the_audit_notices(spark, warehouse):
+def test_a_capped_request_lands_one_page_and_the_audit_notices(spark, warehouse, caplog):
     capped = service(spark, max_pages=1)
     report = service_loads.land_days(warehouse, capped, DAYS[:2])
     assert rows_of(report) == [(DAYS[0], 0, 0), (DAYS[1], 2, 0)]
+    assert "may lack records: 2025-03-02" in caplog.text
     assert service_loads.audit_service(warehouse, capped.pages(DAYS[:2])) == [DAYS[1]]
     replayed = service_loads.replay_landing(warehouse)
     assert rows_of(replayed, "file_name", "row_number_in_file", "created_date_str") == [

@@ -22,7 +22,11 @@ from tests.sample_data import awkward_tables, write_folder
 JOBS = {
     "marts": (loads.stream_marts, tables.REQUESTS, streams.INCREMENTAL_STREAM_SQL),
     "pages": (loads.stream_service_pages, loads.SERVICE_REQUESTS, streams.STREAM_API_INGEST_SQL),
-    "state": (loads.stream_current_state, loads.CURRENT_REQUESTS, streams.STREAM_REQUEST_UPSERT_SQL),
+    "state": (
+        loads.stream_current_state,
+        loads.CURRENT_REQUESTS,
+        streams.STREAM_REQUEST_UPSERT_SQL,
+    ),
     "demand": (
         monitors.stream_sliding_demand,
         monitors.SLIDING_DEMAND,
@@ -68,7 +72,9 @@ def run_with_a_failure(spark, name, folder, inbox_path):
     if name == "pages":
         feed, order = ("api_pages", ["fetch_id", "page_offset"])
     rows = pq.read_table(f"{folder}/{feed}.parquet").sort_by([(c, "ascending") for c in order])
-    warehouse = backfilled_warehouse(spark, folder, True) if name == "marts" else Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark)
+    if name == "marts":
+        warehouse = backfilled_warehouse(spark, folder, marts=True)
 
     # The cuts fall between rows that arrived at the same time; the third delivery is empty.
     cuts = [len(rows) * share // 100 for share in (0, 11, 48, 48, 100)]
@@ -88,7 +94,8 @@ def run_with_a_failure(spark, name, folder, inbox_path):
         marts = metrics_with_day_total(warehouse)
         assert_matches_sql(marts, streams.STREAM_INCREMENTAL_MARTS_SQL, folder)
         keyless = f"WITH {ARRIVALS} SELECT arrival_id FROM arrivals WHERE unique_key IS NULL"
-        assert_matches_sql(warehouse.read(tables.KEYLESS_ARRIVALS).select("arrival_id"), keyless, folder)
+        quarantined = warehouse.read(tables.KEYLESS_ARRIVALS).select("arrival_id")
+        assert_matches_sql(quarantined, keyless, folder)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +104,9 @@ def runs(spark, tmp_path_factory):
     folder = write_folder(tmp_path_factory.mktemp("feed"), awkward_tables(seed=2))
     with ThreadPoolExecutor(len(JOBS)) as pool:
         yield {
-            name: pool.submit(run_with_a_failure, spark, name, folder, tmp_path_factory.mktemp(name))
+            name: pool.submit(
+                run_with_a_failure, spark, name, folder, tmp_path_factory.mktemp(name)
+            )
             for name in JOBS
         }
 

@@ -37,7 +37,8 @@ Job = Callable[[Warehouse, argparse.Namespace], object]
 
 _MODELS = {
     "borough-trends": forecasting.forecast_boroughs,
-    "borough-designs": forecasting.select_borough_models,
+    "designs": forecasting.select_models,
+    "yearly-outlook": forecasting.run_yearly_outlook,
     "rolling-backtest": forecasting.run_rolling_backtest,
     "reconciled": forecasting.run_reconciled_forecast,
     "next-day": forecasting.train_next_day_model,
@@ -56,6 +57,7 @@ _ARGUMENTS = {
     "url": {"help": "address of the JSON service"},
     "model": {"choices": list(_MODELS)},
     "statement": {"help": "Spark SQL, naming tables like civitally_marts.borough_metrics"},
+    "--every": {"metavar": "INTERVAL", "help": "keep watching, e.g. every '5 minutes'"},
     "--day": {**_A_DAY, "help": "default: yesterday"},
     "--first": {**_A_DAY, "help": "default: the last day"},
     "--last": {**_A_DAY, "help": "default: yesterday"},
@@ -114,6 +116,15 @@ def _check_export(warehouse: Warehouse, options: argparse.Namespace) -> DataFram
     return csv_loads.quarantine_export(warehouse, materialize(records))
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    stream_marts(warehouse, Inbox(options.folder, check_every=options.every))
+
+
+def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    maintenance.compact_raw(warehouse)
+    maintenance.compact_requests(warehouse)
+
+
 def _restate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     arrivals = warehouse.spark.read.schema(schemas.RAW_ARRIVALS).parquet(options.folder)
     return maintenance.restate_marts(warehouse, arrivals)
@@ -159,16 +170,11 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
     ),
     ("reload", "load and refresh one day again", ["--day"], _with(nightly.daily_etl, "day")),
     ("refresh", "recompute one day in the marts", ["--day"], _with(nightly.refresh_day, "day")),
-    (
-        "stream",
-        "take in the delivered files that are new",
-        ["folder"],
-        lambda warehouse, options: stream_marts(warehouse, Inbox(options.folder)),
-    ),
+    ("stream", "take in the delivered files that are new", ["folder", "--every"], _stream),
     ("restate", "merge delivered files and correct the marts", ["folder"], _restate),
     ("deduplicate", "store one row per request", [], _with(maintenance.deduplicate_history)),
     ("audit", "find and mark the days whose marts are stale", [], _with(maintenance.audit_marts)),
-    ("compact", "fold appends into the raw table's months", [], _with(maintenance.compact_raw)),
+    ("compact", "fold appends into the months of the raw and typed tables", [], _compact),
     ("forecast", "refit and publish the 14-day forecast", [], _with(forecasting.run_forecast)),
     ("backtest", "score the forecast on the last 60 days", [], _with(forecasting.run_backtest)),
     ("train", "fit and store one of the other models or summaries", ["model"], _train),

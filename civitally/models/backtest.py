@@ -1,4 +1,4 @@
-"""Judging forecasts on days that they were not fitted to."""
+"""Testing forecasts on days that they were not fitted to."""
 
 from __future__ import annotations
 

@@ -42,7 +42,7 @@ class Level(NamedTuple):
 
 
 class Split(NamedTuple):
-    """Rows to learn from, and later rows to judge by."""
+    """Rows to learn from, and later rows to test on."""
 
     training: DataFrame
     holdout: DataFrame

@@ -53,9 +53,9 @@ def demand_centres(requests: DataFrame, keys: Sequence[str] = ("agency", "boroug
     settled = []
     for attempt in itertools.count():
         # The grid grows finer for stubborn groups, so their bound tends to the true optimum.
-        judged = materialize(_judge(points, guesses, keys, fineness=1 + attempt // 3))
-        settled.append(judged.where(is_proven))
-        guesses = judged.where(~is_proven).selectExpr(
+        assessed = materialize(_assess(points, guesses, keys, fineness=1 + attempt // 3))
+        settled.append(assessed.where(is_proven))
+        guesses = assessed.where(~is_proven).selectExpr(
             *keys,
             f"centre_latitude + best_north / {METRES_PER_LATITUDE} AS centre_latitude",
             f"centre_longitude + best_east / {METRES_PER_LONGITUDE} AS centre_longitude",
@@ -67,7 +67,7 @@ def demand_centres(requests: DataFrame, keys: Sequence[str] = ("agency", "boroug
     )
 
 
-def _judge(points: DataFrame, guesses: DataFrame, keys: Sequence[str], fineness: int) -> DataFrame:
+def _assess(points: DataFrame, guesses: DataFrame, keys: Sequence[str], fineness: int) -> DataFrame:
     """Each guess with its exact mean distance, a lower bound, and the way to a better point."""
     north, east = metres_from(F.col("centre_latitude"), F.col("centre_longitude"))
     group = guesses.columns

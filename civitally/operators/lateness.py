@@ -22,16 +22,16 @@ def is_late(hours: Column) -> Column:
     return hours.isNull() | (hours > 24 * LATE_DAYS)
 
 
-def _judged(requests: DataFrame) -> DataFrame:
+def _matured(requests: DataFrame) -> DataFrame:
     """The requests that have had their time to close, without those closed before their filing."""
     last_day = requests.agg(F.max("created_date")).scalar()
     is_old_enough = F.datediff(last_day, "created_date") > LATE_DAYS
     is_plausible = F.expr("coalesce(response_time_hours >= 0, true)")
-    return where_parsed(requests.withColumn("is_judged", is_old_enough & is_plausible), "is_judged")
+    return where_parsed(requests.withColumn("counts", is_old_enough & is_plausible), "counts")
 
 
-def _late_counts(judged: DataFrame, *keys: Column | str) -> DataFrame:
-    return judged.groupBy(*keys, "complaint_type").agg(
+def _late_counts(matured: DataFrame, *keys: Column | str) -> DataFrame:
+    return matured.groupBy(*keys, "complaint_type").agg(
         F.count("*").alias("requests"),
         F.count_if(is_late(F.col("response_time_hours"))).alias("late"),
     )
@@ -45,7 +45,7 @@ def lateness_by_zip(requests: DataFrame) -> DataFrame:
     """
     citywide = Window.partitionBy("complaint_type")
     return (
-        _late_counts(_judged(requests).where(has_real_zip()), "incident_zip")
+        _late_counts(_matured(requests).where(has_real_zip()), "incident_zip")
         .withColumn("rate", F.sum("late").over(citywide) / F.sum("requests").over(citywide))
         .groupBy("incident_zip")
         .agg(
@@ -65,7 +65,7 @@ def lateness_change(requests: DataFrame) -> DataFrame:
     Kitagawa's decomposition splits the difference exactly: ``mix_effect`` comes from other types
     being reported, ``pace_effect`` from the same types being handled faster or more slowly.
     """
-    counts = _late_counts(_judged(requests), "agency", month_start("created_date").alias("month"))
+    counts = _late_counts(_matured(requests), "agency", month_start("created_date").alias("month"))
     as_own_and_prior = """stack(2,
         month, requests, late, 0L, 0L,
         add_months(month, 1), 0L, 0L, requests, late) AS (month, new, new_late, old, old_late)"""

@@ -1,4 +1,4 @@
-"""Jobs that fit, store, publish and judge volume forecasts."""
+"""Jobs that fit, store, publish and test volume forecasts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from civitally.models import backtest, forecast, next_day, segments, selection
+from civitally.models import backtest, forecast, next_day, seasons, segments, selection
 from civitally.operators.series import daily_counts, date_span, fill_calendar
 from civitally.plans.rebuilds import TRAINING_SERIES_QUERY, publish_training_view
 from civitally.storage import tables
@@ -40,9 +40,27 @@ RECONCILED_FORECASTS = Table("marts", "reconciled_forecasts")
 NEXT_DAY_MODEL = Table("models", "next_day_volume")
 NEXT_DAY_HOLDOUT = Table("marts", "next_day_holdout")
 
-DESIGNS_IN_USE = Table("models", "borough_designs", "borough string, design_name string")
+SEASON_MODELS = Table("models", "complaint_seasons")
+YEARLY_OUTLOOK = Table("marts", "yearly_outlook")
+
+DESIGNS_IN_USE = Table("models", "designs", "level string, borough string, design_name string")
 DESIGN_SELECTION = Table("ops", "design_selection")
-SELECTED_MODELS = Table("models", "borough_selected")
+SELECTED_MODELS = Table("models", "selected_models")
+SELECTED_FORECASTS = Table("marts", "selected_forecasts")
+
+
+def published_design(warehouse: Warehouse) -> forecast.Design:
+    """The design of the citywide forecast: the default until ``select_models`` promotes another."""
+    if not warehouse.has(DESIGNS_IN_USE):
+        return forecast.PRODUCTION
+    chosen = warehouse.read(DESIGNS_IN_USE).where("level = 'city'").first()
+    by_name = {design.name: design for design in selection.CANDIDATES}
+    return by_name[chosen.design_name] if chosen else forecast.PRODUCTION
+
+
+def _fit_published(warehouse: Warehouse, series: DataFrame) -> DataFrame:
+    design = published_design(warehouse)
+    return forecast.forecast_fit(series, "target_ts", "total_requests", design=design)
 
 
 def run_forecast(
@@ -51,21 +69,20 @@ def run_forecast(
     generated_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Refit the demand model to the stored daily totals, and replace the published forecast."""
-    fitted = forecast.forecast_fit(publish_training_view(warehouse), "target_ts", "total_requests")
+    fitted = _fit_published(warehouse, publish_training_view(warehouse))
     model = warehouse.replace(DEMAND_MODEL, fitted)
     results = forecast.forecast_results(model, periods, generated_at)
     return warehouse.replace(FORECAST_RESULTS, results)
 
 
 def run_backtest(warehouse: Warehouse, days: int = backtest.HOLDOUT_DAYS) -> Row:
-    """Judge the production design on the last ``days`` days, and return the error scores.
+    """Test the published design on the last ``days`` days, and return the error scores.
 
     Every step is stored for inspection. The model is a separate one; the published one stays.
     """
     totals = warehouse.read(tables.DAILY_TOTALS)
     config = warehouse.replace(EVAL_CONFIG, backtest.holdout_config(totals, days))
-    training = publish_eval_training_view(warehouse)
-    fitted = forecast.forecast_fit(training, "target_ts", "total_requests")
+    fitted = _fit_published(warehouse, publish_eval_training_view(warehouse))
     model = warehouse.replace(EVAL_MODEL, fitted)
     predictions = warehouse.replace(EVAL_PREDICTIONS, backtest.point_predictions(model, days))
     actuals = backtest.holdout_actuals(totals, config)
@@ -133,12 +150,33 @@ def train_next_day_model(
     return holdout
 
 
-def select_borough_models(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Promote better forecast designs borough by borough, refit, and return the decisions."""
-    keys, counts = ["borough"], daily_counts(requests, ["borough"])
+def run_yearly_outlook(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Store each complaint type's seasonal model; replace and return its next twelve months."""
+    keys = ["complaint_type"]
+    fitted = seasons.fit_seasons(daily_counts(requests, keys), keys)
+    models = warehouse.replace(SEASON_MODELS, fitted)
+    return warehouse.replace(YEARLY_OUTLOOK, seasons.monthly_outlook(models, keys))
+
+
+def select_models(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Promote better forecast designs for the city and each borough, and return the decisions.
+
+    Every series is then refitted and forecast with its design. The city's also applies to all
+    later runs of ``run_forecast`` and ``run_backtest``.
+    """
+    keys = ["level", "borough"]
+    counts = materialize(
+        daily_counts(requests, ["borough"])
+        .groupingSets([["day", "borough"], ["day"]], "day", "borough")
+        .agg(
+            F.expr("if(grouping(borough) = 1, 'city', 'borough') AS level"),
+            F.sum("requests_count").alias("requests_count"),
+        )
+    )
     decisions = warehouse.replace(
         DESIGN_SELECTION, selection.select_designs(counts, keys, warehouse.read(DESIGNS_IN_USE))
     )
     warehouse.merge(DESIGNS_IN_USE, decisions, keys)
-    warehouse.replace(SELECTED_MODELS, selection.fit_selected(counts, keys, decisions))
+    models = warehouse.replace(SELECTED_MODELS, selection.fit_selected(counts, keys, decisions))
+    warehouse.replace(SELECTED_FORECASTS, forecast.dated_forecast(models, keys=keys))
     return decisions

@@ -180,3 +180,17 @@ def compact_raw(warehouse: Warehouse) -> int:
     rewritten = warehouse.compact(tables.RAW_REQUESTS, appends)
     log.info("Folded %d appends into the raw table, rewriting %d rows", len(appends), rewritten)
     return rewritten
+
+
+def compact_requests(warehouse: Warehouse) -> int:
+    """Fold the typed table's appends into one folder per creation month; return the rows rewritten.
+
+    A stopped nightly run and the stream's latest batch are left alone, as a rerun may replace them.
+    """
+    loads = warehouse.loads(tables.REQUESTS)
+    streamed = [load for load in loads if load.startswith(f"{tables.REQUESTS_STREAM}-")]
+    unfinished = {warehouse.next_load_id(tables.LOADED_DAYS), *streamed[-1:]}
+    appends = set(loads) - {BASE_LOAD, *unfinished}
+    rewritten = warehouse.compact(tables.REQUESTS, appends)
+    log.info("Folded %d appends into the typed table, rewriting %d rows", len(appends), rewritten)
+    return rewritten

@@ -91,7 +91,7 @@ def borough_repair_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOROUGH_REPAIR_BY_ZIP_SQL = f"""
     WITH {HISTORY},
-    judged AS (
+    marked AS (
         SELECT *, coalesce(
             clean_borough IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'ISLAND'), false
         ) AS mapped
@@ -99,13 +99,13 @@ BOROUGH_REPAIR_BY_ZIP_SQL = f"""
     winners AS (
         SELECT incident_zip, clean_borough AS repaired_borough,
             count(*) / sum(count(*)) OVER (PARTITION BY incident_zip) AS vote_share
-        FROM judged
+        FROM marked
         WHERE mapped AND {HAS_REAL_ZIP}
         GROUP BY incident_zip, clean_borough
         QUALIFY row_number() OVER (
             PARTITION BY incident_zip ORDER BY count(*) DESC, clean_borough) = 1)
     SELECT unique_key_str, incident_zip, borough, repaired_borough, vote_share
-    FROM judged LEFT JOIN winners USING (incident_zip) WHERE NOT mapped"""
+    FROM marked LEFT JOIN winners USING (incident_zip) WHERE NOT mapped"""
 
 
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,13 +113,13 @@ DEMAND_SPIKES_SQL = f"""
     lookups AS (
         SELECT counts.*, day - 7 * weeks::INT AS earlier FROM counts, span, range(1, 9) r(weeks)
         WHERE day >= first_day + 56),
-    judged AS (
+    compared AS (
         SELECT now.day AS metric_date, now.complaint_type, now.n AS requests_count,
             median(coalesce(past.n, 0)) AS baseline
         FROM lookups now LEFT JOIN counts past ON past.day = earlier
             AND past.complaint_type IS NOT DISTINCT FROM now.complaint_type
         GROUP BY ALL)
-    SELECT *, (requests_count - baseline) / sqrt(baseline + 1) AS score FROM judged
+    SELECT *, (requests_count - baseline) / sqrt(baseline + 1) AS score FROM compared
     WHERE score >= 3"""
 
 

@@ -324,7 +324,12 @@ def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.run_reconciled_forecast(Warehouse.scratch(spark), requests)
 
 
+def yearly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complaint type's volume in the next twelve months, for planning seasonal staff."""
+    return forecasting.run_yearly_outlook(Warehouse.scratch(spark), read_requests(spark, data_dir))
+
+
 def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's best forecast design by validation, and whether it replaces the one in use."""
+    """The best forecast design for the city and each borough, and whether it is promoted."""
     requests = read_requests(spark, data_dir)
-    return forecasting.select_borough_models(Warehouse.scratch(spark), requests)
+    return forecasting.select_models(Warehouse.scratch(spark), requests)

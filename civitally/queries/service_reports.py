@@ -154,15 +154,15 @@ def lateness_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lateness_by_zip(read_requests(spark, data_dir))
 
 
-_JUDGED = f"""{HISTORY},
-    judged AS (
+_MATURED = f"""{HISTORY},
+    matured AS (
         SELECT *, coalesce(hours > 168, true)::INT AS late FROM dated, span
         WHERE created_date < last_day - 7 AND coalesce(hours >= 0, true))"""
 
 LATENESS_BY_ZIP_SQL = f"""
-    WITH {_JUDGED},
+    WITH {_MATURED},
     rated AS (
-        SELECT *, avg(late) OVER (PARTITION BY complaint_type) AS rate FROM judged
+        SELECT *, avg(late) OVER (PARTITION BY complaint_type) AS rate FROM matured
         WHERE {HAS_REAL_ZIP})
     SELECT incident_zip, count(*) AS requests_count, sum(late)::BIGINT AS late_requests,
         sum(rate) AS expected_late,
@@ -176,11 +176,11 @@ def lateness_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATENESS_CHANGE_SQL = f"""
-    WITH {_JUDGED},
+    WITH {_MATURED},
     now AS (
         SELECT [agency] AS office, month, [complaint_type] AS kind, avg(late) AS rate,
             count(*) / sum(count(*)) OVER (PARTITION BY agency, month) AS weight
-        FROM judged GROUP BY agency, month, complaint_type),
+        FROM matured GROUP BY agency, month, complaint_type),
     past AS (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM now)
     SELECT office[1] AS agency, month, sum(now.weight * now.rate) AS late_share,
         sum(past.weight * past.rate) AS prior_late_share,

@@ -101,6 +101,9 @@ LOADED_DAYS = Table(
 )
 STALE_DAYS = Table("ops", "stale_days", "day date", by_load=True)
 
+# The stream that appends to the typed table; its loads are named after it.
+REQUESTS_STREAM = "marts"
+
 # Views in the marts layer.
 BOROUGH_METRICS_VIEW = "borough_metrics"
 TRAINING_SERIES_VIEW = "training_series"

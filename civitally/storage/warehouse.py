@@ -44,6 +44,7 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = folders.qualified(spark, root)
         self.name = _checked(name, r"\w+")
+        self._layers: set[str] = set()
         self._registered: set[Table] = set()
 
     @classmethod
@@ -108,6 +109,7 @@ class Warehouse:
 
     def drop(self, table: Table) -> None:
         """Drop a declared table with its rows, if there is one."""
+        self._create_layer(table.layer)
         if self.has(table):
             self.replace(table, self._no_rows(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
@@ -214,8 +216,14 @@ class Warehouse:
         return self.read_view(view)
 
     def _create_layer(self, layer: str) -> None:
-        location = sql_text(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
+        if layer in self._layers:
+            return
+        database, location = f"{self.name}_{layer}", f"{self.root}/{layer}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(location)}")
+        found = unquote(self.spark.catalog.getDatabase(database).locationUri)
+        if folders.qualified(self.spark, found) != location:
+            raise ValueError(f"The database {database} belongs to another warehouse, at {found}")
+        self._layers.add(layer)
 
     def _register(self, table: Table) -> None:
         """Make the table known to the catalog, and finish a rewrite that was cut short."""

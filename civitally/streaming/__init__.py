@@ -1,7 +1,7 @@
 """Structured Streaming jobs over a folder that Parquet files arrive in.
 
-Each job handles what has arrived and stops; its checkpoint lies in the warehouse, so the next run
-goes on from there. Files must come in the feed's order, but where batches begin and end, and
-whether one is replayed after a failure, never changes a result. No job uses a watermark: a request
-counts however late it comes.
+By default a job handles what has arrived and stops; its checkpoint lies in the warehouse, so the
+next run goes on from there. Files must come in the feed's order, but where batches begin and end,
+and whether one is replayed after a failure, never changes a result. No job uses a watermark: a
+request counts however late it comes.
 """

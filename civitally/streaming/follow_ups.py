@@ -12,7 +12,7 @@ from civitally.operators.requests import filter_keyed
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming.runner import Inbox, drain, first_arrival, happens_in_this_batch, per_key
+from civitally.streaming.runner import Inbox, first_arrival, happens_in_this_batch, per_key
 
 CLOSURE_PAIRS = Table(
     "marts",
@@ -66,7 +66,7 @@ def stream_closure_pairs(warehouse: Warehouse, inbox: Inbox, within_hours: int =
     def handle(matched: DataFrame, load_id: str) -> None:
         warehouse.append(CLOSURE_PAIRS, matched, load_id)
 
-    drain(pairs, warehouse, "closure_pairs", handle)
+    inbox.process(pairs, warehouse, "closure_pairs", handle)
 
 
 def stream_overdue_alerts(warehouse: Warehouse, inbox: Inbox, patience_hours: int = 168) -> None:
@@ -114,4 +114,4 @@ def stream_overdue_alerts(warehouse: Warehouse, inbox: Inbox, patience_hours: in
     deliveries = filter_keyed(inbox.arrivals(warehouse.spark)).select(
         "unique_key", *ARRIVAL_ORDER, "agency", "status", "is_closed"
     )
-    drain(deliveries, warehouse, "overdue", handle)
+    inbox.process(deliveries, warehouse, "overdue", handle)

@@ -18,7 +18,7 @@ from civitally.storage import tables
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming.runner import Inbox, drain
+from civitally.streaming.runner import Inbox
 
 _RECORD_ORDER = ("fetch_id", "page_offset", "position")
 
@@ -61,7 +61,7 @@ def stream_marts(warehouse: Warehouse, inbox: Inbox) -> None:
         added = warehouse.append(tables.REQUESTS, unseen, load_id)
         refresh_days(warehouse, distinct_days(added, "created_date"))
 
-    drain(inbox.arrivals(warehouse.spark), warehouse, "marts", handle)
+    inbox.process(inbox.arrivals(warehouse.spark), warehouse, tables.REQUESTS_STREAM, handle)
 
 
 def stream_service_pages(warehouse: Warehouse, inbox: Inbox) -> None:
@@ -77,7 +77,7 @@ def stream_service_pages(warehouse: Warehouse, inbox: Inbox) -> None:
         warehouse.append(SERVICE_REQUESTS, anti_join_new_keys(firsts, stored), load_id)
 
     arriving = inbox.stream(warehouse.spark, schemas.SERVICE_PAGES)
-    drain(parse_pages(arriving), warehouse, "pages", handle)
+    inbox.process(parse_pages(arriving), warehouse, "pages", handle)
 
 
 def stream_current_state(warehouse: Warehouse, inbox: Inbox) -> None:
@@ -100,4 +100,4 @@ def stream_current_state(warehouse: Warehouse, inbox: Inbox) -> None:
     def handle(changed: DataFrame, _: str) -> None:
         warehouse.merge(CURRENT_REQUESTS, changed, ["unique_key"])
 
-    drain(states, warehouse, "current_state", handle)
+    inbox.process(states, warehouse, "current_state", handle)

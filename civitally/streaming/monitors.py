@@ -11,7 +11,7 @@ from civitally.operators.requests import filter_dated, with_address, with_clean_
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming.runner import Inbox, RunningCounts, drain, first_arrivals
+from civitally.streaming.runner import Inbox, RunningCounts, first_arrivals
 
 SLIDING_DEMAND = Table(
     "marts",
@@ -60,7 +60,7 @@ def stream_sliding_demand(
 
     dated = filter_dated(inbox.arrivals(warehouse.spark))
     requests = first_arrivals(dated, ["created_at", "borough"])
-    drain(requests, warehouse, "sliding_demand", handle)
+    inbox.process(requests, warehouse, "sliding_demand", handle)
 
 
 def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -> None:
@@ -93,7 +93,7 @@ def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -
         "complaint_type",
         "created_at IS NULL AS is_undated",
     )
-    drain(deliveries, warehouse, "feed_health", handle)
+    inbox.process(deliveries, warehouse, "feed_health", handle)
 
 
 def stream_address_bursts(warehouse: Warehouse, inbox: Inbox, pause_minutes: int = 120) -> None:
@@ -135,4 +135,4 @@ def stream_address_bursts(warehouse: Warehouse, inbox: Inbox, pause_minutes: int
         )
 
     addressed = filter_dated(with_address(inbox.arrivals(warehouse.spark)))
-    drain(first_arrivals(addressed, ["address", "created_at"]), warehouse, "bursts", handle)
+    inbox.process(first_arrivals(addressed, ["address", "created_at"]), warehouse, "bursts", handle)

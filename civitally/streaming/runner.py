@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -17,13 +18,25 @@ from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Takes a batch and its load id.
+Handler = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder that files arrive in. ``files_per_batch`` splits a backlog into several batches."""
+    """A folder that files arrive in.
+
+    Attributes:
+        files_per_batch: Splits a backlog into several batches.
+        check_every: An interval such as ``5 minutes``. With one, jobs keep watching the folder;
+            without, they handle what has arrived and stop.
+    """
 
     folder: str
     files_per_batch: int | None = None
+    check_every: str | None = None
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The files as a stream with a declared schema."""
@@ -36,27 +49,44 @@ class Inbox:
         """Files of delivered raw rows as a stream, typed as daily loads type them."""
         return parse_requests(self.stream(spark, schemas.RAW_ARRIVALS), ClosedRule.STATUS)
 
+    def process(self, stream: DataFrame, warehouse: Warehouse, name: str, handle: Handler) -> None:
+        """Pass every batch of a stream made from this folder to ``handle``.
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], None]
-) -> None:
-    """Pass every waiting batch to ``handle``, then stop.
+        ``handle`` also gets a load id that is the same when a batch is replayed, so that appends
+        made under it happen exactly once.
+        """
 
-    ``handle`` also gets a load id that is the same when a batch is replayed, so that appends made
-    under it happen exactly once.
-    """
+        def on_batch(batch: DataFrame, number: int) -> None:
+            handle(_in_session(warehouse.spark, materialize(batch)), f"{name}-{number:09d}")
+
+        writer = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", warehouse.stream_state(name))
+            .foreachBatch(on_batch)
+        )
+        if self.check_every:
+            writer = writer.trigger(processingTime=self.check_every)
+        else:
+            writer = writer.trigger(availableNow=True)
+        with _state_partition_per_core(warehouse.spark):
+            query = writer.start()
+        query.awaitTermination()
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        handle(_in_session(warehouse.spark, materialize(batch)), f"{name}-{number:06d}")
 
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.stream_state(name))
-        .trigger(availableNow=True)
-        .foreachBatch(on_batch)
-        .start()
-    )
-    query.awaitTermination()
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Fit the state of a stream started here to the cluster, unless the session sets a number.
+
+    A stream keeps its first number of partitions for good, and adaptive execution cannot change it.
+    """
+    if spark.conf.get(_PARTITIONS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:

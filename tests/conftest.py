@@ -10,6 +10,14 @@ from civitally.session import build_session
 from civitally.storage.warehouse import Warehouse
 from tests.comparison import data_folder
 
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xmn600m",
+    "-XX:MetaspaceSize=400m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+)
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="data folder under TEST_DATA_DIR to test on")
@@ -28,6 +36,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            # Thousands of tiny jobs gain nothing from large buffers or the optimising compiler.
+            "spark.buffer.pageSize": "2m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/New_York",

@@ -145,6 +145,18 @@ def test_an_audit_finds_stale_days_and_the_next_refresh_repairs_them(spark, land
     assert maintenance.audit_marts(landed).isEmpty()
 
 
+def test_compaction_spares_the_load_that_a_stopped_run_will_replace(landed):
+    nightly.catch_up(landed, SAT, SAT)
+    with stopped_at("append", tables.LOADED_DAYS):
+        nightly.catch_up(landed, SAT, SUN)
+    assert maintenance.compact_requests(landed) == 4
+    nightly.catch_up(landed, SAT, MON)
+    assert maintenance.compact_requests(landed) == 11
+    assert landed.loads(tables.REQUESTS) == ["base"]
+    assert totals(landed) == {SAT: 4, SUN: 3, MON: 4}
+    assert_marts_are_current(landed)
+
+
 def test_deduplication_accounts_for_every_row(landed):
     copies = dict(rows_of(maintenance.deduplicate_history(landed), "unique_key", "copies"))
     assert copies[5] == 2

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from civitally.models import backtest, forecast, segments, selection
-from civitally.plans import forecasting
+from civitally.models import backtest, forecast, seasons, segments, selection
+from civitally.plans import forecasting, rebuilds
 from civitally.queries import forecasts
 from civitally.queries.sql_terms import HISTORY
 from civitally.storage import tables
@@ -140,6 +140,40 @@ def test_a_design_is_promoted_only_if_it_beats_the_one_in_use(spark):
     ]
 
 
+def test_a_design_promoted_for_the_city_is_the_one_published_and_tested(spark, warehouse):
+    # Growth keeps speeding up, so a line through the whole history falls ever further behind.
+    days = [day(n) for n in range(280) for _ in range(1 + n * n // 1000)]
+    requests = requests_frame(spark, [raw_row(1, at(str(d)), borough="BRONX") for d in days])
+    rebuilds.rebuild_totals(warehouse, requests)
+    city = forecasting.select_models(warehouse, requests).where("level = 'city'").first()
+    assert city.promoted and city.design_name != forecast.PRODUCTION.name
+    forecasting.run_forecast(warehouse)
+    forecasting.run_backtest(warehouse)
+    for model in (forecasting.DEMAND_MODEL, forecasting.EVAL_MODEL):
+        assert warehouse.read(model).first().design_name == city.design_name
+
+
+def test_the_yearly_outlook_finds_a_season_and_invents_none(spark):
+    def rate(n):
+        return 40 * np.exp(np.cos(n * 2 * np.pi / 365.25)) * (0.6 if n % 7 > 4 else 1)
+
+    chance = np.random.default_rng(7)
+    heating = {n: int(chance.poisson(rate(n))) for n in range(731) if n != 100}
+    coming = pd.Series({day(n): rate(n) for n in range(731, 731 + 365)})
+    held_out = coming.groupby(lambda date: date.replace(day=1)).sum()
+
+    def outlook(series):
+        rows = [(name, day(n), count) for name in series for n, count in series[name].items()]
+        counts = frame(spark, rows, "name string, day date, requests_count bigint")
+        found = seasons.monthly_outlook(seasons.fit_seasons(counts, ["name"]), ["name"])
+        return [row[-1] for row in rows_of(found)]
+
+    predicted = outlook({"heating": heating, None: {400: 1}})
+    assert predicted[:12] == pytest.approx(held_out.tolist(), rel=0.08)
+    assert all(0 < value < 0.1 for value in predicted[12:])
+    assert all(275 < value < 315 for value in outlook({"young": dict.fromkeys(range(60), 10)}))
+
+
 def test_smoothing_weights_reproduce_the_recursion():
     chance = random.Random(9)
     counts = {day(n): chance.randrange(20) for n in range(60) if n % 11}

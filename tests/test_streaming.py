@@ -1,11 +1,13 @@
 """Streaming jobs give the same tables however the feed is cut up, stopped and replayed."""
 
 import functools
+import queue
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
+from civitally import schemas
 from civitally.queries import streams
 from civitally.queries.sql_terms import ARRIVALS
 from civitally.queries.warehouse_runs import backfilled_warehouse, metrics_with_day_total
@@ -13,10 +15,10 @@ from civitally.sources.dataset import read_requests
 from civitally.storage import tables
 from civitally.storage.warehouse import Warehouse
 from civitally.streaming import follow_ups, loads, monitors
-from civitally.streaming.runner import Inbox
-from tests.comparison import assert_matches_sql
+from civitally.streaming.runner import Inbox, first_arrivals
+from tests.comparison import assert_matches_sql, rows_of
 from tests.failures import reopened
-from tests.sample_data import awkward_tables, write_folder
+from tests.sample_data import arrow_table, at, awkward_tables, write_folder
 
 # Each job with its result table, and the statement of what that must hold in the end.
 JOBS = {
@@ -114,3 +116,34 @@ def runs(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_replays_and_restarts_do_not_change_the_result(runs, name):
     runs[name].result()
+
+
+def test_a_watching_job_takes_files_as_they_come(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    warehouse = Warehouse.scratch(session)
+    inbox = Inbox(str(tmp_path), check_every="1 second")
+    seen = queue.Queue()
+    stream = first_arrivals(inbox.arrivals(session), ["arrival_id"])
+
+    def deliver(number, keys):
+        rows = [(10 * number + n, at("2025-01-01"), key) for n, key in enumerate(keys)]
+        pq.write_table(arrow_table(rows, schemas.RAW_ARRIVALS), tmp_path / ".partial")
+        (tmp_path / ".partial").rename(tmp_path / f"{number}.parquet")
+        return seen.get(timeout=120)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            inbox.process, stream, warehouse, "watch", lambda batch, _: seen.put(rows_of(batch))
+        )
+        try:
+            assert deliver(1, ["7", "7"]) == [(7, 10)]
+            assert deliver(2, ["7", "8"]) == [(8, 21)]
+            session.streams.active[0].processAllAvailable()
+            state = session.streams.active[0].lastProgress["stateOperators"][0]
+            assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+        finally:
+            for query in session.streams.active:
+                query.stop()
+        job.result()
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None

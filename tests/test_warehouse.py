@@ -9,6 +9,7 @@ import pytest
 
 from civitally.storage.scratch import scratch_folder, shared_folder
 from civitally.storage.tables import Table
+from civitally.storage.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.failures import reopened, stopped_at
 from tests.sample_data import frame
@@ -100,6 +101,22 @@ def test_a_load_id_must_be_a_plain_name(filled):
         filled.append(EVENTS, events(filled, ROWS), "../elsewhere")
 
 
+def test_a_catalog_name_cannot_stand_for_two_warehouses(filled, tmp_path):
+    other = Warehouse(filled.spark, str(tmp_path / "elsewhere"), filled.name)
+    with pytest.raises(ValueError, match="another warehouse"):
+        other.replace(EVENTS, events(filled, []))
+    with pytest.raises(ValueError, match="another warehouse"):
+        other.drop(EVENTS)
+    assert rows_of(filled.read(EVENTS)) == ROWS
+
+
+def test_a_root_may_have_spaces_and_percent_signs(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "our 100% warehouse"), "oddly_placed")
+    warehouse.replace(EVENTS, events(warehouse, ROWS))
+    warehouse.merge(EVENTS, events(warehouse, [(1, JAN_2)]), ["id"])
+    assert rows_of(reopened(warehouse).read(EVENTS)) == [(1, JAN_2), *ROWS[1:]]
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert scratch_folder(spark, "x").location.startswith(spark.conf.get("spark.checkpoint.dir"))
 

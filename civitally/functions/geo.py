@@ -35,15 +35,16 @@ def metres_from(latitude: Column | float, longitude: Column | float) -> tuple[Co
     )
 
 
-def nearest_site(sites: list[tuple[float, float]]) -> Column:
-    """``squared_metres`` to the closest of a few fixed points, and its list index ``site``.
-
-    Ties go to the earlier point.
-    """
-    choices = []
-    for index, (latitude, longitude) in enumerate(sites):
+def squared_metres_to(sites: list[tuple[float, float]]) -> Column:
+    """The row's squared distances to a few fixed points, as an array."""
+    distances = []
+    for latitude, longitude in sites:
         north = f"(latitude - {float(latitude)!r}D) * {METRES_PER_LATITUDE}D"
         east = f"(longitude - {float(longitude)!r}D) * {METRES_PER_LONGITUDE}D"
-        squared = f"({north}) * ({north}) + ({east}) * ({east})"
-        choices.append(f"named_struct('squared_metres', {squared}, 'site', {index})")
-    return F.expr(choices[0] if len(choices) == 1 else f"least({', '.join(choices)})")
+        distances.append(f"({north}) * ({north}) + ({east}) * ({east})")
+    return F.expr(f"array({', '.join(distances)})")
+
+
+def nearest(distances: Column) -> Column:
+    """The index of the least of some distances, from 0. Ties go to the earlier one."""
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.geo import grid_cell, nearest_site
+from civitally.functions.geo import grid_cell, nearest, squared_metres_to
 from civitally.functions.text import known_borough
 from civitally.models.backtest import HOLDOUT_DAYS
 from civitally.models.closure import Split
@@ -82,13 +82,6 @@ def predict_boroughs(rows: DataFrame, model: BoroughModel) -> DataFrame:
             .drop(*grid.columns)
         )
     names = F.lit([centre.known_borough for centre in centres])
-    nearest = nearest_site([(centre.latitude, centre.longitude) for centre in centres])["site"]
-    return rows.withColumn("predicted_borough", F.coalesce("predicted_borough", names[nearest]))
-
-
-def borough_accuracy(predicted: DataFrame) -> DataFrame:
-    """The share of the rows with a known borough that were placed in it."""
-    return predicted.selectExpr(
-        "count(known_borough) AS scored_rows",
-        "avg(int(predicted_borough = known_borough)) AS accuracy",
-    )
+    distances = squared_metres_to([(centre.latitude, centre.longitude) for centre in centres])
+    fallback = names[nearest(distances)]
+    return rows.withColumn("predicted_borough", F.coalesce("predicted_borough", fallback))

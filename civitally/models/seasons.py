@@ -62,6 +62,7 @@ def fit_seasons(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     series = (
         fill_calendar(counts, keys, span)
         .join(counts.select("day").distinct(), "day", "left_semi")
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, *keys)
         .withColumn("last_date", span.last)
         .withColumn("has_a_year", F.datediff(span.last, span.first) >= 364)
         .withColumn("terms", _terms())

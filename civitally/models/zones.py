@@ -20,7 +20,8 @@ from civitally.functions.geo import (
     METRES_PER_LONGITUDE,
     grid_cell,
     is_located,
-    nearest_site,
+    nearest,
+    squared_metres_to,
 )
 from civitally.operators.centres import weighted_points
 from civitally.storage.scratch import small_frame
@@ -66,7 +67,7 @@ def fit_zones(requests: DataFrame, zones: int = ZONES) -> DataFrame:
 def assign_zones(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the ``zone_id`` of the nearest centre; null for requests that are not located."""
     sites = [(zone.centre_latitude, zone.centre_longitude) for zone in sorted(zones.collect())]
-    number = nearest_site(sites)["site"] + 1 if sites else F.lit(None).cast("int")
+    number = nearest(squared_metres_to(sites)) + 1 if sites else F.lit(None).cast("int")
     return requests.withColumn("zone_id", F.when(is_located(), number))
 
 
@@ -121,12 +122,12 @@ def _k_means(
         return (centres[:, :1] - spots[:, 0]) ** 2 + (centres[:, 1:] - spots[:, 1]) ** 2
 
     centres = spots[random.choice(len(spots), 1, p=weights / weights.sum())]
-    nearest = squared_distances(centres)[0]
+    gaps = squared_distances(centres)[0]
     while len(centres) < count:
-        offers = spots[random.choice(len(spots), 8, p=weights * nearest / (weights @ nearest))]
-        outcomes = np.minimum(nearest, squared_distances(offers))
+        offers = spots[random.choice(len(spots), 8, p=weights * gaps / (weights @ gaps))]
+        outcomes = np.minimum(gaps, squared_distances(offers))
         best = (outcomes @ weights).argmin()
-        centres, nearest = np.vstack([centres, offers[best]]), outcomes[best]
+        centres, gaps = np.vstack([centres, offers[best]]), outcomes[best]
 
     cost = np.inf
     while (reached := weights @ (distances := squared_distances(centres)).min(axis=0)) < cost:
@@ -139,7 +140,10 @@ def _k_means(
 
 
 def _with_nearest(points: DataFrame, sites: list[Site]) -> DataFrame:
-    return points.withColumn("nearest", nearest_site(sites)).select("*", "nearest.*")
+    distances = F.col("distances")
+    return points.withColumn("distances", squared_metres_to(sites)).withColumns(
+        {"site": nearest(distances), "squared_metres": F.array_min(distances)}
+    )
 
 
 def _measure(points: DataFrame, sites: list[Site]) -> list[Row]:

@@ -27,6 +27,9 @@ from civitally.storage.tables import LOAD_COLUMN, Table
 # The load that holds a table's initial rows and everything merged or compacted into it.
 BASE_LOAD = "base"
 
+# In a full load, one busy month can hold much of the history.
+_WRITERS_PER_MONTH = 8
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A partition's values as text, in the order of the table's layout.
@@ -134,7 +137,9 @@ class Warehouse:
         else:
             self._register(table)
             rows = _laid_out(table, rows, BASE_LOAD)
-            self._overwrite(table, rows if by_month else _gathered(table, rows), "static")
+            if not by_month:
+                rows = _gathered(table, rows, _WRITERS_PER_MONTH if table.by_load else 1)
+            self._overwrite(table, rows, "static")
         return self.read(table)
 
     def append(
@@ -377,9 +382,16 @@ def _laid_out(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
     return rows.select(*table.columns, *layout)
 
 
-def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows brought together by month: a small month makes one file, and a large one many."""
-    return rows.hint("rebalance", table.month_column) if table.month_column else rows
+def _gathered(table: Table, rows: DataFrame, writers: int = 1) -> DataFrame:
+    """Rows brought together by month, so that a small month makes few files.
+
+    A month that many tasks read is shared among ``writers``. Adaptive execution cuts up whatever
+    is still too large for one file.
+    """
+    if not table.month_column:
+        return rows
+    rows = rows.withColumn("writer", F.spark_partition_id() % writers if writers > 1 else F.lit(0))
+    return rows.hint("rebalance", table.month_column, "writer").drop("writer")
 
 
 def _partition_path(table: Table) -> str:

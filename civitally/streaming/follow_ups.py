@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,14 @@ def stream_closure_pairs(warehouse: Warehouse, inbox: Inbox, within_hours: int =
     inbox.process(pairs, warehouse, "closure_pairs", handle)
 
 
+def _clock_before(warehouse: Warehouse, load_id: str) -> dt.datetime | None:
+    """The latest arrival before a batch, which lies in the last batch that logged any."""
+    earlier = [load for load in warehouse.loads(DELIVERY_LOG) if load < load_id]
+    if not earlier:
+        return None
+    return warehouse.read_load(DELIVERY_LOG, earlier[-1]).agg(F.max("arrived_at")).first()[0]
+
+
 def stream_overdue_alerts(warehouse: Warehouse, inbox: Inbox, patience_hours: int = 168) -> None:
     """Raise an alert whenever a request that was never closed goes too long without a delivery.
 
@@ -87,8 +97,7 @@ def stream_overdue_alerts(warehouse: Warehouse, inbox: Inbox, patience_hours: in
             F.expr("min(arrived_at) FILTER (WHERE is_closed) AS first_closed_at"),
             F.max(last_row).alias("last"),
         )
-        earlier = warehouse.read_other_loads(DELIVERY_LOG, load_id)
-        clock_before = earlier.agg(F.max("arrived_at")).first()[0]
+        clock_before = _clock_before(warehouse, load_id)
         added = warehouse.append(DELIVERY_LOG, summaries.select("*", "last.*"), load_id)
         clock = added.agg(F.max("arrived_at")).scalar()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,16 +75,23 @@ def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -
         "arrived_rows": "true",
         "bad_key": "unique_key IS NULL",
         "bad_created": "is_undated",
-        "updates_to_history": "has_known_unique_key",
-        "unknown_type": "complaint_type IS NOT NULL AND has_known_complaint_type IS NULL",
+        "updates_to_history": "is_known_key",
+        "unknown_type": "complaint_type IS NOT NULL AND is_known_type IS NULL",
     }
 
+    @functools.cache
+    def known_types() -> DataFrame:
+        types = history.selectExpr("complaint_type", "true AS is_known_type")
+        return broadcast_if_small(types.distinct())
+
     def handle(batch: DataFrame, load_id: str) -> None:
-        rows = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        for column in ("unique_key", "complaint_type"):
-            known = known_keys(batch, history, column)
-            known = known.withColumn(f"has_known_{column}", F.lit(True))
-            rows = rows.join(broadcast_if_small(known), column, "left")
+        updated = known_keys(batch, history).withColumn("is_known_key", F.lit(True))
+        rows = (
+            batch.groupBy(*batch.columns)
+            .agg(F.count("*").alias("copies"))
+            .join(updated, "unique_key", "left")
+            .join(known_types(), "complaint_type", "left")
+        )
         sums = [F.expr(f"sum(if({test}, copies, 0)) AS {name}") for name, test in findings.items()]
         counts.add(warehouse, rows.groupBy(*counts.keys).agg(*sums), load_id)
 

@@ -11,7 +11,7 @@ from civitally.storage import tables
 from tests.comparison import rows_of
 from tests.failures import stopped_at
 from tests.sample_data import EXPORT_HEADER, at, export_record, raw_frame, raw_row
-from tests.test_service import DAYS, URL, service
+from tests.sample_service import DAYS, URL, service
 
 
 def test_an_export_is_sharded_and_built_into_a_warehouse_despite_a_stop(warehouse, tmp_path):

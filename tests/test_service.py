@@ -1,37 +1,13 @@
 """Paging and ingesting, against a made-up service that needs no network."""
 
-import datetime as dt
-import json
 from urllib.parse import parse_qs, urlsplit
 
 from civitally.plans import end_to_end, forecasting, service_loads
-from civitally.sources.service import Endpoint, LiveService, http_get
+from civitally.sources.service import Endpoint, http_get
 from civitally.storage import tables
 from tests.comparison import rows_of
 from tests.failures import reopened, stopped_at
-
-URL = "http://service.invalid/r"
-DAYS = [dt.date(2025, 3, day) for day in (1, 2, 3, 4)]
-
-
-def service(spark, sizes=(0, 3, 4, 5), failing=(), **options):
-    """A service with so many records per day; the second page of ``failing`` days is an error."""
-    size_of = {str(day): size for day, size in zip(DAYS, sizes)}
-    broken = [str(day) for day in failing]
-
-    def transport(url, _):
-        asked = {name: values[0] for name, values in parse_qs(urlsplit(url).query).items()}
-        day, offset = asked["$where"].split("'")[1][:10], int(asked["$offset"])
-        if day in broken and offset > 0:
-            return 503, "<html>busy</html>"
-        records = [
-            {"unique_key": f"{day[-1]}{n}", "created_date": f"{day}T0{n}:00:00.000"}
-            for n in range(size_of[day])
-        ]
-        return 200, json.dumps(records[offset : offset + int(asked["$limit"])])
-
-    endpoint = Endpoint(URL, 2, transport=transport, retry_pauses=(0,), **options)
-    return LiveService(spark, endpoint)
+from tests.sample_service import DAYS, URL, service
 
 
 def test_a_request_asks_for_a_half_open_day_in_a_stable_order():

@@ -122,9 +122,12 @@ SHARD_CSV_SQL = """
 
 def _chunk_summary(payloads: DataFrame) -> DataFrame:
     payload = F.col("raw_payload")
+    # Spark prints a map much faster than a Variant, and only surplus fields are not plain text.
+    surplus = json_field(payload, f"$.{csv_chunks.SURPLUS_KEY}", "array<string>")
+    as_text = F.when(surplus.isNull(), F.to_json(payload.cast("map<string,string>")))
     return payloads.withColumns(
         {
-            "raw_payload": F.to_json(payload),
+            "raw_payload": as_text.otherwise(F.to_json(payload)),
             "unique_key_str": json_field(payload, "$['Unique Key']"),
             "status": json_field(payload, "$.Status"),
             "latitude_str": json_field(payload, "$.Latitude"),

@@ -18,7 +18,12 @@ _LONGEST_RECORD = 256 << 20
 
 
 def frame_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join lines into records.
+    """Join lines into records, without the carriage return that may end each."""
+    return ("\n".join(record).removesuffix("\r") for record in lines_by_record(lines))
+
+
+def lines_by_record(lines: Iterable[str]) -> Iterator[list[str]]:
+    """Group lines by the record that they belong to.
 
     A line that ends inside quotes takes the following lines up to the closing quote. If they do
     not make a well-quoted record, the line stands alone and the others are read afresh, so that
@@ -42,9 +47,8 @@ def frame_records(lines: Iterable[str]) -> Iterator[str]:
         return []
 
     for line in iter(next_line, None):
-        if line.count('"') % 2 and _OPENS.fullmatch(line):
-            line = "\n".join([line, *rest_of_record()])
-        yield line.removesuffix("\r")
+        opens = line.count('"') % 2 and _OPENS.fullmatch(line)
+        yield [line, *rest_of_record()] if opens else [line]
 
 
 def whole_records(lines: Sequence[str], cut_before: bool, cut_after: bool) -> range:

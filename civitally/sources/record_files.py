@@ -12,31 +12,48 @@ names that start with a dot or an underscore are hidden.
 
 from __future__ import annotations
 
+import enum
 import fnmatch
 import itertools
 import operator
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from civitally import schemas
 from civitally.functions.csv_records import blurs_boundaries
-from civitally.sources.framing import frame_records, whole_records
+from civitally.sources.framing import frame_records, lines_by_record, whole_records
 from civitally.storage import folders
 
 _PART_OF_FILE = re.compile(r"file_name=([^/]+)/part-[^/]+")
-_BATCH_CHARACTERS = 8 << 20
+_BATCH_ROWS = 2000
 _GZIP_BYTES_PER_TASK = 32 << 20
 
 # A line's id grows with its byte position, so a part needs as many ids as it can have bytes.
 _IDS_PER_PART = 1 << 40
 
+_PLACE = [("line_id", pa.int64()), ("file_name", pa.string())]
+_RECORD = pa.schema([*_PLACE, ("line_text", pa.string())])
+_VERDICT = pa.schema([*_PLACE, ("role", pa.int8()), ("further_lines", pa.string())])
+
+
+class _Role(enum.IntEnum):
+    """What a line is within one task's share of a file."""
+
+    # It lies so near a cut that only the lines beyond can tell.
+    LOOSE = 0
+    # It starts the first whole record, and so parts the loose lines of the two ends.
+    FIRST_START = 1
+    START = 2
+    CONTINUATION = 3
+
 
 class _Part(NamedTuple):
     """A physical file, the file that it belongs to, and the id of its first line there."""
@@ -74,28 +91,20 @@ def read_records(
     if not parts:
         return spark.createDataFrame([], schemas.FILE_RECORDS).limit(0)
 
-    def frame_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splits = itertools.groupby(_rows(batches), operator.itemgetter(0, 1, 2))
-        for (uri, start, cut_after), rows in splits:
-            lines = map(operator.itemgetter(3), rows)
-            yield from _frame_split(parts[_path_of(unquote(uri))], start, cut_after, lines)
-
-    framed = (
-        read_lines(spark, [part.location for part in parts.values()])
-        .selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size AS cut",
-            "make_valid_utf8(value) AS line",
-        )
-        .mapInArrow(frame_splits, f"{schemas.FILE_RECORDS}, is_record boolean")
-    )
-    records = framed.where("is_record")
+    lines = _read_roles(spark, parts)
+    role, text = F.col("role"), F.concat_ws("\n", "line", "further_lines")
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    starts = lines.where(role.isin(_Role.FIRST_START.value, _Role.START.value))
+    records = starts.select("line_id", "file_name", text.alias("line_text"))
     if not all(path.endswith(".gz") for path in parts):
-        at_cuts = framed.where("NOT is_record").repartition("file_name")
-        at_cuts = at_cuts.sortWithinPartitions("file_name", "line_id")
-        records = records.union(at_cuts.mapInArrow(_frame_cuts, framed.schema))
-    return _balanced(records.drop("is_record"), parts.values())
+        at_cuts = (
+            lines.where(role.isin(_Role.LOOSE.value, _Role.FIRST_START.value))
+            .select("line_id", "file_name", F.when(role == _Role.LOOSE.value, F.col("line")))
+            .repartition("file_name")
+            .sortWithinPartitions("file_name", "line_id")
+        )
+        records = records.union(at_cuts.mapInArrow(_frame_cuts, schemas.FILE_RECORDS))
+    return _balanced(records, parts.values())
 
 
 def write_records(records: DataFrame, folder: str) -> None:
@@ -153,59 +162,73 @@ def _balanced(records: DataFrame, parts: Collection[_Part]) -> DataFrame:
     return records.repartition(max(cores, total // _GZIP_BYTES_PER_TASK), "file_name", "line_id")
 
 
-def _frame_split(
-    part: _Part, start: int, cut_after: bool, lines: Iterable[str]
-) -> Iterator[pa.RecordBatch]:
-    """The records of one task's share of a file, and the loose lines at its cut ends."""
-    name, first_id = part.file_name, part.first_id + (start + 1 if start else 0)
-    if start or cut_after:
+def _read_roles(spark: SparkSession, parts: Mapping[str, _Part]) -> DataFrame:
+    """Every ``line`` with its place and ``role``, and the ``further_lines`` of a record it starts.
+
+    Python sends back only these verdicts. Echoing the text would double the traffic, and filling
+    a worker's socket in both directions at once can stall it.
+    """
+
+    def verdicts(lines: Iterator[tuple]) -> Iterator[tuple]:
+        for (uri, start, cut_after), rows in itertools.groupby(lines, operator.itemgetter(0, 1, 2)):
+            part = parts[_path_of(unquote(uri))]
+            roles = _roles(map(operator.itemgetter(3), rows), start > 0, cut_after)
+            for line_id, verdict in enumerate(roles, part.first_id + start + (start > 0)):
+                yield line_id, part.file_name, *verdict
+
+    @F.arrow_udf(from_arrow_schema(_VERDICT))
+    def verdict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in _batches(verdicts(_rows(batches)), _VERDICT):
+            yield batch.to_struct_array()
+
+    start = F.col("_metadata.file_block_start")
+    cut_after = start + F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
+    line = F.make_valid_utf8("value")
+    # A verdict depends on the neighbouring lines, so Catalyst must not repeat or move the call.
+    found = verdict.asNondeterministic()("_metadata.file_path", start, cut_after, line)
+    return (
+        read_lines(spark, [part.location for part in parts.values()])
+        .select(line.alias("line"), found.alias("verdict"))
+        .select("line", "verdict.*")
+    )
+
+
+def _roles(
+    lines: Iterable[str], cut_before: bool, cut_after: bool
+) -> Iterator[tuple[_Role, str | None]]:
+    """For each line of one task's share of a file, its role and the rest of a record it starts."""
+    loose_before = loose_after = 0
+    if cut_before or cut_after:
         lines = list(lines)
-        whole = whole_records(lines, start > 0, cut_after)
-        # A null stands for the records that lie between the loose lines of the two ends.
-        before = lines[: whole.start] + ([None] if whole else [])
-        yield from _batches(name, first_id, before, is_record=False)
-        yield from _batches(name, first_id + whole.stop, lines[whole.stop :], is_record=False)
-        first_id, lines = first_id + whole.start, lines[whole.start : whole.stop]
-    yield from _batches(name, first_id, frame_records(lines), is_record=True)
+        whole = whole_records(lines, cut_before, cut_after)
+        loose_before, loose_after = whole.start, len(lines) - whole.stop
+        lines = lines[whole.start : whole.stop]
+    yield from [(_Role.LOOSE, None)] * loose_before
+    for number, (_, *further) in enumerate(lines_by_record(lines)):
+        yield _Role.START if number else _Role.FIRST_START, "\n".join(further) if further else None
+        yield from [(_Role.CONTINUATION, None)] * len(further)
+    yield from [(_Role.LOOSE, None)] * loose_after
 
 
 def _frame_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records that the loose lines on both sides of each cut make together."""
-    runs = itertools.groupby(_rows(batches), lambda row: (row[1], row[2] is None))
-    for (name, is_gap), rows in runs:
-        if not is_gap:
-            first_id, _, first_line, _ = next(rows)
-            lines = itertools.chain([first_line], map(operator.itemgetter(2), rows))
-            yield from _batches(name, first_id, frame_records(lines), is_record=True)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-        yield from zip(*columns)
-
-
-def _batches(
-    file_name: str, first_id: int, texts: Iterable[str | None], is_record: bool
-) -> Iterator[pa.RecordBatch]:
-    """Texts of one file with consecutive ids, in batches of bounded size."""
-    texts = iter(texts)
-    while batch := list(_until_full(texts)):
-        yield pa.record_batch(
-            {
-                "line_id": pa.array(range(first_id, first_id + len(batch)), pa.int64()),
-                "file_name": pa.repeat(file_name, len(batch)),
-                "line_text": pa.array(batch, pa.string()),
-                "is_record": pa.repeat(is_record, len(batch)),
-            }
-        )
-        first_id += len(batch)
+    """The records that the loose lines on both sides of each cut make; a null parts two cuts."""
+
+    def records(lines: Iterator[tuple]) -> Iterator[tuple]:
+        for (name, is_gap), rows in itertools.groupby(lines, lambda row: (row[1], row[2] is None)):
+            if not is_gap:
+                first_id, _, first_line = next(rows)
+                texts = itertools.chain([first_line], map(operator.itemgetter(2), rows))
+                for line_id, record in enumerate(frame_records(texts), first_id):
+                    yield line_id, name, record
+
+    return _batches(records(_rows(batch.columns for batch in batches)), _RECORD)
+
+
+def _rows(batches: Iterable[Iterable[pa.Array]]) -> Iterator[tuple]:
+    for columns in batches:
+        yield from zip(*[column.to_numpy(zero_copy_only=False).tolist() for column in columns])
 
 
-def _until_full(texts: Iterator[str | None]) -> Iterator[str | None]:
-    size = 0
-    for text in texts:
-        yield text
-        size += len(text or "") + 64
-        if size >= _BATCH_CHARACTERS:
-            return
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in itertools.batched(rows, _BATCH_ROWS):
+        yield pa.record_batch(list(zip(*batch)), schema=schema)

@@ -19,6 +19,7 @@ from civitally.plans import (
     maintenance,
     nightly,
     rebuilds,
+    reports,
     service_loads,
     training,
 )
@@ -29,8 +30,8 @@ from civitally.sources.service import Endpoint, LiveService
 from civitally.sources.shards import DEFAULT_SHARDS
 from civitally.storage import tables
 from civitally.storage.scratch import materialize
-from civitally.storage.warehouse import Warehouse
-from civitally.streaming.loads import stream_marts
+from civitally.storage.warehouse import BASE_LOAD, Warehouse
+from civitally.streaming import follow_ups, loads, monitors, scoring
 from civitally.streaming.runner import Inbox
 
 Job = Callable[[Warehouse, argparse.Namespace], object]
@@ -40,6 +41,7 @@ _MODELS = {
     "designs": forecasting.select_models,
     "yearly-outlook": forecasting.run_yearly_outlook,
     "rolling-backtest": forecasting.run_rolling_backtest,
+    "calibrated": forecasting.run_calibrated_forecast,
     "reconciled": forecasting.run_reconciled_forecast,
     "next-day": forecasting.train_next_day_model,
     "response-time": training.train_response_time_model,
@@ -50,13 +52,38 @@ _MODELS = {
     "key-filter": training.build_key_filter,
 }
 
+
+def _feed_health(warehouse: Warehouse, inbox: Inbox) -> None:
+    monitors.stream_feed_health(warehouse, inbox, warehouse.read_load(tables.REQUESTS, BASE_LOAD))
+
+
+_STREAMS = {
+    "marts": loads.stream_marts,
+    "service-pages": loads.stream_service_pages,
+    "current-state": loads.stream_current_state,
+    "sliding-demand": monitors.stream_sliding_demand,
+    "feed-health": _feed_health,
+    "address-bursts": monitors.stream_address_bursts,
+    "closure-pairs": follow_ups.stream_closure_pairs,
+    "overdue-alerts": follow_ups.stream_overdue_alerts,
+    "filing-scores": scoring.stream_filing_scores,
+}
+
 _A_DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 _ARGUMENTS = {
     "folder": {"help": "folder of input files"},
     "url": {"help": "address of the JSON service"},
     "model": {"choices": list(_MODELS)},
+    "reports": {
+        "choices": list(reports.REPORTS),
+        "nargs": "+",
+        "metavar": "REPORT",
+        "help": "any of: %(choices)s",
+    },
     "statement": {"help": "Spark SQL, naming tables like civitally_marts.borough_metrics"},
+    "--into": {"choices": list(_STREAMS), "default": "marts", "help": "what to keep current"},
+    "--strict": {"action": "store_true", "help": "take one row per key, and none without a key"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, e.g. every '5 minutes'"},
     "--day": {**_A_DAY, "help": "default: yesterday"},
     "--first": {**_A_DAY, "help": "default: the last day"},
@@ -117,7 +144,24 @@ def _check_export(warehouse: Warehouse, options: argparse.Namespace) -> DataFram
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    stream_marts(warehouse, Inbox(options.folder, check_every=options.every))
+    _STREAMS[options.into](warehouse, Inbox(options.folder, check_every=options.every))
+
+
+def _nightly(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Where the service feeds the warehouse, a day stays due until it has been fetched."""
+    days = _days(options)
+    is_fed_by_service = warehouse.has(service_loads.INGEST_REPORT)
+    incomplete = service_loads.unfetched_days(warehouse, days) if is_fed_by_service else ()
+    nightly.run_nights(warehouse, days, incomplete=incomplete)
+
+
+def _reload(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    nightly.daily_etl(warehouse, options.day, strict=options.strict)
+
+
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    for name in options.reports:
+        reports.publish_report(warehouse, name)
 
 
 def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -162,19 +206,17 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
     ("replay", "rewrite landed payloads as raw rows", [], _with(service_loads.replay_landing)),
     ("backfill", "rebuild the typed table", [], _with(rebuilds.backfill_requests)),
     ("marts", "rebuild both marts and their views", [], _with(rebuilds.rebuild_marts)),
-    (
-        "nightly",
-        "load and refresh the days that are not done yet",
-        ["--first", "--last"],
-        lambda warehouse, options: nightly.run_nights(warehouse, _days(options)),
-    ),
-    ("reload", "load and refresh one day again", ["--day"], _with(nightly.daily_etl, "day")),
+    ("nightly", "load and refresh the days that are not done yet", ["--first", "--last"], _nightly),
+    ("reload", "load and refresh one day again", ["--day", "--strict"], _reload),
+    ("sweep", "load the requests that came too late for their night", [], _with(nightly.sweep)),
     ("refresh", "recompute one day in the marts", ["--day"], _with(nightly.refresh_day, "day")),
-    ("stream", "take in the delivered files that are new", ["folder", "--every"], _stream),
+    ("stream", "take in newly delivered files", ["folder", "--into", "--every"], _stream),
     ("restate", "merge delivered files and correct the marts", ["folder"], _restate),
     ("deduplicate", "store one row per request", [], _with(maintenance.deduplicate_history)),
     ("audit", "find and mark the days whose marts are stale", [], _with(maintenance.audit_marts)),
     ("compact", "fold appends into the months of the raw and typed tables", [], _compact),
+    ("report", "publish reports as tables of the reports layer", ["reports"], _report),
+    ("track", "record how the published forecast did", [], _with(forecasting.check_forecast)),
     ("forecast", "refit and publish the 14-day forecast", [], _with(forecasting.run_forecast)),
     ("backtest", "score the forecast on the last 60 days", [], _with(forecasting.run_backtest)),
     ("train", "fit and store one of the other models or summaries", ["model"], _train),

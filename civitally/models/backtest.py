@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.numbers import error_terms
@@ -163,3 +163,50 @@ def errors_by_horizon(trials: DataFrame) -> DataFrame:
     """Error scores of a rolling-origin backtest, and the share of actuals inside the bounds."""
     covered = F.expr("avg(int(actual_requests BETWEEN lower_bound AND upper_bound))")
     return trials.groupBy("horizon_days").agg(*error_scores(), covered.alias("interval_coverage"))
+
+
+def calibrate_bounds(
+    forecasts: DataFrame, trials: DataFrame, keys: Sequence[str], level: float = 0.95
+) -> DataFrame:
+    """Replace forecasts' bounds by ones that would have held ``level`` of their series' trials.
+
+    The model's own bounds are symmetric, but storms only ever add requests. These follow the
+    errors that really occurred, in units of the noise that a count of the predicted size has. A
+    series with too few ``trials`` to have one in each tail keeps the model's bounds.
+    """
+    noise, tail = "sqrt(1 + abs(predicted_requests))", round((1 - level) / 2, 9)
+    error = F.expr(f"(actual_requests - predicted_requests) / {noise}")
+    # A series has at most one trial per day.
+    misses = trials.groupBy(*keys).agg(
+        F.count("*").alias("trials"), F.percentile(error, [tail, 1 - tail]).alias("misses")
+    )
+    bounds = {
+        "lower_bound": f"greatest(predicted_requests + least(misses[0], 0) * {noise}, 0)",
+        "upper_bound": f"predicted_requests + greatest(misses[1], 0) * {noise}",
+    }
+    chosen = {
+        name: F.expr(f"if(trials * {tail} >= 1, {bound}, {name})") for name, bound in bounds.items()
+    }
+    calibrated = join_null_safe(forecasts, misses, keys, "left").withColumns(chosen)
+    return calibrated.fillna(0, ["trials"]).drop("misses")
+
+
+def track_forecast(results: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each day of a published forecast that has been observed since, with how it turned out.
+
+    ``tracking_signal`` is the forecast's summed error so far over its mean absolute error. It
+    stays near 0 while errors cancel, and grows by about 1 a day while demand runs above it.
+    """
+    actuals = totals.selectExpr("target_date AS forecast_date", "total_requests AS actual_requests")
+    error = F.expr("actual_requests - predicted_requests")
+    so_far = Window.partitionBy("generated_at").orderBy("forecast_date")
+    signal = F.try_divide(F.sum(error).over(so_far), F.avg(F.abs(error)).over(so_far))
+    return results.join(actuals, "forecast_date").select(
+        "forecast_date",
+        "actual_requests",
+        "predicted_requests",
+        "lower_bound",
+        "upper_bound",
+        F.expr("actual_requests NOT BETWEEN lower_bound AND upper_bound AS is_outside_band"),
+        signal.alias("tracking_signal"),
+    )

@@ -26,6 +26,8 @@ ARRIVAL_ORDER = ("arrived_at", "arrival_id")
 
 REVISABLE_FIELDS = ("created_at", "closed_at", "agency", "complaint_type", "status", "borough")
 
+_STATE_TEXTS = ("status", "agency", "complaint_type", "borough")
+
 # The hour of the following day at which a day's requests are loaded.
 NIGHTLY_LOAD_HOUR = 3
 
@@ -49,18 +51,19 @@ def _one_per_key(rows: DataFrame, winner: Column) -> DataFrame:
     return filter_keyed(rows).groupBy("unique_key").agg(winner.alias("winner")).select("winner.*")
 
 
-def deduplicate_requests(requests: DataFrame) -> DataFrame:
-    """One row per key, with the number of its ``copies``.
+def most_advanced_per_key(requests: DataFrame) -> DataFrame:
+    """One whole row per key, with the number of its ``copies``.
 
     The most advanced state wins: the latest closing, then the latest creation, then the smallest
-    texts. A null loses at every step.
+    status, agency, type and borough, and then the smallest of any further columns. A null loses at
+    every step.
     """
-    times, texts = ["closed_at", "created_at"], ["status", "agency", "complaint_type", "borough"]
+    times, values = ["closed_at", "created_at"], requests.drop("unique_key").columns
     ranking = []
-    for name in times + texts:
+    for name in dict.fromkeys([*times, *_STATE_TEXTS, *values]):
         value = F.col(name)
         ranking += [value.isNull(), -epoch_seconds(value) if name in times else value]
-    winner = F.min_by(F.struct("created_at", "closed_at", *texts), F.struct(*ranking))
+    winner = F.min_by(F.struct(*values), F.struct(*ranking))
     return (
         filter_keyed(requests)
         .groupBy("unique_key")
@@ -69,6 +72,12 @@ def deduplicate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def deduplicate_requests(requests: DataFrame) -> DataFrame:
+    """Each key's most advanced times, status, agency, type and borough, and its ``copies``."""
+    states = requests.select("unique_key", "created_at", "closed_at", *_STATE_TEXTS)
+    return most_advanced_per_key(states)
+
+
 def _status_runs(arrivals: DataFrame) -> DataFrame:
     """Runs of equal status, numbered per key as ``version``; a run may come in several pieces.
 
@@ -202,7 +211,7 @@ def status_counts_as_known(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _new_requests(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+def new_requests(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """When each request that the history lacks was first delivered with a date, and that date."""
     dated = where_parsed(arrivals, "created_date IS NOT NULL")
     first_seen = first_per_key(dated.select("unique_key", *ARRIVAL_ORDER, "created_date"))
@@ -213,7 +222,7 @@ def late_arrival_audit(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """Per creation date, the new requests that arrived too late for that date's nightly load."""
     late = F.count_if(F.col("arrived_at") >= nightly_load_time(F.col("created_date")))
     return (
-        _new_requests(arrivals, history)
+        new_requests(arrivals, history)
         .groupBy("created_date")
         .agg(
             F.count("*").alias("new_requests"),
@@ -231,7 +240,7 @@ def arrival_nowcast(arrivals: DataFrame, history: DataFrame, settling_days: int
     each age. Without this correction the end of every series dips, and pulls forecasts down.
     """
     counts = materialize(
-        _new_requests(arrivals, history)
+        new_requests(arrivals, history)
         .groupBy("created_date", F.expr("date(arrived_at) AS day"))
         .agg(F.count("*").alias("requests"))
     )

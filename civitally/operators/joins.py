@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import heapq
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.storage.scratch import materialize
+from civitally.storage.scratch import materialize_with
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
+# A scan tests so many ranges of keys. Fewer would let more rows through, and never lose one.
+_KEY_RANGES = 16
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows in memory, found by reading them all."""
+
+def _size_in_memory(rows: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows take."""
     sizes = [str(16 + 8 * len(rows.columns))]
     for name, kind in rows.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct", "variant")):
             sizes.append(f"coalesce(octet_length(string(`{name}`)), 0L)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows materialized, and their size in bytes."""
+    stored, found = materialize_with(rows, size=_size_in_memory(rows))
+    return stored, found["size"]
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -27,8 +38,8 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     Spark guesses the size of an aggregate from its input, and would shuffle the large side of
     the join before it finds out better. Beyond the limit the join is an ordinary shuffled one.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if measured_bytes(rows) <= limit_bytes else rows
+    rows, size = measured(rows)
+    return F.broadcast(rows) if size <= limit_bytes else rows
 
 
 def join_null_safe(
@@ -41,18 +52,57 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def known_keys(batch: DataFrame, target: DataFrame, key: str = "unique_key") -> DataFrame:
+def look_up(stored: DataFrame, batch: DataFrame, key: str = "unique_key") -> DataFrame:
+    """The rows of a stored table whose integer key occurs in ``batch``.
+
+    Request numbers rise with time, so a batch's keys lie in a few narrow ranges. Those go to the
+    scan, where Parquet's statistics rule out nearly all of a long history unread. Keys in any
+    other order are found just the same, only with less skipped.
+    """
+    keys = batch.select(key).dropna().distinct()
+    keys, found = materialize_with(
+        keys, size=_size_in_memory(keys), middle=F.percentile_approx(key, 0.5, 100)
+    )
+    if found["middle"] is None:
+        return stored.limit(0)
+    ranges = _key_ranges(keys, key, found["middle"])
+    near = stored.where(" OR ".join(f"{key} >= {a}L AND {key} <= {b}L" for a, b in ranges))
+    is_small = found["size"] <= BROADCAST_LIMIT_BYTES
+    return near.join(F.broadcast(keys) if is_small else keys, key, "left_semi")
+
+
+def _key_ranges(keys: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:
+    """A few inclusive ranges that hold all the keys and leave out the widest gaps between them."""
+    # Bands widen with the distance from the middle key, so 64 bits make fewer than 1,500 of them.
+    distance = f"double({key}) - double({middle})"
+    band = F.expr(f"signum({distance}) * floor(16 * log1p(abs({distance})))")
+    bands = sorted(row[1:] for row in keys.groupBy(band).agg(F.min(key), F.max(key)).collect())
+    gaps = [(high, low) for (_, high), (low, _) in itertools.pairwise(bands)]
+    widest = heapq.nlargest(_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = [bands[0][0], *itertools.chain.from_iterable(sorted(widest)), bands[-1][1]]
+    return list(itertools.batched(ends, 2))
+
+
+def known_keys(
+    batch: DataFrame, target: DataFrame, key: str = "unique_key", is_stored: bool = False
+) -> DataFrame:
     """The distinct keys of ``batch`` that ``target`` holds.
 
     While the batch's keys fit a broadcast, the target's key column is scanned and not shuffled.
+    If that column ``is_stored`` and not parsed on the way, most of it is not even scanned.
     """
+    if is_stored:
+        return look_up(target.select(key), batch, key).distinct()
     wanted = broadcast_if_small(batch.select(key).dropna().distinct())
     return target.select(key).join(wanted, key, "left_semi").distinct()
 
 
-def anti_join_new_keys(batch: DataFrame, target: DataFrame, key: str = "unique_key") -> DataFrame:
-    """The rows of ``batch`` whose key is nowhere in ``target``.
+def anti_join_new_keys(
+    batch: DataFrame, target: DataFrame, key: str = "unique_key", is_stored: bool = False
+) -> DataFrame:
+    """The rows of ``batch`` whose key is nowhere in ``target``, as found by ``known_keys``.
 
     Repeats within the batch all stay, and so do rows without a key.
     """
-    return batch.join(known_keys(batch, target, key), key, "left_anti").select(*batch.columns)
+    known = known_keys(batch, target, key, is_stored)
+    return batch.join(known, key, "left_anti").select(*batch.columns)

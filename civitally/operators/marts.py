@@ -46,6 +46,13 @@ def daily_metrics(requests: DataFrame) -> DataFrame:
     )
 
 
+def single_counts(requests: DataFrame) -> DataFrame:
+    """Each dated request as a mart row of its own, for sums that need no mart built first."""
+    return with_metric_keys(requests).selectExpr(
+        *METRIC_KEYS, "1 AS requests_count", "int(is_closed) AS closed_count"
+    )
+
+
 def borough_location(metrics: DataFrame, labels: Mapping[str, str] = BOROUGH_LABELS) -> DataFrame:
     """Add a label that a map can geocode; unknown boroughs pass through."""
     return metrics.withColumn("borough_location", relabel(F.col("borough"), labels))

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import BROADCAST_LIMIT_BYTES, join_null_safe, measured_bytes
+from civitally.operators.joins import BROADCAST_LIMIT_BYTES, join_null_safe, measured
 from civitally.storage.scratch import materialize
 
 # A block spans 2**16 values of the ordering column.
@@ -28,7 +28,7 @@ def running_total(
     bounds the size of a block. ``rows`` is read twice.
     """
     blocked = rows.withColumn("block", F.shiftright(order, _BLOCK_BITS))
-    totals = materialize(blocked.groupBy(*keys, "block").agg(F.sum(value).alias("total")))
+    totals = blocked.groupBy(*keys, "block").agg(F.sum(value).alias("total"))
     offsets = _block_offsets(totals, keys, order_bits - _BLOCK_BITS)
     inside = Window.partitionBy(*keys, "block").orderBy(order)
     summed = blocked.withColumn("running_total", F.sum(value).over(inside))
@@ -46,7 +46,8 @@ def _block_offsets(totals: DataFrame, keys: Sequence[str], block_bits: int) -> D
     turn summed block by block.
     """
     columns = [*keys, "block", "running_total - total AS earlier_blocks", "group_total"]
-    is_small = measured_bytes(totals) <= BROADCAST_LIMIT_BYTES
+    totals, size = measured(totals)
+    is_small = size <= BROADCAST_LIMIT_BYTES
     if not is_small and block_bits > _BLOCK_BITS:
         inner = totals.withColumnRenamed("block", "inner_block")
         summed = running_total(inner, keys, "inner_block", F.col("total"), block_bits)

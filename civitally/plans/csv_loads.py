@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators.joins import broadcast_if_small
-from civitally.plans.reporting import log_rows
+from civitally.plans.run_log import log_rows
 from civitally.sources.csv_chunks import land_csv_payloads, read_chunk_records
 from civitally.sources.csv_export import corrupt_records, read_export
 from civitally.sources.shards import DEFAULT_SHARDS, place_records, plan_shards, write_shards

@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
-from civitally.operators.series import distinct_days
-from civitally.plans import forecasting, rebuilds
+from civitally.plans import forecasting, rebuilds, reports
 from civitally.plans.csv_loads import load_export
 from civitally.plans.nightly import run_nights
-from civitally.plans.service_loads import ingest_days
+from civitally.plans.service_loads import ingest_days, unfetched_days
 from civitally.sources.service import Service
 from civitally.storage import tables
 from civitally.storage.warehouse import Warehouse
@@ -36,14 +35,9 @@ def build_from_service(
     it finishes after a stop, and makes up for days whose fetch had failed. Returns the days that
     are still without a complete fetch.
     """
-
-    def unfetched() -> set[dt.date]:
-        ingested = distinct_days(warehouse.read(tables.INGESTED_FETCHES), "request_date")
-        return set(days) - set(ingested)
-
-    if wanted := unfetched():
+    if wanted := unfetched_days(warehouse, days):
         ingest_days(warehouse, service, wanted)
-    missing = unfetched()
+    missing = unfetched_days(warehouse, days)
     run_nights(warehouse, days, incomplete=missing)
     rebuilds.publish_location_view(warehouse)
     forecasting.run_forecast(warehouse)
@@ -51,9 +45,10 @@ def build_from_service(
 
 
 def attach(warehouse: Warehouse) -> None:
-    """Make the main tables and views known to a new session, so that SQL can name them."""
+    """Make the main tables, views and reports known to a new session, so that SQL can name them."""
     declared = [tables.RAW_REQUESTS, tables.RAW_PAYLOADS, tables.REQUESTS]
-    for table in [*declared, forecasting.FORECAST_RESULTS, *forecasting.EVAL_TABLES]:
+    declared += [forecasting.FORECAST_RESULTS, forecasting.FORECAST_TRACKING]
+    for table in [*declared, *forecasting.EVAL_TABLES, *map(reports.table_of, reports.REPORTS)]:
         if table.schema or warehouse.has(table):
             warehouse.read(table)
     rebuilds.publish_location_view(warehouse)

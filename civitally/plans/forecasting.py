@@ -25,6 +25,12 @@ FORECAST_RESULTS = Table(
     "forecast_date date, predicted_requests double, lower_bound double, upper_bound double, "
     "generated_at timestamp_ntz",
 )
+FORECAST_TRACKING = Table(
+    "marts",
+    "forecast_tracking",
+    "forecast_date date, actual_requests bigint, predicted_requests double, lower_bound double, "
+    "upper_bound double, is_outside_band boolean, tracking_signal double",
+)
 
 EVAL_MODEL = Table("models", "daily_requests_eval")
 EVAL_CONFIG = Table("marts", "eval_config")
@@ -36,6 +42,7 @@ EVAL_TABLES = (EVAL_CONFIG, EVAL_PREDICTIONS, EVAL_DAILY, EVAL_METRICS)
 BOROUGH_TREND_MODELS = Table("models", "borough_trends")
 ROLLING_TRIALS = Table("marts", "rolling_origin_trials")
 ROLLING_ERRORS = Table("marts", "rolling_origin_errors")
+CALIBRATED_FORECASTS = Table("marts", "calibrated_forecasts")
 RECONCILED_FORECASTS = Table("marts", "reconciled_forecasts")
 NEXT_DAY_MODEL = Table("models", "next_day_volume")
 NEXT_DAY_HOLDOUT = Table("marts", "next_day_holdout")
@@ -75,6 +82,22 @@ def run_forecast(
     return warehouse.replace(FORECAST_RESULTS, results)
 
 
+def check_forecast(warehouse: Warehouse, signal_limit: float = 4) -> DataFrame:
+    """Compare the published forecast with the days loaded since, and return all such comparisons.
+
+    A refit replaces the forecast, so run this first: it keeps the only record of how published
+    forecasts did. A warning says when the latest one has kept erring to one side.
+    """
+    results, totals = map(warehouse.read, (FORECAST_RESULTS, tables.DAILY_TOTALS))
+    tracked = materialize(backtest.track_forecast(results, totals))
+    if latest := tracked.orderBy(F.desc("forecast_date")).first():
+        warehouse.merge(FORECAST_TRACKING, tracked, ["forecast_date"])
+        if abs(latest.tracking_signal or 0) > signal_limit:
+            side = "above" if latest.tracking_signal > 0 else "below"
+            log.warning("Demand has run %s the forecast up to %s", side, latest.forecast_date)
+    return warehouse.read(FORECAST_TRACKING)
+
+
 def run_backtest(warehouse: Warehouse, days: int = backtest.HOLDOUT_DAYS) -> Row:
     """Test the published design on the last ``days`` days, and return the error scores.
 
@@ -125,6 +148,16 @@ def run_rolling_backtest(warehouse: Warehouse, requests: DataFrame) -> DataFrame
     return stored
 
 
+def run_calibrated_forecast(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Replace and return each borough's forecast, with bounds set by its own past errors."""
+    keys = ["borough"]
+    counts = daily_counts(requests, keys)
+    models = forecast.forecast_fit(counts, "day", "requests_count", keys)
+    trials = backtest.rolling_origin_backtest(counts, keys)
+    calibrated = backtest.calibrate_bounds(forecast.dated_forecast(models, keys=keys), trials, keys)
+    return warehouse.replace(CALIBRATED_FORECASTS, calibrated)
+
+
 def run_reconciled_forecast(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Replace and return the forecasts for city, boroughs and their complaint types."""
     counts = daily_counts(requests, ["borough", "complaint_type"])

@@ -15,7 +15,7 @@ from civitally.operators.joins import broadcast_if_small
 from civitally.operators.requests import parse_requests
 from civitally.operators.series import distinct_days
 from civitally.plans.nightly import mark_stale, refresh_stale
-from civitally.plans.reporting import log_rows
+from civitally.plans.run_log import log_rows
 from civitally.sources.csv_export import data_records, export_to_raw
 from civitally.sources.pages import page_records, parse_pages
 from civitally.sources.payloads import flatten_api_records

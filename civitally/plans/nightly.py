@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators import marts
-from civitally.operators.changes import nightly_load_time
-from civitally.operators.joins import anti_join_new_keys
-from civitally.operators.requests import ClosedRule, filter_days, parse_requests, where_parsed
+from civitally.operators.changes import most_advanced_per_key, nightly_load_time
+from civitally.operators.joins import anti_join_new_keys, broadcast_if_small
+from civitally.operators.requests import (
+    ClosedRule,
+    filter_days,
+    filter_keyed,
+    parse_requests,
+    type_requests,
+    where_parsed,
+)
 from civitally.operators.series import distinct_days
 from civitally.storage import tables
 from civitally.storage.scratch import materialize, small_frame
@@ -31,15 +38,24 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def load_day(warehouse: Warehouse, day: dt.date | None = None, raw: DataFrame | None = None) -> int:
+def load_day(
+    warehouse: Warehouse,
+    day: dt.date | None = None,
+    raw: DataFrame | None = None,
+    strict: bool = False,
+) -> int:
     """Append the raw rows created on a day whose key the typed table lacks; return their number.
 
     Repeats within the day all go in. A row without a key matches nothing, so every run adds it
-    again; ``catch_up`` keeps a ledger and never loads a day twice.
+    again; ``catch_up`` keeps a ledger and never loads a day twice. A ``strict`` load takes one row
+    per key and sets those without a key aside, so running it again adds nothing.
     """
     day = day or yesterday()
     batch = materialize(_created_on(warehouse, [day], raw).select(*tables.REQUESTS.columns))
-    unseen = anti_join_new_keys(batch, warehouse.read(tables.REQUESTS))
+    unseen = anti_join_new_keys(batch, warehouse.read(tables.REQUESTS), is_stored=True)
+    if strict:
+        warehouse.replace_days(tables.KEYLESS_DAILY_ROWS, batch.where("unique_key IS NULL"), [day])
+        unseen = most_advanced_per_key(unseen)
     added = warehouse.append(tables.REQUESTS, unseen).count()
     log.info("Loaded %d requests for %s", added, day)
     return added
@@ -62,11 +78,14 @@ def refresh_days(warehouse: Warehouse, days: Collection[dt.date]) -> None:
 
 
 def daily_etl(
-    warehouse: Warehouse, day: dt.date | None = None, raw: DataFrame | None = None
+    warehouse: Warehouse,
+    day: dt.date | None = None,
+    raw: DataFrame | None = None,
+    strict: bool = False,
 ) -> int:
     """Load one day and refresh that same day; return the number of requests added."""
     day = day or yesterday()
-    added = load_day(warehouse, day, raw)
+    added = load_day(warehouse, day, raw, strict)
     refresh_day(warehouse, day)
     return added
 
@@ -111,6 +130,27 @@ def run_nights(
     return added
 
 
+def sweep(warehouse: Warehouse, raw: DataFrame | None = None) -> int:
+    """Append the raw requests that no load took, refresh their days, and return their number.
+
+    A nightly run misses every request that comes after its day's load. This takes them in without
+    a backfill: each once, in its most advanced state, whatever its date. Only keys are compared,
+    so whole rows are shuffled for the missed requests alone while those are few.
+    """
+    raw = warehouse.read(tables.RAW_REQUESTS) if raw is None else raw
+    received = type_requests(raw, ClosedRule.STATUS)
+    stored = warehouse.read(tables.REQUESTS).select("unique_key").distinct()
+    keys = filter_keyed(received).select("unique_key").distinct()
+    missing = broadcast_if_small(keys.join(stored, "unique_key", "left_anti"))
+    missed = materialize(most_advanced_per_key(received.join(missing, "unique_key", "left_semi")))
+
+    mark_stale(warehouse, distinct_days(missed, "created_date"))
+    added = warehouse.append(tables.REQUESTS, missed).count()
+    log.info("Swept up %d requests that the nightly loads missed", added)
+    refresh_stale(warehouse)
+    return added
+
+
 def mark_stale(warehouse: Warehouse, days: Collection[dt.date]) -> None:
     """Note days whose requests are about to change, so that no stop leaves their marts behind."""
     if days:
@@ -161,5 +201,5 @@ def _unseen_by_day(batch: DataFrame, stored: DataFrame, begun: Collection[dt.dat
         had = filter_days(stored.where("unique_key IS NULL"), F.col("created_date"), begun)
         keyless = keyless.exceptAll(had)
     first_days = keyed.groupBy("unique_key").agg(F.min("created_date").alias("created_date"))
-    accepted = anti_join_new_keys(first_days, stored)
+    accepted = anti_join_new_keys(first_days, stored, is_stored=True)
     return keyed.join(accepted, ["unique_key", "created_date"], "left_semi").unionByName(keyless)

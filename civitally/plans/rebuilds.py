@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from civitally.functions.text import BOROUGH_LABELS
 from civitally.operators import marts
 from civitally.operators.requests import ClosedRule, type_requests
-from civitally.plans.reporting import log_rows
+from civitally.plans.run_log import log_rows
 from civitally.storage import tables
 from civitally.storage.warehouse import Warehouse, sql_text
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from civitally import schemas
 from civitally.functions.json_values import is_object
 from civitally.operators.series import distinct_days
-from civitally.plans.reporting import log_rows
+from civitally.plans.run_log import log_rows
 from civitally.sources.pages import (
     audit_fetches,
     bad_pages,
     completed_pages,
+    fetch_ends,
     fetch_outcomes,
     land_json_payloads,
     page_records,
@@ -65,12 +66,13 @@ def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date
     sizes = page_sizes(pages)
     done = warehouse.read(tables.INGESTED_FETCHES)
     outcomes = materialize(fetch_outcomes(sizes).join(done, "fetch_id", "left_anti"))
+    ends = fetch_ends(outcomes)
 
     load_id = warehouse.next_load_id(tables.INGESTED_FETCHES)
-    rows = flatten_api_records(page_records(completed_pages(pages, outcomes)))
+    rows = flatten_api_records(page_records(completed_pages(pages, ends)))
     warehouse.append(tables.RAW_REQUESTS, rows, load_id, by_month=True)
     fetches = (
-        completed_pages(sizes, outcomes)
+        completed_pages(sizes, ends)
         .groupBy("fetch_id", "request_date")
         .agg(F.sum("records").alias("rows_added"))
     )
@@ -89,6 +91,11 @@ def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date
     return log_rows(report, "%s: %d rows inserted, %d fetches failed")
 
 
+def unfetched_days(warehouse: Warehouse, days: Collection[dt.date]) -> set[dt.date]:
+    """Those of ``days`` for which no complete fetch has been ingested."""
+    return set(days) - set(distinct_days(warehouse.read(tables.INGESTED_FETCHES), "request_date"))
+
+
 def land_days(
     warehouse: Warehouse, service: Service, days: Collection[dt.date], load_id: str | None = None
 ) -> DataFrame:

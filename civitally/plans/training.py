@@ -48,6 +48,19 @@ def train_late_risk_model(warehouse: Warehouse, requests: DataFrame) -> DataFram
     return predicted
 
 
+def score_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Add ``predicted_hours`` and ``late_probability`` to typed requests, by the stored models.
+
+    Raises:
+        LookupError: if one of the two models has never been trained.
+    """
+    for model in (RESPONSE_TIME_MODEL, LATE_RISK_MODEL):
+        if not warehouse.has(model):
+            raise LookupError(f"The {model.name} model has not been trained yet")
+    timed = closure.predict_response_time(requests, warehouse.read(RESPONSE_TIME_MODEL))
+    return closure.predict_late_risk(timed, warehouse.read(LATE_RISK_MODEL))
+
+
 def train_borough_model(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Store the borough model and its accuracy; place the holdout and the unlabelled requests."""
     split = boroughs.borough_split(requests)

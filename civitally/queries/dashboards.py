@@ -44,7 +44,7 @@ DISTINCT_VALUES_SQL = f"SELECT DISTINCT borough, borough_location FROM ({BOROUGH
 
 def borough_map_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's feed: all requests per borough, with its label."""
-    return marts.borough_map_totals(daily_metrics(spark, data_dir))
+    return marts.borough_map_totals(marts.single_counts(read_requests(spark, data_dir)))
 
 
 BOROUGH_MAP_TOTALS_SQL = f"""
@@ -56,7 +56,7 @@ BOROUGH_MAP_TOTALS_SQL = f"""
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart's feed: requests and closures per day, oldest first."""
-    return marts.daily_trend(daily_metrics(spark, data_dir))
+    return marts.daily_trend(marts.single_counts(read_requests(spark, data_dir)))
 
 
 DAILY_TREND_SQL = f"""

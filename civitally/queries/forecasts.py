@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from civitally.models import backtest as holdout
 from civitally.models import forecast, segments
-from civitally.operators import marts
+from civitally.operators import changes, marts
 from civitally.operators.series import daily_counts
 from civitally.plans import forecasting
 from civitally.plans.rebuilds import rebuild_totals
-from civitally.queries.sql_terms import HISTORY, totals_mart
-from civitally.sources.dataset import read_requests
+from civitally.queries.sql_terms import ARRIVALS, HISTORY, totals_mart
+from civitally.sources.dataset import read_arrivals, read_requests
 from civitally.storage import tables
 from civitally.storage.scratch import materialize
 from civitally.storage.warehouse import Warehouse
@@ -110,6 +110,29 @@ FORECAST_CHART_SERIES_SQL = f"""
     ORDER BY date"""
 
 
+def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast published at the end of the history, against the requests delivered since."""
+    warehouse, history = _warehouse_with_totals(spark, data_dir), read_requests(spark, data_dir)
+    forecasting.run_forecast(warehouse)
+    delivered = changes.new_requests(read_arrivals(spark, data_dir), history)
+    rebuild_totals(warehouse, history.unionByName(delivered, allowMissingColumns=True))
+    return forecasting.check_forecast(warehouse)
+
+
+FORECAST_TRACKING_SQL = f"""
+    WITH {_TOTALS}, {ARRIVALS},
+    delivered AS (
+        FROM keyed ANTI JOIN history USING (unique_key) WHERE created_at IS NOT NULL
+        QUALIFY turn = min(turn) OVER (PARTITION BY unique_key)),
+    actuals AS (SELECT created_date AS day, count(*) AS actual FROM delivered GROUP BY 1)
+    SELECT day AS forecast_date, actual AS actual_requests, forecast AS predicted_requests,
+        lower_bound, upper_bound, actual < lower_bound OR actual > upper_bound AS is_outside_band,
+        sum(actual - forecast) OVER so_far / nullif(avg(abs(actual - forecast)) OVER so_far, 0)
+            AS tracking_signal
+    FROM ({_production_forecast_sql("totals", 14)}) JOIN actuals USING (day)
+    WINDOW so_far AS (ORDER BY day)"""
+
+
 def holdout_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one row that sets aside the last 60 days for the backtest."""
     return holdout.holdout_config(marts.daily_totals(read_requests(spark, data_dir)))
@@ -312,6 +335,12 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.run_rolling_backtest(Warehouse.scratch(spark), requests)
 
 
+def calibrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's 14-day forecast, with bounds that held 95% of its own past errors."""
+    requests = read_requests(spark, data_dir)
+    return forecasting.run_calibrated_forecast(Warehouse.scratch(spark), requests)
+
+
 def calendar_feature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's last 60 days, predicted one day ahead from recent counts and the calendar."""
     requests = read_requests(spark, data_dir)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitally.plans import training
 from civitally.queries.sql_terms import (
     ARRIVALS,
     BACKFILLED,
@@ -21,7 +22,7 @@ from civitally.sources.dataset import read_requests, read_table
 from civitally.storage import tables
 from civitally.storage.scratch import spread
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming import follow_ups, loads, monitors
+from civitally.streaming import follow_ups, loads, monitors, scoring
 from civitally.streaming.replay import replay
 from civitally.streaming.runner import Inbox
 
@@ -176,3 +177,12 @@ STREAM_ADDRESS_BURSTS_SQL = f"""
     SELECT address, min(created_at) AS burst_start, max(created_at) AS burst_end,
         count(*) AS requests_count, min(unique_key) AS first_key
     FROM numbered GROUP BY address, burst HAVING count(*) >= 2"""
+
+
+def stream_filing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered request's expected hours and risk of lateness, by models of the history."""
+    warehouse, history = Warehouse.scratch(spark), read_requests(spark, data_dir)
+    training.train_response_time_model(warehouse, history)
+    training.train_late_risk_model(warehouse, history)
+    _after_deliveries(warehouse, data_dir, scoring.stream_filing_scores)
+    return warehouse.read(scoring.FILING_SCORES)

@@ -102,6 +102,26 @@ DAILY_REQUEST_LOAD_SQL = f"""
     {BACKFILLED} UNION ALL {typed_table("unseen", "closed_by_status")}"""
 
 
+def strict_daily_load(spark: SparkSession, data_dir: str, day: dt.date = HANDOVER_DAY) -> DataFrame:
+    """The typed table after a load of that day that takes each new request once, and no others."""
+    warehouse = backfilled_warehouse(spark, data_dir)
+    nightly.load_day(warehouse, day, read_received(spark, data_dir), strict=True)
+    return warehouse.read(tables.REQUESTS)
+
+
+_MOST_ADVANCED = """
+    QUALIFY unique_key IS NOT NULL AND 1 = row_number() OVER (PARTITION BY unique_key
+        ORDER BY closed_at DESC, created_at DESC, status, agency, complaint_type, borough,
+            agency_name, descriptor, incident_zip, latitude, longitude)"""
+
+STRICT_DAILY_LOAD_SQL = f"""
+    WITH {_RECEIVED},
+    unseen AS (
+        FROM received ANTI JOIN history USING (unique_key)
+        WHERE created_date = DATE '{HANDOVER_DAY}' {_MOST_ADVANCED})
+    {BACKFILLED} UNION ALL {typed_table("unseen", "closed_by_status")}"""
+
+
 def load_day(spark: SparkSession, data_dir: str, day: dt.date = HANDOVER_DAY) -> DataFrame:
     """An empty typed table after one day has been loaded from the stored raw table twice.
 
@@ -177,29 +197,51 @@ def daily_etl(spark: SparkSession, data_dir: str, day: dt.date = HANDOVER_DAY) -
 DAILY_ETL_SQL = with_day_total(metrics_mart(DAILY_REQUEST_LOAD_SQL))
 
 
-def nightly_etl_catch_up(
-    spark: SparkSession, data_dir: str, first_day: dt.date = HANDOVER_DAY
-) -> DataFrame:
-    """The metrics mart after all nightly runs from ``first_day`` to the last delivery."""
+def _caught_up_warehouse(spark: SparkSession, data_dir: str, first_day: dt.date) -> Warehouse:
     warehouse = backfilled_warehouse(spark, data_dir, marts=True)
     received = read_received(spark, data_dir)
     if last_day := received.selectExpr("date(max(arrived_at))").first()[0]:
         nightly.catch_up(warehouse, first_day, last_day, received)
-    return warehouse.read(tables.DAILY_METRICS)
+    return warehouse
+
+
+def nightly_etl_catch_up(
+    spark: SparkSession, data_dir: str, first_day: dt.date = HANDOVER_DAY
+) -> DataFrame:
+    """The metrics mart after all nightly runs from ``first_day`` to the last delivery."""
+    return _caught_up_warehouse(spark, data_dir, first_day).read(tables.DAILY_METRICS)
 
 
 _ON_ITS_FIRST_DAY = """
     QUALIFY unique_key IS NULL OR created_date = min(created_date) OVER (PARTITION BY unique_key)"""
 
-NIGHTLY_ETL_CATCH_UP_SQL = f"""
-    WITH {_RECEIVED},
+_CAUGHT_UP = f"""{_RECEIVED},
     loaded AS (
         FROM received ANTI JOIN history USING (unique_key)
         WHERE created_date BETWEEN DATE '{HANDOVER_DAY}'
                 AND (SELECT max(arrived_at)::DATE FROM arrivals)
             AND (arrived_at IS NULL OR arrived_at < created_date + INTERVAL 27 HOUR)
-        {_ON_ITS_FIRST_DAY})
-    {metrics_mart(f"{BACKFILLED} UNION ALL {typed_table('loaded', 'closed_by_status')}")}"""
+        {_ON_ITS_FIRST_DAY}),
+    caught_up AS ({BACKFILLED} UNION ALL {typed_table("loaded", "closed_by_status")})"""
+
+NIGHTLY_ETL_CATCH_UP_SQL = f"WITH {_CAUGHT_UP} {metrics_mart('FROM caught_up')}"
+
+
+def late_request_sweep(
+    spark: SparkSession, data_dir: str, first_day: dt.date = HANDOVER_DAY
+) -> DataFrame:
+    """The metrics mart once the requests that those nightly runs missed are taken in as well."""
+    warehouse = _caught_up_warehouse(spark, data_dir, first_day)
+    nightly.sweep(warehouse, read_received(spark, data_dir))
+    return metrics_with_day_total(warehouse)
+
+
+_SWEPT = f"FROM caught_up UNION ALL {typed_table('missed', 'closed_by_status')}"
+
+LATE_REQUEST_SWEEP_SQL = f"""
+    WITH {_CAUGHT_UP},
+    missed AS (FROM received ANTI JOIN caught_up USING (unique_key) {_MOST_ADVANCED})
+    {with_day_total(metrics_mart(_SWEPT))}"""
 
 
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

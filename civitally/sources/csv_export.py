@@ -63,8 +63,8 @@ def export_to_raw(
 
 
 def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all CSV files in and below a folder, gzipped or not."""
-    return read_records(spark, folder, "*.csv*", recursive=True)
+    """The records of all files in and below a folder, gzipped or not and however named."""
+    return read_records(spark, folder, recursive=True)
 
 
 def read_export(

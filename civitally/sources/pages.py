@@ -75,7 +75,7 @@ def fetch_outcomes(sizes: DataFrame) -> DataFrame:
     """From ``page_sizes``, per fetch: its pages, whether it is complete and where it ends."""
     is_faulty = "records IS NULL OR page_offset <> (page_number - 1) * page_limit"
     ends_before_fault = "end_offset IS NOT NULL AND coalesce(end_offset < fault_offset, true)"
-    outcomes = (
+    return (
         number_rows(sizes, ["fetch_id"], "page_offset", "page_number")
         .groupBy("fetch_id")
         .agg(
@@ -87,20 +87,24 @@ def fetch_outcomes(sizes: DataFrame) -> DataFrame:
             F.expr(f"min(page_offset) FILTER (WHERE {is_faulty}) AS fault_offset"),
         )
         .withColumn("is_complete", F.expr(ends_before_fault))
+        .drop("fault_offset")
     )
-    return materialize(outcomes.drop("fault_offset"))
 
 
-def completed_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The pages of the complete fetches among ``outcomes``, through their first short one."""
-    ends = broadcast_if_small(outcomes.where("is_complete").select("fetch_id", "end_offset"))
+def fetch_ends(outcomes: DataFrame) -> DataFrame:
+    """Where the complete fetches among ``outcomes`` end, ready to be joined to pages."""
+    return broadcast_if_small(outcomes.where("is_complete").select("fetch_id", "end_offset"))
+
+
+def completed_pages(pages: DataFrame, ends: DataFrame) -> DataFrame:
+    """The pages of the fetches in ``fetch_ends``, through their first short one."""
     return pages.join(ends, "fetch_id").where("page_offset <= end_offset").drop("end_offset")
 
 
 def complete_fetch_records(pages: DataFrame) -> DataFrame:
     """The records of complete fetches; a failed or unfinished fetch gives none."""
     parsed = materialize(parse_pages(pages))
-    return page_records(completed_pages(parsed, fetch_outcomes(page_sizes(parsed))))
+    return page_records(completed_pages(parsed, fetch_ends(fetch_outcomes(page_sizes(parsed)))))
 
 
 def first_page_records(pages: DataFrame) -> DataFrame:
@@ -129,7 +133,7 @@ def audit_fetches(pages: DataFrame) -> DataFrame:
     slim = materialize(
         parse_pages(pages).withColumn("records", F.transform("records", essentials)).drop("body")
     )
-    outcomes = fetch_outcomes(page_sizes(slim))
+    outcomes = materialize(fetch_outcomes(page_sizes(slim)))
     findings = (
         slim.select("fetch_id", F.inline("records"))
         .join(broadcast_if_small(outcomes.select("fetch_id", "request_date")), "fetch_id")

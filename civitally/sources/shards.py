@@ -65,6 +65,10 @@ def write_shards(placed: DataFrame, folder: str, compress: bool = False) -> int:
 
     Files get their names only once all are whole. Shards of the same name are replaced.
     """
+
+    def final_location(partition: str) -> str:
+        return f"{folder}/{unquote(partition.removeprefix('shard='))}{'.gz' if compress else ''}"
+
     spark = placed.sparkSession
     staging = folders.OwnFolder(spark, folder, ".writing")
     (
@@ -72,16 +76,13 @@ def write_shards(placed: DataFrame, folder: str, compress: bool = False) -> int:
         .sortWithinPartitions("shard", "line_id")
         .select("shard", "line_text")
         .write.partitionBy("shard")
+        .option("maxRecordsPerFile", 0)
         .text(f"{staging.location}/shards", compression="gzip" if compress else "none")
     )
     _irregular_lines(placed).write.parquet(f"{folder}/{_IRREGULAR_LINES}", mode="overwrite")
-    written = read_lines(spark, [f"{staging.location}/shards"])
-    staged = [unquote(uri) for uri in written.inputFiles()]
-    for location in staged:
-        shard = unquote(location.split("/")[-2].removeprefix("shard="))
-        folders.move(spark, location, f"{folder}/{shard}{'.gz' if compress else ''}")
+    written = folders.move_out(spark, f"{staging.location}/shards", final_location)
     staging.remove()
-    return len(staged)
+    return written
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 8
+
 
 def _hadoop(spark: SparkSession, name: str):
     """A class of Hadoop's file system package."""
@@ -42,15 +46,27 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return location
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new name in the same file system; a file of that name is replaced."""
-    file_system, target_path = _resolve(spark, target)
-    file_system.mkdirs(target_path.getParent())
-    rename = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    source_path = _hadoop(spark, "Path")(source)
-    _hadoop(spark, "FileUtil").rename(file_system, source_path, target_path, options)
+def move_out(spark: SparkSession, parent: str, target_of: Callable[[str], str]) -> int:
+    """Move the one file in each subfolder of ``parent`` to ``target_of`` the subfolder's name.
+
+    A file that already has that name is replaced. Returns the number of files moved. The moves
+    run side by side, since an object store copies a file to rename it.
+    """
+    file_system, path = _resolve(spark, parent)
+    make_path, rename = _hadoop(spark, "Path"), _hadoop(spark, "FileUtil").rename
+    option = _hadoop(spark, "Options$Rename")
+    replacing = spark.sparkContext._gateway.new_array(option, 1)
+    replacing[0] = option.OVERWRITE
+
+    def move(subfolder) -> None:
+        (file,) = file_system.listStatus(subfolder)
+        target = make_path(target_of(subfolder.getName()))
+        file_system.mkdirs(target.getParent())
+        rename(file_system, file.getPath(), target, replacing)
+
+    subfolders = [entry.getPath() for entry in file_system.listStatus(path) if entry.isDirectory()]
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        return len(list(pool.map(move, subfolders)))
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

@@ -1,7 +1,8 @@
 """The tables of a warehouse, by layer, with their physical layout.
 
 ``raw`` holds records as they came, ``typed`` the parsed requests, ``marts`` what dashboards read,
-``models`` the fitted models, and ``ops`` the ledgers, quarantines and run reports.
+``reports`` the further analyses, ``models`` the fitted models, and ``ops`` the ledgers, quarantines
+and run reports.
 """
 
 from __future__ import annotations
@@ -91,6 +92,7 @@ DAILY_METRICS = Table(
 )
 DAILY_TOTALS = Table("marts", "daily_totals", schemas.DAILY_TOTALS, dated_by="target_date")
 KEYLESS_ARRIVALS = Table("ops", "keyless_arrivals", schemas.RAW_ARRIVALS, by_load=True)
+KEYLESS_DAILY_ROWS = Table("ops", "keyless_daily_rows", schemas.REQUESTS, dated_by="created_date")
 
 # What has been done, so that a job that was stopped knows where to go on.
 INGESTED_FETCHES = Table(

@@ -191,20 +191,20 @@ class Warehouse:
             stored = stored.where(_lies_in(table, touched))
         self._rewrite(table, touched, join_null_safe(stored, keys, on, "left_anti"), fresh)
 
-    def compact(self, table: Table, loads: Collection[str]) -> int:
-        """Fold the given loads into the base load, and return the number of rows rewritten.
+    def compact(self, table: Table, loads: Collection[str], into: str = BASE_LOAD) -> int:
+        """Fold the given loads into another, and return the number of rows rewritten.
 
         Months that got no appends are left alone. The new files are counted before they take
         the place of the old ones.
         """
         partitions = self._partitions(table)
         months = {p[1:] for p in partitions if p[0] in loads}
-        touched = [p for p in partitions if p[1:] in months and p[0] in {*loads, BASE_LOAD}]
+        touched = [p for p in partitions if p[1:] in months and p[0] in {*loads, into}]
         if not touched:
             return 0
         rows = self.read_with_layout(table).where(_lies_in(table, touched))
         expected = rows.count()
-        folded = _gathered(table, rows.withColumn(LOAD_COLUMN, F.lit(BASE_LOAD)))
+        folded = _gathered(table, rows.withColumn(LOAD_COLUMN, F.lit(into)))
         self._swap(table, touched, folded, expected)
         return expected
 

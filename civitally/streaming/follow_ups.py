@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.times import HOUR_SECONDS, hours_between, time_slot, wall_clock
 from civitally.operators.changes import ARRIVAL_ORDER
-from civitally.operators.joins import broadcast_if_small
+from civitally.operators.joins import look_up
 from civitally.operators.requests import filter_keyed
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
@@ -68,7 +68,7 @@ def stream_closure_pairs(warehouse: Warehouse, inbox: Inbox, within_hours: int =
     def handle(matched: DataFrame, load_id: str) -> None:
         warehouse.append(CLOSURE_PAIRS, matched, load_id)
 
-    inbox.process(pairs, warehouse, "closure_pairs", handle)
+    inbox.process(pairs, warehouse, "closure_pairs", handle, [CLOSURE_PAIRS])
 
 
 def _clock_before(warehouse: Warehouse, load_id: str) -> dt.datetime | None:
@@ -110,8 +110,7 @@ def stream_overdue_alerts(warehouse: Warehouse, inbox: Inbox, patience_hours: in
             .where(F.col("due_at") < F.coalesce("next_at", clock))
         )
         closings = (
-            log.where("first_closed_at IS NOT NULL")
-            .join(broadcast_if_small(silent.select("unique_key")), "unique_key", "left_semi")
+            look_up(log.where("first_closed_at IS NOT NULL"), silent)
             .groupBy("unique_key")
             .agg(F.min("first_closed_at").alias("closed_since"))
         )
@@ -123,4 +122,4 @@ def stream_overdue_alerts(warehouse: Warehouse, inbox: Inbox, patience_hours: in
     deliveries = filter_keyed(inbox.arrivals(warehouse.spark)).select(
         "unique_key", *ARRIVAL_ORDER, "agency", "status", "is_closed"
     )
-    inbox.process(deliveries, warehouse, "overdue", handle)
+    inbox.process(deliveries, warehouse, "overdue", handle, [DELIVERY_LOG, OVERDUE_ALERTS])

@@ -57,11 +57,13 @@ def stream_marts(warehouse: Warehouse, inbox: Inbox) -> None:
     def handle(batch: DataFrame, load_id: str) -> None:
         warehouse.append(tables.KEYLESS_ARRIVALS, batch.where("unique_key IS NULL"), load_id)
         firsts = first_per_key(batch.select(*ARRIVAL_ORDER, *tables.REQUESTS.columns))
-        unseen = anti_join_new_keys(firsts, warehouse.read_other_loads(tables.REQUESTS, load_id))
+        stored = warehouse.read_other_loads(tables.REQUESTS, load_id)
+        unseen = anti_join_new_keys(firsts, stored, is_stored=True)
         added = warehouse.append(tables.REQUESTS, unseen, load_id)
         refresh_days(warehouse, distinct_days(added, "created_date"))
 
-    inbox.process(inbox.arrivals(warehouse.spark), warehouse, tables.REQUESTS_STREAM, handle)
+    arriving, appended = inbox.arrivals(warehouse.spark), [tables.KEYLESS_ARRIVALS, tables.REQUESTS]
+    inbox.process(arriving, warehouse, tables.REQUESTS_STREAM, handle, appended)
 
 
 def stream_service_pages(warehouse: Warehouse, inbox: Inbox) -> None:
@@ -74,10 +76,12 @@ def stream_service_pages(warehouse: Warehouse, inbox: Inbox) -> None:
         needed = dict.fromkeys([*_RECORD_ORDER, *SERVICE_REQUESTS.columns])
         firsts = first_per_key(records.select(*needed), _RECORD_ORDER)
         stored = warehouse.read_other_loads(SERVICE_REQUESTS, load_id)
-        warehouse.append(SERVICE_REQUESTS, anti_join_new_keys(firsts, stored), load_id)
+        unseen = anti_join_new_keys(firsts, stored, is_stored=True)
+        warehouse.append(SERVICE_REQUESTS, unseen, load_id)
 
     arriving = inbox.stream(warehouse.spark, schemas.SERVICE_PAGES)
-    inbox.process(parse_pages(arriving), warehouse, "pages", handle)
+    appended = [REJECTED_PAGES, KEYLESS_RECORDS, SERVICE_REQUESTS]
+    inbox.process(parse_pages(arriving), warehouse, "pages", handle, appended)
 
 
 def stream_current_state(warehouse: Warehouse, inbox: Inbox) -> None:

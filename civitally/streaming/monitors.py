@@ -62,7 +62,7 @@ def stream_sliding_demand(
 
     dated = filter_dated(inbox.arrivals(warehouse.spark))
     requests = first_arrivals(dated, ["created_at", "borough"])
-    inbox.process(requests, warehouse, "sliding_demand", handle)
+    inbox.process(requests, warehouse, "sliding_demand", handle, [counts.log])
 
 
 def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -> None:
@@ -102,7 +102,7 @@ def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -
         "complaint_type",
         "created_at IS NULL AS is_undated",
     )
-    inbox.process(deliveries, warehouse, "feed_health", handle)
+    inbox.process(deliveries, warehouse, "feed_health", handle, [counts.log])
 
 
 def stream_address_bursts(warehouse: Warehouse, inbox: Inbox, pause_minutes: int = 120) -> None:
@@ -144,4 +144,5 @@ def stream_address_bursts(warehouse: Warehouse, inbox: Inbox, pause_minutes: int
         )
 
     addressed = filter_dated(with_address(inbox.arrivals(warehouse.spark)))
-    inbox.process(first_arrivals(addressed, ["address", "created_at"]), warehouse, "bursts", handle)
+    requests = first_arrivals(addressed, ["address", "created_at"])
+    inbox.process(requests, warehouse, "bursts", handle, [ADDRESS_SLOTS])

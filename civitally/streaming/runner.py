@@ -32,11 +32,13 @@ class Inbox:
         files_per_batch: Splits a backlog into several batches.
         check_every: An interval such as ``5 minutes``. With one, jobs keep watching the folder;
             without, they handle what has arrived and stop.
+        batches_per_fold: After so many batches a job merges the small files that they appended.
     """
 
     folder: str
     files_per_batch: int | None = None
     check_every: str | None = None
+    batches_per_fold: int = 100
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The files as a stream with a declared schema."""
@@ -49,15 +51,30 @@ class Inbox:
         """Files of delivered raw rows as a stream, typed as daily loads type them."""
         return parse_requests(self.stream(spark, schemas.RAW_ARRIVALS), ClosedRule.STATUS)
 
-    def process(self, stream: DataFrame, warehouse: Warehouse, name: str, handle: Handler) -> None:
+    def process(
+        self,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        name: str,
+        handle: Handler,
+        appends_to: Sequence[Table] = (),
+    ) -> None:
         """Pass every batch of a stream made from this folder to ``handle``.
 
         ``handle`` also gets a load id that is the same when a batch is replayed, so that appends
-        made under it happen exactly once.
+        made under it happen exactly once. In the tables that it ``appends_to``, the loads of
+        earlier batches, which are never replayed, are folded together from time to time.
         """
 
+        def load_id(number: int) -> str:
+            return f"{name}-{number:09d}"
+
         def on_batch(batch: DataFrame, number: int) -> None:
-            handle(_in_session(warehouse.spark, materialize(batch)), f"{name}-{number:09d}")
+            if number > 0 and number % self.batches_per_fold == 0:
+                finished = set(map(load_id, range(number - self.batches_per_fold, number)))
+                for table in appends_to:
+                    _fold(warehouse, table, finished)
+            handle(_in_session(warehouse.spark, materialize(batch)), load_id(number))
 
         writer = (
             stream.writeStream.outputMode("update")
@@ -73,6 +90,13 @@ class Inbox:
         query.awaitTermination()
 
 
+def _fold(warehouse: Warehouse, table: Table, loads: set[str]) -> None:
+    """Fold some loads into the last of them, so that the order of loads stays that of batches."""
+    present = sorted(loads.intersection(warehouse.loads(table)))
+    if len(present) > 1:
+        warehouse.compact(table, present[:-1], into=present[-1])
+
+
 @contextmanager
 def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
     """Fit the state of a stream started here to the cluster, unless the session sets a number.
@@ -145,9 +169,14 @@ class RunningCounts:
     table: Table
     keys: Sequence[str]
 
+    @property
+    def log(self) -> Table:
+        """The table of what each batch added."""
+        return replace(self.table, layer="ops", name=f"{self.table.name}_log", by_load=True)
+
     def add(self, warehouse: Warehouse, counts: DataFrame, load_id: str) -> None:
         """Log a batch's counts, and bring the days that they touch up to date."""
-        log = replace(self.table, layer="ops", name=f"{self.table.name}_log", by_load=True)
+        log = self.log
         added = warehouse.append(log, counts, load_id)
         days = distinct_days(added.select(log.day().alias("day")), "day")
         sums = [F.sum(name).alias(name) for name in log.columns if name not in self.keys]

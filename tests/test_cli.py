@@ -4,13 +4,14 @@ import datetime as dt
 
 import pytest
 
-from civitally import cli
+from civitally import cli, schemas
 from civitally.cli import main
 from civitally.plans import forecasting
 from civitally.storage import tables
+from civitally.streaming.monitors import FEED_HEALTH
 from tests.comparison import rows_of
 from tests.failures import stopped_at
-from tests.sample_data import EXPORT_HEADER, at, export_record, raw_frame, raw_row
+from tests.sample_data import EXPORT_HEADER, at, export_record, frame, raw_frame, raw_row
 from tests.sample_service import DAYS, URL, service
 
 
@@ -47,6 +48,11 @@ def test_sql_sees_tables_and_views_from_a_new_catalog(spark, warehouse, capsys):
     main(["sql", statement, "--warehouse", warehouse.root, "--name", other])
     assert "|Queens,NewYorkCity,USA|3|0|" in capsys.readouterr().out.replace(" ", "")
 
+    main(["report", "daily_trend", "--warehouse", warehouse.root, "--name", warehouse.name])
+    statement = f"TABLE {other}_reports.daily_trend"
+    main(["sql", statement, "--warehouse", warehouse.root, "--name", other])
+    assert "|2024-01-01|3|0|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_a_day_that_cannot_be_fetched_fails_the_command(spark, warehouse, monkeypatch):
     monkeypatch.setattr(cli, "LiveService", lambda *_: service(spark, failing=DAYS[3:]))
@@ -56,6 +62,29 @@ def test_a_day_that_cannot_be_fetched_fails_the_command(spark, warehouse, monkey
     assert warehouse.read(tables.RAW_REQUESTS).count() == 7
 
 
+def test_a_night_stays_due_until_its_day_has_been_fetched(spark, warehouse, monkeypatch):
+    options = ["--last", str(DAYS[3]), "--warehouse", warehouse.root, "--name", warehouse.name]
+    monkeypatch.setattr(cli, "LiveService", lambda *_: service(spark, failing=DAYS[3:]))
+    with pytest.raises(SystemExit):
+        main(["ingest", URL, *options])
+    main(["nightly", *options])
+    monkeypatch.setattr(cli, "LiveService", lambda *_: service(spark))
+    main(["ingest", URL, *options])
+    main(["nightly", *options])
+    assert rows_of(warehouse.read(tables.DAILY_TOTALS), "total_requests") == [(5,)]
+
+
+def test_a_stream_other_than_the_marts_can_be_chosen(spark, warehouse, tmp_path):
+    where, inbox = ["--warehouse", warehouse.root, "--name", warehouse.name], str(tmp_path / "in")
+    warehouse.replace(tables.RAW_REQUESTS, raw_frame(spark, [raw_row(1, None)]))
+    rows = [(n, at("2025-01-01"), key) for n, key in enumerate(["1", "2", "x"])]
+    frame(spark, rows, schemas.RAW_ARRIVALS).write.parquet(inbox)
+    main(["backfill", *where])
+    main(["stream", inbox, "--into", "feed-health", *where])
+    figures = ["arrived_rows", "bad_key", "updates_to_history"]
+    assert rows_of(warehouse.read(FEED_HEALTH), *figures) == [(3, 1, 1)]
+
+
 def test_a_query_is_listed_and_its_result_written(spark, data, tmp_path, capsys):
     main(["list"])
     assert "date_coverage: " in capsys.readouterr().out

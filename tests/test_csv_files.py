@@ -130,6 +130,15 @@ def test_a_bulk_load_skips_corrupt_records_and_starts_afresh(warehouse, export):
     assert warehouse.read(tables.REQUESTS).isEmpty()
 
 
+def test_a_bulk_load_takes_every_file_whatever_its_name(warehouse, tmp_path):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    text = f"{EXPORT_HEADER}\n{export_record(raw_row(1, None))}\n".encode()
+    (folder / "requests.txt").write_bytes(text)
+    (folder / "000001.gz").write_bytes(gzip.compress(text))
+    assert csv_loads.load_export(warehouse, str(folder)) == 2
+
+
 def test_a_missing_export_leaves_the_tables_alone(warehouse, export, tmp_path):
     csv_loads.load_export(warehouse, export)
     with pytest.raises(FileNotFoundError):
@@ -162,6 +171,14 @@ def test_shards_start_with_the_header_and_add_up_to_their_source(spark, tmp_path
         assert data == [f"row {n + 1}" for n in range(size)]
 
 
+def test_a_shard_stays_one_file_in_a_session_that_limits_file_sizes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    records = frame(session, [(n, "a.csv", str(n)) for n in range(6)], schemas.FILE_RECORDS)
+    csv_loads.shard_export(records, str(tmp_path), shards=1)
+    assert (tmp_path / "source=a.csv" / "part_01.csv").read_text().split() == list("012345")
+
+
 def test_chunks_are_keyed_by_their_own_headers(warehouse, tmp_path):
     folder = tmp_path / "chunks"
     (folder / "old").mkdir(parents=True)

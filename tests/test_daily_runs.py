@@ -81,6 +81,27 @@ def test_a_daily_load_skips_known_keys_under_any_date(spark, landed):
     assert rows_of(closed, "unique_key") == [(5,), (5,), (11,)]
 
 
+def test_a_strict_load_takes_a_key_once_and_can_be_repeated(spark, landed):
+    still_open = raw_row(5, at("2024-03-10 02:30"), status="Assigned")
+    landed.append(tables.RAW_REQUESTS, raw_frame(spark, [still_open]))
+    assert [nightly.load_day(landed, SUN, strict=True) for _ in range(2)] == [1, 0]
+    assert rows_of(landed.read(tables.REQUESTS), "unique_key", "status") == [(5, "Closed")]
+    assert rows_of(landed.read(tables.KEYLESS_DAILY_ROWS), "status") == [("CLOSED",)]
+
+
+def test_a_sweep_takes_late_and_undated_requests_once_despite_a_stop(spark, landed):
+    nightly.catch_up(landed, SAT, MON)
+    late = [raw_row(key, at("2024-03-09 10:00")) for key in (30, "030", 1)]
+    landed.append(tables.RAW_REQUESTS, raw_frame(spark, late))
+    with stopped_at("append", tables.REQUESTS, after=True):
+        nightly.sweep(landed)
+    warehouse = reopened(landed)
+    assert nightly.sweep(warehouse) == 0
+    assert totals(warehouse) == {SAT: 5, SUN: 3, MON: 4}
+    assert warehouse.read(tables.REQUESTS).count() == len(RAW) + 1
+    assert_marts_are_current(warehouse)
+
+
 def test_a_run_is_about_yesterday_by_default(spark, warehouse):
     noon = dt.datetime.combine(nightly.yesterday(), dt.time(12))
     rows = [raw_row(1, noon), raw_row(2, noon - dt.timedelta(days=1))]

@@ -11,7 +11,7 @@ import pytest
 from civitally.models import closure
 from civitally.operators import sketches
 from civitally.plans import training
-from civitally.queries import estimates
+from civitally.queries import estimates, streams
 from civitally.queries.sql_terms import ARRIVALS, HISTORY
 from tests.comparison import rows_of, run_sql
 from tests.sample_data import at, raw_row, requests_frame
@@ -57,6 +57,24 @@ def test_late_risk_is_scored_as_well_as_by_the_agency_s_share(spark, data):
     assert model <= baseline + 0.03
 
 
+def test_streamed_requests_are_scored_once_and_better_than_by_one_figure_for_all(spark, data):
+    firsts = "SELECT unique_key, arg_min(arrival_id, turn) FROM keyed WHERE created_at IS NOT NULL"
+    rows = streams.stream_filing_scores(spark, data).collect()
+    assert Counter(row[:2] for row in rows) == Counter(ask(data, f"{firsts} GROUP BY 1"))
+    assert all(0 <= row.late_probability <= 1 for row in rows)
+
+    took = dict(ask(data, "SELECT unique_key, max(hours) FROM keyed WHERE hours >= 0 GROUP BY 1"))
+    ((usual,),) = ask(data, "SELECT median(hours) FROM history WHERE hours >= 0")
+    closed = [row for row in rows if row.unique_key in took]
+    actual, model = np.log1p([(took[row.unique_key], row.predicted_hours) for row in closed]).T
+    assert abs(model - actual).mean() < abs(math.log1p(usual) - actual).mean()
+
+
+def test_scoring_needs_trained_models(spark, warehouse):
+    with pytest.raises(LookupError, match="response_time"):
+        training.score_requests(warehouse, requests_frame(spark, []))
+
+
 def test_predictions_ignore_holdout_outcomes_and_cover_unseen_inputs(spark, warehouse):
     def request(filed, hours, **columns):
         return raw_row(1, at(filed), at(filed) + dt.timedelta(hours=hours), **columns)

@@ -257,3 +257,48 @@ def test_reconciled_forecasts_add_up_and_follow_recent_levels(spark, data):
         assert series.history_requests.max().to_dict() == history.n.to_dict()
         ratio = series.predicted_requests.mean() / (history.recent / 56)
         assert ratio[history.recent >= 500].between(0.5, 2).all()
+
+
+def test_calibrated_bounds_follow_one_sided_errors_and_hold_on_later_days(spark):
+    chance = random.Random(8)
+
+    def stormy():
+        return 90 + round(chance.expovariate(0.1))
+
+    past = [(name, stormy(), 100.0) for name in [None] * 700 + ["new"] * 39]
+    trials = frame(spark, past, "name string, actual_requests bigint, predicted_requests double")
+    predicted = frame(
+        spark,
+        [(name, 100.0, 80.0, 120.0) for name in ("new", "unseen", None)],
+        "name string, predicted_requests double, lower_bound double, upper_bound double",
+    )
+    calibrated = backtest.calibrate_bounds(predicted, trials, ["name"])
+    unseen, new, (_, low, high) = rows_of(calibrated, "trials", "lower_bound", "upper_bound")
+    assert (unseen, new) == ((0, 80, 120), (39, 80, 120))
+    assert [low, high] == pytest.approx(np.quantile([row[1] for row in past[:700]], [0.025, 0.975]))
+    assert 0.93 <= np.mean([low <= stormy() <= high for _ in range(2000)]) <= 0.995
+
+
+def test_every_borough_gets_a_calibrated_forecast_inside_its_bounds(spark, data):
+    rows = forecasts.calibrated_forecast(spark, data).collect()
+    assert len(rows) == 14 * daily(data, "clean_borough").clean_borough.nunique()
+    calibrated = [row for row in rows if row.trials >= 40]
+    assert calibrated
+    assert all(0 <= r.lower_bound <= r.predicted_requests <= r.upper_bound for r in calibrated)
+
+
+def test_tracking_keeps_earlier_forecasts_and_warns_of_a_lasting_error(spark, warehouse, caplog):
+    def load_days(count):
+        counts = {n: 100 if n < 28 else 130 for n in range(count)}
+        warehouse.replace(tables.DAILY_TOTALS, totals_of(spark, counts))
+
+    load_days(28)
+    forecasting.run_forecast(warehouse)
+    assert forecasting.check_forecast(warehouse).isEmpty()
+    load_days(33)
+    tracked = rows_of(forecasting.check_forecast(warehouse), "tracking_signal", "is_outside_band")
+    assert tracked == [(n, True) for n in range(1, 6)]
+    assert f"above the forecast up to {day(32)}" in caplog.text
+    forecasting.run_forecast(warehouse)
+    load_days(34)
+    assert forecasting.check_forecast(warehouse).count() == 6

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitally import schemas
-from civitally.operators import changes, marts, ordered
+from civitally.operators import changes, joins, marts, ordered
 from civitally.operators.components import connected_components
-from civitally.operators.joins import broadcast_if_small
+from civitally.operators.joins import broadcast_if_small, look_up
 from civitally.operators.ordered import exact_quantiles, running_total
 from civitally.operators.requests import parse_requests
 from civitally.queries import dashboards, places
@@ -64,6 +64,34 @@ def test_a_side_is_broadcast_only_while_it_is_small(spark):
         assert ("broadcast" in logical) == is_hinted
 
 
+def keys_frame(spark, keys):
+    return frame(spark, [(key,) for key in keys], "unique_key bigint")
+
+
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_a_look_up_finds_keys_however_they_are_scattered(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    chance = random.Random(7)
+    scattered = [chance.randrange(-(1 << bits), 1 << bits) for bits in range(1, 64) for _ in "abc"]
+    extremes = [-(1 << 63), (1 << 63) - 1, (1 << 63) - 2]
+    stored = [*scattered, *extremes, *extremes]
+    for wanted in ([*scattered[::2], *extremes[:2], None], extremes[2:], [None], []):
+        found = look_up(keys_frame(spark, [*stored, None]), keys_frame(spark, wanted))
+        assert rows_of(found) == sorted((key,) for key in stored if key in wanted)
+
+
+def test_a_look_up_skips_the_history_between_a_night_s_keys_and_stray_ones(spark, tmp_path):
+    first, folder = 3_000_000_000, str(tmp_path / "history")
+    spark.range(first, first + 10_000).toDF("unique_key").write.parquet(folder)
+    night = range(first + 9_950, first + 10_050)
+    batch = keys_frame(spark, [*night, 7, first + 20, 9 * 10**18])
+    found = look_up(spark.read.parquet(folder), batch)
+    assert rows_of(found) == [(key,) for key in (first + 20, *night[:50])]
+    assert "PushedFilters: [Or(" in plan_of(found)
+    ranges = joins._key_ranges(batch, "unique_key", night[50])
+    assert sum(last - start + 1 for start, last in ranges) == batch.count()
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_components_join_long_chains_and_hubs_across_slices(spark, shuffled):
     chain = list(range(600))

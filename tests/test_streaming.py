@@ -80,7 +80,7 @@ def run_with_a_failure(spark, name, folder, inbox_path):
 
     # The cuts fall between rows that arrived at the same time; the third delivery is empty.
     cuts = [len(rows) * share // 100 for share in (0, 11, 48, 48, 100)]
-    inbox = Inbox(str(inbox_path))
+    inbox = Inbox(str(inbox_path), batches_per_fold=2)
     for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
         pq.write_table(rows[start:end], inbox_path / f"{number}.parquet")
         if number == 1:
@@ -92,6 +92,7 @@ def run_with_a_failure(spark, name, folder, inbox_path):
 
     assert not warehouse.read(table).isEmpty()
     assert_matches_sql(warehouse.read(table), sql, folder)
+    assert not any(load.endswith("-000000000") for load in warehouse.loads(table))
     if name == "marts":
         marts = metrics_with_day_total(warehouse)
         assert_matches_sql(marts, streams.STREAM_INCREMENTAL_MARTS_SQL, folder)

@@ -90,6 +90,18 @@ def test_compaction_leaves_one_file_per_small_month(filled):
     assert len(files(filled, "*/*")) == 3
 
 
+def test_loads_folded_into_a_later_one_survive_a_stop_and_spare_the_base(filled):
+    base = files(filled, "load_id=base/*")
+    filled.append(EVENTS, events(filled, [(5, JAN_1), (6, None)]), "first")
+    filled.append(EVENTS, events(filled, [(7, JAN_2), (8, FEB_1)]), "second")
+    with stopped_at("_overwrite", EVENTS, after=True):
+        filled.compact(EVENTS, ["first"], into="second")
+    warehouse = reopened(filled)
+    assert warehouse.loads(EVENTS) == ["base", "second"]
+    assert rows_of(warehouse.read_load(EVENTS, "second"), "id") == [(5,), (6,), (7,), (8,)]
+    assert files(filled, "load_id=base/*") == base
+
+
 def test_a_view_follows_its_table(filled):
     filled.publish_view("ids", "SELECT id FROM {events} WHERE id > 3", events=EVENTS)
     filled.append(EVENTS, events(filled, [(5, JAN_1)]))

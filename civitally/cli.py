@@ -169,9 +169,17 @@ def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
     maintenance.compact_requests(warehouse)
 
 
-def _restate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    arrivals = warehouse.spark.read.schema(schemas.RAW_ARRIVALS).parquet(options.folder)
-    return maintenance.restate_marts(warehouse, arrivals)
+def _on_deliveries(job: Callable[[Warehouse, DataFrame], DataFrame]) -> Job:
+    def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+        reader = warehouse.spark.read.schema(schemas.RAW_ARRIVALS)
+        return job(warehouse, reader.parquet(options.folder))
+
+    return run
+
+
+def _reconcile(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    last = options.last or nightly.yesterday()
+    return maintenance.reconcile_with_export(warehouse, options.folder, options.first or last, last)
 
 
 # Name, what it does, its arguments, and the job.
@@ -211,7 +219,24 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
     ("sweep", "load the requests that came too late for their night", [], _with(nightly.sweep)),
     ("refresh", "recompute one day in the marts", ["--day"], _with(nightly.refresh_day, "day")),
     ("stream", "take in newly delivered files", ["folder", "--into", "--every"], _stream),
-    ("restate", "merge delivered files and correct the marts", ["folder"], _restate),
+    (
+        "restate",
+        "merge delivered files and correct the marts",
+        ["folder"],
+        _on_deliveries(maintenance.restate_marts),
+    ),
+    (
+        "status-history",
+        "store the successive statuses of the requests in delivered files",
+        ["folder"],
+        _on_deliveries(maintenance.build_status_history),
+    ),
+    (
+        "reconcile",
+        "compare the raw table with a fresh export of some days",
+        ["folder", "--first", "--last"],
+        _reconcile,
+    ),
     ("deduplicate", "store one row per request", [], _with(maintenance.deduplicate_history)),
     ("audit", "find and mark the days whose marts are stale", [], _with(maintenance.audit_marts)),
     ("compact", "fold appends into the months of the raw and typed tables", [], _compact),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.storage.scratch import materialize_with
+from civitally.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
@@ -28,8 +28,8 @@ def _size_in_memory(rows: DataFrame) -> Column:
 
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows materialized, and their size in bytes."""
-    stored, found = materialize_with(rows, size=_size_in_memory(rows))
-    return stored, found["size"]
+    rows = materialize(rows)
+    return rows, rows.agg(_size_in_memory(rows)).first()[0]
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -59,16 +59,13 @@ def look_up(stored: DataFrame, batch: DataFrame, key: str = "unique_key") -> Dat
     scan, where Parquet's statistics rule out nearly all of a long history unread. Keys in any
     other order are found just the same, only with less skipped.
     """
-    keys = batch.select(key).dropna().distinct()
-    keys, found = materialize_with(
-        keys, size=_size_in_memory(keys), middle=F.percentile_approx(key, 0.5, 100)
-    )
-    if found["middle"] is None:
+    keys = materialize(batch.select(key).dropna().distinct())
+    size, middle = keys.agg(_size_in_memory(keys), F.percentile_approx(key, 0.5, 100)).first()
+    if middle is None:
         return stored.limit(0)
-    ranges = _key_ranges(keys, key, found["middle"])
+    ranges = _key_ranges(keys, key, middle)
     near = stored.where(" OR ".join(f"{key} >= {a}L AND {key} <= {b}L" for a, b in ranges))
-    is_small = found["size"] <= BROADCAST_LIMIT_BYTES
-    return near.join(F.broadcast(keys) if is_small else keys, key, "left_semi")
+    return near.join(F.broadcast(keys) if size <= BROADCAST_LIMIT_BYTES else keys, key, "left_semi")
 
 
 def _key_ranges(keys: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators import changes, quality
-from civitally.operators.joins import broadcast_if_small
+from civitally.operators.joins import broadcast_if_small, look_up
 from civitally.operators.requests import parse_requests
 from civitally.operators.series import distinct_days
 from civitally.plans.nightly import mark_stale, refresh_stale
 from civitally.plans.run_log import log_rows
-from civitally.sources.csv_export import data_records, export_to_raw
+from civitally.sources.csv_export import data_records, export_to_raw, read_export
 from civitally.sources.pages import page_records, parse_pages
 from civitally.sources.payloads import flatten_api_records
 from civitally.storage import tables
@@ -32,6 +32,7 @@ LAST_MERGE = Table("ops", "last_merge")
 STATUS_HISTORY = Table("typed", "status_history")
 MART_AUDIT = Table("ops", "mart_audit")
 RESTATED_GROUPS = Table("ops", "restated_groups")
+EXPORT_FINDINGS = Table("ops", "export_findings")
 CONSOLIDATED_REQUESTS = Table("typed", "consolidated_requests")
 CONSOLIDATION_REPORT = Table("ops", "consolidation_report")
 
@@ -48,7 +49,6 @@ class _Merge(NamedTuple):
     """What a merge is going to do, worked out before anything is changed."""
 
     winners: DataFrame
-    keys: DataFrame
     replaced: DataFrame
     keyless: DataFrame
     days: list[dt.date]
@@ -82,7 +82,8 @@ def restate_marts(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """
     merge = _plan_merge(warehouse, arrivals)
     before = warehouse.read_days(tables.REQUESTS, merge.days)
-    untouched = before.join(merge.keys, "unique_key", "left_anti")
+    keys = broadcast_if_small(merge.winners.select("unique_key"))
+    untouched = before.join(keys, "unique_key", "left_anti")
     after = untouched.unionByName(merge.winners.select(*before.columns))
     moved = warehouse.replace(RESTATED_GROUPS, changes.metric_changes(before, after))
     _apply_merge(warehouse, merge)
@@ -108,12 +109,11 @@ def _plan_merge(warehouse: Warehouse, arrivals: DataFrame) -> _Merge:
     winners = materialize(
         changes.last_per_key(delivered.select(*changes.ARRIVAL_ORDER, *tables.REQUESTS.columns))
     )
-    keys = broadcast_if_small(winners.select("unique_key"))
-    place = ["unique_key", "created_date"]
-    stored = warehouse.read(tables.REQUESTS).select(*place)
-    replaced = materialize(stored.join(keys, "unique_key", "left_semi").distinct())
-    days = distinct_days(replaced.union(winners.select(*place)), "created_date")
-    return _Merge(winners, keys, replaced, delivered.where("unique_key IS NULL"), days)
+    place = ["unique_key", "created_date", *tables.REQUESTS.layout]
+    stored = warehouse.read_with_layout(tables.REQUESTS).select(*place)
+    replaced = materialize(look_up(stored, winners).distinct())
+    days = distinct_days(replaced.unionByName(winners, allowMissingColumns=True), "created_date")
+    return _Merge(winners, replaced, delivered.where("unique_key IS NULL"), days)
 
 
 def _apply_merge(warehouse: Warehouse, merge: _Merge) -> MergeCounts:
@@ -129,7 +129,7 @@ def _apply_merge(warehouse: Warehouse, merge: _Merge) -> MergeCounts:
         .fillna("inserted"),
     )
     mark_stale(warehouse, merge.days)
-    warehouse.merge(tables.REQUESTS, merge.winners, ["unique_key"])
+    warehouse.merge(tables.REQUESTS, merge.winners, ["unique_key"], replaced=merge.replaced)
 
     done = dict(actions.groupBy("merge_action").count().collect())
     counts = MergeCounts(done.get("inserted", 0), done.get("updated", 0), keyless.count())
@@ -137,6 +137,18 @@ def _apply_merge(warehouse: Warehouse, merge: _Merge) -> MergeCounts:
     return counts
 
 
+def reconcile_with_export(
+    warehouse: Warehouse, folder: str, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Store and return the requests on which an export of some days and the raw table disagree."""
+    export = parse_requests(read_export(warehouse.spark, folder))
+    received = parse_requests(warehouse.read(tables.RAW_REQUESTS))
+    findings = changes.reconcile_export(export, received, first_day, last_day)
+    stored = warehouse.replace(EXPORT_FINDINGS, findings)
+    log_rows(stored.groupBy("finding").count(), "%s: %d requests")
+    return stored
+
+
 def consolidate(
     warehouse: Warehouse, history: DataFrame, export_records: DataFrame, pages: DataFrame
 ) -> DataFrame:

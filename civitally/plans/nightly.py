@@ -179,7 +179,7 @@ def _created_on(
     if raw is None:
         rows = warehouse.read_days(tables.RAW_REQUESTS, days)
     else:
-        rows = filter_days(raw, tables.RAW_REQUESTS.day(), days)
+        rows = filter_days(raw, tables.RAW_REQUESTS.day, days)
     return parse_requests(rows, ClosedRule.STATUS)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally import schemas
+from civitally.operators.requests import filter_days
 from civitally.storage.scratch import materialize
 
 # Takes a URL and a timeout in seconds; gives status and body, or two Nones without an answer.
@@ -54,7 +55,7 @@ class RecordedService:
 
     def pages(self, days: Collection[dt.date]) -> DataFrame:
         """Every recorded page of the days."""
-        return self.recorded.where(F.col("request_date").isin(sorted(days)))
+        return filter_days(self.recorded, F.col("request_date"), days)
 
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:

@@ -72,7 +72,7 @@ def write_shards(placed: DataFrame, folder: str, compress: bool = False) -> int:
     spark = placed.sparkSession
     staging = folders.OwnFolder(spark, folder, ".writing")
     (
-        placed.repartition("shard")
+        placed.repartition(spark.sparkContext.defaultParallelism, "shard")
         .sortWithinPartitions("shard", "line_id")
         .select("shard", "line_text")
         .write.partitionBy("shard")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class Table:
         load = {LOAD_COLUMN: "string"} if self.by_load else {}
         return {**load, self.month_column: "date"} if self.month_column else load
 
+    @cached_property
     def day(self) -> Column:
         """The day that a row belongs to."""
         return self.read_date(F.col(self.dated_by))

@@ -84,7 +84,7 @@ class Warehouse:
 
     def read_days(self, table: Table, days: Collection[dt.date]) -> DataFrame:
         """The rows of some days, without opening the folders of other months."""
-        return filter_days(self._read_months(table, days), table.day(), days).drop(*table.layout)
+        return filter_days(self._read_months(table, days), table.day, days).drop(*table.layout)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one append wrote."""
@@ -150,8 +150,10 @@ class Warehouse:
         Appending under a ``load_id`` that the table already has replaces that load. A job that
         keeps its id when it tries again therefore never doubles rows.
         """
-        load_id = _checked(load_id or f"append-{uuid.uuid4().hex[:12]}", r"[\w-]+")
-        if load_id in self.loads(table):
+        self._register(table)
+        if not load_id:
+            load_id = f"append-{uuid.uuid4().hex[:12]}"
+        elif _checked(load_id, r"[\w-]+") in self.loads(table):
             self._clear(table, (load_id,))
         rows = _laid_out(table, rows, load_id)
         self._overwrite(table, rows if by_month else _gathered(table, rows), "dynamic")
@@ -166,18 +168,24 @@ class Warehouse:
             return
         months = {day.replace(day=1).isoformat() for day in days}
         touched = [p for p in self._partitions(table) if not table.month_column or p[-1] in months]
-        kept = filter_other_days(self._read_months(table, days), table.day(), days)
-        fresh = _laid_out(table, filter_days(rows, table.day(), days), BASE_LOAD)
+        kept = filter_other_days(self._read_months(table, days), table.day, days)
+        fresh = _laid_out(table, filter_days(rows, table.day, days), BASE_LOAD)
         self._rewrite(table, touched, kept, fresh)
 
     def merge(
-        self, table: Table, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        on: Sequence[str],
+        keys: DataFrame | None = None,
+        replaced: DataFrame | None = None,
     ) -> None:
         """Replace the stored rows of some keys by ``rows``.
 
         The keys are those of ``rows``, or those of ``keys`` where some are to end up without
         any. Only partitions that lose or gain a row are rewritten. ``rows`` is read several
-        times, so it should be stored or materialized.
+        times, so it should be stored or materialized. A caller that has already found the stored
+        rows of those keys saves a search by giving their partition columns as ``replaced``.
         """
         stored, fresh = self.read_with_layout(table), _laid_out(table, rows, BASE_LOAD)
         if table.layout and not self._partitions(table):
@@ -186,8 +194,9 @@ class Warehouse:
         keys = broadcast_if_small((rows if keys is None else keys).select(*on).distinct())
         touched: list[Partition] = []
         if table.layout:
-            outdated = join_null_safe(stored, keys, on, "left_semi")
-            touched = _partitions_of(table, outdated.unionByName(fresh))
+            if replaced is None:
+                replaced = join_null_safe(stored, keys, on, "left_semi")
+            touched = _partitions_of(table, replaced.unionByName(fresh, allowMissingColumns=True))
             stored = stored.where(_lies_in(table, touched))
         self._rewrite(table, touched, join_null_safe(stored, keys, on, "left_anti"), fresh)
 
@@ -378,7 +387,7 @@ def _laid_out(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
     """The table's columns in stored order, followed by its partition columns."""
     layout = [F.lit(load_id).alias(LOAD_COLUMN)] if table.by_load else []
     if table.month_column:
-        layout.append(month_start(table.day()).alias(table.month_column))
+        layout.append(month_start(table.day).alias(table.month_column))
     return rows.select(*table.columns, *layout)
 
 

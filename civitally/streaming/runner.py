@@ -20,6 +20,14 @@ from civitally.storage.warehouse import Warehouse
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# State holds a row per request and never expires, so it would outgrow the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Takes a batch and its load id.
 Handler = Callable[[DataFrame, str], None]
 
@@ -85,7 +93,7 @@ class Inbox:
             writer = writer.trigger(processingTime=self.check_every)
         else:
             writer = writer.trigger(availableNow=True)
-        with _state_partition_per_core(warehouse.spark):
+        with _state_fitted_to_cluster(warehouse.spark):
             query = writer.start()
         query.awaitTermination()
 
@@ -98,19 +106,24 @@ def _fold(warehouse: Warehouse, table: Table, loads: set[str]) -> None:
 
 
 @contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Fit the state of a stream started here to the cluster, unless the session sets a number.
+def _state_fitted_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Give a stream started here a state partition per core, and on a cluster state on disk.
 
-    A stream keeps its first number of partitions for good, and adaptive execution cannot change it.
+    A stream keeps both choices for good, and adaptive execution cannot change them. Whatever the
+    session sets itself is left alone.
     """
-    if spark.conf.get(_PARTITIONS_SETTING, None):
-        yield
-        return
-    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    defaults = {_PARTITIONS_SETTING: context.defaultParallelism}
+    if not context.master.startswith("local"):
+        defaults |= _STATE_ON_DISK
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -178,7 +191,7 @@ class RunningCounts:
         """Log a batch's counts, and bring the days that they touch up to date."""
         log = self.log
         added = warehouse.append(log, counts, load_id)
-        days = distinct_days(added.select(log.day().alias("day")), "day")
+        days = distinct_days(added.select(log.day.alias("day")), "day")
         sums = [F.sum(name).alias(name) for name in log.columns if name not in self.keys]
         totals = warehouse.read_days(log, days).groupBy(*self.keys).agg(*sums)
         warehouse.replace_days(self.table, totals, days)

@@ -6,7 +6,7 @@ import pytest
 
 from civitally import cli, schemas
 from civitally.cli import main
-from civitally.plans import forecasting
+from civitally.plans import forecasting, maintenance
 from civitally.storage import tables
 from civitally.streaming.monitors import FEED_HEALTH
 from tests.comparison import rows_of
@@ -74,7 +74,7 @@ def test_a_night_stays_due_until_its_day_has_been_fetched(spark, warehouse, monk
     assert rows_of(warehouse.read(tables.DAILY_TOTALS), "total_requests") == [(5,)]
 
 
-def test_a_stream_other_than_the_marts_can_be_chosen(spark, warehouse, tmp_path):
+def test_delivered_files_feed_a_chosen_stream_and_the_status_history(spark, warehouse, tmp_path):
     where, inbox = ["--warehouse", warehouse.root, "--name", warehouse.name], str(tmp_path / "in")
     warehouse.replace(tables.RAW_REQUESTS, raw_frame(spark, [raw_row(1, None)]))
     rows = [(n, at("2025-01-01"), key) for n, key in enumerate(["1", "2", "x"])]
@@ -83,6 +83,24 @@ def test_a_stream_other_than_the_marts_can_be_chosen(spark, warehouse, tmp_path)
     main(["stream", inbox, "--into", "feed-health", *where])
     figures = ["arrived_rows", "bad_key", "updates_to_history"]
     assert rows_of(warehouse.read(FEED_HEALTH), *figures) == [(3, 1, 1)]
+    main(["status-history", inbox, *where])
+    assert rows_of(warehouse.read(maintenance.STATUS_HISTORY), "unique_key") == [(1,), (2,)]
+
+
+def test_an_export_is_reconciled_within_its_days(spark, warehouse, tmp_path):
+    filed, folder = at("2024-01-02"), tmp_path / "export"
+    received = [raw_row(1, filed), raw_row(2, filed), raw_row(3, at("2023-01-01"))]
+    warehouse.replace(tables.RAW_REQUESTS, raw_frame(spark, received))
+    exported = map(export_record, [raw_row(1, filed, at("2024-01-05")), raw_row(4, filed)])
+    folder.mkdir()
+    (folder / "fresh.csv").write_text("\n".join([EXPORT_HEADER, *exported]))
+    where = ["--warehouse", warehouse.root, "--name", warehouse.name]
+    main(["reconcile", str(folder), "--first", "2024-01-01", "--last", "2024-01-31", *where])
+    assert rows_of(warehouse.read(maintenance.EXPORT_FINDINGS), "unique_key", "finding") == [
+        (1, "closing_differs"),
+        (2, "only_stored"),
+        (4, "only_export"),
+    ]
 
 
 def test_a_query_is_listed_and_its_result_written(spark, data, tmp_path, capsys):

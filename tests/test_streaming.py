@@ -3,6 +3,7 @@
 import functools
 import queue
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -148,3 +149,12 @@ def test_a_watching_job_takes_files_as_they_come(spark, tmp_path):
                 query.stop()
         job.result()
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_on_a_cluster_state_is_kept_on_disk_and_survives_a_failure(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    (tmp_path / "inbox").mkdir()
+    folder = write_folder(tmp_path, awkward_tables(seed=2))
+    run_with_a_failure(spark, "pairs", folder, tmp_path / "inbox")
+    assert any(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

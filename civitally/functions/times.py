@@ -55,6 +55,12 @@ def try_us_date(text: Column) -> Column:
     return try_us_timestamp(text).cast("date")
 
 
+def us_date_spellings(day: dt.date) -> set[str]:
+    """Every way in which a US time can write the day, padded or not."""
+    widths = (1, 2)
+    return {f"{day.month:0{m}}/{day.day:0{d}}/{day.year:04}" for m in widths for d in widths}
+
+
 def try_iso_timestamp(text: Column) -> Column:
     """Read an ISO date or time, dropping fraction and zone without shifting the clock."""
     local = F.regexp_extract(text, _ISO_UP_TO_SECONDS, 0)

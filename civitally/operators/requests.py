@@ -14,7 +14,17 @@ from civitally import schemas
 from civitally.functions.geo import is_located
 from civitally.functions.numbers import try_number
 from civitally.functions.text import CLOSED_STATUS, last_token, normal_address
-from civitally.functions.times import HOUR_SECONDS, midnight, seconds_between, try_us_timestamp
+from civitally.functions.times import (
+    HOUR_SECONDS,
+    midnight,
+    seconds_between,
+    try_us_date,
+    try_us_timestamp,
+    us_date_spellings,
+)
+
+# Beyond so many spellings of dates, looking a row's up in a set beats trying each in turn.
+_SPELLINGS_TRIED_IN_TURN = 32
 
 
 def closed_by_timestamp() -> Column:
@@ -118,6 +128,20 @@ def filter_days(rows: DataFrame, day: Column, days: Collection[dt.date]) -> Data
     return rows.withColumn("own_day", day).where(_own_day_among(days)).drop("own_day")
 
 
+def filter_created_on(raw: DataFrame, days: Collection[dt.date]) -> DataFrame:
+    """The raw rows created on some days, without parsing the times of all others.
+
+    Only texts that spell one of the days are parsed. For a few days that test reaches the Parquet
+    scan, which then skips the rest of a file that is sorted by the text.
+    """
+    spellings = sorted(f"'{text}'" for day in days for text in us_date_spellings(day))
+    if len(spellings) <= _SPELLINGS_TRIED_IN_TURN:
+        screen = " OR ".join(f"startswith(created_date_str, {text})" for text in spellings)
+    else:
+        screen = f"substring_index(created_date_str, ' ', 1) IN ({', '.join(spellings)})"
+    return filter_days(raw.where(screen or "false"), try_us_date(F.col("created_date_str")), days)
+
+
 def filter_other_days(rows: DataFrame, day: Column, days: Collection[dt.date]) -> DataFrame:
     """The rows that ``filter_days`` leaves out, undated ones included."""
     is_other = f"({_own_day_among(days)}) IS NOT TRUE"

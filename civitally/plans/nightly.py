@@ -14,6 +14,7 @@ from civitally.operators.changes import most_advanced_per_key, nightly_load_time
 from civitally.operators.joins import anti_join_new_keys, broadcast_if_small
 from civitally.operators.requests import (
     ClosedRule,
+    filter_created_on,
     filter_days,
     filter_keyed,
     parse_requests,
@@ -176,11 +177,8 @@ def _created_on(
     warehouse: Warehouse, days: Collection[dt.date], raw: DataFrame | None
 ) -> DataFrame:
     """The raw rows created on some days, typed as daily loads type them."""
-    if raw is None:
-        rows = warehouse.read_days(tables.RAW_REQUESTS, days)
-    else:
-        rows = filter_days(raw, tables.RAW_REQUESTS.day, days)
-    return parse_requests(rows, ClosedRule.STATUS)
+    raw = warehouse.read_months(tables.RAW_REQUESTS, days) if raw is None else raw
+    return parse_requests(filter_created_on(raw, days), ClosedRule.STATUS)
 
 
 def _in_time(requests: DataFrame) -> DataFrame:

@@ -82,9 +82,16 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.identifier(table))
         return self.spark.table(self.identifier(table))
 
+    def read_months(self, table: Table, days: Collection[dt.date]) -> DataFrame:
+        """All rows of the folders that can hold some days, with their partition columns."""
+        rows = self.read_with_layout(table)
+        if not table.month_column:
+            return rows
+        return filter_days(rows, F.col(table.month_column), {day.replace(day=1) for day in days})
+
     def read_days(self, table: Table, days: Collection[dt.date]) -> DataFrame:
         """The rows of some days, without opening the folders of other months."""
-        return filter_days(self._read_months(table, days), table.day, days).drop(*table.layout)
+        return filter_days(self.read_months(table, days), table.day, days).drop(*table.layout)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one append wrote."""
@@ -168,7 +175,7 @@ class Warehouse:
             return
         months = {day.replace(day=1).isoformat() for day in days}
         touched = [p for p in self._partitions(table) if not table.month_column or p[-1] in months]
-        kept = filter_other_days(self._read_months(table, days), table.day, days)
+        kept = filter_other_days(self.read_months(table, days), table.day, days)
         fresh = _laid_out(table, filter_days(rows, table.day, days), BASE_LOAD)
         self._rewrite(table, touched, kept, fresh)
 
@@ -270,12 +277,6 @@ class Warehouse:
             tuple(unquote(level.partition("=")[2]) for level in row[0].split("/")) for row in listed
         ]
 
-    def _read_months(self, table: Table, days: Collection[dt.date]) -> DataFrame:
-        rows = self.read_with_layout(table)
-        if not table.month_column:
-            return rows
-        return filter_days(rows, F.col(table.month_column), {day.replace(day=1) for day in days})
-
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.schema).limit(0)
 

@@ -1,5 +1,6 @@
 """The helpers that keep large groups out of single tasks, and the shapes of key plans."""
 
+import datetime as dt
 import itertools
 import random
 
@@ -12,11 +13,11 @@ from civitally.operators import changes, joins, marts, ordered
 from civitally.operators.components import connected_components
 from civitally.operators.joins import broadcast_if_small, look_up
 from civitally.operators.ordered import exact_quantiles, running_total
-from civitally.operators.requests import parse_requests
+from civitally.operators.requests import filter_created_on, parse_requests
 from civitally.queries import dashboards, places
 from civitally.sources.dataset import read_requests
 from tests.comparison import rows_of
-from tests.sample_data import at, frame
+from tests.sample_data import at, frame, raw_frame, raw_row
 
 
 def plan_of(rows):
@@ -124,6 +125,21 @@ def test_the_metrics_mart_takes_one_shuffle_and_parses_each_time_once(spark, dat
     assert plan.count("RLIKE") == 2
 
 
+@pytest.mark.parametrize(("days", "expected"), [(0, ""), (1, "0123"), (40, "012345")])
+def test_raw_days_are_found_in_every_spelling_and_filtered_in_the_scan(
+    spark, tmp_path, days, expected
+):
+    dates = ["03/01/2024", "3/01/2024", "03/1/2024", "3/1/2024", "3/11/2024", "04/1/2024"]
+    others = ["3/1/20245 8:00:00 AM", "3/1/2024", "3/1/2024 13:00:00 PM", "1/3/2024 8:00:00 AM"]
+    texts = [*[f"{date} 8:00:00 pm" for date in dates], *others, None]
+    folder = str(tmp_path / "raw")
+    raw_frame(spark, [raw_row(*pair) for pair in enumerate(texts)]).write.parquet(folder)
+    wanted = [dt.date(2024, 3, 1) + dt.timedelta(days=n) for n in range(days)]
+    found = filter_created_on(spark.read.parquet(folder), wanted)
+    assert rows_of(found, "unique_key_str") == [(key,) for key in expected]
+    assert ("StringStartsWith(" in plan_of(found)) == (days == 1)
+
+
 def test_scans_read_only_the_columns_they_need(spark, data):
     columns = "ReadSchema: struct<created_date_str:string>"
     assert columns in plan_of(dashboards.daily_totals(spark, data))

@@ -386,7 +386,10 @@ def _checked(name: str, pattern: str) -> str:
 
 def _laid_out(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
     """The table's columns in stored order, followed by its partition columns."""
-    layout = [F.lit(load_id).alias(LOAD_COLUMN)] if table.by_load else []
+    # Catalyst drops a plain constant from a sort. The writer would then miss it there, and sort by
+    # the partition columns alone in place of the sort by day. A generator's output is kept.
+    load = F.explode(F.array(F.lit(load_id))) if table.month_column else F.lit(load_id)
+    layout = [load.alias(LOAD_COLUMN)] if table.by_load else []
     if table.month_column:
         layout.append(month_start(table.day).alias(table.month_column))
     return rows.select(*table.columns, *layout)

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from civitally.storage.scratch import scratch_folder, shared_folder
@@ -66,6 +67,20 @@ def test_reading_a_day_prunes_folders_and_filters_in_the_scan(filled):
     assert "EqualTo(day,2024-01-02)" in day._jdf.queryExecution().executedPlan().toString()
 
 
+def test_files_are_sorted_by_day_however_they_were_written(warehouse):
+    def assert_sorted():
+        for path in files(warehouse, "*/*"):
+            days = pq.ParquetFile(path).read()["day"].to_pylist()
+            assert days == sorted(days)
+
+    newest_first = events(warehouse, [(n, JAN_1.replace(day=31 - n)) for n in range(31)])
+    warehouse.replace(EVENTS, newest_first.coalesce(1))
+    warehouse.append(EVENTS, newest_first, "night")
+    assert_sorted()
+    assert warehouse.compact(EVENTS, ["night"]) == 62
+    assert_sorted()
+
+
 def test_a_merge_moves_rows_between_partitions(filled):
     filled.append(EVENTS, events(filled, [(3, JAN_1)]))
     filled.merge(EVENTS, events(filled, [(3, JAN_2), (4, JAN_2), (5, None)]), ["id"])

@@ -17,6 +17,11 @@ from civitally.schemas import column_names
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?>"{QUOTED_TEXT}"|[^",\r\n]*+)'
 
+# A line can open a record's quote, close it and end the record, or lie between two such lines.
+OPENING_LINE = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
+CLOSING_LINE = rf'{QUOTED_TEXT}"(?:,{FIELD})*+\r?'
+INNER_LINE = rf'{QUOTED_TEXT}(?:",{OPENING_LINE})?'
+
 
 def is_well_quoted(record: Column) -> Column:
     """Whether the record is free of broken quoting."""

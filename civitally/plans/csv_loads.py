@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from civitally.operators.joins import broadcast_if_small
 from civitally.plans.run_log import log_rows
-from civitally.sources.csv_chunks import land_csv_payloads, read_chunk_records
-from civitally.sources.csv_export import corrupt_records, read_export
-from civitally.sources.shards import DEFAULT_SHARDS, place_records, plan_shards, write_shards
+from civitally.sources.csv_chunks import land_csv_payloads, read_chunk_records, skipped_records
+from civitally.sources.csv_export import corrupt_records, read_export, read_export_records
+from civitally.sources.shards import DEFAULT_SHARDS, plan_shards, source_of, write_shards
 from civitally.storage import tables
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 CORRUPT_RECORDS = Table("ops", "corrupt_export_records")
 EXPORT_CHECK_REPORT = Table("ops", "export_check_report")
 CHUNK_LANDING_REPORT = Table("ops", "chunk_landing_report")
+EXPORT_LANDING_REPORT = Table("ops", "export_landing_report")
 
 
 def load_export(warehouse: Warehouse, folder: str) -> int:
@@ -50,7 +51,7 @@ def shard_export(
     are overwritten but never removed, so give each export a folder of its own.
     """
     plan = broadcast_if_small(plan_shards(records, shards))
-    written = write_shards(place_records(records, plan), folder, compress)
+    written = write_shards(records, plan, folder, compress)
     log.info("Wrote %d shards to %s", written, folder)
     report = plan.withColumn("shards", F.expr("bigint(size(first_ids))")).drop("first_ids")
     return log_rows(report, "%s: %d data records, shard size %d, %d shards")
@@ -93,3 +94,41 @@ def land_chunks(
     report = log_rows(warehouse.replace(CHUNK_LANDING_REPORT, report), "%s: %d rows landed")
     log.info("Landed %d rows in all", report.agg(F.sum("rows_landed")).first()[0])
     return report
+
+
+def split_and_land(
+    warehouse: Warehouse,
+    export_folder: str,
+    parts_folder: str,
+    run_date: dt.date | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Cut each export file into parts, and append the parts' records to the landing table.
+
+    A landed row's ``file_name`` is its part's path in ``parts_folder``, which should be new.
+    Returns per source file its data records and how many of them were landed and skipped. Giving
+    a ``load_id`` makes a second try replace the first.
+
+    Raises:
+        RuntimeError: if the landed and skipped records of a source do not add up.
+    """
+    spark = warehouse.spark
+    sources = shard_export(materialize(read_export_records(spark, export_folder)), parts_folder)
+    parts = materialize(read_chunk_records(spark, parts_folder, recursive=True))
+    payloads = land_csv_payloads(parts, run_date or dt.date.today())
+    landed = warehouse.append(tables.RAW_PAYLOADS, payloads, load_id, by_month=True)
+
+    source, none = source_of(F.col("file_name")), F.lit(0)
+    counts = ["data_records", "landed_records", "skipped_records"]
+    report = warehouse.replace(
+        EXPORT_LANDING_REPORT,
+        sources.select("file_name", "data_records", none, none)
+        .union(landed.select(source, none, F.lit(1), none))
+        .union(skipped_records(parts).select(source, none, none, "skipped_records"))
+        .toDF("source_file", *counts)
+        .groupBy("source_file")
+        .agg(*[F.sum(name).alias(name) for name in counts]),
+    )
+    if unbalanced := report.where("data_records <> landed_records + skipped_records").first():
+        raise RuntimeError(f"The records of an export file do not add up: {unbalanced}")
+    return log_rows(report, "%s: %d data records, %d landed, %d skipped")

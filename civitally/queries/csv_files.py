@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.json_values import json_field
@@ -24,17 +24,35 @@ from civitally.storage.warehouse import Warehouse
 CHUNK_RUN_DATE = dt.date(2025, 6, 1)
 
 
-def restore_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Write a table of records out as the gzipped CSV files it stands for; return their folder."""
-    folder = f"{scratch_folder(spark, table).location}/files"
-    write_records(read_table(spark, data_dir, table), folder)
+def restore_export(spark: SparkSession, data_dir: str) -> str:
+    """Write the export's records out as one gzipped CSV file per name; return their folder."""
+    name = F.url_encode("file_name")
+    name = F.when(name.endswith(".gz"), name).otherwise(F.concat(name, F.lit("~.gz")))
+    return _restore(read_table(spark, data_dir, "export_lines"), name, compress=True)
+
+
+def restore_chunks(spark: SparkSession, data_dir: str) -> str:
+    """Write the chunks' records out as one plain file per name; return their folder."""
+    name = F.regexp_replace(F.url_encode("file_name"), r"^\.*$", "$0~")
+    subfolder = F.when(F.col("file_name").contains("/"), "nested")
+    return _restore(read_table(spark, data_dir, "chunk_lines"), F.concat_ws("/", subfolder, name))
+
+
+def _restore(records: DataFrame, name: Column, compress: bool = False) -> str:
+    folder = f"{scratch_folder(records.sparkSession, 'restored').location}/files"
+    write_records(records.withColumn("file_name", name), folder, compress)
     return folder
 
 
+def _recorded_name(restored: Column) -> Column:
+    """A restored file's name as the table has it, which may be one that no file system takes."""
+    return F.url_decode(F.substring_index(restored, "~", 1))
+
+
 def historical_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a bulk load of the compressed export, without its corrupt records."""
     warehouse = Warehouse.scratch(spark)
-    csv_loads.load_export(warehouse, restore_files(spark, data_dir, "export_lines"))
+    csv_loads.load_export(warehouse, restore_export(spark, data_dir))
     return warehouse.read(tables.RAW_REQUESTS)
 
 
@@ -43,9 +61,7 @@ HISTORICAL_CSV_LOAD_SQL = f"WITH {EXPORT} FROM export_raw"
 
 def csv_positional_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 raw columns, picked by position from every sound record of the export."""
-    return csv_export.export_to_raw(
-        csv_export.data_records(read_table(spark, data_dir, "export_lines"))
-    )
+    return csv_export.read_export(spark, restore_export(spark, data_dir))
 
 
 CSV_POSITIONAL_LOAD_SQL = HISTORICAL_CSV_LOAD_SQL
@@ -53,9 +69,8 @@ CSV_POSITIONAL_LOAD_SQL = HISTORICAL_CSV_LOAD_SQL
 
 def csv_skip_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 52 text fields of every sound record of the export."""
-    return csv_export.skip_malformed(
-        csv_export.data_records(read_table(spark, data_dir, "export_lines"))
-    )
+    records = csv_export.read_export_records(spark, restore_export(spark, data_dir))
+    return csv_export.skip_malformed(records.where("line_id > 0"))
 
 
 CSV_SKIP_MALFORMED_SQL = f"""
@@ -120,14 +135,19 @@ SHARD_CSV_SQL = """
     FROM export_lines GROUP BY file_name"""
 
 
-def _chunk_summary(payloads: DataFrame) -> DataFrame:
-    payload = F.col("raw_payload")
+def _payload_text(payload: Column) -> Column:
     # Spark prints a map much faster than a Variant, and only surplus fields are not plain text.
     surplus = json_field(payload, f"$.{csv_chunks.SURPLUS_KEY}", "array<string>")
     as_text = F.when(surplus.isNull(), F.to_json(payload.cast("map<string,string>")))
+    return as_text.otherwise(F.to_json(payload))
+
+
+def _chunk_summary(payloads: DataFrame) -> DataFrame:
+    payload = F.col("raw_payload")
     return payloads.withColumns(
         {
-            "raw_payload": as_text.otherwise(F.to_json(payload)),
+            "file_name": _recorded_name(F.col("file_name")),
+            "raw_payload": _payload_text(payload),
             "unique_key_str": json_field(payload, "$['Unique Key']"),
             "status": json_field(payload, "$.Status"),
             "latitude_str": json_field(payload, "$.Latitude"),
@@ -137,20 +157,12 @@ def _chunk_summary(payloads: DataFrame) -> DataFrame:
 
 def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the chunk folder's CSV files, read by its own file's header."""
-    records = csv_chunks.read_chunk_records(spark, restore_files(spark, data_dir, "chunk_lines"))
+    records = csv_chunks.read_chunk_records(spark, restore_chunks(spark, data_dir))
     return _chunk_summary(csv_chunks.chunk_payloads(records))
 
 
-CSV_DIRECTORY_SCAN_SQL = f"""
-    WITH records AS (
-        FROM ({csv_records("chunk_lines")})
-        WHERE lower(file_name) LIKE '%.csv' AND file_name NOT LIKE '%/%' AND fields IS NOT NULL),
-    data AS (
-        SELECT file_name, r.fields, h.fields AS names,
-            row_number() OVER (PARTITION BY file_name ORDER BY r.line_id) AS row_number_in_file
-        FROM records r JOIN records h USING (file_name)
-        WHERE h.record_number = 0 AND r.record_number > 0),
-    cells AS (
+# The JSON object of each row of ``data``, which has its ``fields`` and its header's ``names``.
+_OBJECTS = """cells AS (
         SELECT file_name, row_number_in_file, i, names[i] AS name, to_json(fields[i]) AS value
         FROM (SELECT *, generate_subscripts(names, 1) AS i FROM data)
         UNION ALL
@@ -160,7 +172,18 @@ CSV_DIRECTORY_SCAN_SQL = f"""
         SELECT file_name, row_number_in_file, json_group_object(name, value) AS payload
         FROM (FROM cells
               QUALIFY i = max(i) OVER (PARTITION BY file_name, row_number_in_file, name))
-        GROUP BY file_name, row_number_in_file)
+        GROUP BY file_name, row_number_in_file)"""
+
+CSV_DIRECTORY_SCAN_SQL = f"""
+    WITH records AS (
+        FROM ({csv_records("chunk_lines")})
+        WHERE lower(file_name) LIKE '%.csv' AND file_name NOT LIKE '%/%' AND fields IS NOT NULL),
+    data AS (
+        SELECT file_name, r.fields, h.fields AS names,
+            row_number() OVER (PARTITION BY file_name ORDER BY r.line_id) AS row_number_in_file
+        FROM records r JOIN records h USING (file_name)
+        WHERE h.record_number = 0 AND r.record_number > 0),
+    {_OBJECTS}
     SELECT file_name, row_number_in_file, payload::VARCHAR AS raw_payload,
         payload ->> 'Unique Key' AS unique_key_str, payload ->> 'Status' AS status,
         payload ->> 'Latitude' AS latitude_str
@@ -172,7 +195,7 @@ def csv_chunk_landing(
 ) -> DataFrame:
     """The landing table after the chunk folder is landed, with three fields read back from it."""
     warehouse = Warehouse.scratch(spark)
-    csv_loads.land_chunks(warehouse, restore_files(spark, data_dir, "chunk_lines"), run_date)
+    csv_loads.land_chunks(warehouse, restore_chunks(spark, data_dir), run_date)
     return _chunk_summary(warehouse.read(tables.RAW_PAYLOADS))
 
 
@@ -182,8 +205,8 @@ CSV_CHUNK_LANDING_SQL = f"""
 
 def land_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk landing's report: the rows landed from each CSV file."""
-    folder = restore_files(spark, data_dir, "chunk_lines")
-    return csv_loads.land_chunks(Warehouse.scratch(spark), folder)
+    report = csv_loads.land_chunks(Warehouse.scratch(spark), restore_chunks(spark, data_dir))
+    return report.withColumn("file_name", _recorded_name(F.col("file_name")))
 
 
 LAND_CSV_PAYLOADS_SQL = f"""
@@ -191,3 +214,42 @@ LAND_CSV_PAYLOADS_SQL = f"""
     FROM (SELECT DISTINCT file_name FROM chunk_lines
           WHERE lower(file_name) LIKE '%.csv' AND file_name NOT LIKE '%/%')
     LEFT JOIN ({CSV_DIRECTORY_SCAN_SQL}) USING (file_name) GROUP BY file_name"""
+
+
+def export_to_landing(
+    spark: SparkSession, data_dir: str, run_date: dt.date = CHUNK_RUN_DATE
+) -> DataFrame:
+    """The landing table after each export file is cut into 40 parts and the parts are landed."""
+    warehouse, parts = Warehouse.scratch(spark), scratch_folder(spark, "parts").location
+    csv_loads.split_and_land(warehouse, restore_export(spark, data_dir), parts, run_date)
+    payload = F.col("raw_payload")
+    return warehouse.read(tables.RAW_PAYLOADS).select(
+        "load_date",
+        _recorded_name(shards.source_of(F.col("file_name"))).alias("source_file"),
+        F.substring_index("file_name", "/", -1).alias("file_name"),
+        "row_number_in_file",
+        _payload_text(payload).alias("raw_payload"),
+        json_field(payload, "$['Unique Key']").alias("unique_key_str"),
+        json_field(payload, "$['Outcome Note']").alias("outcome_note"),
+    )
+
+
+EXPORT_TO_LANDING_SQL = f"""
+    WITH records AS (
+        SELECT *, ceil((count(*) OVER (PARTITION BY file_name) - 1) / 40)::BIGINT AS size
+        FROM ({csv_records("export_lines")})),
+    parts AS (
+        SELECT [file_name, printf('part_%02d.csv', (r.record_number - 1) // r.size + 1)] AS part,
+            r.line_id, r.fields, h.fields AS names
+        FROM records r JOIN records h USING (file_name)
+        WHERE h.record_number = 0 AND r.record_number > 0
+            AND r.fields IS NOT NULL AND h.fields IS NOT NULL),
+    data AS (
+        SELECT part AS file_name, fields, names,
+            row_number() OVER (PARTITION BY part ORDER BY line_id) AS row_number_in_file
+        FROM parts),
+    {_OBJECTS}
+    SELECT DATE '{CHUNK_RUN_DATE}' AS load_date, file_name[1] AS source_file,
+        file_name[2] AS file_name, row_number_in_file, payload::VARCHAR AS raw_payload,
+        payload ->> 'Unique Key' AS unique_key_str, payload ->> 'Outcome Note' AS outcome_note
+    FROM objects"""

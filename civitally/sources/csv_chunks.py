@@ -16,9 +16,9 @@ from civitally.sources.record_files import read_records
 SURPLUS_KEY = "null"
 
 
-def read_chunk_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the ``.csv`` files directly in a folder. The folder must exist."""
-    return read_records(spark, folder, "*.csv")
+def read_chunk_records(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The records of a folder's ``.csv`` files, in any case. The folder must exist."""
+    return read_records(spark, folder, "*.csv", recursive)
 
 
 def _is_readable(record: Column) -> Column:
@@ -65,6 +65,13 @@ def chunk_payloads(records: DataFrame) -> DataFrame:
     )
 
 
+def skipped_records(records: DataFrame) -> DataFrame:
+    """Per file, the number of data records that ``chunk_payloads`` skips."""
+    skipped = "if(min_by(is_readable, line_id), count_if(NOT is_readable), count(*) - 1)"
+    checked = records.withColumn("is_readable", _is_readable(F.col("line_text")))
+    return checked.groupBy("file_name").agg(F.expr(skipped).alias("skipped_records"))
+
+
 def land_csv_payloads(records: DataFrame, load_date: dt.date) -> DataFrame:
     """Chunk records as rows of the landing table, stamped with the date of the run."""
     return chunk_payloads(records).select(F.lit(load_date).alias("load_date"), "*")

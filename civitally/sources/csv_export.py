@@ -73,7 +73,7 @@ def read_export(
     positions: Sequence[int] = RAW_POSITIONS,
     width: int = EXPORT_WIDTH,
 ) -> DataFrame:
-    """The export files in and below a folder as raw rows, in a single pass."""
+    """The export files in and below a folder as raw rows. Each is scanned once."""
     return export_to_raw(read_export_records(spark, folder).where("line_id > 0"), positions, width)
 
 

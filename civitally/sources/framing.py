@@ -1,73 +1,140 @@
-"""Where CSV records begin and end among the lines of a file. Runs inside the scan's tasks."""
+"""Where CSV records begin and end in a block of lines. Runs on Arrow arrays in the scan's tasks.
 
-from __future__ import annotations
+A record of several lines runs from one line with an odd number of quotes to the next, so only those
+lines and the ones between them are looked at. If they do not make a well-quoted record, each stands
+alone, so that a cut record costs only itself.
+"""
 
-import re
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from __future__ import annotations
 
-from civitally.functions.csv_records import FIELD, QUOTED_TEXT
+import enum
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-# A line can open a record's quote, close it and end the record, or lie between two such lines.
-_OPENS = re.compile(rf'(?:{FIELD},)*+"{QUOTED_TEXT}')
-_CLOSES = re.compile(rf'{QUOTED_TEXT}"(?:,{FIELD})*+\r?')
-_CONTINUES = re.compile(rf'{QUOTED_TEXT}(?:",{_OPENS.pattern})?')
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# A quote that stays open longer than this is a stray one: no such record would fit in a row.
-_LONGEST_RECORD = 256 << 20
+from civitally.functions.csv_records import CLOSING_LINE, INNER_LINE, OPENING_LINE
 
+# Lines are held back no further than this, as no longer record would fit in a row.
+LONGEST_RECORD_BYTES = 1 << 30
 
-def frame_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join lines into records, without the carriage return that may end each."""
-    return ("\n".join(record).removesuffix("\r") for record in lines_by_record(lines))
 
+class Role(enum.IntEnum):
+    """What some lines of a block are, if the block's ends may cut through records."""
 
-def lines_by_record(lines: Iterable[str]) -> Iterator[list[str]]:
-    """Group lines by the record that they belong to.
+    RECORD = 0
+    # A line of the record that began before the block.
+    HEAD = 1
+    # A line from a quote on that is still open where the block ends.
+    TAIL = 2
 
-    A line that ends inside quotes takes the following lines up to the closing quote. If they do
-    not make a well-quoted record, the line stands alone and the others are read afresh, so that
-    a cut record costs only itself.
-    """
-    source, unread = iter(lines), deque()
 
-    def next_line() -> str | None:
-        return unread.popleft() if unread else next(source, None)
+class Framed(NamedTuple):
+    """Records, and the number of the line at which each starts."""
 
-    def rest_of_record() -> list[str]:
-        held, size = [], 0
-        while size < _LONGEST_RECORD and (line := next_line()) is not None:
-            held.append(line)
-            size += len(line) + 1
-            if _CLOSES.fullmatch(line):
-                return held
-            if not _CONTINUES.fullmatch(line):
-                break
-        unread.extendleft(reversed(held))
-        return []
+    starts: np.ndarray
+    texts: pa.Array
 
-    for line in iter(next_line, None):
-        opens = line.count('"') % 2 and _OPENS.fullmatch(line)
-        yield [line, *rest_of_record()] if opens else [line]
 
+def frame_file(blocks: Iterable[pa.Array]) -> Iterator[Framed]:
+    """The records of a whole file that comes as consecutive blocks of lines.
 
-def whole_records(lines: Sequence[str], cut_before: bool, cut_after: bool) -> range:
-    """The lines of a piece of a file that form whole records, whatever lies beyond its cut ends.
-
-    A record of several lines runs from one line with an odd number of quotes to the next. It is
-    taken to be shorter than the piece, so a piece without such lines lies in no record.
+    Raises:
+        ValueError: if a well-quoted record is too long for a row.
+    """
+    held: list[Framed] = []
+    held_bytes = first = 0
+    for lines in blocks:
+        odd, start = _odd_lines(lines), 0
+        head = _head_length(lines, odd) if held_bytes else 0
+        if head and not len(odd):
+            tail = 0
+        else:
+            if head:
+                if held_bytes > LONGEST_RECORD_BYTES:
+                    raise ValueError(f"The CSV record that ends at line {first + head} is too long")
+                whole = pa.concat_arrays([*(part.texts for part in held), lines[:head]])
+                held, start = [Framed(held[0].starts[:1], _joined(whole, [0, len(whole)]))], head
+            yield from held
+            bounds = _record_bounds(lines, odd, start)
+            yield Framed(first + bounds[:-1], _joined(lines, bounds))
+            held, held_bytes, tail = [], 0, bounds[-1]
+        if tail < len(lines):
+            held.append(Framed(first + np.arange(tail, len(lines)), lines[tail:]))
+            held_bytes += lines[tail:].nbytes
+        if held_bytes > LONGEST_RECORD_BYTES:
+            yield from held
+            held = []
+        first += len(lines)
+    yield from held
+
+
+def frame_block(lines: pa.Array) -> tuple[Framed, pa.Array, pa.Array]:
+    """A block framed both ways: as if it began between two records, and as if inside one.
+
+    Returns the runs of lines that either way makes, with their ``Role`` in the first and in the
+    second, or null. Nearly all runs are the same both ways.
     """
-    odd = [index for index, line in enumerate(lines) if line.count('"') % 2]
-    if not odd:
-        return range(len(lines))
-
-    def is_between_records(gap: tuple[int, int]) -> bool:
-        before, after = gap
-        may_open = cut_before if before < 0 else _OPENS.fullmatch(lines[before])
-        may_close = cut_after if after == len(lines) else _CLOSES.fullmatch(lines[after])
-        return not (may_open and may_close)
-
-    gaps = list(zip([-1, *odd], [*odd, len(lines)]))
-    first = next(filter(is_between_records, gaps), None)
-    last = next(filter(is_between_records, reversed(gaps)), None)
-    return range(first[0] + 1, last[1]) if first else range(0)
+    odd, count = _odd_lines(lines), len(lines)
+    head = _head_length(lines, odd)
+    readings = []
+    for start in dict.fromkeys([0, head]):
+        bounds = _record_bounds(lines, odd, start)
+        sizes = [start, len(bounds) - 1, count - bounds[-1]]
+        roles = np.repeat(np.int8([Role.HEAD, Role.RECORD, Role.TAIL]), sizes)
+        bounds = np.concatenate([np.arange(start), bounds, np.arange(bounds[-1], count) + 1])
+        readings.append((bounds[:-1] * (count + 1) + bounds[1:], _joined(lines, bounds), roles))
+
+    runs, first = np.unique(np.concatenate([own for own, _, _ in readings]), return_index=True)
+    texts = pa.concat_arrays([own for _, own, _ in readings]).take(first)
+    found = [pa.array(roles).take(pc.index_in(runs, pa.array(own))) for own, _, roles in readings]
+    inside = found[1] if head else pa.nulls(len(runs), pa.int8())
+    return Framed(runs // (count + 1), texts), found[0], inside
+
+
+def _odd_lines(lines: pa.Array) -> np.ndarray:
+    _, offsets, data = lines.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(lines) + 1, 4 * lines.offset)
+    quotes = np.flatnonzero(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] == ord('"'))
+    return np.flatnonzero(np.diff(np.searchsorted(quotes, bounds - bounds[0])) % 2)
+
+
+def _match(lines: pa.Array, pattern: str) -> np.ndarray:
+    # Arrow's patterns never backtrack, and have no syntax to forbid it.
+    plain = pattern.replace("*+", "*").replace("++", "+").replace("(?>", "(?:")
+    return pc.match_substring_regex(lines, rf"\A(?:{plain})\z").to_numpy(zero_copy_only=False)
+
+
+def _head_length(lines: pa.Array, odd: np.ndarray) -> int:
+    """How many lines would go on with a record that is open before the block; 0 if they cannot."""
+    if len(odd) and not _match(lines.take(odd[:1]), CLOSING_LINE)[0]:
+        return 0
+    end = int(odd[0]) if len(odd) else len(lines)
+    # The first few lines nearly always tell.
+    goes_on = all(_match(lines[:count], INNER_LINE).all() for count in (min(end, 64), end))
+    return min(end + 1, len(lines)) if goes_on else 0
+
+
+def _record_bounds(lines: pa.Array, odd: np.ndarray, start: int) -> np.ndarray:
+    """The lines from ``start`` on at which records begin, and the one after the last record."""
+    count, odd = len(lines), odd[odd >= start]
+    if not len(odd):
+        return np.arange(start, count + 1)
+    # Gap ``i`` runs from odd line ``i`` to the next, or to the block's end.
+    is_quoted = _match(lines.take(odd), OPENING_LINE)
+    is_quoted[:-1] &= _match(lines.take(odd[1:]), CLOSING_LINE)
+    gap_before = np.searchsorted(odd, np.arange(count + 1)) - 1
+    is_inner = np.append(is_quoted, False)[gap_before[:-1]]
+    is_inner[odd] = False
+    inner = np.flatnonzero(is_inner)
+    is_quoted[gap_before[inner[~_match(lines.take(inner), INNER_LINE)]]] = False
+    # A line that closes a record cannot open one, so of adjacent gaps every other one counts.
+    gaps = np.arange(len(odd))
+    is_quoted &= (gaps - np.maximum.accumulate(np.where(is_quoted, -1, gaps))) % 2 == 1
+    return start + np.flatnonzero(~np.append(is_quoted, False)[gap_before[start:]])
+
+
+def _joined(lines: pa.Array, bounds: np.ndarray | list[int]) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n")

@@ -2,72 +2,42 @@
 
 Loading, quarantining and sharding all need each record's exact text. Spark's CSV source does not
 give that: it drops empty records, cannot split a file whose fields hold line breaks, and lets one
-stray quote swallow the good records after it. So files are read with the text source, and the
-lines of a record are joined again in the same task. All checking and parsing follows in Spark.
+stray quote swallow the good records after it. So files are scanned once with the text source, and
+the lines of a record are joined again in the same task. All checking and parsing follows in Spark.
 
-A *file* is a plain or gzipped file, or a folder ``file_name=<name>`` whose parts follow one
-another, which is how ``write_records`` shares a large file among tasks. As everywhere in Spark,
-names that start with a dot or an underscore are hidden.
+A task that starts in the middle of a large plain file cannot know whether it starts inside quotes.
+It frames its blocks of lines both ways. One summary row per block then carries the quote state
+through the file, and only the lines of records that cross blocks are shuffled.
 """
 
 from __future__ import annotations
 
-import enum
-import fnmatch
 import itertools
-import operator
-import re
-from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from typing import NamedTuple
-from urllib.parse import unquote, unquote_plus
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from civitally import schemas
-from civitally.functions.csv_records import blurs_boundaries
-from civitally.sources.framing import frame_records, lines_by_record, whole_records
-from civitally.storage import folders
+from civitally.functions.csv_records import (
+    CLOSING_LINE,
+    blurs_boundaries,
+    has_unpaired_quote,
+    is_well_quoted,
+)
+from civitally.operators.joins import broadcast_if_small
+from civitally.sources.framing import Framed, Role, frame_block, frame_file
+from civitally.sources.text_files import Block, TextFiles, write_files
+from civitally.storage.scratch import materialize
 
-_PART_OF_FILE = re.compile(r"file_name=([^/]+)/part-[^/]+")
-_BATCH_ROWS = 2000
 _GZIP_BYTES_PER_TASK = 32 << 20
 
-# A line's id grows with its byte position, so a part needs as many ids as it can have bytes.
-_IDS_PER_PART = 1 << 40
-
-_PLACE = [("line_id", pa.int64()), ("file_name", pa.string())]
-_RECORD = pa.schema([*_PLACE, ("line_text", pa.string())])
-_VERDICT = pa.schema([*_PLACE, ("role", pa.int8()), ("further_lines", pa.string())])
-
-
-class _Role(enum.IntEnum):
-    """What a line is within one task's share of a file."""
-
-    # It lies so near a cut that only the lines beyond can tell.
-    LOOSE = 0
-    # It starts the first whole record, and so parts the loose lines of the two ends.
-    FIRST_START = 1
-    START = 2
-    CONTINUATION = 3
-
-
-class _Part(NamedTuple):
-    """A physical file, the file that it belongs to, and the id of its first line there."""
-
-    location: str
-    size: int
-    file_name: str
-    first_id: int
-
-
-def read_lines(spark: SparkSession, locations: list[str]) -> DataFrame:
-    """The lines of some files and of all files below some folders. Only a line feed ends a line."""
-    paths = [_literal(location) for location in locations]
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+# A block whose head or tail is part of a record that begins in the block with the given id.
+_CROSSING = pa.schema(
+    {"file_name": pa.string(), "block": pa.int64(), "head_of": pa.int64(), "tail_of": pa.int64()}
+)
 
 
 def read_records(
@@ -76,159 +46,132 @@ def read_records(
     """One row per record of the folder's UTF-8 files whose name matches ``pattern`` in any case.
 
     ``file_name`` is relative to the folder. ``line_id`` is 0 for the header and rises from there.
-    Large plain files are read by many tasks, and only the few lines at the cuts are shuffled. A
-    gzipped file can only be streamed by one task; the records of large ones are then dealt out.
+    The records are the same however Spark splits the files. A gzipped file can only be streamed by
+    one task; the records of large ones are then dealt out.
 
     Raises:
         FileNotFoundError: if the folder does not exist.
     """
-    parts = {
-        path: part
-        for path, part in _list_parts(spark, folder).items()
-        if (recursive or "/" not in part.file_name)
-        and fnmatch.fnmatchcase(part.file_name.rpartition("/")[2].lower(), pattern.lower())
-    }
-    if not parts:
+    files = TextFiles(spark, folder, pattern, recursive)
+    measures = ["sum(size)", "max(if(is_gzipped, size, 0))", "max(if(is_gzipped, 0, size))"]
+    total, largest_gzipped, largest_plain = files.sizes().selectExpr(*measures).first()
+    if total is None:
         return spark.createDataFrame([], schemas.FILE_RECORDS).limit(0)
-
-    lines = _read_roles(spark, parts)
-    role, text = F.col("role"), F.concat_ws("\n", "line", "further_lines")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    starts = lines.where(role.isin(_Role.FIRST_START.value, _Role.START.value))
-    records = starts.select("line_id", "file_name", text.alias("line_text"))
-    if not all(path.endswith(".gz") for path in parts):
-        at_cuts = (
-            lines.where(role.isin(_Role.LOOSE.value, _Role.FIRST_START.value))
-            .select("line_id", "file_name", F.when(role == _Role.LOOSE.value, F.col("line")))
-            .repartition("file_name")
-            .sortWithinPartitions("file_name", "line_id")
-        )
-        records = records.union(at_cuts.mapInArrow(_frame_cuts, schemas.FILE_RECORDS))
-    return _balanced(records, parts.values())
-
-
-def write_records(records: DataFrame, folder: str) -> None:
-    """Write a record table to a new folder as gzipped files, each in as many parts as it needs.
-
-    A corrupt record that would run into its neighbours is written as an empty one, which is just
-    as unusable and keeps its place.
-    """
-    record = F.col("line_text")
-    (
-        records.withColumn("file_name", F.url_encode("file_name"))
-        .repartitionByRange("file_name", "line_id")
-        .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", F.when(blurs_boundaries(record), "").otherwise(record).alias("line"))
-        .write.partitionBy("file_name")
-        .text(folder, compression="gzip")
-    )
-
-
-def _literal(location: str) -> str:
-    """A location in which Spark's readers see no wildcards."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
-
-
-def _path_of(location: str) -> str:
-    """A location without its scheme and host, which Spark does not always write alike."""
-    return re.sub(r"\A[^/]*:(//[^/]*)?", "", location)
-
-
-def _list_parts(spark: SparkSession, folder: str) -> dict[str, _Part]:
-    """The physical files in and below a folder, by path."""
-    if not folders.exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}")
-    root = _path_of(folders.qualified(spark, folder))
-    files = spark.read.load(_literal(folder), "binaryFile", recursiveFileLookup=True)
-    # Part numbers can outgrow their five digits, so shorter names come first.
-    listed = sorted(files.select(F.length("path"), "path", "length").collect())
-    parts, earlier_parts = {}, Counter()
-    for _, location, size in listed:
-        name = _path_of(location).removeprefix(f"{root}/")
-        if match := _PART_OF_FILE.fullmatch(name):
-            name = unquote_plus(unquote(match[1]))
-        parts[_path_of(location)] = _Part(location, size, name, earlier_parts[name] * _IDS_PER_PART)
-        earlier_parts[name] += 1
-    return parts
-
-
-def _balanced(records: DataFrame, parts: Collection[_Part]) -> DataFrame:
-    """The records dealt out evenly, if one gzipped file is well over a core's fair share."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    total = sum(part.size for part in parts)
-    largest = max((part.size for part in parts if part.location.endswith(".gz")), default=0)
-    if largest <= max(_GZIP_BYTES_PER_TASK, 1.5 * total / cores):
+    if largest_plain <= _least_split_bytes(spark, total):
+        records = files.map_blocks(_frame_files, schemas.FILE_RECORDS)
+    else:
+        records = _stitched(files)
+
+    text, cores = F.col("line_text"), spark.sparkContext.defaultParallelism
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = records.withColumn("line_text", without_return)
+    if largest_gzipped <= max(_GZIP_BYTES_PER_TASK, 1.5 * total / cores):
         return records
     return records.repartition(max(cores, total // _GZIP_BYTES_PER_TASK), "file_name", "line_id")
 
 
-def _read_roles(spark: SparkSession, parts: Mapping[str, _Part]) -> DataFrame:
-    """Every ``line`` with its place and ``role``, and the ``further_lines`` of a record it starts.
-
-    Python sends back only these verdicts. Echoing the text would double the traffic, and filling
-    a worker's socket in both directions at once can stall it.
-    """
-
-    def verdicts(lines: Iterator[tuple]) -> Iterator[tuple]:
-        for (uri, start, cut_after), rows in itertools.groupby(lines, operator.itemgetter(0, 1, 2)):
-            part = parts[_path_of(unquote(uri))]
-            roles = _roles(map(operator.itemgetter(3), rows), start > 0, cut_after)
-            for line_id, verdict in enumerate(roles, part.first_id + start + (start > 0)):
-                yield line_id, part.file_name, *verdict
-
-    @F.arrow_udf(from_arrow_schema(_VERDICT))
-    def verdict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in _batches(verdicts(_rows(batches)), _VERDICT):
-            yield batch.to_struct_array()
-
-    start = F.col("_metadata.file_block_start")
-    cut_after = start + F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
-    line = F.make_valid_utf8("value")
-    # A verdict depends on the neighbouring lines, so Catalyst must not repeat or move the call.
-    found = verdict.asNondeterministic()("_metadata.file_path", start, cut_after, line)
-    return (
-        read_lines(spark, [part.location for part in parts.values()])
-        .select(line.alias("line"), found.alias("verdict"))
-        .select("line", "verdict.*")
-    )
-
-
-def _roles(
-    lines: Iterable[str], cut_before: bool, cut_after: bool
-) -> Iterator[tuple[_Role, str | None]]:
-    """For each line of one task's share of a file, its role and the rest of a record it starts."""
-    loose_before = loose_after = 0
-    if cut_before or cut_after:
-        lines = list(lines)
-        whole = whole_records(lines, cut_before, cut_after)
-        loose_before, loose_after = whole.start, len(lines) - whole.stop
-        lines = lines[whole.start : whole.stop]
-    yield from [(_Role.LOOSE, None)] * loose_before
-    for number, (_, *further) in enumerate(lines_by_record(lines)):
-        yield _Role.START if number else _Role.FIRST_START, "\n".join(further) if further else None
-        yield from [(_Role.CONTINUATION, None)] * len(further)
-    yield from [(_Role.LOOSE, None)] * loose_after
-
+def read_lines(files: TextFiles) -> DataFrame:
+    """The files' lines, unchanged, in the columns of a record table."""
 
-def _frame_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records that the loose lines on both sides of each cut make; a null parts two cuts."""
+    def number(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for name, first_id, lines in blocks:
+            yield pa.record_batch(_columns(name, first_id, Framed(np.arange(len(lines)), lines)))
 
-    def records(lines: Iterator[tuple]) -> Iterator[tuple]:
-        for (name, is_gap), rows in itertools.groupby(lines, lambda row: (row[1], row[2] is None)):
-            if not is_gap:
-                first_id, _, first_line = next(rows)
-                texts = itertools.chain([first_line], map(operator.itemgetter(2), rows))
-                for line_id, record in enumerate(frame_records(texts), first_id):
-                    yield line_id, name, record
+    return files.map_blocks(number, schemas.FILE_RECORDS)
 
-    return _batches(records(_rows(batch.columns for batch in batches)), _RECORD)
 
+def write_records(records: DataFrame, folder: str, compress: bool = False) -> None:
+    """Write a record table as one ordinary file per ``file_name``, gzipped on request.
 
-def _rows(batches: Iterable[Iterable[pa.Array]]) -> Iterator[tuple]:
-    for columns in batches:
-        yield from zip(*[column.to_numpy(zero_copy_only=False).tolist() for column in columns])
-
-
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in itertools.batched(rows, _BATCH_ROWS):
-        yield pa.record_batch(list(zip(*batch)), schema=schema)
+    Corrupt records are written as they are, unless no reader could tell them from their neighbours.
+    Those are written as empty records, which are just as unusable and keep their place.
+    """
+    record = F.col("line_text")
+    closes = F.substring_index(record, "\n", 1).rlike(rf"\A{CLOSING_LINE}\z")
+    # A stray opening quote is harmless unless the first line of a sound record could close it.
+    closable = records.where(record.contains("\n") & closes & is_well_quoted(record))
+    is_ambiguous = record.rlike("[\r\n]") | closes | (closable.groupBy().count().scalar() > 0)
+    text = F.when(blurs_boundaries(record) & is_ambiguous, "").otherwise(record)
+    lines = records.select(F.col("file_name").alias("path"), "line_id", text.alias("line_text"))
+    write_files(lines.repartition("path"), folder, compress)
+
+
+def _least_split_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """The size up to which Spark leaves a file whole, in a scan of so many bytes."""
+    settings = spark._jsparkSession.sessionState().conf()
+    tasks = spark.sparkContext.defaultParallelism
+    for name in ("spark.sql.leafNodeDefaultParallelism", "spark.sql.files.minPartitionNum"):
+        tasks = int(spark.conf.get(name, None) or tasks)
+    fair_share = max(settings.filesOpenCostInBytes(), total_bytes // tasks)
+    return min(settings.filesMaxPartitionBytes(), fair_share)
+
+
+def _columns(file_name: str, first_id: int, framed: Framed) -> dict:
+    names = pa.repeat(file_name, len(framed.texts))
+    return {"line_id": first_id + framed.starts, "file_name": names, "line_text": framed.texts}
+
+
+def _frame_files(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    for name, own in itertools.groupby(blocks, lambda block: block.file_name):
+        if (first := next(own)).first_id:
+            raise RuntimeError(f"{name} was split, as the split size changed after it was listed")
+        for framed in frame_file(block.lines for block in itertools.chain([first], own)):
+            if len(framed.texts):
+                yield pa.record_batch(_columns(name, 0, framed))
+
+
+def _frame_blocks(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    for name, first_id, lines in blocks:
+        framed, outside, inside = frame_block(lines)
+        roles = {"block": pa.repeat(first_id, len(inside)), "outside": outside, "inside": inside}
+        yield pa.record_batch(_columns(name, first_id, framed) | roles)
+
+
+def _stitched(files: TextFiles) -> DataFrame:
+    """The records of files that several tasks share."""
+    schema = f"{schemas.FILE_RECORDS}, block bigint, outside tinyint, inside tinyint"
+    runs = materialize(files.map_blocks(_frame_blocks, schema))
+    is_head = F.col("inside") == Role.HEAD.value
+    crossings = (
+        runs.groupBy("file_name", "block")
+        .agg(
+            F.bool_or(is_head).alias("goes_on"),
+            F.bool_or(F.when(is_head, has_unpaired_quote(F.col("line_text")))).alias("closes"),
+            F.bool_or(F.col("outside") == Role.TAIL.value).alias("opens"),
+            F.bool_or(F.col("inside") == Role.TAIL.value).alias("reopens"),
+        )
+        .groupBy("file_name")
+        .applyInArrow(_crossings, "file_name string, block bigint, head_of bigint, tail_of bigint")
+    )
+    part_of = f"CASE role WHEN {Role.HEAD:d} THEN head_of WHEN {Role.TAIL:d} THEN tail_of END"
+    placed = (
+        runs.join(broadcast_if_small(crossings), ["file_name", "block"], "left")
+        .withColumn("role", F.expr("if(head_of IS NULL, outside, inside)"))
+        .where("role IS NOT NULL")
+        .withColumn("part_of", F.expr(part_of))
+    )
+    lines = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    crossing = (
+        placed.where("part_of IS NOT NULL")
+        .groupBy("file_name", "part_of")
+        .agg(F.min("line_id").alias("line_id"), F.array_join(lines, "\n").alias("line_text"))
+    )
+    columns = schemas.column_names(schemas.FILE_RECORDS)
+    return placed.where("part_of IS NULL").select(columns).union(crossing.select(columns))
+
+
+def _crossings(summaries: pa.Table) -> pa.Table:
+    """Follow the quote state through the summaries of one file's blocks."""
+    found, spanned = {}, []
+    for block in summaries.sort_by("block").to_pylist():
+        goes_on = bool(spanned and block["goes_on"])
+        if goes_on:
+            spanned.append(block)
+            if not block["closes"]:
+                continue
+            spanned[0]["tail_of"] = spanned[0]["block"]
+            for later in spanned[1:]:
+                later["head_of"] = spanned[0]["block"]
+            found |= {member["block"]: member for member in spanned}
+        spanned = [block] if block["reopens" if goes_on else "opens"] else []
+    return pa.Table.from_pylist(list(found.values()), _CROSSING)

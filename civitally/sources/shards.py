@@ -2,28 +2,31 @@
 
 A folder of shards holds ``source=<file>/part_01.csv`` and onward. Every record is written as it
 is, corrupt or not. Since the end of a record with stray quotes cannot be told from the text, the
-hidden table ``_irregular_lines`` notes where those lie.
+hidden table ``_irregular_lines`` notes where the records of such shards lie.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.functions.csv_records import blurs_boundaries, has_unpaired_quote
+from civitally.functions.csv_records import blurs_boundaries
 from civitally.functions.text import shard_file_name
 from civitally.operators.joins import broadcast_if_small
-from civitally.operators.ordered import number_rows
-from civitally.sources.record_files import read_lines
-from civitally.storage import folders
+from civitally.operators.ordered import number_rows, running_total
+from civitally.sources.csv_export import row_number_in_file
+from civitally.sources.record_files import read_lines, read_records
+from civitally.sources.text_files import TextFiles, write_files
+from civitally.storage.scratch import materialize, small_frame
 
 DEFAULT_SHARDS = 40
 
 _IRREGULAR_LINES = "_irregular_lines"
-_IRREGULAR_SCHEMA = "shard string, line_number bigint, opens_or_closes boolean"
-_SHARD_PATH = r"source=[^/]*/part_\d+\.csv"
+_IRREGULAR_SCHEMA = "file_name string, line_number bigint, record_id bigint"
+_SHARD_NAMES = "part_*.csv*"
+
+# Shards with fewer records than this are not worth a task each.
+_RECORDS_PER_WRITER = 100_000
 
 
 def plan_shards(records: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -44,98 +47,78 @@ def plan_shards(records: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
     )
 
 
-def place_records(records: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each record with the path of its ``shard``. A header goes to all shards of its file."""
-    numbers = "if(number = 0, sequence(1, size(first_ids)), array(number))"
-    source = F.concat(F.lit("source="), F.url_encode("file_name"))
-    return (
-        records.join(plan.where("size(first_ids) > 0"), "file_name")
-        .withColumn("number", F.expr("size(filter(first_ids, first -> first <= line_id))"))
-        .withColumn("number", F.explode(F.expr(numbers)))
-        .select(
-            F.concat_ws("/", source, shard_file_name(F.col("number"))).alias("shard"),
-            "line_id",
-            "line_text",
-        )
-    )
-
-
-def write_shards(placed: DataFrame, folder: str, compress: bool = False) -> int:
-    """Write placed records as one file per shard, and return the number of files.
+def write_shards(records: DataFrame, plan: DataFrame, folder: str, compress: bool = False) -> int:
+    """Write records as one file per shard of their ``plan``, and return the number of files.
 
     Files get their names only once all are whole. Shards of the same name are replaced.
     """
-
-    def final_location(partition: str) -> str:
-        return f"{folder}/{unquote(partition.removeprefix('shard='))}{'.gz' if compress else ''}"
-
-    spark = placed.sparkSession
-    staging = folders.OwnFolder(spark, folder, ".writing")
-    (
-        placed.repartition(spark.sparkContext.defaultParallelism, "shard")
-        .sortWithinPartitions("shard", "line_id")
-        .select("shard", "line_text")
-        .write.partitionBy("shard")
-        .option("maxRecordsPerFile", 0)
-        .text(f"{staging.location}/shards", compression="gzip" if compress else "none")
-    )
+    spark = records.sparkSession
+    shards, total = plan.selectExpr("sum(size(first_ids))", "sum(data_records)").first()
+    worthwhile = max(spark.sparkContext.defaultParallelism, (total or 0) // _RECORDS_PER_WRITER)
+    placed = _place_records(records, plan, ".gz" if compress else "")
     _irregular_lines(placed).write.parquet(f"{folder}/{_IRREGULAR_LINES}", mode="overwrite")
-    written = folders.move_out(spark, f"{staging.location}/shards", final_location)
-    staging.remove()
-    return written
+    # A file's shards have consecutive writers, so they are spread evenly.
+    writer = F.pmod(F.hash("file_name"), F.lit(1 << 30)) + F.col("number")
+    by_writer = placed.repartitionById(min(shards or 1, worthwhile), writer)
+    return write_files(by_writer, folder, compress)
+
+
+def source_of(shard_path: Column) -> Column:
+    """The name of the file that a shard was cut from, by its path in the folder of shards."""
+    return F.url_decode(F.regexp_extract(shard_path, "^source=(.*)/", 1))
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The data records that a folder of shards holds, each with its source and place."""
-    irregular = spark.read.schema(_IRREGULAR_SCHEMA).parquet(f"{folder}/{_IRREGULAR_LINES}")
-    encoded = F.regexp_substr("_metadata.file_path", F.lit(_SHARD_PATH))
-    shard = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    as_read = Window.partitionBy("shard").orderBy("file_block_start", "scan_id")
-    earlier_lines = as_read.rowsBetween(Window.unboundedPreceding, -1)
-    # In regular records, only the first and last of several lines have an unpaired quote.
-    opens_or_closes = F.coalesce("opens_or_closes", has_unpaired_quote(F.col("value")))
+    records = read_records(spark, folder, _SHARD_NAMES, recursive=True)
+    noted = spark.read.schema(_IRREGULAR_SCHEMA).parquet(f"{folder}/{_IRREGULAR_LINES}")
+    if not noted.isEmpty():
+        irregular = broadcast_if_small(noted.select("file_name").distinct())
+        lines = read_lines(TextFiles(spark, folder, _SHARD_NAMES, recursive=True))
+        rebuilt = _as_noted(materialize(lines.join(irregular, "file_name", "left_semi")), noted)
+        records = records.join(irregular, "file_name", "left_anti").unionByName(rebuilt)
+    return row_number_in_file(materialize(records)).select(
+        source_of(F.col("file_name")).alias("file_name"),
+        F.substring_index("file_name", "/", -1).alias("shard_name"),
+        F.col("row_number_in_file").alias("row_in_shard"),
+        "line_text",
+    )
+
+
+def _place_records(records: DataFrame, plan: DataFrame, suffix: str) -> DataFrame:
+    """Each record with its shard's ``number`` and ``path``. A header goes to all of its file's."""
+    numbers = "if(number = 0, sequence(1, size(first_ids)), array(number))"
+    source, name = F.url_encode("file_name"), shard_file_name(F.col("number"))
     return (
-        read_lines(spark, [folder])
-        .select(
-            shard.alias("shard"),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("scan_id"),
-            "value",
-        )
-        .where("shard IS NOT NULL")
-        .withColumn("line_number", F.count("*").over(as_read))
-        .join(irregular, ["shard", "line_number"], "left")
-        .withColumn("starts_record", F.count_if(opens_or_closes).over(earlier_lines) % 2 == 0)
-        .withColumn("row_in_shard", F.count_if("starts_record").over(as_read) - 1)
-        .where("row_in_shard > 0")
-        .groupBy("shard", "row_in_shard")
-        .agg(F.expr("sort_array(collect_list((line_number, value))) AS lines"))
-        .selectExpr(
-            "url_decode(regexp_extract(shard, '^source=(.*)/')) AS file_name",
-            "substring_index(shard, '/', -1) AS shard_name",
-            "row_in_shard",
-            r"array_join(lines.value, '\n') AS line_text",
-        )
+        records.join(plan.where("size(first_ids) > 0"), "file_name")
+        .withColumn("number", F.expr("size(filter(first_ids, first -> first <= line_id))"))
+        .withColumn("number", F.explode(F.expr(numbers)))
+        .withColumn("path", F.concat(F.lit("source="), source, F.lit("/"), name, F.lit(suffix)))
+        .select("file_name", "number", "path", "line_id", "line_text")
     )
 
 
 def _irregular_lines(placed: DataFrame) -> DataFrame:
-    """Each line of a record with stray quotes, and whether it opens or closes a longer record."""
-    is_irregular = blurs_boundaries(F.col("line_text"))
-    concerned = broadcast_if_small(placed.where(is_irregular).select("shard").distinct())
+    """For each line of the shards that hold stray quotes, the record that it belongs to."""
+    irregular = placed.where(blurs_boundaries(F.col("line_text"))).select("path")
+    if irregular.isEmpty():
+        return small_frame(placed.sparkSession, [], _IRREGULAR_SCHEMA)
+    records = placed.join(broadcast_if_small(irregular.distinct()), "path", "left_semi").selectExpr(
+        "path", "line_id", r"regexp_count(line_text, '\n') + 1 AS lines"
+    )
+    return running_total(records, ["path"], "line_id", F.col("lines")).selectExpr(
+        "path AS file_name",
+        "explode(sequence(running_total - lines + 1, running_total)) AS line_number",
+        "line_id AS record_id",
+    )
+
+
+def _as_noted(lines: DataFrame, noted: DataFrame) -> DataFrame:
+    """Lines joined into the records that ``_irregular_lines`` says they were written as."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_number", "line_text")))
     return (
-        placed.join(concerned, "shard", "left_semi")
-        .select(
-            "shard",
-            "line_id",
-            is_irregular.alias("is_irregular"),
-            F.expr(r"regexp_count(line_text, '\n') + 1 AS lines"),
-        )
-        .withColumn("last", F.expr("sum(lines) OVER (PARTITION BY shard ORDER BY line_id)"))
-        .where("is_irregular")
-        .withColumn("first", F.expr("last - lines + 1"))
-        .withColumn("line_number", F.expr("explode(sequence(first, last))"))
-        .selectExpr(
-            "shard", "line_number", "lines > 1 AND line_number IN (first, last) AS opens_or_closes"
-        )
+        number_rows(lines, ["file_name"], "line_id", "line_number")
+        .join(noted, ["file_name", "line_number"])
+        .groupBy("file_name", F.col("record_id").alias("line_id"))
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -46,27 +47,61 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return location
 
 
-def move_out(spark: SparkSession, parent: str, target_of: Callable[[str], str]) -> int:
-    """Move the one file in each subfolder of ``parent`` to ``target_of`` the subfolder's name.
+def literal(location: str) -> str:
+    """A location in which Hadoop and Spark see no wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
 
-    A file that already has that name is replaced. Returns the number of files moved. The moves
-    run side by side, since an object store copies a file to rename it.
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files below a folder that match a pattern and are not empty, relative to it."""
+    file_system, path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    files = [entry for entry in file_system.globStatus(path) if entry.isFile() and entry.getLen()]
+    depth = pattern.count("/") + 1
+    return ["/".join(file.getPath().toString().split("/")[-depth:]) for file in files]
+
+
+def hidden_files(spark: SparkSession, folder: str, recursive: bool) -> list[str]:
+    """The files whose own names hide them from Spark, but for checksums and empty markers."""
+    found, parents = [], ""
+    while True:
+        found += matching(spark, folder, f"{parents}[_.]*")
+        file_system, below = _resolve(spark, f"{literal(folder)}/{parents}[^_.]*/*")
+        if not recursive or not len(file_system.globStatus(below)):
+            return [name for name in found if not name.endswith((".crc", "_SUCCESS"))]
+        parents += "[^_.]*/"
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, also to another file system."""
+    ends = *_resolve(spark, source), *_resolve(spark, target)
+    _hadoop(spark, "FileUtil").copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
+def move_files(spark: SparkSession, moves: Mapping[str, str]) -> None:
+    """Give files new locations on their file system. A file that is already there is replaced.
+
+    The moves run side by side, since an object store copies a file to rename it.
     """
-    file_system, path = _resolve(spark, parent)
+    if not moves:
+        return
+    file_system, _ = _resolve(spark, next(iter(moves)))
     make_path, rename = _hadoop(spark, "Path"), _hadoop(spark, "FileUtil").rename
     option = _hadoop(spark, "Options$Rename")
     replacing = spark.sparkContext._gateway.new_array(option, 1)
     replacing[0] = option.OVERWRITE
+    is_local = file_system.getScheme() == "file"
 
-    def move(subfolder) -> None:
-        (file,) = file_system.listStatus(subfolder)
-        target = make_path(target_of(subfolder.getName()))
-        file_system.mkdirs(target.getParent())
-        rename(file_system, file.getPath(), target, replacing)
+    def move(source: str, target: str) -> None:
+        # A local file has its checksum beside it, which this kind of rename would leave behind.
+        sums = ["{0}/.{2}.crc".format(*location.rpartition("/")) for location in (source, target)]
+        if is_local and file_system.exists(own_sum := make_path(sums[0])):
+            rename(file_system, own_sum, make_path(sums[1]), replacing)
+        rename(file_system, make_path(source), make_path(target), replacing)
 
-    subfolders = [entry.getPath() for entry in file_system.listStatus(path) if entry.isDirectory()]
+    for parent in {target.rpartition("/")[0] for target in moves.values()}:
+        file_system.mkdirs(make_path(parent))
     with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        return len(list(pool.map(move, subfolders)))
+        list(pool.map(move, moves, moves.values()))
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

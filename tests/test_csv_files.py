@@ -2,19 +2,22 @@
 
 import datetime as dt
 import gzip
+import itertools
 import json
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civitally import schemas
+from civitally.functions.csv_records import FIELD, OPENING_LINE
 from civitally.plans import csv_loads, rebuilds
-from civitally.sources import record_files
+from civitally.sources import framing, record_files
 from civitally.sources.csv_export import read_export_records
-from civitally.sources.framing import frame_records
 from civitally.sources.record_files import read_records, write_records
 from civitally.sources.shards import read_shards
 from civitally.storage import tables
@@ -22,7 +25,39 @@ from tests.comparison import rows_of
 from tests.sample_data import EXPORT_HEADER, at, csv_record, export_record, frame, raw_row
 
 
-@settings(max_examples=300, database=None)
+def frame_records(lines, block=3):
+    blocks = (pa.array(part, pa.string()) for part in itertools.batched(lines, block))
+    texts = [text for framed in framing.frame_file(blocks) for text in framed.texts.to_pylist()]
+    return [text.removesuffix("\r") for text in texts]
+
+
+def frame_by_trial(lines):
+    """An opening line takes the fewest following lines that make a well-quoted record, or none."""
+    records, start = [], 0
+    while start < len(lines):
+        ends = range(start + 2, len(lines) + 1) if re.fullmatch(OPENING_LINE, lines[start]) else ()
+        whole = rf"{FIELD}(?:,{FIELD})*+\r?"
+        end = next((e for e in ends if re.fullmatch(whole, "\n".join(lines[start:e]))), start + 1)
+        records.append("\n".join(lines[start:end]).removesuffix("\r"))
+        start = end
+    return records
+
+
+@settings(max_examples=500, database=None, deadline=None)
+@given(st.lists(st.text(',"a\r', max_size=4), max_size=14), st.integers(1, 8))
+def test_framing_of_any_lines_does_not_depend_on_the_blocks(lines, block):
+    assert frame_records(lines, block) == frame_by_trial(lines)
+
+
+def test_a_record_too_long_for_a_row_is_an_error_but_a_stray_quote_is_not(monkeypatch):
+    monkeypatch.setattr(framing, "LONGEST_RECORD_BYTES", 50)
+    lines = ['1,"open', *["plain"] * 40]
+    assert frame_records(lines) == lines
+    with pytest.raises(ValueError, match="too long"):
+        frame_records([*lines, 'closed"'])
+
+
+@settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.text(',"\n\ra '), min_size=1, max_size=4), min_size=1))
 def test_framing_finds_the_records_of_any_valid_file(rows):
     records = [csv_record(row) for row in rows]
@@ -52,18 +87,19 @@ def test_any_record_table_survives_the_way_through_shards(spark, tmp_path, compr
     assert found == sorted(row for row in rows if row[0] > 0)
 
 
-def test_a_file_written_in_parts_reads_back_as_one(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    texts = [f'{n},"a\n""{n}""",\xe9' for n in range(200)]
-    names = ("_a+b %41.csv", "in/[b].csv")
-    rows = [(n, name, text) for name in names for n, text in enumerate([*texts, '"open', "end"])]
+@pytest.mark.parametrize("suffix", ["", ".gz"])
+def test_records_are_written_as_ordinary_files_and_read_back(spark, tmp_path, suffix):
+    texts = [*(f'{n},"a\n""{n}""",\xe9' for n in range(200)), '"open', 'a"b', "end"]
+    names = [name + suffix for name in ("_a+b %41.csv", "in/[b].csv", "in/.c.csv")]
+    rows = [(n, name, text) for name in names for n, text in enumerate([*texts, 'close"', "a\nb"])]
     folder = tmp_path / "new folder"
-    write_records(frame(session, rows, schemas.FILE_RECORDS), str(folder))
-    assert len(list(folder.glob("*/part-*.gz"))) > 4
-    records = read_records(session, str(folder), recursive=True)
-    assert texts_by_file(records) == dict.fromkeys(names, [*texts, "", "end"])
-    assert rows_of(records.where("line_id = 0"), "line_text") == [(texts[0],)] * 2
+    write_records(frame(spark, rows, schemas.FILE_RECORDS), str(folder), bool(suffix))
+    assert all((folder / name).is_file() for name in names)
+    records = read_records(spark, str(folder), recursive=True)
+    assert texts_by_file(records) == dict.fromkeys(names, [*texts, "", ""])
+    assert rows_of(records.where("line_id = 0"), "line_text") == [(texts[0],)] * 3
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("MapInArrow") == 1
 
 
 def test_a_plain_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path):
@@ -74,6 +110,8 @@ def test_a_plain_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path)
     contents = {
         "mixed.csv": "\n".join(chance.choices(mixed, k=900)),
         "never certain.csv": "\n".join(f'{n},"\n{n}\n",x' for n in range(150)),
+        "long.csv": "\n".join(["a,b", '1,"first', *map(str, range(600)), 'last",x', "2,y"]),
+        "never closed.csv": "\n".join(['1,"first', *map(str, range(600)), '2,"y"']),
         "unquoted.csv": "\n".join(f"{n},plain" for n in range(150)),
     }
     for name, text in contents.items():
@@ -93,7 +131,8 @@ def test_the_records_of_a_large_gzipped_file_are_dealt_out(spark, tmp_path, monk
 
 def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     records = frame(spark, [(n, "../../outside.csv", "x") for n in (1, 2)], schemas.FILE_RECORDS)
-    write_records(records, str(tmp_path / "inner" / "parts"))
+    with pytest.raises(ValueError, match="does not name a file"):
+        write_records(records, str(tmp_path / "inner" / "parts"))
     csv_loads.shard_export(records, str(tmp_path / "inner" / "shards"))
     assert [path.name for path in tmp_path.iterdir()] == ["inner"]
     assert {path.name for path in (tmp_path / "inner").iterdir()} == {"parts", "shards"}
@@ -198,6 +237,24 @@ def test_chunks_are_keyed_by_their_own_headers(warehouse, tmp_path):
     ]
 
 
+def test_chunks_land_whatever_their_names_start_with(warehouse, tmp_path):
+    names = [".c.csv", "_b.CSV", "a.csv"]
+    (tmp_path / "chunks").mkdir()
+    for name in [*names, "_notes.txt"]:
+        (tmp_path / "chunks" / name).write_text("i\n1\n")
+    report = csv_loads.land_chunks(warehouse, str(tmp_path / "chunks"))
+    assert rows_of(report) == [(name, 1) for name in names]
+
+
+def test_splitting_and_landing_accounts_for_every_record(warehouse, export, tmp_path):
+    parts = tmp_path / "parts"
+    report = csv_loads.split_and_land(warehouse, export, str(parts), load_id="once")
+    assert rows_of(report) == [("all.csv.gz", 6, 4, 2)]
+    (parts / "source=all.csv.gz" / "_left over.csv").write_text("i\n1\n")
+    with pytest.raises(RuntimeError, match="do not add up"):
+        csv_loads.split_and_land(warehouse, export, str(parts), load_id="once")
+
+
 def test_landing_needs_a_folder_but_no_files(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         csv_loads.land_chunks(warehouse, str(tmp_path / "missing"))

@@ -19,6 +19,19 @@ def parse_payload(text: Column) -> Column:
     return json_field(F.get(whole, 0), "$[0]", "variant")
 
 
+def parse_elements(text: Column) -> Column:
+    """The text of a JSON array as an array of Variants; null unless all of the text is one array.
+
+    A Variant is limited in size, so a long array could not be parsed as one. The end mark shows
+    that Spark has read to the end, as in ``parse_payload``.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+    pair = F.array(F.from_json(marked, "array<array<variant>>", strict))
+    whole = F.filter(pair, lambda parts: json_field(F.get(F.get(parts, 1), 0), "$") == _END_MARK)
+    return F.get(F.get(whole, 0), 0)
+
+
 def json_field(payload: Column, path: str, as_type: str = "string") -> Column:
     """The value at a path such as ``$.location.latitude``; null if missing or JSON null.
 

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from civitally import schemas
 from civitally.functions.json_values import is_object
+from civitally.operators.joins import broadcast_if_small
+from civitally.operators.requests import where_parsed
 from civitally.operators.series import distinct_days
 from civitally.plans.run_log import log_rows
 from civitally.sources.pages import (
     audit_fetches,
     bad_pages,
     completed_pages,
-    fetch_ends,
     fetch_outcomes,
     land_json_payloads,
     page_records,
     page_sizes,
+    paged_outcomes,
     parse_pages,
     truncated_fetches,
 )
@@ -38,6 +40,8 @@ from civitally.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LATE_SUFFIX = "-late"
+
 FETCH_AUDIT = Table("ops", "fetch_audit")
 INGEST_REPORT = Table("ops", "service_ingest_report")
 LANDING_REPORT = Table("ops", "service_landing_report")
@@ -63,18 +67,31 @@ def ingest_days(warehouse: Warehouse, service: Service, days: Collection[dt.date
     Returns per fetched day the rows inserted and the number of failed fetches.
     """
     pages = materialize(parse_pages(service.pages(days)))
-    sizes = page_sizes(pages)
+    outcomes = paged_outcomes(pages) if service.is_paged else fetch_outcomes(page_sizes(pages))
+    return ingest_pages(warehouse, pages, outcomes)
+
+
+def ingest_pages(
+    warehouse: Warehouse, pages: DataFrame, outcomes: DataFrame, late_apart: bool = False
+) -> DataFrame:
+    """The work of ``ingest_days`` on parsed pages and the outcomes of their fetches.
+
+    With ``late_apart``, records created before the day that was fetched get a load of their own,
+    whose id ends in ``LATE_SUFFIX``.
+    """
     done = warehouse.read(tables.INGESTED_FETCHES)
-    outcomes = materialize(fetch_outcomes(sizes).join(done, "fetch_id", "left_anti"))
-    ends = fetch_ends(outcomes)
+    outcomes = broadcast_if_small(outcomes.join(done, "fetch_id", "left_anti"))
+    accepted = completed_pages(pages, outcomes)
 
     load_id = warehouse.next_load_id(tables.INGESTED_FETCHES)
-    rows = flatten_api_records(page_records(completed_pages(pages, ends)))
+    rows = flatten_api_records(page_records(accepted))
+    if late_apart:
+        is_late = F.coalesce(tables.RAW_REQUESTS.day < F.col("request_date"), F.lit(False))
+        late, rows = where_parsed(rows, is_late), where_parsed(rows, ~is_late)
+        warehouse.append(tables.RAW_REQUESTS, late, load_id + LATE_SUFFIX)
     warehouse.append(tables.RAW_REQUESTS, rows, load_id, by_month=True)
-    fetches = (
-        completed_pages(sizes, ends)
-        .groupBy("fetch_id", "request_date")
-        .agg(F.sum("records").alias("rows_added"))
+    fetches = accepted.groupBy("fetch_id", "request_date").agg(
+        F.sum(F.array_size("records")).alias("rows_added")
     )
     ingested = warehouse.append(tables.INGESTED_FETCHES, fetches, load_id)
 

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators.requests import ClosedRule, type_requests
-from civitally.plans import end_to_end, maintenance, nightly, rebuilds
-from civitally.queries.csv_files import restore_files
+from civitally.operators.series import distinct_days
+from civitally.plans import end_to_end, handover, maintenance, nightly, rebuilds
+from civitally.queries.csv_files import restore_export
 from civitally.queries.service_feed import recorded_service
 from civitally.queries.sql_terms import (
     ARRIVALS,
@@ -23,6 +24,7 @@ from civitally.queries.sql_terms import (
     with_day_total,
 )
 from civitally.sources.dataset import read_received, read_requests, read_table
+from civitally.sources.service import ReplayedService
 from civitally.storage import tables
 from civitally.storage.warehouse import Warehouse
 
@@ -247,7 +249,7 @@ LATE_REQUEST_SWEEP_SQL = f"""
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics mart of a warehouse set up from the bulk export, up to forecast and backtest."""
     warehouse = Warehouse.scratch(spark)
-    end_to_end.build_from_export(warehouse, restore_files(spark, data_dir, "export_lines"))
+    end_to_end.build_from_export(warehouse, restore_export(spark, data_dir))
     return metrics_with_day_total(warehouse)
 
 
@@ -268,3 +270,41 @@ API_TO_DASHBOARD_SQL = f"""
         FROM ingested WHERE created_date IN (SELECT request_date FROM api_pages)
         {_ON_ITS_FIRST_DAY})
     {metrics_mart(typed_table("loaded", "closed_by_status"))}"""
+
+
+def export_to_service_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly ledger of a warehouse that starts from the export and then pages the service."""
+    service = ReplayedService(read_table(spark, data_dir, "api_pages"))
+    days = distinct_days(service.fetches(), "request_date")
+    export = restore_export(spark, data_dir)
+    return handover.hand_over(Warehouse.scratch(spark), export, service, days)
+
+
+EXPORT_TO_SERVICE_HANDOVER_SQL = f"""
+    WITH RECURSIVE {EXPORT}, {SERVICE},
+    sizes AS MATERIALIZED (
+        SELECT fetch_id, page_offset, page_limit, len(records) AS size FROM checked_pages),
+    asks AS (
+        SELECT fetch_id, min(request_date) AS night, 0::BIGINT AS page_offset
+        FROM api_pages GROUP BY fetch_id
+        UNION ALL
+        SELECT fetch_id, night, page_offset + page_limit
+        FROM asks JOIN sizes USING (fetch_id, page_offset) WHERE page_limit BETWEEN 1 AND size),
+    fetches AS (
+        SELECT fetch_id, night, count(*) AS pages, count(*) FILTER (size < page_limit) > 0 AS ended
+        FROM asks LEFT JOIN sizes USING (fetch_id, page_offset) GROUP BY ALL),
+    fetched AS (
+        SELECT unique_key, created_date, night FROM service JOIN asks USING (fetch_id, page_offset)
+        WHERE fetch_id IN (SELECT fetch_id FROM fetches WHERE ended)),
+    loaded AS (
+        FROM (SELECT unique_key, created_date FROM export
+              UNION ALL SELECT unique_key, created_date FROM fetched WHERE night <= created_date)
+        ANTI JOIN export USING (unique_key)
+        WHERE created_date IN (SELECT night FROM fetches) {_ON_ITS_FIRST_DAY})
+    SELECT night AS request_date, sum(pages)::BIGINT AS pages_asked,
+        count(*) FILTER (NOT ended) AS failed_fetches,
+        (SELECT count(*) FROM fetched WHERE fetched.night = fetches.night) AS ingested_rows,
+        (SELECT count(*) FROM loaded WHERE created_date = night) AS appended_rows,
+        (SELECT count(*) FROM (FROM loaded UNION ALL BY NAME FROM export)
+         WHERE created_date = night) AS day_total
+    FROM fetches GROUP BY night"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.json_values import is_object, json_field, parse_payload
+from civitally.functions.json_values import is_object, json_field, parse_elements
 from civitally.functions.text import service_file_name
 from civitally.functions.times import try_iso_timestamp
 from civitally.operators.joins import broadcast_if_small
@@ -30,7 +30,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     answer = F.when(F.col("http_status") == 200, F.col("body"))
     return (
         spread(pages, "fetch_id", "page_offset")
-        .withColumn("records", parse_payload(answer).try_cast("array<variant>"))
+        .withColumn("records", parse_elements(answer))
         .withColumn("records", F.when(F.forall("records", is_object), F.col("records")))
         .withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
     )
@@ -91,20 +91,28 @@ def fetch_outcomes(sizes: DataFrame) -> DataFrame:
     )
 
 
-def fetch_ends(outcomes: DataFrame) -> DataFrame:
-    """Where the complete fetches among ``outcomes`` end, ready to be joined to pages."""
-    return broadcast_if_small(outcomes.where("is_complete").select("fetch_id", "end_offset"))
+def paged_outcomes(pages: DataFrame) -> DataFrame:
+    """As ``fetch_outcomes``, for pages that a pager asked for, so that only the last can fail."""
+    short = "FILTER (WHERE array_size(records) < page_limit)"
+    return (
+        parse_pages(pages)
+        .groupBy("fetch_id", "request_date")
+        .agg(F.expr("count(*) AS pages"), F.expr(f"min(page_offset) {short} AS end_offset"))
+        .withColumn("is_complete", F.col("end_offset").isNotNull())
+    )
 
 
-def completed_pages(pages: DataFrame, ends: DataFrame) -> DataFrame:
-    """The pages of the fetches in ``fetch_ends``, through their first short one."""
+def completed_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The pages of the complete fetches among ``outcomes``, through their first short one."""
+    ends = outcomes.where("is_complete").select("fetch_id", "end_offset")
     return pages.join(ends, "fetch_id").where("page_offset <= end_offset").drop("end_offset")
 
 
 def complete_fetch_records(pages: DataFrame) -> DataFrame:
     """The records of complete fetches; a failed or unfinished fetch gives none."""
     parsed = materialize(parse_pages(pages))
-    return page_records(completed_pages(parsed, fetch_ends(fetch_outcomes(page_sizes(parsed)))))
+    outcomes = broadcast_if_small(fetch_outcomes(page_sizes(parsed)))
+    return page_records(completed_pages(parsed, outcomes))
 
 
 def first_page_records(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,13 @@ _PAGE_ROW = pa.schema(
 
 
 class Service(Protocol):
-    """Anything that can answer for a set of days."""
+    """Anything that can answer for a set of days.
+
+    Attributes:
+        is_paged: Whether its answers are just those that ``follow_pages`` asked for.
+    """
+
+    is_paged: bool
 
     def pages(self, days: Collection[dt.date]) -> DataFrame:
         """The answers for the days, failed ones included."""
@@ -52,12 +60,73 @@ class RecordedService:
     """Answers kept from earlier fetches."""
 
     recorded: DataFrame
+    is_paged = False
 
     def pages(self, days: Collection[dt.date]) -> DataFrame:
         """Every recorded page of the days."""
         return filter_days(self.recorded, F.col("request_date"), days)
 
 
+class Answer(NamedTuple):
+    """What came back for a page of at most ``limit`` records; no status if nothing did."""
+
+    limit: int
+    status: int | None
+    body: str | None
+
+
+def follow_pages(ask: Callable[[int], Answer]) -> Iterator[tuple[int, Answer]]:
+    """Ask for one offset after the other, up to the first page that is not good and full."""
+    offset = 0
+    while True:
+        yield offset, (answer := ask(offset))
+        if answer.status != 200 or not 0 < answer.limit <= _record_count(answer.body):
+            return
+        offset += answer.limit
+
+
+@dataclass(frozen=True)
+class ReplayedService:
+    """Earlier fetches paged through again as live ones are, with their recorded pages answering."""
+
+    recorded: DataFrame
+    is_paged = True
+
+    def fetches(self) -> DataFrame:
+        """Each ``fetch_id`` with the earliest ``request_date`` of its pages."""
+        return self.recorded.groupBy("fetch_id").agg(F.min("request_date").alias("request_date"))
+
+    def pages(self, days: Collection[dt.date]) -> DataFrame:
+        """The pages that the days' fetches ask for. A fetch is streamed, one page at a time."""
+        wanted = filter_days(self.fetches(), F.col("request_date"), days)
+        return (
+            self.recorded.drop("request_date")
+            .repartition("fetch_id")
+            .join(wanted, "fetch_id")
+            .sortWithinPartitions("fetch_id", "page_offset")
+            .mapInArrow(_replay, schemas.SERVICE_PAGES)
+        )
+
+
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    recorded = (page for batch in batches for page in batch.to_pylist())
+    for (fetch_id, day), own in itertools.groupby(recorded, itemgetter("fetch_id", "request_date")):
+        for offset, answer in follow_pages(partial(_recorded_answer, own)):
+            yield _page_row(fetch_id, day, offset, answer)
+
+
+def _recorded_answer(later_pages: Iterator[dict], offset: int) -> Answer:
+    for page in later_pages:
+        if page["page_offset"] == offset:
+            return Answer(page["page_limit"], page["http_status"], page["body"])
+    return Answer(0, None, None)
+
+
+def _page_row(fetch_id: int, day: dt.date, offset: int, answer: Answer) -> pa.RecordBatch:
+    row = fetch_id, offset, answer.limit, day, answer.status, answer.body
+    return pa.record_batch([[value] for value in row], schema=_PAGE_ROW)
+
+
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
     """The default transport."""
     try:
@@ -101,19 +170,17 @@ class Endpoint:
 
     def answers(self, day: dt.date) -> Iterator[tuple[int, int | None, str | None]]:
         """Offset, status and body of a day's pages, up to the first that is not full."""
-        for offset in itertools.islice(itertools.count(0, self.page_size), self.max_pages):
-            status, body = self._ask(self.page_url(day, offset))
+        asked = follow_pages(lambda offset: self._ask(self.page_url(day, offset)))
+        for offset, (_, status, body) in itertools.islice(asked, self.max_pages):
             yield offset, status, body
-            if status != 200 or _list_length(body) < self.page_size:
-                return
 
-    def _ask(self, url: str) -> tuple[int | None, str | None]:
+    def _ask(self, url: str) -> Answer:
         for pause in (0, *self.retry_pauses):
             time.sleep(pause)
             status, body = self.transport(url, self.timeout_seconds)
             if status not in _PASSING_FAILURES:
                 break
-        return status, body
+        return Answer(self.page_size, status, body)
 
 
 @dataclass(frozen=True)
@@ -123,6 +190,7 @@ class LiveService:
     spark: SparkSession
     endpoint: Endpoint
     connections: int = 8
+    is_paged = True
 
     def pages(self, days: Collection[dt.date]) -> DataFrame:
         """Fetch the days. The answers are materialized, so the service is asked only once."""
@@ -132,18 +200,19 @@ class LiveService:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for index in (index for batch in batches for index in batch["id"].to_pylist()):
                 for offset, status, body in endpoint.answers(ordered[index]):
-                    fetch_id, day = first_fetch_id + index, ordered[index]
-                    row = (fetch_id, offset, endpoint.page_size, day, status, body)
-                    yield pa.record_batch([[value] for value in row], schema=_PAGE_ROW)
+                    answer = Answer(endpoint.page_size, status, body)
+                    yield _page_row(first_fetch_id + index, ordered[index], offset, answer)
 
         tasks = max(1, min(self.connections, len(ordered)))
         work = self.spark.range(len(ordered), numPartitions=tasks)
         return materialize(work.mapInArrow(fetch, schemas.SERVICE_PAGES))
 
 
-def _list_length(body: str | None) -> int:
+def _record_count(body: str | None) -> int:
+    """The length of a JSON array of objects; 0 for anything else, ``NaN`` included."""
     try:
-        value = json.loads(body or "")
-    except ValueError:
+        value = json.loads(body or "", parse_constant=int, parse_int=float)
+    except (ValueError, RecursionError):
         return 0
-    return len(value) if isinstance(value, list) else 0
+    is_good = isinstance(value, list) and all(isinstance(record, dict) for record in value)
+    return len(value) if is_good else 0

@@ -1,12 +1,15 @@
 """Paging and ingesting, against a made-up service that needs no network."""
 
+import json
 from urllib.parse import parse_qs, urlsplit
 
-from civitally.plans import end_to_end, forecasting, service_loads
-from civitally.sources.service import Endpoint, http_get
+from civitally import schemas
+from civitally.plans import end_to_end, forecasting, handover, service_loads
+from civitally.sources.service import Endpoint, RecordedService, ReplayedService, http_get
 from civitally.storage import tables
 from tests.comparison import rows_of
 from tests.failures import reopened, stopped_at
+from tests.sample_data import EXPORT_HEADER, at, export_record, frame, raw_row
 from tests.sample_service import DAYS, URL, service
 
 
@@ -72,3 +75,42 @@ def test_a_build_from_the_service_resumes_and_makes_up_for_failed_days(spark, wa
     assert rows_of(warehouse.read(tables.DAILY_TOTALS), *totals) == list(zip(DAYS[1:], [3, 4, 5]))
     assert warehouse.read(tables.RAW_REQUESTS).count() == 12
     assert warehouse.read(forecasting.FORECAST_RESULTS).count() == 14
+
+
+def test_a_page_of_140_megabytes_is_ingested_and_landed_whole(spark, warehouse):
+    record = """concat('{"unique_key":"', n, '","descriptor":"', repeat('x', 2800), '"}')"""
+    records = f"array_join(transform(sequence(id, 49998), n -> {record}), ',')"
+    page = spark.range(1).selectExpr(
+        *["id AS fetch_id", "id AS page_offset", "50000 AS page_limit"],
+        *[f"DATE '{DAYS[0]}' AS request_date", "200 AS http_status"],
+        f"concat('[', {records}, ']') AS body",
+    )
+    for job in (service_loads.ingest_days, service_loads.land_days):
+        assert rows_of(job(warehouse, RecordedService(page), DAYS)) == [(DAYS[0], 49_999, 0)]
+
+
+def test_a_handover_pages_like_a_live_run_and_resumes(spark, warehouse, tmp_path):
+    def page(fetch_id, offset, limit, day, *records):
+        body = json.dumps([{"unique_key": key, "created_date": str(on)} for key, on in records])
+        return fetch_id, offset, limit, day, 200, body
+
+    first, second = DAYS[:2]
+    pages = [
+        page(1, 0, 2, first, ("1", first), ("2", first)),
+        page(1, 2, 1, second, (None, first)),
+        page(1, 3, 5, first, ("3", second)),
+        page(1, 8, 5, first, ("never asked for", first)),
+        page(2, 0, 1, second, ("4", second)),
+        page(3, 0, 9, second, ("5", first), ("3", second)),
+    ]
+    replayed = ReplayedService(frame(spark, pages, schemas.SERVICE_PAGES))
+    export = tmp_path / "export"
+    export.mkdir()
+    (export / "a.csv").write_text(f"{EXPORT_HEADER}\n{export_record(raw_row(1, at(str(first))))}")
+    for ledger in (tables.INGESTED_FETCHES, tables.LOADED_DAYS):
+        with stopped_at("append", ledger):
+            handover.hand_over(warehouse, str(export), replayed, DAYS[:2])
+    for _ in range(2):
+        nights = handover.hand_over(reopened(warehouse), str(export), replayed, DAYS[:2])
+        assert rows_of(nights) == [(first, 3, 0, 4, 2, 3), (second, 3, 1, 2, 2, 2)]
+    assert warehouse.read(tables.RAW_REQUESTS).count() == 7

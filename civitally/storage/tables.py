@@ -1,8 +1,8 @@
 """The tables of a warehouse, by layer, with their physical layout.
 
 ``raw`` holds records as they came, ``typed`` the parsed requests, ``marts`` what dashboards read,
-``reports`` the further analyses, ``models`` the fitted models, and ``ops`` the ledgers, quarantines
-and run reports.
+``star`` the facts and dimensions, ``reports`` the further analyses, ``models`` the fitted models,
+and ``ops`` the ledgers, quarantines and run reports.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from civitally.functions.times import try_us_date
 
 LOAD_COLUMN = "load_id"
 
+# How Spark names the folder of rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _as_date(value: Column) -> Column:
     return value.cast("date")

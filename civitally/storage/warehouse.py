@@ -1,7 +1,7 @@
 """Layered Parquet tables in the session catalog, and the ways jobs change them.
 
-Every change is an ``INSERT OVERWRITE`` of a table or of some of its partitions, so running it
-again after a failure gives the same result. One writer per table is assumed.
+Every change overwrites a table, some of its partitions or some of its files, so running it again
+after a failure gives the same result. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -10,19 +10,20 @@ import datetime as dt
 import json
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.times import month_start
-from civitally.operators.joins import broadcast_if_small, join_null_safe
+from civitally.operators.joins import broadcast_if_small
 from civitally.operators.requests import filter_days, filter_other_days
 from civitally.session import prepare
 from civitally.storage import folders
+from civitally.storage.patches import stage_patch
 from civitally.storage.scratch import scratch_folder
-from civitally.storage.tables import LOAD_COLUMN, Table
+from civitally.storage.tables import LOAD_COLUMN, NULL_PARTITION, Table
 
 # The load that holds a table's initial rows and everything merged or compacted into it.
 BASE_LOAD = "base"
@@ -30,8 +31,6 @@ BASE_LOAD = "base"
 # In a full load, one busy month can hold much of the history.
 _WRITERS_PER_MONTH = 8
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # A partition's values as text, in the order of the table's layout.
 Partition = tuple[str, ...]
 
@@ -190,22 +189,20 @@ class Warehouse:
         """Replace the stored rows of some keys by ``rows``.
 
         The keys are those of ``rows``, or those of ``keys`` where some are to end up without
-        any. Only partitions that lose or gain a row are rewritten. ``rows`` is read several
-        times, so it should be stored or materialized. A caller that has already found the stored
-        rows of those keys saves a search by giving their partition columns as ``replaced``.
+        any. Only files that hold such a key are rewritten. ``rows`` is read several times, so it
+        should be stored or materialized. A caller that knows where the stored rows of those keys
+        can lie spares all other folders by giving those partition values as ``replaced``.
         """
         stored, fresh = self.read_with_layout(table), _laid_out(table, rows, BASE_LOAD)
         if table.layout and not self._partitions(table):
             self._overwrite(table, _gathered(table, fresh), "dynamic")
             return
         keys = broadcast_if_small((rows if keys is None else keys).select(*on).distinct())
-        touched: list[Partition] = []
-        if table.layout:
-            if replaced is None:
-                replaced = join_null_safe(stored, keys, on, "left_semi")
-            touched = _partitions_of(table, replaced.unionByName(fresh, allowMissingColumns=True))
-            stored = stored.where(_lies_in(table, touched))
-        self._rewrite(table, touched, join_null_safe(stored, keys, on, "left_anti"), fresh)
+        if replaced is not None:
+            stored = stored.where(_lies_in(table, _partitions_of(table, replaced)))
+        staging = folders.OwnFolder(self.spark, f"{self.root}/staging", table.name)
+        moves = stage_patch(table, stored, keys, fresh, staging.location)
+        self._commit(table, {"moves": moves}, staging)
 
     def compact(self, table: Table, loads: Collection[str], into: str = BASE_LOAD) -> int:
         """Fold the given loads into another, and return the number of rows rewritten.
@@ -273,9 +270,7 @@ class Warehouse:
         if not table.layout:
             return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()
-        return [
-            tuple(unquote(level.partition("=")[2]) for level in row[0].split("/")) for row in listed
-        ]
+        return [_partition_at(row[0]) for row in listed]
 
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.schema).limit(0)
@@ -289,12 +284,8 @@ class Warehouse:
 
     def _clear(self, table: Table, prefix: Partition) -> None:
         """Empty the partitions whose values start with ``prefix``."""
-        fixed = [
-            f"{column} = {'null' if value == _NULL_PARTITION else sql_text(value)}"
-            for column, value in zip(table.layout, prefix)
-        ]
         free = list(table.layout)[len(prefix) :]
-        partitions = f"PARTITION ({', '.join(fixed + free)})"
+        partitions = f"PARTITION ({', '.join(_fixed(table, prefix) + free)})"
         nulls = ", ".join(["null"] * (len(table.columns) + len(free)))
         self.spark.sql(f"{self._insert(table, 'static')} {partitions} SELECT {nulls} WHERE false")
         if not free:
@@ -336,10 +327,11 @@ class Warehouse:
         if expected_rows is not None and (found := staged.count()) != expected_rows:
             staging.remove()
             raise RuntimeError(f"Staged {found} of the {expected_rows} rows of {table.name}")
-        note = {
-            "rows": f"{staging.location}/rows",
-            "emptied": self._emptied(table, partitions, staged),
-        }
+        emptied = self._emptied(table, partitions, staged)
+        self._commit(table, {"rows": f"{staging.location}/rows", "emptied": emptied}, staging)
+
+    def _commit(self, table: Table, note: dict, staging: folders.OwnFolder) -> None:
+        """Note a staged change and carry it out. Once it is noted, no stop can lose it."""
         self._registered.discard(table)
         folders.write_note(self.spark, self._note(table), json.dumps(note))
         self._finish_rewrite(table)
@@ -363,12 +355,25 @@ class Warehouse:
         if not text.endswith("}"):
             return
         note = json.loads(text)
-        schema = self.spark.table(self.identifier(table)).schema
-        self._overwrite(table, self.spark.read.schema(schema).parquet(note["rows"]), "dynamic")
-        for prefix in note["emptied"]:
-            self._clear(table, tuple(prefix))
+        if "moves" in note:
+            self._move_in(table, note["moves"])
+        else:
+            schema = self.spark.table(self.identifier(table)).schema
+            self._overwrite(table, self.spark.read.schema(schema).parquet(note["rows"]), "dynamic")
+            for prefix in note["emptied"]:
+                self._clear(table, tuple(prefix))
         folders.write_note(self.spark, self._note(table), "")
 
+    def _move_in(self, table: Table, moves: Mapping[str, str]) -> None:
+        """Move the staged files that are still there to their paths in the table's folder."""
+        location = self.location(table)
+        due = [staged for staged in moves if folders.exists(self.spark, staged)]
+        folders.move_files(self.spark, {staged: f"{location}/{moves[staged]}" for staged in due})
+        if table.layout and moves:
+            filled = {_partition_at(path.rpartition("/")[0]) for path in moves.values()}
+            listed = " ".join(f"PARTITION ({', '.join(_fixed(table, own))})" for own in filled)
+            self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD IF NOT EXISTS {listed}")
+
     def _note(self, table: Table) -> str:
         return f"{self.root}/staging/{table.layer}.{table.name}.json"
 
@@ -407,9 +412,21 @@ def _gathered(table: Table, rows: DataFrame, writers: int = 1) -> DataFrame:
     return rows.hint("rebalance", table.month_column, "writer").drop("writer")
 
 
+def _partition_at(path: str) -> Partition:
+    return tuple(unquote(level.partition("=")[2]) for level in path.split("/"))
+
+
+def _fixed(table: Table, prefix: Partition) -> list[str]:
+    """The terms of a ``PARTITION`` clause that fix the first values."""
+    return [
+        f"{column} = {'null' if value == NULL_PARTITION else sql_text(value)}"
+        for column, value in zip(table.layout, prefix)
+    ]
+
+
 def _partition_path(table: Table) -> str:
     """SQL for a row's partition values as one text."""
-    values = [f"coalesce(string({column}), '{_NULL_PARTITION}')" for column in table.layout]
+    values = [f"coalesce(string({column}), '{NULL_PARTITION}')" for column in table.layout]
     return f"concat_ws('/', {', '.join(values)})"
 
 

@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
+from civitally.storage import folders
 from civitally.storage.scratch import scratch_folder, shared_folder
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
@@ -89,13 +90,35 @@ def test_a_merge_moves_rows_between_partitions(filled):
 
 
 def test_a_merge_that_dies_after_old_files_are_gone_loses_nothing(filled):
-    with stopped_at("_overwrite", EVENTS):
+    with stopped_at("_move_in", EVENTS):
         filled.merge(EVENTS, events(filled, [(2, FEB_1)]), ["id"])
     for path in files(filled, "*/month=2024-01-01"):
         path.unlink()
     assert rows_of(reopened(filled).read(EVENTS)) == [(1, JAN_1), (2, FEB_1), (3, FEB_1), (4, None)]
 
 
+def test_a_merge_that_dies_between_two_moves_is_finished_later(filled, monkeypatch):
+    def move_one(spark, moves, move=folders.move_files):
+        move(spark, dict([min(moves.items())]))
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(folders, "move_files", move_one)
+        filled.merge(EVENTS, events(filled, [(2, FEB_1), (3, None)]), ["id"])
+    assert rows_of(reopened(filled).read(EVENTS)) == [(1, JAN_1), (2, FEB_1), (3, None), (4, None)]
+
+
+def test_a_merge_writes_once_and_only_the_files_of_its_keys(filled, monkeypatch):
+    filled.merge(EVENTS, events(filled, [(5, JAN_1)]), ["id"])
+    before = {path: path.read_bytes() for path in files(filled, "*/*")}
+    assert len(files(filled, "*/month=2024-01-01")) == 2
+    monkeypatch.delattr(Warehouse, "_overwrite")
+    filled.merge(EVENTS, events(filled, [(5, JAN_2), (6, JAN_2)]), ["id"])
+    assert files(filled, "*/*") == set(before)
+    assert sum(path.read_bytes() != content for path, content in before.items()) == 1
+    assert rows_of(filled.read(EVENTS)) == [*ROWS, (5, JAN_2), (6, JAN_2)]
+
+
 def test_compaction_leaves_one_file_per_small_month(filled):
     for load in ("first", "second"):
         filled.append(EVENTS, events(filled, ROWS), load)

@@ -14,7 +14,7 @@ from civitally.operators.requests import filter_keyed
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming.runner import Inbox, first_arrival, happens_in_this_batch, per_key
+from civitally.streaming.runner import Inbox, append_unseen, first_arrival
 
 CLOSURE_PAIRS = Table(
     "marts",
@@ -42,18 +42,19 @@ DELIVERY_LOG = Table(
 def stream_closure_pairs(warehouse: Warehouse, inbox: Inbox, within_hours: int = 720) -> None:
     """Pair each request that was first delivered open with the delivery that first closes it.
 
-    Waiting openings are the stream's state, so they survive a stop.
+    Waiting openings are the stream's state, so they survive a stop. Every later delivery of a
+    matched key offers its pair again, and the stored pairs tell which are new.
     """
     is_closed = F.col("is_closed")
     shown_open = hours_between(F.col("opening.arrived_at"), F.col("closing.arrived_at"))
     pairs = (
-        per_key(inbox.arrivals(warehouse.spark))
+        filter_keyed(inbox.arrivals(warehouse.spark))
+        .groupBy("unique_key")
         .agg(
             first_arrival([*ARRIVAL_ORDER, "agency", "is_closed"]).alias("opening"),
             first_arrival([*ARRIVAL_ORDER, "closed_at"], is_closed).alias("closing"),
-            happens_in_this_batch(is_closed).alias("just_closed"),
         )
-        .where("just_closed AND NOT opening.is_closed")
+        .where("closing IS NOT NULL AND NOT opening.is_closed")
         .select(
             "unique_key",
             "opening.agency",
@@ -66,7 +67,7 @@ def stream_closure_pairs(warehouse: Warehouse, inbox: Inbox, within_hours: int =
     )
 
     def handle(matched: DataFrame, load_id: str) -> None:
-        warehouse.append(CLOSURE_PAIRS, matched, load_id)
+        append_unseen(warehouse, CLOSURE_PAIRS, matched, load_id)
 
     inbox.process(pairs, warehouse, "closure_pairs", handle, [CLOSURE_PAIRS])
 

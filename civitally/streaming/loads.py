@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally import schemas
+from civitally.functions.times import month_start
 from civitally.operators.changes import ARRIVAL_ORDER, first_per_key
-from civitally.operators.joins import anti_join_new_keys
 from civitally.operators.requests import closed_by_status, filter_keyed, parse_requests
 from civitally.operators.series import distinct_days
 from civitally.plans.nightly import refresh_days
@@ -18,7 +18,7 @@ from civitally.storage import tables
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming.runner import Inbox
+from civitally.streaming.runner import Inbox, append_unseen
 
 _RECORD_ORDER = ("fetch_id", "page_offset", "position")
 
@@ -57,9 +57,7 @@ def stream_marts(warehouse: Warehouse, inbox: Inbox) -> None:
     def handle(batch: DataFrame, load_id: str) -> None:
         warehouse.append(tables.KEYLESS_ARRIVALS, batch.where("unique_key IS NULL"), load_id)
         firsts = first_per_key(batch.select(*ARRIVAL_ORDER, *tables.REQUESTS.columns))
-        stored = warehouse.read_other_loads(tables.REQUESTS, load_id)
-        unseen = anti_join_new_keys(firsts, stored, is_stored=True)
-        added = warehouse.append(tables.REQUESTS, unseen, load_id)
+        added = append_unseen(warehouse, tables.REQUESTS, firsts, load_id)
         refresh_days(warehouse, distinct_days(added, "created_date"))
 
     arriving, appended = inbox.arrivals(warehouse.spark), [tables.KEYLESS_ARRIVALS, tables.REQUESTS]
@@ -75,9 +73,7 @@ def stream_service_pages(warehouse: Warehouse, inbox: Inbox) -> None:
         warehouse.append(KEYLESS_RECORDS, records.where("unique_key IS NULL"), load_id)
         needed = dict.fromkeys([*_RECORD_ORDER, *SERVICE_REQUESTS.columns])
         firsts = first_per_key(records.select(*needed), _RECORD_ORDER)
-        stored = warehouse.read_other_loads(SERVICE_REQUESTS, load_id)
-        unseen = anti_join_new_keys(firsts, stored, is_stored=True)
-        warehouse.append(SERVICE_REQUESTS, unseen, load_id)
+        append_unseen(warehouse, SERVICE_REQUESTS, firsts, load_id)
 
     arriving = inbox.stream(warehouse.spark, schemas.SERVICE_PAGES)
     appended = [REJECTED_PAGES, KEYLESS_RECORDS, SERVICE_REQUESTS]
@@ -97,11 +93,14 @@ def stream_current_state(warehouse: Warehouse, inbox: Inbox) -> None:
             F.max_by(state, precedence).alias("state"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.count("*").alias("deliveries"),
+            F.collect_set(month_start("arrived_at")).alias("months"),
         )
-        .select("unique_key", "state.*", "first_arrived_at", "deliveries")
+        .select("unique_key", "state.*", "first_arrived_at", "deliveries", "months")
     )
 
     def handle(changed: DataFrame, _: str) -> None:
-        warehouse.merge(CURRENT_REQUESTS, changed, ["unique_key"])
+        # A key is stored under a month of one of its arrivals, even if files come out of order.
+        months = changed.select(F.explode("months").alias(CURRENT_REQUESTS.month_column))
+        warehouse.merge(CURRENT_REQUESTS, changed, ["unique_key"], replaced=months)
 
     inbox.process(states, warehouse, "current_state", handle)

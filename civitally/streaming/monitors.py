@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import functools
+import datetime as dt
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.operators.addresses import chain_slots, slot_summaries
+from civitally.functions.times import DAY_SECONDS, month_start, seconds_between
+from civitally.operators.addresses import slot_summaries
+from civitally.operators.changes import ARRIVAL_ORDER
 from civitally.operators.joins import broadcast_if_small, known_keys
-from civitally.operators.requests import filter_dated, with_address, with_clean_borough
+from civitally.operators.requests import filter_dated, filter_days, with_address, with_clean_borough
+from civitally.operators.series import distinct_days
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming.runner import Inbox, RunningCounts, first_arrivals
+from civitally.streaming.runner import Inbox, RunningCounts
 
 SLIDING_DEMAND = Table(
     "marts",
@@ -28,20 +32,19 @@ FEED_HEALTH = Table(
     "updates_to_history bigint, unknown_type bigint",
     dated_by="arrival_date",
 )
+HISTORY_KEYS = Table("ops", "feed_history_keys", "unique_key bigint")
+HISTORY_TYPES = Table("ops", "feed_history_types", "complaint_type string", by_load=True)
+
+_BURST = (
+    "address string, burst_start timestamp_ntz, burst_end timestamp_ntz, requests_count bigint, "
+    "first_key bigint"
+)
 ADDRESS_SLOTS = Table(
-    "ops",
-    "address_slots",
-    "address string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "requests_count bigint, first_key bigint",
-    by_load=True,
+    "ops", "address_slots", _BURST, dated_by="burst_end", month_column="end_month", by_load=True
 )
+BURST_CHANGES = Table("ops", "burst_changes", f"{_BURST}, is_new boolean", by_load=True)
 ADDRESS_BURSTS = Table(
-    "marts",
-    "address_bursts",
-    "address string, burst_start timestamp_ntz, burst_end timestamp_ntz, requests_count bigint, "
-    "first_key bigint",
-    dated_by="burst_start",
-    month_column="burst_month",
+    "marts", "address_bursts", _BURST, dated_by="burst_end", month_column="end_month"
 )
 
 
@@ -61,14 +64,15 @@ def stream_sliding_demand(
         counts.add(warehouse, windows, load_id)
 
     dated = filter_dated(inbox.arrivals(warehouse.spark))
-    requests = first_arrivals(dated, ["created_at", "borough"])
-    inbox.process(requests, warehouse, "sliding_demand", handle, [counts.log])
+    requests = dated.select("unique_key", *ARRIVAL_ORDER, "created_at", "borough")
+    inbox.process_first_arrivals(requests, warehouse, "sliding_demand", handle, [counts.log])
 
 
 def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -> None:
     """Count each day's deliveries per agency: unreadable ones, updates, and unheard-of types.
 
-    ``history`` holds the typed requests that deliveries are compared with.
+    ``history`` holds the typed requests that deliveries are compared with. The first run stores
+    its types and its sorted keys, so that a batch opens only the files near its own keys.
     """
     counts = RunningCounts(FEED_HEALTH, ["arrival_date", "agency"])
     findings = {
@@ -79,18 +83,19 @@ def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -
         "unknown_type": "complaint_type IS NOT NULL AND is_known_type IS NULL",
     }
 
-    @functools.cache
-    def known_types() -> DataFrame:
-        types = history.selectExpr("complaint_type", "true AS is_known_type")
-        return broadcast_if_small(types.distinct())
+    if not warehouse.loads(HISTORY_TYPES):
+        keys = history.select("unique_key").distinct().orderBy("unique_key")
+        warehouse.replace(HISTORY_KEYS, keys)
+        warehouse.append(HISTORY_TYPES, history.select("complaint_type").distinct())
+    types = warehouse.read(HISTORY_TYPES).withColumn("is_known_type", F.lit(True))
 
     def handle(batch: DataFrame, load_id: str) -> None:
-        updated = known_keys(batch, history).withColumn("is_known_key", F.lit(True))
+        updated = known_keys(batch, warehouse.read(HISTORY_KEYS), is_stored=True)
         rows = (
             batch.groupBy(*batch.columns)
             .agg(F.count("*").alias("copies"))
-            .join(updated, "unique_key", "left")
-            .join(known_types(), "complaint_type", "left")
+            .join(updated.withColumn("is_known_key", F.lit(True)), "unique_key", "left")
+            .join(types, "complaint_type", "left")
         )
         sums = [F.expr(f"sum(if({test}, copies, 0)) AS {name}") for name, test in findings.items()]
         counts.add(warehouse, rows.groupBy(*counts.keys).agg(*sums), load_id)
@@ -108,41 +113,80 @@ def stream_feed_health(warehouse: Warehouse, inbox: Inbox, history: DataFrame) -
 def stream_address_bursts(warehouse: Warehouse, inbox: Inbox, pause_minutes: int = 120) -> None:
     """Keep the bursts of two or more requests from one address that no such pause interrupts.
 
-    Each batch logs its requests as summaries of short time slots. The bursts of the addresses in
-    the batch are then chained anew from their slots, so a late request can extend or bridge old
-    ones, and only the bursts that came out differently are rewritten.
+    Each batch logs its requests as summaries of short time slots, and joins them to the bursts and
+    lone requests next to them, so a late request can extend or bridge old ones. Months that ended
+    before the batch's earliest request are not opened. What is to change is stored first, so that
+    a replayed batch does not count its requests into the bursts again.
     """
     gap = 60 * pause_minutes - 1
 
-    def merged(start: str, end: str) -> list[Column]:
-        return [
-            F.min("first_at").alias(start),
-            F.max("last_at").alias(end),
-            F.sum("requests_count").alias("requests_count"),
-            F.min("first_key").alias("first_key"),
-        ]
-
     def handle(requests: DataFrame, load_id: str) -> None:
-        first_key = F.min("unique_key").alias("first_key")
-        summaries = slot_summaries(requests, ["address"], gap, first_key)
-        added = warehouse.append(ADDRESS_SLOTS, summaries, load_id)
-        touched = broadcast_if_small(added.select("address").distinct())
-        slots = (
-            warehouse.read(ADDRESS_SLOTS)
-            .join(touched, "address", "left_semi")
-            .groupBy("address", "slot")
-            .agg(*merged("first_at", "last_at"))
-        )
-        chains = chain_slots(slots, ["address"], gap).agg(*merged("burst_start", "burst_end"))
-        bursts = materialize(chains.where("requests_count > 1").select(*ADDRESS_BURSTS.columns))
-        stored = materialize(warehouse.read(ADDRESS_BURSTS).join(touched, "address", "left_semi"))
-        warehouse.merge(
-            ADDRESS_BURSTS,
-            bursts.subtract(stored),
-            on=["address", "burst_start"],
-            keys=stored.subtract(bursts),
-        )
+        if load_id not in warehouse.loads(BURST_CHANGES):
+            first_key = F.min("unique_key").alias("first_key")
+            slots = slot_summaries(requests, ["address"], gap, first_key)
+            slots = slots.withColumnsRenamed({"first_at": "burst_start", "last_at": "burst_end"})
+            added = warehouse.append(ADDRESS_SLOTS, slots, load_id)
+            warehouse.append(BURST_CHANGES, _burst_changes(warehouse, added, load_id, gap), load_id)
+        changes = warehouse.read_load(BURST_CHANGES, load_id)
+        months = changes.select(month_start("burst_end").alias(ADDRESS_BURSTS.month_column))
+        on = ["address", "burst_start"]
+        warehouse.merge(ADDRESS_BURSTS, changes.where("is_new"), on, changes, replaced=months)
 
     addressed = filter_dated(with_address(inbox.arrivals(warehouse.spark)))
-    requests = first_arrivals(addressed, ["address", "created_at"])
-    inbox.process(requests, warehouse, "bursts", handle, [ADDRESS_SLOTS])
+    requests = addressed.select("unique_key", *ARRIVAL_ORDER, "address", "created_at")
+    appended = [ADDRESS_SLOTS, BURST_CHANGES]
+    inbox.process_first_arrivals(requests, warehouse, "bursts", handle, appended)
+
+
+def _burst_changes(warehouse: Warehouse, added: DataFrame, load_id: str, gap: int) -> DataFrame:
+    """The bursts that newly ``added`` slots make, and the stored ones that these replace."""
+    # A slot is at most a gap long, so the ends of neighbouring slots are within two gaps.
+    reach = math.ceil(2 * (gap + 1) / DAY_SECONDS)
+    ends = distinct_days(added.select(ADDRESS_SLOTS.day.alias("day")), "day")
+    around = {day.toordinal() + step for day in ends for step in range(-reach, reach + 1)}
+    days = [dt.date.fromordinal(day) for day in around if 1 <= day <= dt.date.max.toordinal()]
+    first_month = min(days, default=dt.date.max).replace(day=1)
+    extent = F.min("burst_start").alias("low"), F.max("burst_end").alias("high")
+    spans = broadcast_if_small(added.groupBy("address").agg(*extent))
+
+    def near(rows: DataFrame) -> DataFrame:
+        before = seconds_between(F.col("burst_end"), F.col("low"))
+        after = seconds_between(F.col("high"), F.col("burst_start"))
+        within = rows.join(spans, "address").where(F.greatest(before, after) <= gap)
+        return within.select(ADDRESS_BURSTS.columns)
+
+    stored = warehouse.read_with_layout(ADDRESS_BURSTS).where(F.col("end_month") >= first_month)
+    stored = materialize(near(stored))
+    earlier = warehouse.read_months(ADDRESS_SLOTS, days).where(F.col("load_id") != load_id)
+    earlier = near(filter_days(earlier, ADDRESS_SLOTS.day, days))
+    pieces = (
+        stored.withColumn("kind", F.lit("burst"))
+        .union(earlier.withColumn("kind", F.lit("earlier")))
+        .union(added.withColumn("kind", F.lit("new")))
+    )
+    # Bursts sort first, so an earlier slot can tell whether one of them has counted it already.
+    in_time = Window.partitionBy("address").orderBy("burst_start", "kind")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    in_burst_until = F.max(F.when(F.col("kind") == "burst", F.col("burst_end"))).over(so_far)
+    pause = seconds_between(F.max("burst_end").over(so_far), F.col("burst_start"))
+    bursts = (
+        pieces.withColumns({"until": in_burst_until, "breaks": pause > gap})
+        .withColumn("chain", F.count_if("breaks").over(in_time))
+        .where("kind <> 'earlier' OR until IS NULL OR burst_start > until")
+        .groupBy("address", "chain")
+        .agg(
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("requests_count").alias("requests_count"),
+            F.min("first_key").alias("first_key"),
+        )
+        .where("requests_count > 1")
+        .drop("chain")
+    )
+    return (
+        bursts.withColumn("is_new", F.lit(True))
+        .union(stored.withColumn("is_new", F.lit(False)))
+        .groupBy(ADDRESS_BURSTS.columns)
+        .agg(F.bool_and("is_new").alias("is_new"), F.count("*").alias("versions"))
+        .where("versions = 1")
+    )

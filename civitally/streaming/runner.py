@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally import schemas
-from civitally.operators.changes import ARRIVAL_ORDER
-from civitally.operators.requests import ClosedRule, filter_keyed, parse_requests
+from civitally.operators.changes import ARRIVAL_ORDER, first_per_key
+from civitally.operators.joins import anti_join_new_keys
+from civitally.operators.requests import ClosedRule, parse_requests
 from civitally.operators.series import distinct_days
 from civitally.storage.scratch import materialize
 from civitally.storage.tables import Table
@@ -97,6 +98,27 @@ class Inbox:
             query = writer.start()
         query.awaitTermination()
 
+    def process_first_arrivals(
+        self,
+        arrivals: DataFrame,
+        warehouse: Warehouse,
+        name: str,
+        handle: Handler,
+        appends_to: Sequence[Table] = (),
+    ) -> None:
+        """As ``process``, but ``handle`` gets only the first row of each key in the whole stream.
+
+        The keys that have been seen are a table, so no clock or state store has a say in it.
+        """
+        seen = Table("ops", f"{name}_keys", "unique_key bigint", by_load=True)
+
+        def on_batch(batch: DataFrame, load_id: str) -> None:
+            firsts = materialize(first_per_key(batch))
+            unseen = append_unseen(warehouse, seen, firsts.select("unique_key"), load_id)
+            handle(firsts.join(unseen, "unique_key", "left_semi"), load_id)
+
+        self.process(arrivals, warehouse, name, on_batch, [seen, *appends_to])
+
 
 def _fold(warehouse: Warehouse, table: Table, loads: set[str]) -> None:
     """Fold some loads into the last of them, so that the order of loads stays that of batches."""
@@ -136,43 +158,16 @@ def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def per_key(arrivals: DataFrame) -> GroupedData:
-    """Group a stream by key, with ``batch_time`` on each row for ``happens_in_this_batch``."""
-    stamped = filter_keyed(arrivals).withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy("unique_key")
-
-
 def first_arrival(columns: Sequence[str], condition: Column | None = None) -> Column:
     """Aggregate: some columns of a key's first row, or of its first that meets ``condition``."""
     order = F.struct(*ARRIVAL_ORDER)
     return F.min_by(F.struct(*columns), order if condition is None else F.when(condition, order))
 
 
-def happens_in_this_batch(condition: Column) -> Column:
-    """Aggregate: whether a key's first row that meets ``condition`` is in the current batch.
-
-    In update mode a key is emitted by every batch that has a row of it. A stream's
-    ``current_timestamp`` is the batch's time from the checkpoint, so it names the batch and is
-    the same in a replay.
-    """
-    return F.min(F.when(condition, F.col("batch_time"))) == F.max("batch_time")
-
-
-def first_arrivals(arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stream that emits each key once, with ``columns`` of its first row.
-
-    ``dropDuplicates`` would keep an arbitrary row of a batch, and shuffle all copies of a key to
-    one task. An aggregation keeps the right one and reduces copies before the shuffle.
-    """
-    return (
-        per_key(arrivals)
-        .agg(
-            first_arrival(columns).alias("row"),
-            happens_in_this_batch(F.lit(True)).alias("is_new"),
-        )
-        .where("is_new")
-        .select("unique_key", "row.*")
-    )
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
+    """Append the rows whose key no other batch has stored in the table, and return them."""
+    stored = warehouse.read_other_loads(table, load_id)
+    return warehouse.append(table, anti_join_new_keys(rows, stored, is_stored=True), load_id)
 
 
 @dataclass(frozen=True)

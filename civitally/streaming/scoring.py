@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from civitally.operators.changes import ARRIVAL_ORDER
 from civitally.operators.requests import filter_dated
 from civitally.plans.training import score_requests
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
-from civitally.streaming.runner import Inbox, first_arrivals
+from civitally.streaming.runner import Inbox
 
 FILING_SCORES = Table(
     "marts",
@@ -32,5 +33,5 @@ def stream_filing_scores(warehouse: Warehouse, inbox: Inbox) -> None:
         warehouse.append(FILING_SCORES, score_requests(warehouse, requests), load_id)
 
     dated = filter_dated(inbox.arrivals(warehouse.spark))
-    requests = first_arrivals(dated, ["arrival_id", *_KNOWN_AT_FILING])
-    inbox.process(requests, warehouse, "filing_scores", handle, [FILING_SCORES])
+    requests = dated.select("unique_key", *ARRIVAL_ORDER, *_KNOWN_AT_FILING)
+    inbox.process_first_arrivals(requests, warehouse, "filing_scores", handle, [FILING_SCORES])

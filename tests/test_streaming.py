@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from civitally import schemas
 from civitally.queries import streams
@@ -16,10 +17,10 @@ from civitally.sources.dataset import read_requests
 from civitally.storage import tables
 from civitally.storage.warehouse import Warehouse
 from civitally.streaming import follow_ups, loads, monitors
-from civitally.streaming.runner import Inbox, first_arrivals
+from civitally.streaming.runner import Inbox
 from tests.comparison import assert_matches_sql, rows_of
 from tests.failures import reopened
-from tests.sample_data import arrow_table, at, awkward_tables, write_folder
+from tests.sample_data import arrow_table, at, awkward_tables, raw_row, write_folder
 
 # Each job with its result table, and the statement of what that must hold in the end.
 JOBS = {
@@ -63,6 +64,13 @@ class DiesAfterWriting(Warehouse):
 
     def _overwrite(self, table, rows, mode):
         super()._overwrite(table, rows, mode)
+        self._stop_at(table)
+
+    def _move_in(self, table, moves):
+        super()._move_in(table, moves)
+        self._stop_at(table)
+
+    def _stop_at(self, table):
         if table == self.fatal:
             raise RuntimeError("stopped by the test")
 
@@ -126,7 +134,10 @@ def test_a_watching_job_takes_files_as_they_come(spark, tmp_path):
     warehouse = Warehouse.scratch(session)
     inbox = Inbox(str(tmp_path), check_every="1 second")
     seen = queue.Queue()
-    stream = first_arrivals(inbox.arrivals(session), ["arrival_id"])
+    stream = inbox.arrivals(session).select("unique_key", "arrived_at", "arrival_id").distinct()
+
+    def handle(batch, _):
+        seen.put(rows_of(batch, "unique_key", "arrival_id"))
 
     def deliver(number, keys):
         rows = [(10 * number + n, at("2025-01-01"), key) for n, key in enumerate(keys)]
@@ -135,9 +146,7 @@ def test_a_watching_job_takes_files_as_they_come(spark, tmp_path):
         return seen.get(timeout=120)
 
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(
-            inbox.process, stream, warehouse, "watch", lambda batch, _: seen.put(rows_of(batch))
-        )
+        job = pool.submit(inbox.process_first_arrivals, stream, warehouse, "watch", handle)
         try:
             assert deliver(1, ["7", "7"]) == [(7, 10)]
             assert deliver(2, ["7", "8"]) == [(8, 21)]
@@ -158,3 +167,55 @@ def test_on_a_cluster_state_is_kept_on_disk_and_survives_a_failure(spark, tmp_pa
     run_with_a_failure(spark, "pairs", folder, tmp_path / "inbox")
     assert any(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def deliver_file(folder, number, arrived, *rows):
+    folder.mkdir(exist_ok=True)
+    stamped = [
+        {"arrival_id": 10 * number + n, "arrived_at": at(arrived), **row}
+        for n, row in enumerate(rows)
+    ]
+    pq.write_table(arrow_table(stamped, schemas.RAW_ARRIVALS), folder / f"{number}.parquet")
+    return Inbox(str(folder))
+
+
+def test_a_restart_with_an_earlier_clock_loses_and_doubles_nothing(
+    warehouse, tmp_path, monkeypatch
+):
+    for number, status in enumerate(["Open", "Closed", "Closed"]):
+        clock = F.lit(f"2030-01-0{9 - number}").cast("timestamp")
+        monkeypatch.setattr(F, "current_timestamp", lambda clock=clock: clock)
+        request = raw_row(1, at("2025-01-01"), status=status)
+        inbox = deliver_file(tmp_path / "inbox", number, f"2025-01-0{2 + number}", request)
+        follow_ups.stream_closure_pairs(warehouse, inbox)
+        monitors.stream_sliding_demand(warehouse, inbox)
+    pairs = warehouse.read(follow_ups.CLOSURE_PAIRS)
+    assert rows_of(pairs, "opening_arrival_id", "closing_arrival_id") == [(0, 10)]
+    assert rows_of(warehouse.read(monitors.SLIDING_DEMAND), "requests_count") == [(1,)] * 4
+
+
+def test_a_small_batch_opens_no_file_of_an_untouched_month_or_of_the_history(warehouse, tmp_path):
+    history = tmp_path / "warehouse" / "history=2025-01-01"
+    warehouse.spark.sql("SELECT 3L AS unique_key, 'Heat' AS complaint_type").write.parquet(
+        str(history)
+    )
+    known = warehouse.spark.read.parquet(str(history))
+
+    def run(number, day):
+        rows = [raw_row(2 * number + n, at(day), incident_address="1 ELM ROW") for n in (0, 1)]
+        inbox = deliver_file(tmp_path / "inbox", number, day, *rows)
+        loads.stream_current_state(warehouse, inbox)
+        monitors.stream_address_bursts(warehouse, inbox)
+        monitors.stream_feed_health(warehouse, inbox, known)
+
+    run(0, "2025-01-15")
+    january = {path: path.read_bytes() for path in tmp_path.rglob("*=2025-01-01/*.parquet")}
+    assert len(january) >= 4
+    for path, content in january.items():
+        path.write_bytes(bytes(len(content)))
+    run(1, "2025-03-15")
+    for path, content in january.items():
+        path.write_bytes(content)
+    assert warehouse.read(loads.CURRENT_REQUESTS).count() == 4
+    assert rows_of(warehouse.read(monitors.ADDRESS_BURSTS), "first_key") == [(0,), (2,)]
+    assert rows_of(warehouse.read(monitors.FEED_HEALTH), "updates_to_history") == [(0,), (1,)]

@@ -8,14 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.numbers import error_terms
-from civitally.models.forecast import (
-    FORECAST_DAYS,
-    PRODUCTION,
-    Design,
-    dated_forecast,
-    fit_totals,
-    forecast_fit,
-)
+from civitally.models.forecast import FORECAST_DAYS, PRODUCTION, Design, dated_forecast, fit_totals
+from civitally.models.refits import rolling_fits
 from civitally.operators.joins import join_null_safe
 from civitally.operators.series import DateSpan, date_span, fill_calendar
 
@@ -123,27 +117,16 @@ def rolling_origin_backtest(
     designs: Sequence[Design] = (PRODUCTION,),
     horizon: int = FORECAST_DAYS,
     min_days: int = 90,
-    origins: int | None = None,
 ) -> DataFrame:
     """Refit every series and design at origins ``horizon`` days apart, and compare what follows.
 
-    The origins lead back from the last date: all that have ``min_days`` observed days behind them,
-    or the latest ``origins``. A day is copied to each origin on or after it, so that all fits are
-    one aggregation and none can see beyond its origin.
+    The origins lead back from the last date: all that have ``min_days`` observed days behind them
+    and one to predict.
     """
-    last = date_span(counts).last
-    steps = F.least(F.floor(F.datediff(last, "day") / horizon), F.lit(origins)).cast("int")
-    history = (
-        counts.where(steps >= 1)
-        .withColumn("steps_back", F.explode(F.sequence(F.lit(1), steps)))
-        .withColumn("origin_date", F.date_sub(last, F.col("steps_back") * horizon))
-        .withColumn("design", F.explode(F.array(*[design.column() for design in designs])))
-    )
-    fit_keys = [*keys, "origin_date", "design"]
     models = (
-        forecast_fit(history, "day", "requests_count", fit_keys, F.col("design"))
+        rolling_fits(counts, keys, designs, date_span(counts).last, horizon)
         .where(F.col("observed_days") >= min_days)
-        .withColumn("last_date", F.col("origin_date"))
+        .withColumn("origin_date", F.col("last_date"))
     )
     forecasts = dated_forecast(models, horizon, [*keys, "origin_date", "design_name"])
     actuals = counts.selectExpr(*keys, "day AS forecast_date", "requests_count AS actual_requests")
@@ -172,7 +155,8 @@ def calibrate_bounds(
 
     The model's own bounds are symmetric, but storms only ever add requests. These follow the
     errors that really occurred, in units of the noise that a count of the predicted size has. A
-    series with too few ``trials`` to have one in each tail keeps the model's bounds.
+    series with too few ``trials`` to have one in each tail keeps the model's bounds, and
+    ``bounds_method`` says so.
     """
     noise, tail = "sqrt(1 + abs(predicted_requests))", round((1 - level) / 2, 9)
     error = F.expr(f"(actual_requests - predicted_requests) / {noise}")
@@ -187,6 +171,7 @@ def calibrate_bounds(
     chosen = {
         name: F.expr(f"if(trials * {tail} >= 1, {bound}, {name})") for name, bound in bounds.items()
     }
+    chosen["bounds_method"] = F.expr(f"if(trials * {tail} >= 1, 'past_errors', 'model')")
     calibrated = join_null_safe(forecasts, misses, keys, "left").withColumns(chosen)
     return calibrated.fillna(0, ["trials"]).drop("misses")
 

@@ -20,7 +20,8 @@ from civitally.operators.marts import chronological, training_series
 
 FORECAST_DAYS = 14
 
-# An anchored forecast stays within this factor of its weekday's recent mean, per fortnight ahead.
+# Per fortnight ahead, an anchored forecast stays within this factor of its weekday's recent mean.
+# So does the mean of the first fortnight of the mean of all recent days.
 _MAX_DRIFT = 1.9
 
 
@@ -31,9 +32,9 @@ class Design:
     Attributes:
         trend: Whether to fit a slope.
         history_weeks: Fit to each weekday's latest so many values only.
-        recent_weeks: Anchor the forecast: shift it by the mean residual of each weekday's latest
-            so many values, and keep it from straying far from them. This follows seasons and
-            lasting shifts, which a straight line through the whole history misses.
+        recent_weeks: Anchor the forecast: shift it by the mean residual of the series' latest
+            so many weeks' worth of observed days, and keep it from straying far from them. This
+            follows seasons and lasting shifts, which a line through the whole history misses.
     """
 
     name: str
@@ -77,18 +78,16 @@ def forecast_fit(
         F.expr(f"unix_date(date({time_column})) AS t"),
         F.expr(f"double({target_column}) AS y"),
     ).dropna(subset=["t", "y"])
-    newest_first = Window.partitionBy(*keys, "weekday").orderBy(F.desc("t"))
-    recent = "FILTER (WHERE age <= settings.recent_weeks)"
+    newest_first = Window.partitionBy(*keys, "settings", "weekday").orderBy(F.desc("t"))
+    whole_series = Window.partitionBy(*keys, "settings").orderBy(F.desc("t"))
+    recent = "FILTER (WHERE days_back <= 7 * settings.recent_weeks)"
     weekday_sums = f"""named_struct(
         'weekday', weekday, 'n', double(count(*)), 'mean_t', avg(t), 'mean_y', avg(y),
         'sxx', regr_sxx(y, t), 'sxy', regr_sxy(y, t), 'syy', regr_syy(y, t),
         'recent_n', count(*) {recent}, 'recent_t', avg(t) {recent}, 'recent_y', avg(y) {recent})"""
-    recent_residual = "w.recent_y - w.mean_y - slope * (w.recent_t - w.mean_t)"
-    level_shift = f"try_divide({_total(f'w.recent_n * ({recent_residual})')}, recent_days)"
-    squared_residuals = f"greatest({_total('w.syy - slope * w.sxy')}, 0)"
-    freedom = "observed_days - size(weekdays) - int(sxx IS NOT NULL)"
-    return (
-        observations.withColumn("age", F.row_number().over(newest_first))
+    sums = (
+        observations.withColumn("days_back", F.row_number().over(whole_series))
+        .withColumn("age", F.row_number().over(newest_first))
         .where("settings.history_weeks IS NULL OR age <= settings.history_weeks")
         .groupBy(*keys, "settings", "weekday")
         .agg(F.expr(weekday_sums).alias("sums"), F.max("t").alias("last_t"))
@@ -96,8 +95,22 @@ def forecast_fit(
         .agg(
             F.expr("sort_array(collect_list(sums)) AS weekdays"),
             F.expr("date_from_unix_date(max(last_t)) AS last_date"),
-            F.expr("bigint(sum(sums.n)) AS observed_days"),
-            F.expr("sum(sums.recent_n) AS recent_days"),
+        )
+    )
+    return models_from_sums(sums, keys)
+
+
+def models_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Model rows from a design's ``settings``, a ``last_date`` and the sums of the ``weekdays``."""
+    recent_residual = "w.recent_y - w.mean_y - slope * (w.recent_t - w.mean_t)"
+    level_shift = f"try_divide({_total(f'w.recent_n * ({recent_residual})')}, recent_days)"
+    squared_residuals = f"greatest({_total('w.syy - slope * w.sxy')}, 0)"
+    freedom = "observed_days - size(weekdays) - int(sxx IS NOT NULL)"
+    return (
+        sums.selectExpr(
+            "*",
+            f"bigint({_total('w.n')}) AS observed_days",
+            f"{_total('w.recent_n')} AS recent_days",
         )
         .withColumn("sxx", F.expr(f"if(settings.trend, nullif({_total('w.sxx')}, 0), null)"))
         .withColumn("slope", F.expr(f"coalesce({_total('w.sxy')} / sxx, 0)"))
@@ -123,42 +136,44 @@ def forecast_predict(
 ) -> DataFrame:
     """``ts``, ``forecast`` and prediction bounds for the days after each series' last one.
 
-    A weekday that was never observed takes the series' overall means. The bounds are null where
-    the fit left no degree of freedom. ``keys`` are the model columns to carry along.
+    A weekday that was never observed takes the series' overall means, and in an anchored model one
+    that was not observed recently takes the recent mean. The bounds are null where the fit left no
+    degree of freedom. ``keys`` are the model columns to carry along.
     """
     # Six decimals, as in statistical tables.
     z = round(NormalDist().inv_cdf((1 + level) / 2), 6)
-    drift = f"pow({_MAX_DRIFT}, ceil(step / 14))"
-    line = "coalesce(own.mean_y, mean_y) + slope * distance + level_shift"
-    leverage = "1 / coalesce(own.n, 1) + coalesce(distance * distance / sxx, 0)"
-    # An unanchored model has no recent mean, and least and greatest skip nulls.
+    days = f"""transform(sequence(1, {max(periods, 14)}), step -> named_struct('step', step,
+        'own', get(filter(weekdays, w -> w.weekday = weekday(last_date + step)), 0)))"""
+    distance = "(unix_date(last_date) + d.step - coalesce(d.own.mean_t, mean_t))"
+    line = f"coalesce(d.own.mean_y, mean_y) + slope * {distance} + level_shift"
+    near_weekday = _held_near(line, "d.own.recent_y", f"pow({_MAX_DRIFT}, ceil(d.step / 14))")
+    leverage = f"1 / coalesce(d.own.n, 1) + coalesce({distance} / sxx * {distance}, 0)"
+    path = f"""transform({days}, d -> named_struct('step', d.step,
+        'level', coalesce(if(d.own.recent_y IS NULL, recent_y, NULL), {near_weekday}),
+        'margin', {z}D * sqrt(variance * (1 + {leverage}))))"""
+    scale = f"""aggregate(slice(path.level, 1, 14), 0D, (total, level) -> total + level, total ->
+        coalesce(try_divide({_held_near("total", "14 * recent_y", f"{_MAX_DRIFT}D")}, total), 1))"""
     return (
-        model.selectExpr("*", f"explode(sequence(1, {periods})) AS step")
-        .withColumn("day", F.expr("last_date + step"))
-        .withColumn("own", F.expr("get(filter(weekdays, w -> w.weekday = weekday(day)), 0)"))
-        .withColumns(
-            {
-                "distance": F.expr("unix_date(day) - coalesce(own.mean_t, mean_t)"),
-                "anchor": F.expr("coalesce(own.recent_y, recent_y)"),
-            }
-        )
-        .withColumns(
-            {
-                "ts": midnight(F.col("day")),
-                "forecast": F.expr(f"least(greatest({line}, anchor / {drift}), anchor * {drift})"),
-                "margin": F.expr(f"{z}D * sqrt(variance * (1 + {leverage}))"),
-            }
-        )
+        model.selectExpr("*", f"{path} AS path")
+        .selectExpr("*", f"{scale} AS scale")
+        .selectExpr("*", f"inline(slice(path, 1, {periods}))")
+        .withColumn("ts", midnight(F.expr("last_date + step")))
+        .withColumn("forecast", F.expr("level * scale"))
         .selectExpr(
             *keys,
             "ts",
             "forecast",
-            "if(anchor IS NOT NULL AND margin > forecast, 0, forecast - margin) AS lower_bound",
+            "if(recent_y IS NOT NULL AND margin > forecast, 0, forecast - margin) AS lower_bound",
             "forecast + margin AS upper_bound",
         )
     )
 
 
+def _held_near(value: str, anchor: str, factor: str) -> str:
+    """SQL for a value kept within a factor of an anchor. A null anchor leaves it as it is."""
+    return f"least(greatest({value}, {anchor} / {factor}), {anchor} * {factor})"
+
+
 def dated_forecast(
     model: DataFrame, periods: int = FORECAST_DAYS, keys: Sequence[str] = ()
 ) -> DataFrame:

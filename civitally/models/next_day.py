@@ -6,10 +6,10 @@ features that are all in units of requests, so that large and small series share
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +27,9 @@ FEATURES = {
     **{f"month_{month}": f"if(month_num = {month}, month_mean, 0)" for month in range(2, 13)},
 }
 
+# The penalty on a coefficient: this share of its feature's variance, plus one row's worth of the
+# feature's square. The latter keeps a fit to few rows modest, and fades as they grow.
 _RIDGE = 0.01
-_MIN_TRAINING_ROWS = 3 * len(FEATURES)
 
 
 def lag_features(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,27 +61,41 @@ def lag_features(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fit_next_day(featured: DataFrame) -> DataFrame:
     """One row with the feature names and their ``coefficients``.
 
-    They are all zero if there are too few rows to learn from, or nothing to correct. Rows are
-    weighted by the inverse of their level, since the variance of a count grows with its mean.
+    This is ridge regression, from sums that Spark adds up. Rows are weighted by the inverse of
+    their level, since the variance of a count grows with its mean. Without rows nothing is learned,
+    and the model repeats last week.
     """
-    training = featured.where("has_a_week").select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.expr("double(requests_count - week_ago) AS label"),
-        F.expr("1 / (1 + overall_mean) AS weight"),
+    terms = "concat(array(1D, requests_count - week_ago), features) AS terms"
+    sums = (
+        featured.where("has_a_week")
+        .selectExpr(terms, "1 / (1 + overall_mean) AS weight")
+        .mapInArrow(_weighted_products, "cell bigint, total double, rows bigint")
+        .groupBy("cell")
+        .sum("total", "rows")
+        .collect()
     )
-    rows, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
     coefficients = [0.0] * len(FEATURES)
-    if rows >= _MIN_TRAINING_ROWS and spread > 0:
-        # MLlib divides the penalty by the spread of the label; this keeps it the same at any scale.
-        regression = LinearRegression(
-            solver="normal", regParam=_RIDGE * spread, fitIntercept=False, weightCol="weight"
-        )
-        coefficients = regression.fit(training).coefficients.toArray().tolist()
+    if sums:
+        _, totals, rows = np.array(sorted(sums)).T
+        products = totals.reshape(len(FEATURES) + 2, -1)
+        squares = products.diagonal()[2:]
+        penalty = _RIDGE * (squares - products[0, 2:] ** 2 / products[0, 0]) + squares / rows[0]
+        solved = np.linalg.lstsq(products[2:, 2:] + np.diag(penalty), products[1, 2:])
+        coefficients = solved[0].tolist()
     return featured.sparkSession.range(1, numPartitions=1).select(
         F.lit(list(FEATURES)).alias("feature_names"), F.lit(coefficients).alias("coefficients")
     )
 
 
+def _weighted_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch, the weighted sum of the products of every two ``terms``."""
+    for batch in batches:
+        terms = batch["terms"].flatten().to_numpy().reshape(len(batch), -1)
+        totals = (terms.T * batch["weight"].to_numpy() @ terms).ravel()
+        rows = np.full(len(totals), len(batch))
+        yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals, "rows": rows})
+
+
 def predict_next_day(featured: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row's actual count beside its prediction from the days before."""
     correction = "aggregate(zip_with(features, coefficients, (f, c) -> f * c), 0D, (a, b) -> a + b)"

@@ -79,12 +79,16 @@ def fit_seasons(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def monthly_outlook(models: DataFrame, keys: Sequence[str], months: int = 12) -> DataFrame:
-    """Each series' ``predicted_requests`` for the calendar months after its model's last date."""
+    """Each series' ``predicted_requests`` for the calendar months after its model's last date.
+
+    The ``method`` is ``seasonal``, or ``level_only`` where the history is shorter than a year.
+    """
     days = f"sequence(last_day(last_date) + 1, last_day(add_months(last_date, {months})))"
     log_rate = "aggregate(zip_with(terms, coefficients, (t, c) -> t * c), 0D, (a, b) -> a + b)"
     return (
         models.withColumn("day", F.explode(F.expr(days)))
         .withColumn("terms", _terms())
-        .groupBy(*keys, month_start("day").alias("month"))
+        .withColumn("method", F.expr("if(has_a_year, 'seasonal', 'level_only')"))
+        .groupBy(*keys, month_start("day").alias("month"), "method")
         .agg(F.expr(f"sum(exp({log_rate})) AS predicted_requests"))
     )

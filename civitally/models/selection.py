@@ -30,20 +30,17 @@ def select_designs(
     keys: Sequence[str],
     in_use: DataFrame,
     candidates: Sequence[Design] = CANDIDATES,
-    tuning_folds: int = 8,
     confirming_folds: int = 4,
     min_gain: float = 0.02,
 ) -> DataFrame:
     """Per series, the design to use from now on as ``design_name``, and the evidence for it.
 
-    The challenger is the candidate with the least MAE on the older folds. It is promoted only if
+    The challenger is the candidate with the least MAE on all older folds. It is promoted only if
     it also beats the incumbent by ``min_gain`` on the newest folds, which played no part in
     choosing it. ``in_use`` names the incumbents by ``design_name``; other series start with the
     production design, and those too short to validate keep theirs.
     """
-    trials = rolling_origin_backtest(
-        counts, keys, candidates, min_days=28, origins=tuning_folds + confirming_folds
-    )
+    trials = rolling_origin_backtest(counts, keys, candidates, min_days=28)
     first_confirming = F.date_sub(date_span(counts).last, confirming_folds * FORECAST_DAYS)
     confirms = F.col("origin_date") >= first_confirming
     error = F.expr("abs(predicted_requests - actual_requests)")

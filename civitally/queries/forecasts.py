@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civitally.models import backtest as holdout
 from civitally.models import forecast, segments
 from civitally.operators import changes, marts
+from civitally.operators.requests import filter_keyed
 from civitally.operators.series import daily_counts
 from civitally.plans import forecasting
 from civitally.plans.rebuilds import rebuild_totals
@@ -26,7 +27,7 @@ def _production_forecast_sql(totals: str, periods: int) -> str:
     WITH points AS (
         SELECT target_date, target_date - DATE '2000-01-01' AS t, total_requests AS y, dow_iso,
             t - avg(t) OVER weekday AS dt, y - avg(y) OVER weekday AS dy,
-            row_number() OVER (weekday ORDER BY target_date DESC) <= 8 AS recent
+            row_number() OVER (ORDER BY target_date DESC) <= 56 AS recent
         FROM {totals} WINDOW weekday AS (PARTITION BY dow_iso)),
     line AS (
         SELECT nullif(sum(dt * dt), 0) AS sxx, coalesce(sum(dt * dy) / sxx, 0) AS slope
@@ -46,15 +47,19 @@ def _production_forecast_sql(totals: str, periods: int) -> str:
         SELECT *, origin + step::INT AS day, 1.9 ** ceil(step / 14) AS drift
         FROM fit, range(1, {periods + 1}) r(step)),
     predicted AS (
-        SELECT day, day - DATE '2000-01-01' - coalesce(t, all_t) AS dt,
-            coalesce(own_recent, all_recent) AS anchor,
-            least(greatest(coalesce(y, all_y) + slope * dt + shift, anchor / drift), anchor * drift)
-                AS forecast,
+        SELECT day, step, all_recent, day - DATE '2000-01-01' - coalesce(t, all_t) AS dt,
+            if(own_recent IS NULL, all_recent,
+                least(greatest(y + slope * dt + shift, own_recent / drift), own_recent * drift))
+                AS level,
             1.959964 * sqrt(noise * (1 + 1 / coalesce(n, 1) + coalesce(dt * dt / sxx, 0))) AS margin
-        FROM ahead LEFT JOIN weekdays ON dow_iso = isodow(day))
+        FROM ahead LEFT JOIN weekdays ON dow_iso = isodow(day)),
+    scaled AS (
+        SELECT *, avg(level) FILTER (step <= 14) OVER () AS soon,
+            level * least(greatest(soon, all_recent / 1.9), all_recent * 1.9) / soon AS forecast
+        FROM predicted)
     SELECT day, forecast, if(margin > forecast, 0, forecast - margin) AS lower_bound,
         forecast + margin AS upper_bound
-    FROM predicted"""
+    FROM scaled"""
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +116,27 @@ FORECAST_CHART_SERIES_SQL = f"""
 
 
 def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast published at the end of the history, against the requests delivered since."""
-    warehouse, history = _warehouse_with_totals(spark, data_dir), read_requests(spark, data_dir)
+    """The forecast published at the end of the history, against the requests delivered since.
+
+    Deliveries repeat requests in later states, so both sides count each keyed request once.
+    """
+    warehouse, history = Warehouse.scratch(spark), read_requests(spark, data_dir)
+    known = materialize(
+        filter_keyed(history).groupBy("unique_key").agg(F.min("created_date").alias("created_date"))
+    )
+    rebuild_totals(warehouse, known)
     forecasting.run_forecast(warehouse)
-    delivered = changes.new_requests(read_arrivals(spark, data_dir), history)
-    rebuild_totals(warehouse, history.unionByName(delivered, allowMissingColumns=True))
+    delivered = changes.new_requests(read_arrivals(spark, data_dir), known)
+    rebuild_totals(warehouse, known.unionByName(delivered.select(known.columns)))
     return forecasting.check_forecast(warehouse)
 
 
 FORECAST_TRACKING_SQL = f"""
-    WITH {_TOTALS}, {ARRIVALS},
+    WITH {HISTORY}, {ARRIVALS},
+    known AS (
+        SELECT min(created_date) AS created_date FROM history
+        WHERE unique_key IS NOT NULL GROUP BY unique_key),
+    totals AS ({totals_mart("FROM known")}),
     delivered AS (
         FROM keyed ANTI JOIN history USING (unique_key) WHERE created_at IS NOT NULL
         QUALIFY turn = min(turn) OVER (PARTITION BY unique_key)),

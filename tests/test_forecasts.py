@@ -6,8 +6,11 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from civitally.models import backtest, forecast, seasons, segments, selection
+from civitally.models import backtest, forecast, next_day, seasons, segments, selection
+from civitally.models.refits import rolling_fits
+from civitally.operators.series import date_span
 from civitally.plans import forecasting, rebuilds
 from civitally.queries import forecasts
 from civitally.queries.sql_terms import HISTORY
@@ -78,6 +81,8 @@ def test_forecasts_stay_near_the_recent_level_of_odd_series(spark):
         "mondays": {7 * n: 10 + n % 3 for n in range(20)},
         "collapse": {n: 1000 + 300 * (n % 7) if n < 200 else 1 for n in range(260)},
         "surge": {n: 1 if n < 200 else 1000 for n in range(260)},
+        "weekends stop": {n: 1000 if n < 140 else 10 for n in range(252) if n < 140 or n % 7 < 5},
+        "one busy saturday": {n: 10 for n in range(252) if n % 7 < 5} | {243: 5000},
         "falling": {n: 200 - 2 * n for n in range(100)},
     }
     models = forecast.forecast_fit(counts_of(spark, series), "day", "requests_count", ["name"])
@@ -128,6 +133,33 @@ def test_no_origin_sees_what_came_after_it(spark):
     assert rows_of(early.where("name IS NULL"), *columns) == rows_of(early.dropna(), *columns)
 
 
+def test_rolling_fits_equal_fits_to_each_origin_s_history(spark):
+    chance = random.Random(11)
+    counts = {n: noise_free(n) + chance.randrange(60) for n in range(260) if n % 9}
+    series = counts_of(spark, {"a": counts})
+    trials = backtest.rolling_origin_backtest(series, ["name"], selection.CANDIDATES, min_days=1)
+    designs = F.explode(F.array(*[design.column() for design in selection.CANDIDATES]))
+    seen = series.where(F.col("day") <= day(231)).withColumn("design", designs)
+    models = forecast.forecast_fit(seen, "day", "requests_count", ["name"], F.col("design"))
+    direct = forecast.dated_forecast(models, keys=["design_name"])
+    values = ["design_name", "round(predicted_requests, 6)", "round(upper_bound, 6)"]
+    rolled = rows_of(trials.where(F.col("origin_date") == day(231)), *values)
+    assert rolled == rows_of(direct.where(direct.forecast_date.isin(*map(day, counts))), *values)
+
+
+def test_a_date_in_the_far_future_adds_one_fit(spark):
+    counts = counts_of(spark, {"a": dict.fromkeys([*range(141), 14 * 200_000], 5)})
+    fits = rolling_fits(counts, ["name"], [forecast.PRODUCTION], date_span(counts).last, 14)
+    assert rows_of(fits, "observed_days") == [(n,) for n in range(1, 142, 14)]
+
+
+def test_the_next_day_model_learns_from_few_rows(spark):
+    rising = next_day.lag_features(counts_of(spark, {"a": {n: 3 * n for n in range(30)}}), ["name"])
+    model = next_day.fit_next_day(rising.where(F.col("day") < day(29)))
+    actual, predicted = rows_of(next_day.predict_next_day(rising, model, ["name"]))[-1][2:]
+    assert predicted == pytest.approx(actual, abs=5)
+
+
 def test_a_design_is_promoted_only_if_it_beats_the_one_in_use(spark):
     rising = {n: noise_free(n) for n in range(400)}
     series = {"well served": rising, "badly served": rising, "too short": {399: 3}}
@@ -166,6 +198,7 @@ def test_the_yearly_outlook_finds_a_season_and_invents_none(spark):
         rows = [(name, day(n), count) for name in series for n, count in series[name].items()]
         counts = frame(spark, rows, "name string, day date, requests_count bigint")
         found = seasons.monthly_outlook(seasons.fit_seasons(counts, ["name"]), ["name"])
+        assert found.first().method == ("level_only" if "young" in series else "seasonal")
         return [row[-1] for row in rows_of(found)]
 
     predicted = outlook({"heating": heating, None: {400: 1}})
@@ -274,6 +307,8 @@ def test_calibrated_bounds_follow_one_sided_errors_and_hold_on_later_days(spark)
     )
     calibrated = backtest.calibrate_bounds(predicted, trials, ["name"])
     unseen, new, (_, low, high) = rows_of(calibrated, "trials", "lower_bound", "upper_bound")
+    methods = rows_of(calibrated, "trials", "bounds_method")
+    assert methods == [(0, "model"), (39, "model"), (700, "past_errors")]
     assert (unseen, new) == ((0, 80, 120), (39, 80, 120))
     assert [low, high] == pytest.approx(np.quantile([row[1] for row in past[:700]], [0.025, 0.975]))
     assert 0.93 <= np.mean([low <= stormy() <= high for _ in range(2000)]) <= 0.995

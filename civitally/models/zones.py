@@ -1,8 +1,9 @@
 """Service zones: weighted k-means over request locations.
 
 MLlib seeds its k-means without regard to weights and by how the rows happen to be partitioned,
-which can miss one very busy address and differs between runs. Here the seeds are the best of
-several tries on a small grid summary, and Spark then refines them against the exact points.
+which can miss one very busy address and differs between runs. Here Spark draws candidates
+from all weighted points as in k-means|| (Bahmani et al., 2012), by their hashes. The seeds are
+picked among those, and Spark then refines them against the exact points.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from civitally.functions.geo import (
     LONGITUDE_RANGE,
     METRES_PER_LATITUDE,
     METRES_PER_LONGITUDE,
-    grid_cell,
     is_located,
     nearest,
     squared_metres_to,
@@ -28,9 +29,7 @@ from civitally.storage.scratch import small_frame
 
 ZONES = 20
 
-_SUMMARY_CELLS = 4096
-# The city's box holds fewer than that many cells at this resolution.
-_COARSEST_GRID = 32
+_DRAWS, _CANDIDATES_PER_ZONE = 5, 5
 _TRIES = 8
 _SETTLED_METRES = 60.0
 _METRES = np.array([METRES_PER_LATITUDE, METRES_PER_LONGITUDE])
@@ -49,7 +48,7 @@ def fit_zones(requests: DataFrame, zones: int = ZONES) -> DataFrame:
     There are fewer zones only if there are fewer distinct locations.
     """
     points = weighted_points(requests)
-    summary = _summary(points)
+    summary = _summary(points, zones)
     sites, found = _seed_sites(summary, min(zones, len(summary))), []
     while sites:
         found = _measure(points, sites)
@@ -89,18 +88,37 @@ def _weighted_centre() -> list[Column]:
     ]
 
 
-def _summary(points: DataFrame) -> np.ndarray:
-    """Latitude, longitude and weight of at most 4,096 grid cells, on as fine a grid as allows."""
-    distinct_points, resolution = points.count(), _COARSEST_GRID
-    cells = points.select("latitude", "longitude", "weight")
-    while distinct_points > _SUMMARY_CELLS:
-        grid = points.groupBy(*grid_cell(resolution))
-        cells = grid.agg(*_weighted_centre()).select(cells.columns)
-        refinement = math.isqrt(_SUMMARY_CELLS // cells.count())
-        if refinement < 2:
-            break
-        resolution *= refinement
-    return np.array(sorted(cells.collect())).reshape(-1, 3)
+def _summary(points: DataFrame, zones: int) -> np.ndarray:
+    """Mean position and weight of the points nearest to each candidate.
+
+    Every draw takes points with odds in proportion to their weight times their squared distance
+    from the candidates so far, so whatever is served badly is likely to be drawn next.
+    """
+    candidates: list[Site] = []
+    for draw in range(_DRAWS):
+        cost = F.col("weight") * (_closest(candidates).squared_metres if candidates else 1)
+        uniform = (F.pmod(F.xxhash64("latitude", "longitude", F.lit(draw)), 1 << 52) + 1) / 2**52
+        wait = F.try_divide(-F.log(uniform), cost).alias("wait")
+        waiting = points.select(wait, "latitude", "longitude")
+        drawn = waiting.orderBy(F.asc_nulls_last("wait"), "latitude", "longitude")
+        taken = drawn.take(_CANDIDATES_PER_ZONE * zones)
+        candidates += [point[1:] for point in taken if point.wait is not None]
+    cells = points.groupBy(_closest(candidates).site).agg(*_weighted_centre())
+    return np.array(sorted(cell[1:] for cell in cells.collect())).reshape(-1, 3)
+
+
+def _closest(sites: list[Site]) -> Column:
+    """The nearest ``site`` and its ``squared_metres``, for more sites than an expression holds."""
+    places = np.array(sites).reshape(-1, 2)
+
+    def search(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
+        north = (latitude.to_numpy()[:, None] - places[:, 0]) * METRES_PER_LATITUDE
+        east = (longitude.to_numpy()[:, None] - places[:, 1]) * METRES_PER_LONGITUDE
+        squares = north * north + east * east
+        found = [squares.argmin(axis=1), squares.min(axis=1)]
+        return pa.StructArray.from_arrays(found, ["site", "squared_metres"])
+
+    return F.arrow_udf(search, "site bigint, squared_metres double")("latitude", "longitude")
 
 
 def _seed_sites(summary: np.ndarray, count: int) -> list[Site]:

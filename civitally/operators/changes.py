@@ -156,7 +156,7 @@ def field_revisions(arrivals: DataFrame, fields: Sequence[str] = REVISABLE_FIELD
 
     The nightly load keeps a request as first delivered, so this is what it gets wrong.
     """
-    state, order = F.struct(*fields), F.struct(*ARRIVAL_ORDER)
+    state, order = F.struct(*dict.fromkeys(["agency", *fields])), F.struct(*ARRIVAL_ORDER)
 
     def outcome(field: str) -> Column:
         old, new = F.col(f"first.{field}"), F.col(f"last.{field}")
@@ -251,7 +251,7 @@ def arrival_nowcast(arrivals: DataFrame, history: DataFrame, settling_days: int
     shares = [
         f"sum(if(delay <= {age}, requests, 0)) / sum(requests)" for age in range(settling_days)
     ]
-    settled = watched.where(f"age >= {settling_days} AND delay <= {settling_days}")
+    settled = watched.where(F.col("age") >= settling_days)
     share_by_age = settled.selectExpr(f"array({', '.join(shares)})").scalar()
     return (
         watched.where(F.col("age") < settling_days)

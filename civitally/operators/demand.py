@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.times import HOUR_SECONDS, month_start
+from civitally.operators.joins import join_null_safe
 from civitally.operators.marts import closed_count
 from civitally.operators.requests import filter_dated, response_seconds, with_clean_borough
 from civitally.operators.series import daily_counts, date_span, fill_calendar
@@ -13,6 +14,9 @@ from civitally.storage.scratch import materialize
 
 WEEKDAY_NAMES = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
+# Whole weeks, so that a day and the one a year before it are the same weekday.
+_YEAR_DAYS = 364
+
 
 def _by_month(requests: DataFrame) -> DataFrame:
     dated = with_clean_borough(filter_dated(requests))
@@ -154,33 +158,69 @@ def demand_spikes(requests: DataFrame, weeks: int = 8, threshold: float = 3.0) -
     )
 
 
-def demand_shifts(requests: DataFrame, min_days: int = 28, min_score: float = 10.0) -> DataFrame:
-    """The complaint types whose share of all requests has shifted for good, and from which day.
+def demand_shifts(
+    requests: DataFrame, min_days: int = 56, min_ratio: float = 1.25, min_score: float = 10.0
+) -> DataFrame:
+    """The complaint types whose volume has shifted for good, and from which day.
+
+    Each day is compared with the same weekday a year before, so seasons cancel and a history of
+    under a year shows nothing. Every day is tried as the break, on the ``min_days`` or more such
+    pairs in the year that follows it. The score is the log of the likelihood ratio of two shares of
+    all requests against one, so citywide storms and growth do not count.
 
-    Every day with ``min_days`` on both sides is tried as the break. The score is the log of the
-    likelihood ratio of two shares against one, so citywide storms and growth do not count.
+    Much data makes any difference significant. So the best break is reported only if the type's
+    share and its own count both moved by ``min_ratio``, and its share moved by half as much in
+    every quarter of those days, which a passing surge does not do.
     """
     counts = daily_counts(requests, ["complaint_type"])
-    span = date_span(counts)
-    series = Window.partitionBy("complaint_type")
-    earlier = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    sums = {}
-    for name, count in (("own", F.sum("requests_count")), ("city", F.sum("city_count"))):
-        sums[f"{name}_before"] = count.over(earlier)
-        sums[f"{name}_after"] = count.over(series) - count.over(earlier)
-    overall = "(own_before + own_after) / (city_before + city_after)"
-    sides = ("before", "after")
-    score = " + ".join(f"coalesce(own_{s} * ln(share_{s} / ({overall})), 0)" for s in sides)
-    return (
-        fill_calendar(counts, ["complaint_type"], span)
+    in_order = Window.partitionBy("complaint_type").orderBy("day")
+    now = {"own": F.col("requests_count"), "city": F.col("city_count")}
+    sides = {f"{name}_after": count for name, count in now.items()}
+    sides |= {f"{name}_before": F.lag(now[name], _YEAR_DAYS).over(in_order) for name in now}
+    is_pair = F.coalesce(F.expr("city_before > 0 AND city_after > 0"), F.lit(False))
+    pairs = materialize(
+        fill_calendar(counts, ["complaint_type"], date_span(counts))
         .withColumn("city_count", F.expr("sum(requests_count) OVER (PARTITION BY day)"))
-        .withColumns(sums)
-        .where(F.col("day").between(span.first + min_days, span.last - (min_days - 1)))
-        .withColumns({f"share_{side}": F.expr(f"own_{side} / city_{side}") for side in sides})
+        .withColumns(sides)
+        .select("complaint_type", "day", *[F.when(is_pair, F.col(n)).alias(n) for n in sides])
+    )
+
+    year_ahead = in_order.rowsBetween(0, _YEAR_DAYS - 1)
+    overall = "(own_before + own_after) / (city_before + city_after)"
+    shares = {f"share_{side}": F.expr(f"own_{side} / city_{side}") for side in ("before", "after")}
+    score = " + ".join(
+        f"if(own_{side} = 0, 0, own_{side} * ln(share_{side} / ({overall})))"
+        for side in ("before", "after")
+    )
+    best = "(day AS shift_date, share_before, share_after, score, own_before, own_after)"
+    breaks = (
+        pairs.withColumn("days", F.count("own_after").over(year_ahead))
+        .withColumns({name: F.sum(name).over(year_ahead) for name in sides})
+        .where(F.col("days") >= min_days)
+        .withColumns(shares)
         .withColumn("score", F.expr(f"round({score}, 6)"))
         .groupBy("complaint_type")
-        .agg(F.expr("min_by((day, share_before, share_after, score), (-score, day)) AS best"))
+        .agg(F.expr(f"min_by({best}, (-score, day)) AS best"))
         .select("complaint_type", "best.*")
-        .withColumnRenamed("day", "shift_date")
-        .where(F.col("score") >= min_score)
+        .withColumn("move", _move("share", min_ratio))
+        .where((F.col("score") >= min_score) & (F.col("move") * _move("own", min_ratio) == 1))
+        .drop("own_before", "own_after")
+    )
+    return (
+        join_null_safe(pairs.dropna(subset="own_after"), breaks, ["complaint_type"])
+        .where(F.datediff("day", "shift_date").between(0, _YEAR_DAYS - 1))
+        .withColumn("quarter", F.ntile(4).over(in_order))
+        .groupBy(*breaks.columns, "quarter")
+        .agg(*[F.sum(name).alias(name) for name in sides])
+        .withColumns({"part_before": shares["share_before"], "part_after": shares["share_after"]})
+        .groupBy(*breaks.columns)
+        .agg(F.bool_and(_move("part", min_ratio**0.5) == F.col("move")).alias("lasts"))
+        .where("lasts")
+        .drop("move", "lasts")
     )
+
+
+def _move(measure: str, ratio: float) -> Column:
+    """1 if a measure rose by more than ``ratio`` from before to after, -1 if it so fell, else 0."""
+    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+    return (after > before * ratio).cast("int") - (before > after * ratio).cast("int")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from civitally.operators import changes
 from civitally.operators.requests import parse_requests
 from civitally.plans import maintenance
-from civitally.queries.csv_files import csv_positional_load
 from civitally.queries.sql_terms import ARRIVALS, EXPORT, HISTORY, RAW, SERVICE, mean_hours
 from civitally.queries.warehouse_runs import backfilled_warehouse
+from civitally.sources.csv_export import data_records, export_to_raw
 from civitally.sources.dataset import read_arrivals, read_received, read_requests, read_table
 from civitally.storage import tables
 from civitally.storage.warehouse import Warehouse
@@ -195,8 +195,7 @@ ARRIVAL_NOWCAST_SQL = f"""
     recent AS (SELECT created_date, age, count(*) AS n FROM watched WHERE age < 28 GROUP BY ALL),
     rated AS (
         SELECT created_date, n AS received_requests,
-            (SELECT avg((delay <= recent.age)::INT) FROM watched WHERE age >= 28 AND delay <= 28)
-                AS usual_share
+            (SELECT avg((delay <= recent.age)::INT) FROM watched WHERE age >= 28) AS usual_share
         FROM recent)
     SELECT *, received_requests / nullif(usual_share, 0) AS expected_requests FROM rated"""
 
@@ -205,7 +204,8 @@ def export_reconciliation(
     spark: SparkSession, data_dir: str, period: tuple[dt.date, dt.date] = EXPORT_PERIOD
 ) -> DataFrame:
     """The requests on which the bulk export and everything received so far disagree."""
-    export = parse_requests(csv_positional_load(spark, data_dir))
+    records = data_records(read_table(spark, data_dir, "export_lines"))
+    export = parse_requests(export_to_raw(records))
     return changes.reconcile_export(export, parse_requests(read_received(spark, data_dir)), *period)
 
 

@@ -124,25 +124,44 @@ DEMAND_SPIKES_SQL = f"""
 
 
 def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complaint types whose share of all requests changed for good, with the day it did."""
+    """The complaint types whose volume changed for good, season aside, with the day it did."""
     return demand.demand_shifts(read_requests(spark, data_dir))
 
 
 DEMAND_SHIFTS_SQL = f"""
     WITH {HISTORY},
-    counts AS (SELECT complaint_type, created_date, count(*) AS n FROM dated GROUP BY ALL),
-    splits AS (
-        SELECT complaint_type, day, sum(if(created_date < day, n, 0)) AS early,
-            sum(if(created_date >= day, n, 0)) AS late
-        FROM counts, calendar, span
-        WHERE day BETWEEN first_day + 28 AND last_day - 27 GROUP BY ALL),
-    shares AS (
-        SELECT *, early / sum(early) OVER w AS share_before, late / sum(late) OVER w AS share_after,
-            (early + late) / sum(early + late) OVER w AS share
-        FROM splits WINDOW w AS (PARTITION BY day))
-    SELECT complaint_type, day AS shift_date, share_before, share_after,
-        round(if(early = 0, 0, early * ln(share_before / share))
-            + if(late = 0, 0, late * ln(share_after / share)), 6) AS score
-    FROM shares
-    QUALIFY score >= 10
-        AND row_number() OVER (PARTITION BY complaint_type ORDER BY score DESC, day) = 1"""
+    counts AS (
+        SELECT [complaint_type] AS series, created_date AS day, count(*) AS n FROM dated
+        GROUP BY ALL),
+    days AS (
+        SELECT series, day, coalesce(n, 0) AS own, sum(n) OVER (PARTITION BY day) AS city
+        FROM (SELECT DISTINCT series FROM counts) CROSS JOIN (SELECT DISTINCT day FROM counts)
+        LEFT JOIN counts USING (series, day)),
+    pairs AS (
+        SELECT a.series, a.day, b.own AS early, a.own AS late, b.city AS all_early,
+            a.city AS all_late
+        FROM days a JOIN days b ON a.series = b.series AND b.day = a.day - 364),
+    years AS (
+        SELECT series, day, sum(early) OVER w AS early, sum(late) OVER w AS late,
+            sum(all_early) OVER w AS all_early, sum(all_late) OVER w AS all_late
+        FROM (SELECT DISTINCT series FROM counts) CROSS JOIN calendar
+        LEFT JOIN pairs USING (series, day)
+        WINDOW w AS (PARTITION BY series ORDER BY day ROWS BETWEEN CURRENT ROW AND 363 FOLLOWING)
+        QUALIFY count(pairs.late) OVER w >= 56),
+    breaks AS (
+        SELECT series, day AS shift_date, early / all_early AS share_before,
+            late / all_late AS share_after, (early + late) / (all_early + all_late) AS share,
+            round(if(early = 0, 0, early * ln(share_before / share))
+                + if(late = 0, 0, late * ln(share_after / share)), 6) AS score,
+            late > 1.25 * early AND share_after > 1.25 * share_before AS rose,
+            early > 1.25 * late AND share_before > 1.25 * share_after AS fell
+        FROM years QUALIFY row_number() OVER (PARTITION BY series ORDER BY score DESC, day) = 1),
+    quarters AS (
+        SELECT series, sum(early) / sum(all_early) AS earlier, sum(late) / sum(all_late) AS later
+        FROM (SELECT *, ntile(4) OVER (PARTITION BY series ORDER BY day) AS part
+              FROM pairs JOIN breaks USING (series) WHERE day - shift_date BETWEEN 0 AND 363)
+        GROUP BY series, part)
+    SELECT series[1] AS complaint_type, shift_date, share_before, share_after, score
+    FROM breaks JOIN quarters USING (series) WHERE score >= 10 GROUP BY ALL
+    HAVING bool_and(
+        rose AND later > sqrt(1.25) * earlier OR fell AND earlier > sqrt(1.25) * later)"""

@@ -119,12 +119,11 @@ def key_filter(requests: DataFrame) -> DataFrame:
 
 def screen_keys(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """Each delivered key with ``maybe_known`` from a key filter. A false answer is certain."""
-    words = known.selectExpr("filter_row", "posexplode(words) AS (word, bits)")
     return (
         filter_keyed(arrivals)
         .groupBy("unique_key")
         .agg(F.count("*").alias("deliveries"))
         .withColumns(_filter_place(known.count()))
-        .join(words, ["filter_row", "word"])
-        .selectExpr("unique_key", "deliveries", "(bits & mask) = mask AS maybe_known")
+        .join(known, "filter_row")
+        .selectExpr("unique_key", "deliveries", "(words[word] & mask) = mask AS maybe_known")
     )

@@ -5,12 +5,11 @@ from __future__ import annotations
 import json
 import math
 import os
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from civitally.sources.dataset import TABLE_SCHEMAS
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -24,16 +23,17 @@ SPARK_TYPES = {
 
 def data_folder(scale: str) -> str:
     """One of the data folders under ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(root, scale)
 
 
 def run_sql(sql: str, folder: str) -> list[tuple]:
     """The rows of a statement, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = os.path.join(folder, f"{name}.parquet")
-            files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).fetchall()
 
 

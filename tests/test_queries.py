@@ -6,6 +6,7 @@ import pytest
 
 from civitally.queries.catalog import all_queries
 from tests.comparison import assert_matches_sql
+from tests.plans import assert_scalable, guarded_plans
 from tests.sample_data import awkward_tables, write_folder
 
 QUERIES = all_queries()
@@ -14,9 +15,7 @@ QUERIES = all_queries()
 def check(spark, name, folder):
     query = QUERIES[name]
     result = query.run(spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+    assert_scalable(result)
     if query.sql:
         assert_matches_sql(result, query.sql, folder)
     else:
@@ -32,7 +31,7 @@ def checks(request, spark, data, tmp_path_factory):
     }
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    with ThreadPoolExecutor(6) as pool:
+    with guarded_plans(spark), ThreadPoolExecutor(6) as pool:
         yield {
             (name, tables): pool.submit(check, spark, name, folders[tables])
             for name, tables in ((case["name"], case["tables"]) for case in cases)

@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitally import schemas
-from civitally.operators import changes, joins, marts, ordered
+from civitally.operators import changes, joins, marts, ordered, sketches
 from civitally.operators.components import connected_components
 from civitally.operators.joins import broadcast_if_small, look_up
 from civitally.operators.ordered import exact_quantiles, running_total
 from civitally.operators.requests import filter_created_on, parse_requests
 from civitally.queries import dashboards, places
 from civitally.sources.dataset import read_requests
+from civitally.storage.scratch import materialize
 from tests.comparison import rows_of
+from tests.plans import guarded_plans
 from tests.sample_data import at, frame, raw_frame, raw_row
 
 
@@ -144,3 +146,15 @@ def test_scans_read_only_the_columns_they_need(spark, data):
     columns = "ReadSchema: struct<created_date_str:string>"
     assert columns in plan_of(dashboards.daily_totals(spark, data))
     assert "PushedFilters: [IsNotNull(latitude)" in plan_of(places.grid_density(spark, data))
+
+
+def test_the_plan_guard_sees_a_cross_join_behind_a_checkpoint(spark):
+    with guarded_plans(spark), pytest.raises(AssertionError, match="NestedLoop"):
+        materialize(spark.range(2).crossJoin(spark.range(2)))
+
+
+def test_the_key_filter_is_probed_without_being_unpacked(spark):
+    known = materialize(sketches.key_filter(keys_frame(spark, range(5000))))
+    screened = sketches.screen_keys(keys_frame(spark, [7, 7, -1]), known)
+    assert "explode(words" not in plan_of(screened)
+    assert rows_of(screened) == [(-1, 1, False), (7, 2, True)]

@@ -14,13 +14,16 @@ from civitally.operators.requests import parse_requests
 from civitally.operators.series import distinct_days
 from civitally.plans import (
     csv_loads,
+    deliveries,
     end_to_end,
     forecasting,
+    handover,
     maintenance,
     nightly,
     rebuilds,
     reports,
     service_loads,
+    star_schema,
     training,
 )
 from civitally.queries.catalog import all_queries
@@ -73,6 +76,8 @@ _A_DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 _ARGUMENTS = {
     "folder": {"help": "folder of input files"},
+    "parts": {"help": "new folder for the parts"},
+    "delivered": {**_A_DAY, "help": "the date on which the delivery arrived"},
     "url": {"help": "address of the JSON service"},
     "model": {"choices": list(_MODELS)},
     "reports": {
@@ -82,6 +87,7 @@ _ARGUMENTS = {
         "help": "any of: %(choices)s",
     },
     "statement": {"help": "Spark SQL, naming tables like civitally_marts.borough_metrics"},
+    "--output": {"help": "new folder to write the whole result to, as Parquet"},
     "--into": {"choices": list(_STREAMS), "default": "marts", "help": "what to keep current"},
     "--strict": {"action": "store_true", "help": "take one row per key, and none without a key"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, e.g. every '5 minutes'"},
@@ -129,9 +135,19 @@ def _train(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _MODELS[options.model](warehouse, parse_requests(warehouse.read(tables.RAW_REQUESTS)))
 
 
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+def _hand_over(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    handover.hand_over(warehouse, options.folder, _service(warehouse, options), _days(options))
+    _fail_for(sorted(service_loads.unfetched_days(warehouse, _days(options))))
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
     end_to_end.attach(warehouse)
-    return warehouse.spark.sql(options.statement)
+    result = warehouse.spark.sql(options.statement)
+    return result.write.parquet(options.output) if options.output else result
+
+
+def _on_table(job: Callable[[Warehouse, DataFrame], DataFrame], table: tables.Table) -> Job:
+    return lambda warehouse, _: job(warehouse, warehouse.read(table))
 
 
 def _with(job: Callable, *names: str) -> Job:
@@ -169,10 +185,11 @@ def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
     maintenance.compact_requests(warehouse)
 
 
-def _on_deliveries(job: Callable[[Warehouse, DataFrame], DataFrame]) -> Job:
+def _on_deliveries(job: Callable[..., DataFrame], *names: str) -> Job:
     def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
         reader = warehouse.spark.read.schema(schemas.RAW_ARRIVALS)
-        return job(warehouse, reader.parquet(options.folder))
+        further = [getattr(options, name) for name in names]
+        return job(warehouse, reader.parquet(options.folder), *further)
 
     return run
 
@@ -196,6 +213,18 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
         _FETCHING,
         _from_service,
     ),
+    (
+        "hand-over",
+        "start from export files if need be, then run nights from the service",
+        ["folder", *_FETCHING],
+        _hand_over,
+    ),
+    (
+        "land-export",
+        "cut export files into parts and land those as JSON payloads",
+        ["folder", "parts"],
+        _with(csv_loads.split_and_land, "folder", "parts"),
+    ),
     (
         "load-export",
         "start the raw table afresh from export files",
@@ -225,6 +254,36 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
         ["folder"],
         _on_deliveries(maintenance.restate_marts),
     ),
+    (
+        "publish",
+        "check delivered files night by night, and load the sound deliveries",
+        ["folder"],
+        _on_deliveries(deliveries.publish_deliveries),
+    ),
+    (
+        "withdraw",
+        "undo one of the deliveries that were merged from a folder",
+        ["folder", "delivered"],
+        _on_deliveries(deliveries.withdraw_delivery, "delivered"),
+    ),
+    (
+        "star",
+        "publish the typed table as facts and dimensions",
+        [],
+        _on_table(star_schema.build_star, tables.REQUESTS),
+    ),
+    (
+        "extend-star",
+        "add the new requests in delivered files to the facts",
+        ["folder"],
+        _on_deliveries(star_schema.extend_star),
+    ),
+    (
+        "recover-keys",
+        "link raw rows without a usable key to their requests",
+        [],
+        _on_table(maintenance.recover_keyless_rows, tables.RAW_REQUESTS),
+    ),
     (
         "status-history",
         "store the successive statuses of the requests in delivered files",
@@ -245,7 +304,7 @@ _JOBS: list[tuple[str, str, Sequence[str], Job]] = [
     ("forecast", "refit and publish the 14-day forecast", [], _with(forecasting.run_forecast)),
     ("backtest", "score the forecast on the last 60 days", [], _with(forecasting.run_backtest)),
     ("train", "fit and store one of the other models or summaries", ["model"], _train),
-    ("sql", "run a statement on the warehouse's tables and views", ["statement"], _sql),
+    ("sql", "run a statement on the warehouse's tables and views", ["statement", "--output"], _sql),
 ]
 
 
@@ -290,7 +349,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query on a data folder")
     query.add_argument("query", choices=all_queries(), metavar="QUERY")
     query.add_argument("data", help="folder of the six input tables")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
+    query.add_argument("--output", **_ARGUMENTS["--output"])
     query.set_defaults(action=_query)
 
     commands.add_parser("list", help="list the named queries").set_defaults(action=_list)

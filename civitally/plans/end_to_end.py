@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
-from civitally.plans import forecasting, rebuilds, reports
+from civitally.plans import forecasting, rebuilds, reports, star_schema
 from civitally.plans.csv_loads import load_export
 from civitally.plans.nightly import run_nights
 from civitally.plans.service_loads import ingest_days, unfetched_days
@@ -55,3 +55,5 @@ def attach(warehouse: Warehouse) -> None:
     rebuilds.publish_training_view(warehouse)
     if warehouse.has(forecasting.EVAL_CONFIG):
         forecasting.publish_eval_training_view(warehouse)
+    if warehouse.has(star_schema.FACTS):
+        star_schema.publish_star_view(warehouse)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from civitally.operators import changes, quality
 from civitally.operators.joins import broadcast_if_small, look_up
+from civitally.operators.linkage import link_keyless_rows
 from civitally.operators.requests import parse_requests
 from civitally.operators.series import distinct_days
+from civitally.plans.deliveries import DELIVERY_VERDICTS
 from civitally.plans.nightly import mark_stale, refresh_stale
 from civitally.plans.run_log import log_rows
 from civitally.sources.csv_export import data_records, export_to_raw, read_export
@@ -28,6 +30,8 @@ log = logging.getLogger(__name__)
 
 UNIQUE_REQUESTS = Table("typed", "unique_requests")
 KEYLESS_REQUESTS = Table("ops", "keyless_requests", tables.RAW_REQUESTS.schema)
+RECOVERED_ROWS = Table("typed", "recovered_rows")
+UNLINKED_ROWS = Table("ops", "unlinked_rows")
 LAST_MERGE = Table("ops", "last_merge")
 STATUS_HISTORY = Table("typed", "status_history")
 MART_AUDIT = Table("ops", "mart_audit")
@@ -61,6 +65,21 @@ def deduplicate_history(warehouse: Warehouse, raw: DataFrame | None = None) -> D
     return warehouse.replace(UNIQUE_REQUESTS, changes.deduplicate_requests(requests))
 
 
+def recover_keyless_rows(warehouse: Warehouse, received: DataFrame) -> DataFrame:
+    """Link the ``received`` raw rows that have no usable key to their requests; return them all.
+
+    Rows that one key fits best are stored with it, beside their original key text. Unmatched and
+    ambiguous ones go to a quarantine.
+    """
+    findings = ["agreements", "best_keys", "outcome", "recovered_key"]
+    linked = link_keyless_rows(parse_requests(received))
+    linked = materialize(linked.select(*received.columns, "created_at", *findings))
+    recovered = warehouse.replace(RECOVERED_ROWS, linked.where("recovered_key IS NOT NULL"))
+    unlinked = warehouse.replace(UNLINKED_ROWS, linked.where("recovered_key IS NULL"))
+    log_rows(linked.groupBy("outcome").count(), "%s: %d rows")
+    return recovered.union(unlinked)
+
+
 def build_status_history(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Store and return the versions of every delivered request's status."""
     return warehouse.replace(STATUS_HISTORY, changes.status_history(parse_requests(arrivals)))
@@ -197,11 +216,12 @@ def compact_raw(warehouse: Warehouse) -> int:
 def compact_requests(warehouse: Warehouse) -> int:
     """Fold the typed table's appends into one folder per creation month; return the rows rewritten.
 
-    A stopped nightly run and the stream's latest batch are left alone, as a rerun may replace them.
+    A stopped load and the stream's latest batch are left alone, as a rerun may replace them.
     """
     loads = warehouse.loads(tables.REQUESTS)
     streamed = [load for load in loads if load.startswith(f"{tables.REQUESTS_STREAM}-")]
-    unfinished = {warehouse.next_load_id(tables.LOADED_DAYS), *streamed[-1:]}
+    ledgers = tables.LOADED_DAYS, DELIVERY_VERDICTS
+    unfinished = {*map(warehouse.next_load_id, ledgers), *streamed[-1:]}
     appends = set(loads) - {BASE_LOAD, *unfinished}
     rewritten = warehouse.compact(tables.REQUESTS, appends)
     log.info("Folded %d appends into the typed table, rewriting %d rows", len(appends), rewritten)

@@ -36,7 +36,7 @@ def test_an_export_is_sharded_and_built_into_a_warehouse_despite_a_stop(warehous
     assert rows_of(warehouse.read(forecasting.EVAL_METRICS)) == [(60, 0.0, 0.0, 0.0)]
 
 
-def test_sql_sees_tables_and_views_from_a_new_catalog(spark, warehouse, capsys):
+def test_sql_sees_tables_and_views_from_a_new_catalog(spark, warehouse, capsys, tmp_path):
     rows = [raw_row(n, at("2024-01-01"), borough="01 QUEENS") for n in range(3)]
     warehouse.replace(tables.RAW_REQUESTS, raw_frame(spark, rows))
     for command in (["backfill"], ["marts"], ["backtest"], ["audit"], ["train", "key-filter"]):
@@ -53,6 +53,11 @@ def test_sql_sees_tables_and_views_from_a_new_catalog(spark, warehouse, capsys):
     main(["sql", statement, "--warehouse", warehouse.root, "--name", other])
     assert "|2024-01-01|3|0|" in capsys.readouterr().out.replace(" ", "")
 
+    main(["star", "--warehouse", warehouse.root, "--name", warehouse.name])
+    statement, output = f"TABLE {other}_marts.request_star", str(tmp_path / "result")
+    main(["sql", statement, "--output", output, "--warehouse", warehouse.root, "--name", other])
+    assert rows_of(spark.read.parquet(output), "date_id", "borough") == [(20240101, "QUEENS")] * 3
+
 
 def test_a_day_that_cannot_be_fetched_fails_the_command(spark, warehouse, monkeypatch):
     monkeypatch.setattr(cli, "LiveService", lambda *_: service(spark, failing=DAYS[3:]))

@@ -8,7 +8,7 @@ import numpy as np
 
 _HIDDEN_UNITS = 48
 _STEPS, _BATCH_ROWS = 3000, 128
-_LEARNING_RATE, _WEIGHT_DECAY = 0.01, 1e-4
+_LEARNING_RATE, _WEIGHT_DECAY = 0.02, 1e-4
 _CALIBRATION_EVERY = 5
 _TEMPERATURES = np.geomspace(0.25, 16, 61)
 
@@ -82,8 +82,8 @@ def _gradients(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray)
 def _train(features: np.ndarray, labels: np.ndarray) -> Network:
     """Adam on random batches, with a rate that falls to zero."""
     random, width = np.random.default_rng(0), features.shape[1]
-    inner = random.normal(0, width**-0.5, (width, _HIDDEN_UNITS))
-    layers = [inner, np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.zeros(1)]
+    inner = random.normal(0, (2 / width) ** 0.5, (width, _HIDDEN_UNITS))
+    layers = [inner, random.normal(size=_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.zeros(1)]
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), layers)
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3

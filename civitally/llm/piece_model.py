@@ -21,6 +21,9 @@ from civitally.llm.words import Words, bounds_of, string_bytes
 
 SPACE_MARK = "▁"
 
+# A control id decodes to nothing, but parts the bytes around it. No character holds this byte.
+_CONTROL = b"\xff"
+
 
 class PieceModel(NamedTuple):
     """What tasks need of a model.
@@ -66,19 +69,24 @@ class PieceModel(NamedTuple):
         flat = ids.flatten().fill_null(self.unknown_id).to_numpy()
         flat = np.where((flat < 0) | (flat >= len(self.surfaces)), self.unknown_id, flat)
         data, ends = string_bytes(self.surfaces.take(flat))
-        codecs.register_error("replace_bytewise", lambda error: ("�", error.start + 1))
+        codecs.register_error("replace_bytewise", _replace_byte)
         texts = []
         for start, end in itertools.pairwise(bounds_of(ids.value_lengths().fill_null(0)).tolist()):
             opening = b""
             while start < end and not opening:
-                opening, start = self.openings[flat[start]].as_py(), start + 1
-                if ends[start] > ends[start - 1] and not self.trims_spaces:
+                first, start = flat[start], start + 1
+                opening = self.openings[first].as_py().removeprefix(_CONTROL)
+                if self.surfaces[first].as_py() != _CONTROL and not self.trims_spaces:
                     break
             rest = data[ends[start] : ends[end]].tobytes()
             texts.append((opening + rest).decode(errors="replace_bytewise"))
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
 
+def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "" if error.object.startswith(_CONTROL, error.start) else "\ufffd", error.start + 1
+
+
 @lru_cache(maxsize=4)
 def load_model(path: str) -> tuple[PieceModel, pa.Table]:
     """A unigram or BPE model file, and its table of ``piece``, ``id``, ``score`` and ``joins``."""
@@ -102,9 +110,9 @@ def load_model(path: str) -> tuple[PieceModel, pa.Table]:
             text = piece.piece.replace(SPACE_MARK, " ")
             ids[text], scores[text], surface = number, piece.score, text.encode()
         elif piece.type == kind.BYTE:
-            surface = bytes.fromhex(piece.piece[3:5])
+            surface = bytes.fromhex(piece.piece[3:5]).replace(_CONTROL, "\ufffd".encode())
         else:
-            surface = trainer.unk_surface.encode() if piece.type == kind.UNKNOWN else b""
+            surface = trainer.unk_surface.encode() if piece.type == kind.UNKNOWN else _CONTROL
         sheds_space = piece.type == kind.NORMAL and (adds_space or trims_spaces)
         surfaces.append(surface)
         openings.append(surface.removeprefix(b" ") if sheds_space else surface)

@@ -112,6 +112,10 @@ class Warehouse:
         """The ids of the table's loads."""
         return sorted({partition[0] for partition in self._partitions(table)})
 
+    def has_load(self, table: Table, load_id: str) -> bool:
+        """Whether the table has a load of this id. No other load's partitions are listed."""
+        return bool(self._partitions(table, (_checked(load_id, r"[\w-]+"),)))
+
     def next_load_id(self, ledger: Table) -> str:
         """The id for a job's next load. It stays the same until the ledger has recorded it."""
         return f"{ledger.name}-{len(self.loads(ledger)) + 1:06d}"
@@ -159,7 +163,7 @@ class Warehouse:
         self._register(table)
         if not load_id:
             load_id = f"append-{uuid.uuid4().hex[:12]}"
-        elif _checked(load_id, r"[\w-]+") in self.loads(table):
+        elif self.has_load(table, load_id):
             self._clear(table, (load_id,))
         rows = _laid_out(table, rows, load_id)
         self._overwrite(table, rows if by_month else _gathered(table, rows), "dynamic")
@@ -265,11 +269,12 @@ class Warehouse:
             self._finish_rewrite(table)
         self._registered.add(table)
 
-    def _partitions(self, table: Table) -> list[Partition]:
+    def _partitions(self, table: Table, prefix: Partition = ()) -> list[Partition]:
         self._register(table)
         if not table.layout:
             return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()
+        among = f"PARTITION ({', '.join(_fixed(table, prefix))})" if prefix else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)} {among}").collect()
         return [_partition_at(row[0]) for row in listed]
 
     def _no_rows(self, table: Table) -> DataFrame:

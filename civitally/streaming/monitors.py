@@ -121,7 +121,7 @@ def stream_address_bursts(warehouse: Warehouse, inbox: Inbox, pause_minutes: int
     gap = 60 * pause_minutes - 1
 
     def handle(requests: DataFrame, load_id: str) -> None:
-        if load_id not in warehouse.loads(BURST_CHANGES):
+        if not warehouse.has_load(BURST_CHANGES, load_id):
             first_key = F.min("unique_key").alias("first_key")
             slots = slot_summaries(requests, ["address"], gap, first_key)
             slots = slots.withColumnsRenamed({"first_at": "burst_start", "last_at": "burst_end"})

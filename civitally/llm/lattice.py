@@ -39,11 +39,11 @@ _UNIGRAM_STEP = f"""
 _MERGE_STEP = """
     if(size(last) < edge.stop AND (edge.start = 0 OR edge.start + 1 = edge.stop
             OR NOT exists(rivals, rival ->
-                rival.start < edge.start AND rival.stop > edge.start AND rival.stop <= edge.stop
+                rival.start < edge.start AND (rival.stop > edge.start AND (rival.stop <= edge.stop
                 AND rival.start >= last[edge.start - 1].start
                 AND rival.score >= edge.joins[rival.stop - edge.start]
                 AND rival.score
-                    > last[edge.start - 1].joins[rival.start - last[edge.start - 1].start])),
+                    > last[edge.start - 1].joins[rival.start - last[edge.start - 1].start])))),
         concat(last, array(edge)),
         last)
 """

@@ -20,8 +20,7 @@ from civitally.llm.batches import map_chunks, text_function
 from civitally.llm.lattice import best_paths
 from civitally.llm.piece_model import PieceModel, load_model
 from civitally.llm.words import Words, bounds_of
-from civitally.llm.workspace import release_shuffles, workspace
-from civitally.storage.scratch import materialize
+from civitally.llm.workspace import keep, release_shuffles, workspace
 
 BROADCAST_BYTES = 16 << 20
 LONGEST_LATTICE_WORD = 64
@@ -55,17 +54,17 @@ def encode_pieces(
         frequent = lexicon.where(is_frequent).select("word", "ids").toArrow()
         known, known_ids = (column.combine_chunks() for column in frequent.columns)
         schema = "of_id bigint, of_text bigint, turn int, word string"
-        rare = materialize(
+        lists = (
             map_chunks(texts, partial(_list_rare, model, known), schema)
-            .join(lexicon.where(~is_frequent).hint("shuffle_hash"), "word")
+            .join(lexicon.where(~is_frequent).hint("merge"), "word")
             .groupBy("of_id", "of_text")
             .agg(F.sort_array(F.collect_set(F.struct("turn", "ids")))["ids"].alias("rare"))
-            .select(F.struct("*").alias("ids"))
         )
+        rare = keep(lists, "rare_words").select(F.struct("*").alias("ids"))
     release_shuffles(spark)
     is_own = (key["of_id"] == F.col("ids.of_id")) & (key["of_text"] == F.col("ids.of_text"))
     assemble = text_function(partial(_assemble, model, known, known_ids), "array<int>")
-    joined = docs.drop("ids").join(rare.hint("shuffle_hash"), is_own, "left")
+    joined = docs.drop("ids").join(rare.hint("merge"), is_own, "left")
     return joined.withColumn("ids", assemble(text, "ids.rare"))
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import itertools
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.storage.folders import OwnFolder
-from civitally.storage.scratch import shared_folder
+from civitally.storage.scratch import scratch_folder, shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_CLEANER_SECONDS = 0.3
+
 
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[Store]:
@@ -23,21 +26,28 @@ def workspace(spark: SparkSession, name: str) -> Iterator[Store]:
     """
     folder = OwnFolder(spark, shared_folder(spark), name)
     numbers = itertools.count()
-
-    def store(rows: DataFrame) -> DataFrame:
-        location = f"{folder.location}/{next(numbers)}"
-        rows.write.parquet(location, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(location)
-
     try:
-        yield store
+        yield lambda rows: _written(rows, f"{folder.location}/{next(numbers)}")
     finally:
         folder.remove()
 
 
+def keep(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table that lasts until the application ends, for a lazy result to read."""
+    return _written(rows, f"{scratch_folder(rows.sparkSession, name).location}/rows")
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let executors free the shuffle files of finished steps before the next large step.
 
     Spark frees them when their plans are garbage-collected, which may otherwise take half an hour.
+    The latest plan outlives one collection, so there are two, with a pause for Spark's cleaner.
     """
     spark._jvm.System.gc()
+    time.sleep(_CLEANER_SECONDS)
+    spark._jvm.System.gc()

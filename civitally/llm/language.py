@@ -14,19 +14,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.llm import crf
 from civitally.llm.batches import limit_batches, struct_of, text_function
 from civitally.llm.words import Words, bounds_of, flags, hash_runs, mix, ranges, split_words
+from civitally.storage.scratch import small_frame
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4000
 EXAMPLE_CHARACTERS = 1000
+MAX_LANGUAGES = 500
 
-# Spark keeps only a group's first rows before a shuffle if they are at most so many.
-_MOST_PER_LANGUAGE = 1000
 _FEATURE_SLOTS = 1 << 17
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_WORDS = 500
@@ -51,9 +51,12 @@ class LanguageModel(NamedTuple):
 def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` documents.
 
-    Languages get equal shares of that bound, and at least one example each. An example is a
+    Languages get about equal shares of that bound, as far as they can fill them. An example is a
     passage of ``EXAMPLE_CHARACTERS`` from anywhere in its text. Rows without a ``lang`` or without
     a letter are ignored. If none is left, the model's only language is ``UNDETERMINED``.
+
+    Raises:
+        ValueError: if ``lang`` has more than ``MAX_LANGUAGES`` values.
     """
     limit_batches(docs.sparkSession)
     examples = _examples(docs, max_examples)
@@ -79,18 +82,24 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
 
 
 def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
+    """Distinct passages, taken in turn from all languages in the order of their hashes."""
     labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text").dropna(subset="lang")
-    share = max_examples // max(labelled.select("lang").distinct().count(), 1)
+    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    sizes = small_frame(docs.sparkSession, sizes, "lang string, size bigint")
     spare = F.greatest(F.length("text") - EXAMPLE_CHARACTERS, F.lit(0))
-    start = F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    start = F.pmod(F.hash("text"), spare + 1) + 1
+    # About the text's rank within its language, so that each task can drop nearly all its rows.
+    turn = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) * F.col("size")
     return (
-        labelled.withColumn("text", F.substring("text", start, EXAMPLE_CHARACTERS))
-        .where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= min(max(share, 1), _MOST_PER_LANGUAGE))
+        labelled.join(F.broadcast(sizes), "lang")
+        .withColumns({"turn": turn, "text": F.substring("text", start, EXAMPLE_CHARACTERS)})
+        .where((F.col("turn") < max_examples) & F.col("text").rlike(r"\p{L}"))
+        .distinct()
+        .orderBy("turn", "lang", "text")
+        .limit(max_examples)
         .toArrow()
-        .sort_by([("lang", "ascending"), ("turn", "ascending")])
     )
 
 

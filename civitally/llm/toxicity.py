@@ -90,7 +90,6 @@ def fit_toxicity_model(
     examples = materialize(
         labelled_sample(docs, labels, max_examples)
         .withColumn("family", text_function(_least_shingles, "bigint")("text"))
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "family")
         .groupBy("family", "label")
         .agg(F.min("text").alias("text"))
         .withColumn("words", text_function(_distinct_words, "array<string>")("text"))

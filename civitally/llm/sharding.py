@@ -32,6 +32,7 @@ IMPORTANCE = {"size": 16.0, "n_tokens": 4.0, "n_rows": 1.0}
 
 _TIER_RATIO = 16
 _LANE_GROUPS_PER_SHARD = 8 * _TIER_RATIO
+_LANES_PER_TASK = 100
 _SLOT_BLOCK_ROWS = 10_000
 
 
@@ -99,12 +100,17 @@ def _place(groups: DataFrame, shards: int) -> DataFrame:
     tier = F.greatest(F.floor(-F.log(float(_TIER_RATIO), "weight")), F.lit(0))
     groups = materialize(groups.withColumn("tier", tier))
     residual = np.ones((shards, len(IMPORTANCE)))
-    tiers = [groups.withColumn("shard", F.lit(None).cast("int")).limit(0)]
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    tiers = [groups.selectExpr("*", "int(NULL) AS lane", "int(NULL) AS shard").limit(0)]
     for tier, count in sorted(groups.groupBy("tier").count().collect()):
         lanes = max(1, count // (_LANE_GROUPS_PER_SHARD * shards))
-        dealt = groups.where(F.col("tier") == tier).groupBy(F.pmod("group", F.lit(lanes)))
+        dealt = (
+            groups.where(F.col("tier") == tier)
+            .withColumn("lane", F.pmod("group", F.lit(lanes)).cast("int"))
+            .repartitionById(min(lanes, max(cores, lanes // _LANES_PER_TASK)), "lane")
+        )
         pack = partial(_pack_lane, residual / lanes)
-        packed = materialize(map_groups(dealt, pack, tiers[0].schema))
+        packed = materialize(map_groups(dealt.groupBy("lane"), pack, tiers[0].schema))
         tiers.append(packed)
         for shard, *loads in packed.groupBy("shard").agg(*_summed_loads()).collect():
             # Rounding hides the order in which Spark added the shares up.

@@ -33,6 +33,7 @@ from civitally.llm.sparse_product import overlap_counts
 from civitally.llm.words import shingle_sets
 from civitally.llm.workspace import Store, release_shuffles, workspace
 from civitally.operators.components import connected_components, smallest_reachable
+from civitally.operators.joins import broadcast_if_small
 from civitally.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -51,9 +52,10 @@ def jaccard_join(
 ) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, its ``component_id`` and its ``n_links``.
 
-    Two documents link if the Jaccard similarity of their shingle sets is ``threshold`` or more, in
-    exact arithmetic; shingles are compared by 64-bit hashes. The component is the smallest
-    ``doc_id`` that links lead to. Words are split at ASCII white space, with A to Z in lower case.
+    Two documents link if the Jaccard similarity of their shingle sets is ``threshold`` or more, which
+    is taken to six decimals and compared in integers. Shingles are told apart by 64-bit hashes. The
+    component is the smallest ``doc_id`` that links lead to. Words are split at ASCII white space,
+    with A to Z in lower case.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and
     links with nothing. Repeated rows are each returned and count as copies of each other; rows
@@ -67,7 +69,7 @@ def jaccard_join(
         release_shuffles(spark)
         sets = store(
             map_chunks(
-                docs.join(unlinked.hint("shuffle_hash"), "doc_id", "left_anti"),
+                docs.join(unlinked.hint("merge"), "doc_id", "left_anti"),
                 partial(_sets, shingle_words),
                 "doc_id bigint, size bigint, digest binary, shingles array<bigint>",
             )
@@ -115,7 +117,7 @@ def drop_near_duplicates(
     """All columns of the rows that have the smallest ``doc_id`` of their component, or none."""
     joined = jaccard_join(docs, shingle_words, threshold)
     followers = joined.where("doc_id <> component_id").select("doc_id")
-    return docs.join(followers.hint("shuffle_hash"), "doc_id", "left_anti").select(docs["*"])
+    return docs.join(broadcast_if_small(followers), "doc_id", "left_anti").select(docs["*"])
 
 
 def _least_overlap(least: Fraction) -> str:
@@ -174,7 +176,7 @@ def _shared_columns(classes: DataFrame, least: Fraction, store: Store) -> DataFr
     release_shuffles(classes.sparkSession)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     return store(
-        entries.join(shared.hint("shuffle_hash"), "shingle")
+        entries.join(shared.hint("merge"), "shingle")
         .repartition("row_id")
         .groupBy("row_id", "size", "copies")
         .agg(by_rarity["shingle"].alias("columns"))
@@ -207,14 +209,14 @@ def _tiles(matrix: DataFrame, least: Fraction, store: Store) -> DataFrame:
         )
     )
     meetings = (
-        prefixes.join(reach.hint("shuffle_hash"), "shingle")
+        prefixes.join(reach.hint("merge"), "shingle")
         .where("block <> other OR rows > 1")
         .where(f"high * {least.denominator} >= size * {least.numerator}")
         .where(f"size * {least.denominator} >= low * {least.numerator}")
         .select("row_id", "other")
         .distinct()
     )
-    return matrix.join(meetings.hint("shuffle_hash"), "row_id").selectExpr(
+    return matrix.join(meetings.hint("merge"), "row_id").selectExpr(
         "least(block, other) AS left_block",
         "greatest(block, other) AS right_block",
         "block",

@@ -110,7 +110,7 @@ def _with_first_occurrence(rows: DataFrame, keys: list[str], place: str, store:
         .where("source_id < last_id")
         .drop("last_id")
     )
-    return rows.join(store(firsts).hint("shuffle_hash"), keys).where("source_id < doc_id")
+    return rows.join(store(firsts).hint("merge"), keys).where("source_id < doc_id")
 
 
 def _seeds(docs: DataFrame, window: int, store: Store) -> DataFrame:

@@ -26,7 +26,7 @@ def range_ends(docs: DataFrame, range_bytes: int) -> np.ndarray:
     per_core = total / docs.sparkSession.sparkContext.defaultParallelism
     mark_bytes = min(range_bytes, max(per_core, _SMALLEST_WORTHWHILE_BYTES)) / _MARKS_PER_RANGE
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    marks = sized.where(draw * mark_bytes < F.col("size")).select("doc_id").toArrow()
+    marks = sized.where(draw * mark_bytes < F.col("size")).select("doc_id").distinct().toArrow()
     ends = np.sort(marks["doc_id"].to_numpy())[_MARKS_PER_RANGE - 1 :: _MARKS_PER_RANGE]
     return np.unique(np.append(ends, largest))
 

@@ -16,8 +16,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -26,10 +25,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from civitally.llm.batches import CHUNK_BYTES, chunks, identified, limit_batches
 from civitally.llm.id_ranges import range_ends, range_number
+from civitally.llm.text_encoder import TextEncoder
 from civitally.llm.words import bounds_of
 from civitally.operators.ordered import running_total
 from civitally.storage.folders import exists, make_folder, qualified
@@ -38,10 +37,6 @@ from civitally.storage.scratch import materialize
 PART_TEXT_BYTES = 64 << 20
 
 _PARTS = "part int, name string, id_bytes int, n_docs bigint, n_tokens bigint"
-_REMEMBERED_WORDS = 1_000_000
-
-# A tokenizer that gives this text the ids of its words is taken to ignore white space.
-_PROBE = " It's  12 o'clock,\tand\n\nall is well .\r\nÉtat \x0b\x0c x "
 
 
 def write_token_files(
@@ -96,38 +91,6 @@ def read_token_files(spark: SparkSession, location: str, packed: bool = False) -
     )
 
 
-class _Encoder:
-    """Turns texts into the bytes of their ids. Where it can, it encodes each word only once."""
-
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self._type, self.id_bytes = ("H", 2) if largest < 1 << 16 else ("I", 4)
-        self._end = array(self._type, [end_id]).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added]).encode()
-        self._is_wordwise = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self._is_wordwise:
-            return [ids + self._end for ids in self._encode(texts)]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        return [self._encode_words(text.split()) + self._end for text in texts]
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        new = set(itertools.filterfalse(self._known.__contains__, words))
-        self._known.update(zip(new, self._encode(new)))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return [array(self._type, encode(text.decode()).ids).tobytes() for text in texts]
-
-
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
         return fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
@@ -141,7 +104,7 @@ def _write_part(
     pending = chunks(batches)
     if (first := next(pending, None)) is None:
         return
-    part, encoder = first["part"][0].as_py(), _Encoder(definition, end_id)
+    part, encoder = first["part"][0].as_py(), TextEncoder(definition, end_id)
     name = f"part-{part:06}-{uuid.uuid4().hex[:12]}"
     files, path = _file_system(folder)
     n_docs = n_tokens = 0
@@ -152,7 +115,7 @@ def _write_part(
     ):
         offsets.write(bytes(8))
         for chunk in itertools.chain([first], pending):
-            encoded = encoder(chunk["text"].fill_null("").cast(pa.binary()).to_pylist())
+            encoded = list(map(encoder, chunk["text"].fill_null("").cast(pa.binary()).to_pylist()))
             ends = n_tokens + bounds_of(list(map(len, encoded)))[1:] // encoder.id_bytes
             ids.write(b"".join(encoded))
             offsets.write(ends.astype("<u8").tobytes())

@@ -149,16 +149,16 @@ def forecast_predict(
     near_weekday = _held_near(line, "d.own.recent_y", f"pow({_MAX_DRIFT}, ceil(d.step / 14))")
     leverage = f"1 / coalesce(d.own.n, 1) + coalesce({distance} / sxx * {distance}, 0)"
     path = f"""transform({days}, d -> named_struct('step', d.step,
-        'level', coalesce(if(d.own.recent_y IS NULL, recent_y, NULL), {near_weekday}),
+        'unscaled', coalesce(if(d.own.recent_y IS NULL, recent_y, NULL), {near_weekday}),
         'margin', {z}D * sqrt(variance * (1 + {leverage}))))"""
-    scale = f"""aggregate(slice(path.level, 1, 14), 0D, (total, level) -> total + level, total ->
+    scale = f"""aggregate(slice(path.unscaled, 1, 14), 0D, (total, y) -> total + y, total ->
         coalesce(try_divide({_held_near("total", "14 * recent_y", f"{_MAX_DRIFT}D")}, total), 1))"""
     return (
         model.selectExpr("*", f"{path} AS path")
         .selectExpr("*", f"{scale} AS scale")
         .selectExpr("*", f"inline(slice(path, 1, {periods}))")
         .withColumn("ts", midnight(F.expr("last_date + step")))
-        .withColumn("forecast", F.expr("level * scale"))
+        .withColumn("forecast", F.expr("unscaled * scale"))
         .selectExpr(
             *keys,
             "ts",

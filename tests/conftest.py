@@ -12,6 +12,7 @@ from tests.comparison import data_folder
 
 _JVM_OPTIONS = (
     "-XX:+UseParallelGC",
+    "-XX:+DisableExplicitGC",
     "-Xmn600m",
     "-XX:MetaspaceSize=400m",
     "-XX:TieredStopAtLevel=1",

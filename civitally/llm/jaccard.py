@@ -52,8 +52,8 @@ def jaccard_join(
 ) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, its ``component_id`` and its ``n_links``.
 
-    Two documents link if the Jaccard similarity of their shingle sets is ``threshold`` or more, which
-    is taken to six decimals and compared in integers. Shingles are told apart by 64-bit hashes. The
+    Two documents link if the Jaccard similarity of their shingle sets is ``threshold`` or more,
+    taken to six decimals and compared in integers. Shingles are told apart by 64-bit hashes. The
     component is the smallest ``doc_id`` that links lead to. Words are split at ASCII white space,
     with A to Z in lower case.
 

@@ -99,13 +99,17 @@ def fit_segments(
 
 
 def predict_segments(rows: DataFrame, model: DataFrame, **outputs: Sequence[Level]) -> DataFrame:
-    """Add one column per keyword, blended along its levels; null only if the model is empty."""
+    """Add one column per keyword, blended along levels that start with the overall one.
+
+    It is null only if the model is empty.
+    """
     rows, model = _with_features(rows), broadcast_if_small(model)
-    for name, levels in outputs.items():
-        rows = rows.withColumn(name, F.lit(None).cast("double"))
+    for name, (overall, *levels) in outputs.items():
+        start = model.where(F.col("segment") == _segment(overall)).select("estimate").scalar()
+        rows = rows.withColumn(name, start)
         for level in levels:
             trust = f"training_rows / (training_rows + {float(level.prior_rows)}D)"
-            blend = f"coalesce({name} + (estimate - {name}) * {trust}, {name}, estimate)"
+            blend = f"coalesce({name} + (estimate - {name}) * {trust}, {name})"
             rows = (
                 rows.join(model, _segment(level) == F.col("segment"), "left")
                 .withColumn(name, F.expr(blend))

@@ -92,10 +92,10 @@ def move_files(spark: SparkSession, moves: Mapping[str, str]) -> None:
     is_local = file_system.getScheme() == "file"
 
     def move(source: str, target: str) -> None:
-        # A local file has its checksum beside it, which this kind of rename would leave behind.
-        sums = ["{0}/.{2}.crc".format(*location.rpartition("/")) for location in (source, target)]
-        if is_local and file_system.exists(own_sum := make_path(sums[0])):
-            rename(file_system, own_sum, make_path(sums[1]), replacing)
+        # A local file has its checksum beside it, and this kind of rename would keep the old one.
+        new, old = ("{0}/.{2}.crc".format(*end.rpartition("/")) for end in (source, target))
+        if is_local and all(file_system.exists(make_path(checksum)) for checksum in (old, new)):
+            rename(file_system, make_path(new), make_path(old), replacing)
         rename(file_system, make_path(source), make_path(target), replacing)
 
     for parent in {target.rpartition("/")[0] for target in moves.values()}:

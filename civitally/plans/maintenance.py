@@ -18,6 +18,7 @@ from civitally.operators.series import distinct_days
 from civitally.plans.deliveries import DELIVERY_VERDICTS
 from civitally.plans.nightly import mark_stale, refresh_stale
 from civitally.plans.run_log import log_rows
+from civitally.plans.service_loads import LATE_SUFFIX
 from civitally.sources.csv_export import data_records, export_to_raw, read_export
 from civitally.sources.pages import page_records, parse_pages
 from civitally.sources.payloads import flatten_api_records
@@ -207,7 +208,8 @@ def compact_raw(warehouse: Warehouse) -> int:
     An ingest that was stopped before its ledger entry is left alone, since its rerun replaces it.
     """
     unfinished = warehouse.next_load_id(tables.INGESTED_FETCHES)
-    appends = set(warehouse.loads(tables.RAW_REQUESTS)) - {BASE_LOAD, unfinished}
+    spared = {BASE_LOAD, unfinished, unfinished + LATE_SUFFIX}
+    appends = set(warehouse.loads(tables.RAW_REQUESTS)) - spared
     rewritten = warehouse.compact(tables.RAW_REQUESTS, appends)
     log.info("Folded %d appends into the raw table, rewriting %d rows", len(appends), rewritten)
     return rewritten

@@ -7,11 +7,13 @@ broadcast. Only the occurrences of the others are joined, so that join has no ho
 
 from __future__ import annotations
 
+import io
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,6 +30,9 @@ LONGEST_LATTICE_WORD = 64
 # A word has some twenty edges, so tasks are sized by words and not by the bytes that they read.
 _WORDS_PER_TASK = 20_000
 
+# Follows each word's ids in a text's flat list of rare words.
+_WORD_END = -1
+
 
 def encode_pieces(
     docs: DataFrame, model_path: str, broadcast_bytes: int = BROADCAST_BYTES
@@ -51,14 +56,15 @@ def encode_pieces(
         release_shuffles(spark)
 
         is_frequent = _frequent(lexicon, broadcast_bytes)
-        frequent = lexicon.where(is_frequent).select("word", "ids").toArrow()
-        known, known_ids = (column.combine_chunks() for column in frequent.columns)
+        frequent = lexicon.where(is_frequent).select("word", "ids").toArrow().sort_by("word")
+        known, known_ids = (_Shipped(column.combine_chunks()) for column in frequent.columns)
         schema = "of_id bigint, of_text bigint, turn int, word string"
         lists = (
             map_chunks(texts, partial(_list_rare, model, known), schema)
             .join(lexicon.where(~is_frequent).hint("merge"), "word")
+            .withColumn("ids", F.array_append("ids", _WORD_END))
             .groupBy("of_id", "of_text")
-            .agg(F.sort_array(F.collect_set(F.struct("turn", "ids")))["ids"].alias("rare"))
+            .agg(F.flatten(F.sort_array(F.collect_set(F.struct("turn", "ids"))).ids).alias("rare"))
         )
         rare = keep(lists, "rare_words").select(F.struct("*").alias("ids"))
     release_shuffles(spark)
@@ -83,6 +89,22 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+class _Shipped:
+    """An array that travels to the executors compressed."""
+
+    def __init__(self, values: pa.Array) -> None:
+        self.values = values
+
+    def __getstate__(self) -> bytes:
+        sink = io.BytesIO()
+        pq.write_table(pa.table([self.values], ["values"]), sink, compression="zstd")
+        return sink.getvalue()
+
+    def __setstate__(self, state: bytes) -> None:
+        table = pq.ParquetFile(pa.BufferReader(state)).read(use_threads=False)
+        self.values = table["values"].combine_chunks()
+
+
 def _frequent(lexicon: DataFrame, broadcast_bytes: int) -> Column:
     """A test for the most used words that together fit ``broadcast_bytes``."""
     band = F.floor(8 * F.log2("uses"))
@@ -104,15 +126,15 @@ def _count(model: PieceModel, chunk: pa.RecordBatch) -> dict:
     return {"word": words.vocabulary.filter(fits), "uses": np.bincount(words.codes)[fits]}
 
 
-def _look_up(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(words: Words, known: _Shipped) -> tuple[np.ndarray, np.ndarray]:
     """Each vocabulary entry's place in ``known`` or -1, and the positions of the rare words."""
-    entries = pc.index_in(known, words.vocabulary).fill_null(-1).to_numpy()
+    entries = pc.index_in(known.values, words.vocabulary).fill_null(-1).to_numpy()
     places = np.full(len(words.vocabulary), -1)
     places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
     return places, np.flatnonzero(((places < 0) & ~_is_long(words))[words.codes])
 
 
-def _list_rare(model: PieceModel, known: pa.Array, chunk: pa.RecordBatch) -> dict:
+def _list_rare(model: PieceModel, known: _Shipped, chunk: pa.RecordBatch) -> dict:
     words = model.words(chunk["text"])
     _, rare = _look_up(words, known)
     owners = np.searchsorted(words.bounds, rare, "right") - 1
@@ -125,7 +147,7 @@ def _list_rare(model: PieceModel, known: pa.Array, chunk: pa.RecordBatch) -> dic
 
 
 def _assemble(
-    model: PieceModel, known: pa.Array, known_ids: pa.Array, texts: pa.Array, rare_ids: pa.Array
+    model: PieceModel, known: _Shipped, known_ids: _Shipped, texts: pa.Array, rare_ids: pa.Array
 ) -> pa.Array:
     """Put each text's ids together from the broadcast words and its own list of rare ones."""
     words = model.words(texts)
@@ -134,12 +156,13 @@ def _assemble(
     if len(long):
         library = SentencePieceProcessor(model_proto=model.bare_definition)
         long_ids = library.encode(words.vocabulary.take(long).to_pylist(), num_threads=1)
-    table = pa.concat_arrays(
-        [known_ids, pa.array(long_ids, known_ids.type), rare_ids.flatten().cast(known_ids.type)]
-    )
-    places[long] = len(known) + np.arange(len(long))
+    flat, lists = rare_ids.flatten().to_numpy(), pa.list_(pa.int32())
+    lengths = np.diff(np.flatnonzero(flat == _WORD_END), prepend=-1) - 1
+    joined = pa.ListArray.from_arrays(bounds_of(lengths), flat[flat != _WORD_END])
+    table = pa.concat_arrays([known_ids.values.cast(lists), pa.array(long_ids, lists), joined])
+    places[long] = len(known.values) + np.arange(len(long))
     entries = places[words.codes]
-    entries[rare] = np.arange(len(known) + len(long), len(table))
+    entries[rare] = np.arange(len(table) - len(joined), len(table))
     spelled = table.take(entries)
     ids, bounds = spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[words.bounds]
     if model.first_byte_id is None:

@@ -58,8 +58,9 @@ def jaccard_join(
     with A to Z in lower case.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and
-    links with nothing. Repeated rows are each returned and count as copies of each other; rows
-    without a ``doc_id`` are left out. Other columns are ignored.
+    links with nothing. Rows that share a ``doc_id`` are each judged by their own text and each
+    returned, so repeated rows are copies of each other. Rows without a ``doc_id`` are left out.
+    Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1] and a shingle must have a word")
@@ -79,10 +80,11 @@ def jaccard_join(
             sets.where("size > 0")
             .groupBy("digest", "size")
             .agg(
-                F.min("doc_id").alias("row_id"),
+                F.min("doc_id").alias("first_id"),
                 F.count("*").alias("copies"),
                 F.first("shingles").alias("shingles"),
             )
+            .withColumn("row_id", F.monotonically_increasing_id())
         )
         matrix = _in_blocks(_shared_columns(classes, least, store), block_rows, store)
         release_shuffles(spark)
@@ -90,15 +92,14 @@ def jaccard_join(
         links = store(
             map_groups(tiles, partial(_multiply, least), "row_id bigint, root bigint, links bigint")
         )
-        forest = links.where("row_id <> root").select("row_id", "root")
-        components = connected_components(forest).toDF("row_id", "component_id")
+        components = _components(classes, links, store)
         degrees = links.groupBy("row_id").agg(F.sum("links").alias("links"))
         outcomes = store(
             classes.join(components, "row_id", "left")
             .join(degrees, "row_id", "left")
             .selectExpr(
                 "digest",
-                "coalesce(component_id, row_id) AS component_id",
+                "coalesce(component_id, first_id) AS component_id",
                 "copies - 1 + coalesce(links, 0) AS n_links",
             )
         )
@@ -114,10 +115,37 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """All columns of the rows that have the smallest ``doc_id`` of their component, or none."""
-    joined = jaccard_join(docs, shingle_words, threshold)
-    followers = joined.where("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(followers), "doc_id", "left_anti").select(docs["*"])
+    """All columns of the rows whose ``doc_id`` is the smallest of a component, or null.
+
+    Of rows with the same ``doc_id`` and text, any one stays. An id with several texts keeps them
+    all if it is the first for one of them.
+    """
+    verdicts = materialize(
+        jaccard_join(docs, shingle_words, threshold)
+        .groupBy("doc_id")
+        .agg(F.expr("bool_or(doc_id = component_id) AS is_first"), F.count("*").alias("rows"))
+        .where("NOT is_first OR rows > 1")
+    )
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", how).select(docs["*"])
+
+    # Only the rows of repeated ids are shuffled to find their copies.
+    repeated = among(verdicts.where("is_first"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return among(verdicts, "left_anti").union(repeated)
+
+
+def _components(classes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Each ``row_id`` with the smallest ``doc_id`` that it holds or that its links lead to."""
+    forest = links.where("row_id <> root").select("row_id", "root")
+    roots = connected_components(forest).toDF("row_id", "root")
+    members = store(
+        classes.join(roots, "row_id", "left").selectExpr(
+            "row_id", "first_id", "coalesce(root, row_id) AS root"
+        )
+    )
+    firsts = store(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    return members.join(firsts, "root").select("row_id", "component_id")
 
 
 def _least_overlap(least: Fraction) -> str:
@@ -128,8 +156,10 @@ def _least_overlap(least: Fraction) -> str:
 def _provably_unlinked(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """``doc_id`` and ``size`` of the rows with too many columns of their own in the first block.
 
-    The block is twice as wide as the share of its columns that a row may have to itself.
+    The block is twice as wide as the share of its columns that a row may have to itself. Rows are
+    told apart by their ids here, so nothing is proved about a repeated id.
     """
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
     first_block = partial(_entries_in_block, shingle_words, float(2 * (1 - least)))
     return (
         map_chunks(docs, first_block, "shingle bigint, doc_id bigint, size bigint")
@@ -140,6 +170,7 @@ def _provably_unlinked(docs: DataFrame, shingle_words: int, least: Fraction) ->
         .count()
         .where(f"size - count < {_least_overlap(least)}")
         .drop("count")
+        .join(repeated, "doc_id", "left_anti")
     )
 
 

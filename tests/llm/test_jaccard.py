@@ -63,4 +63,17 @@ def test_large_groups_and_long_texts_leave_one_document_each(spark):
     core, long = prose(1, 80), prose(2, 150_000)
     rows = [*[core] * 1500, *(f"{core} {n}" for n in range(1500)), long, f"{long} end", None]
     kept = drop_near_duplicates(documents(spark, [*rows, (None, core), (0, core)]))
-    assert rows_of(kept, "doc_id", "size") == [(n, "other") for n in (0, 0, 3000, 3002, None)]
+    assert rows_of(kept, "doc_id", "size") == [(n, "other") for n in (0, 3000, 3002, None)]
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, second, lone = (prose(seed, 60) for seed in (1, 2, 3))
+    rows = [(1, f"{first} x"), (5, first), (5, second), (5, lone), (7, f"{second} x"), (7, None)]
+    assert rows_of(jaccard_join(documents(spark, rows))) == [
+        (1, 57, 1, 1),
+        (5, 56, 1, 1),
+        (5, 56, 5, 0),
+        (5, 56, 5, 1),
+        (7, 0, 7, 0),
+        (7, 57, 5, 1),
+    ]

@@ -39,7 +39,7 @@ def test_stages_keep_their_columns_and_pass_odd_rows(spark, tmp_path):
         kept = stage(spark, docs, folder).checkpoint()
         assert kept.dtypes == docs.dtypes
         docs = kept
-    lengths = [(1, -1), (1, -1), (2, len(prose(8, 2)) + 2), (None, -1)]
+    lengths = [(1, -1), (2, len(prose(8, 2)) + 2), (None, -1)]
     assert rows_of(docs, "doc_id", "n_chars", "spans") == [(*row, "other") for row in lengths]
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from civitally.llm import lempel_ziv
 from civitally.llm.batches import identified, map_chunks, struct_of, text_function
 from civitally.llm.workspace import Store, release_shuffles, workspace
+from civitally.operators.joins import broadcast_if_small
 from civitally.storage.scratch import materialize
 
 WINDOW_WORDS = 20
@@ -41,10 +42,11 @@ def repeated_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     The ``length`` words from word ``start`` (from 0) of ``doc_id`` equal those from
     ``source_start`` of ``source_id``: a smaller id, or an earlier place in the same document.
     Factors may overlap. Boundary windows are compared by 128 bits of hash, all others by word.
+    A ``doc_id`` with several different texts names no place, and is left out like a null one.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
-    spark, docs = docs.sparkSession, identified(docs)
+    spark, docs = docs.sparkSession, _with_one_text(identified(docs))
     with workspace(spark, "substrings") as store:
         seeds = store(_seeds(docs, window, store))
         release_shuffles(spark)
@@ -82,7 +84,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Every row is returned. A null text stays null and has no words; a text shorter than a window
     is never cut. A ``doc_id`` stands for one text: rows that repeat it are not each other's
-    repeats and are cut alike. Rows without one are neither cut nor a source.
+    repeats and are cut alike. Rows without one, or whose id has several different texts, are
+    neither cut nor a source.
     """
     repeats = (
         repeated_factors(docs, window)
@@ -98,6 +101,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
+def _with_one_text(docs: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` has no other text. Only the texts of repeated ids are compared."""
+    repeated = broadcast_if_small(docs.groupBy("doc_id").count().where("count > 1"))
+    ambiguous = (
+        docs.join(repeated, "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.expr("min(xxhash64(text)) <> max(xxhash64(text)) AS differs"))
+        .where("differs")
+    )
+    return docs.join(broadcast_if_small(ambiguous), "doc_id", "left_anti")
+
+
 def _with_first_occurrence(rows: DataFrame, keys: list[str], place: str, store: Store) -> DataFrame:
     """The rows whose keys a smaller ``doc_id`` has too, with the first as their source."""
     firsts = (

@@ -71,3 +71,9 @@ def test_different_texts_under_one_id_do_not_fail_the_job(spark):
     long, short = prose(1, 300), prose(1, 25)
     docs = documents(spark, [(1, long), (1, short), (2, long), (2, short), (2, None)])
     assert rows_of(remove_repeats(docs).where("doc_id = 1"), "n_removed") == [(0,), (0,)]
+
+
+def test_no_text_loses_words_for_another_with_its_id(spark):
+    shared, clean = prose(1, 40), prose(2, 40)
+    cut = remove_repeats(documents(spark, [(1, shared), (2, shared), (2, clean), (3, shared)]))
+    assert rows_of(cut, "doc_id", "n_removed") == [(1, 0), (2, 0), (2, 0), (3, 40)]

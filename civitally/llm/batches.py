@@ -47,6 +47,12 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
+def _release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which an idle worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_chunks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str
 ) -> DataFrame:
@@ -57,6 +63,7 @@ def map_chunks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             yield pa.RecordBatch.from_pydict(function(chunk), layout)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 

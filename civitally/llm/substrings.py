@@ -94,10 +94,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
     release_shuffles(docs.sparkSession)
     cut = text_function(_cut_texts, _CUT)(F.col("text").cast("string"), "spans")
+    names = "text", "n_words", "n_removed", "spans"
+    # Without the generator, a filter on the result would cut each text again, in a second Python
+    # worker for every task.
     return (
         docs.drop("n_words", "n_removed", "spans")
         .join(repeats.hint("merge"), "doc_id", "left")
-        .withColumns({name: cut[name] for name in ("text", "n_words", "n_removed", "spans")})
+        .withColumn("spans", F.explode(F.array(cut)))
+        .withColumns({name: F.col("spans")[name] for name in names})
     )
 
 

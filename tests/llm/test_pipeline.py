@@ -43,5 +43,12 @@ def test_stages_keep_their_columns_and_pass_odd_rows(spark, tmp_path):
     assert rows_of(docs, "doc_id", "n_chars", "spans") == [(*row, "other") for row in lengths]
 
 
+def test_passages_are_cut_by_one_python_worker_per_task(spark):
+    docs = documents(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} end")])
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert left._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert rows_of(left, "doc_id", "text") == [(1, PASSAGE), (3, "end")]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {})).collect() == []

@@ -13,18 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from civitally.session import limit_batches
+
 # Working arrays take some fifty times the size of their text.
 CHUNK_BYTES = 2 << 20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_batches(spark: SparkSession) -> SparkSession:
-    """Have Spark hand Python a few chunks of text at once, unless the session sets a size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
-    return spark
-
 
 def identified(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The key and text of the rows that have a key, and no other column."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.llm.batches import limit_batches
+from civitally.session import limit_batches
 from civitally.storage.scratch import spread
 
 TABLE_SCHEMAS = {

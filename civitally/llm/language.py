@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.llm import crf
-from civitally.llm.batches import limit_batches, struct_of, text_function
+from civitally.llm.batches import struct_of, text_function
 from civitally.llm.words import Words, bounds_of, flags, hash_runs, mix, ranges, split_words
+from civitally.session import limit_batches
 from civitally.storage.scratch import small_frame
 
 UNDETERMINED = "und"

@@ -26,11 +26,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.llm.batches import CHUNK_BYTES, chunks, identified, limit_batches
+from civitally.llm.batches import CHUNK_BYTES, chunks, identified
 from civitally.llm.id_ranges import range_ends, range_number
 from civitally.llm.text_encoder import TextEncoder
 from civitally.llm.words import bounds_of
 from civitally.operators.ordered import running_total
+from civitally.session import limit_batches
 from civitally.storage.folders import exists, make_folder, qualified
 from civitally.storage.scratch import materialize
 

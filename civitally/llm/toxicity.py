@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.llm.batches import limit_batches, struct_of, text_function
+from civitally.llm.batches import struct_of, text_function
 from civitally.llm.lexicon import Matcher, fold, pattern
 from civitally.llm.samples import labelled_sample
 from civitally.llm.words import shingle_sets
+from civitally.session import limit_batches
 from civitally.storage.scratch import materialize
 
 MAX_EXAMPLES = 20_000

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.llm.batches import chunks, limit_batches
+from civitally.llm.batches import chunks
 from civitally.llm.words import hash_strings, mix, split_words
+from civitally.session import limit_batches
 
 SLOTS = 1 << 16
 DIMENSIONS = 32

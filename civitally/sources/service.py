@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from civitally import schemas
 from civitally.operators.requests import filter_days
+from civitally.session import limit_batches
 from civitally.storage.scratch import materialize
 
 # Takes a URL and a timeout in seconds; gives status and body, or two Nones without an answer.
@@ -98,6 +99,7 @@ class ReplayedService:
 
     def pages(self, days: Collection[dt.date]) -> DataFrame:
         """The pages that the days' fetches ask for. A fetch is streamed, one page at a time."""
+        limit_batches(self.recorded.sparkSession)
         wanted = filter_days(self.fetches(), F.col("request_date"), days)
         return (
             self.recorded.drop("request_date")
@@ -109,7 +111,7 @@ class ReplayedService:
 
 
 def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    recorded = (page for batch in batches for page in batch.to_pylist())
+    recorded = (page.as_py() for batch in batches for page in batch.to_struct_array())
     for (fetch_id, day), own in itertools.groupby(recorded, itemgetter("fetch_id", "request_date")):
         for offset, answer in follow_pages(partial(_recorded_answer, own)):
             yield _page_row(fetch_id, day, offset, answer)
@@ -210,9 +212,13 @@ class LiveService:
 
 def _record_count(body: str | None) -> int:
     """The length of a JSON array of objects; 0 for anything else, ``NaN`` included."""
+    # Each object gives way to one mark as soon as it is read, so a page's records are never held.
+    mark = object()
     try:
-        value = json.loads(body or "", parse_constant=int, parse_int=float)
+        value = json.loads(
+            body or "", object_pairs_hook=lambda _: mark, parse_constant=int, parse_int=float
+        )
     except (ValueError, RecursionError):
         return 0
-    is_good = isinstance(value, list) and all(isinstance(record, dict) for record in value)
+    is_good = isinstance(value, list) and all(record is mark for record in value)
     return len(value) if is_good else 0

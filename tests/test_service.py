@@ -1,11 +1,15 @@
 """Paging and ingesting, against a made-up service that needs no network."""
 
 import json
+import tracemalloc
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
+
 from civitally import schemas
 from civitally.plans import end_to_end, forecasting, handover, service_loads
-from civitally.sources.service import Endpoint, RecordedService, ReplayedService, http_get
+from civitally.session import BATCH_BYTES
+from civitally.sources.service import Endpoint, RecordedService, ReplayedService, _replay, http_get
 from civitally.storage import tables
 from tests.comparison import rows_of
 from tests.failures import reopened, stopped_at
@@ -114,3 +118,30 @@ def test_a_handover_pages_like_a_live_run_and_resumes(spark, warehouse, tmp_path
         nights = handover.hand_over(reopened(warehouse), str(export), replayed, DAYS[:2])
         assert rows_of(nights) == [(first, 3, 0, 4, 2, 3), (second, 3, 1, 2, 2, 2)]
     assert warehouse.read(tables.RAW_REQUESTS).count() == 7
+
+
+def test_a_replay_holds_neither_all_pages_of_a_batch_nor_the_records_of_a_page():
+    size, count = 5_000, 40
+    body = json.dumps([{"unique_key": str(n), "location": {}} for n in range(size)])
+    page = {"fetch_id": 1, "request_date": DAYS[0], "page_limit": size, "http_status": 200}
+    pages = [page | {"page_offset": n * size, "body": body} for n in range(count)]
+    batch = pa.RecordBatch.from_pylist(pages)
+    tracemalloc.start()
+    try:
+        offsets = [answer["page_offset"][0].as_py() for answer in _replay(iter([batch]))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert offsets == [n * size for n in range(count + 1)]
+    assert peak < 6 * len(body)
+
+
+def test_recorded_pages_reach_the_pager_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def first_of_each(batches):
+        return (batch[:1].select(schemas.column_names(schemas.SERVICE_PAGES)) for batch in batches)
+
+    monkeypatch.setattr("civitally.sources.service._replay", first_of_each)
+    page = "1L", "id", "1", f"date'{DAYS[0]}'", "200", f"repeat(' ', {BATCH_BYTES // 2})"
+    recorded = spark.newSession().range(12).selectExpr(*page)
+    recorded = recorded.toDF(*schemas.column_names(schemas.SERVICE_PAGES))
+    assert ReplayedService(recorded).pages(DAYS).count() >= 4

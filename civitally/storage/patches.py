@@ -7,19 +7,32 @@ So no row is ever without a file, and the moves that a stop has left undone can
 from __future__ import annotations
 
 import itertools
-from collections.abc import Collection
-from urllib.parse import unquote
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators.joins import join_null_safe
 from civitally.storage import folders
+from civitally.storage.scratch import small_frame
 from civitally.storage.tables import NULL_PARTITION, Table
 
 # A file that is rewritten anyway takes in its partition's new rows while it is smaller than this.
 _SMALL_FILE_BYTES = 32 << 20
 
+# A task sorts the rows that it writes. Their compressed size says little about what that takes.
+ROWS_PER_TASK = 500_000
+
+
+class _Share(NamedTuple):
+    """The consecutive tasks that write the rows of one file."""
+
+    target: str
+    first_task: int
+    tasks: int
+
 
 def stage_patch(
     table: Table, stored: DataFrame, keys: DataFrame, fresh: DataFrame, staging: str
@@ -32,25 +45,25 @@ def stage_patch(
     spark, on = stored.sparkSession, keys.columns
     fresh = fresh.select(*[F.col(field.name).cast(field.dataType) for field in stored.schema])
     path = F.substring_index("_metadata.file_path", "/", -len(table.layout) - 1)
-    located = stored.select("*", path.alias("target"), F.col("_metadata.file_size").alias("size"))
-    touched = join_null_safe(located, keys, on, "left_semi").select("size", "target").distinct()
-    files = sorted(touched.collect(), reverse=True)
+    located = stored.select("*", path.alias("target"), "_metadata.file_size", "_metadata.row_index")
+    touched = join_null_safe(located, keys, on, "left_semi").select("file_size", "target")
+    files = sorted(touched.distinct().collect(), reverse=True)
     hosts = {_folder_of(file): file for size, file in files if size < _SMALL_FILE_BYTES}
 
-    def kept_of(targets: Collection[str]) -> DataFrame:
-        listed = ", ".join(f"'{target}'" for target in targets)
-        rows = located.where(f"target IN ({listed})" if targets else "false").drop("size")
-        return join_null_safe(rows, keys, on, "left_anti")
-
-    # The rows of files that take in nothing stay in the tasks that read them.
-    others = kept_of({file for _, file in files} - set(hosts.values()))
+    listed = ", ".join(f"'{file}'" for _, file in files)
+    old = located.where(f"target IN ({listed})" if files else "false").drop("file_size")
+    order = [table.dated_by] if table.dated_by else []
+    # Without partitions the host is a constant. A generator keeps the join on it a hash join.
+    host = F.explode(F.array(_target(table, hosts)))
+    new = fresh.select("*", host.alias("target"), F.xxhash64(*on, *order).alias("row_index"))
+    counts = sorted(old.unionByName(new).groupBy("target").count().collect())
+    shares = _share_out(counts, spark.sparkContext.defaultParallelism)
     (
-        fresh.withColumn("target", _target(table, hosts))
-        .unionByName(kept_of(hosts.values()))
-        .hint("rebalance", "target")
-        .unionByName(others)
-        .sortWithinPartitions("target", *filter(None, [table.dated_by]))
+        join_null_safe(_with_task(old, shares), keys, on, "left_anti")
+        .unionByName(_with_task(new, shares))
+        .repartitionById(max((own.first_task + own.tasks for own in shares), default=1), "task")
         .select(*table.columns, "target")
+        .sortWithinPartitions("target", *order)
         .write.partitionBy("target")
         .parquet(f"{staging}/rows")
     )
@@ -58,7 +71,7 @@ def stage_patch(
     moves = {}
     written = sorted(folders.matching(spark, f"{staging}/rows", "*/*.parquet"))
     for folder, own in itertools.groupby(written, _folder_of):
-        target = unquote(folder.removeprefix("target=").removesuffix("/"))
+        target = shares[int(folder.removeprefix("target=").removesuffix("/"))].target
         for number, file in enumerate(own):
             beside = _folder_of(target) + file.removeprefix(folder)
             replaces = number == 0 and target.endswith(".parquet")
@@ -68,6 +81,31 @@ def stage_patch(
     return moves | dict(zip(blanks, emptied))
 
 
+def _share_out(counts: Sequence[tuple[str, int]], cores: int) -> list[_Share]:
+    """Pack files of so many rows into tasks. Only a file of over ``ROWS_PER_TASK`` is divided."""
+    capacity = min(ROWS_PER_TASK, sum(rows for _, rows in counts) / cores)
+    shares, last_task, room = [], -1, 0
+    for target, rows in counts:
+        tasks = math.ceil(rows / ROWS_PER_TASK)
+        if rows > room:
+            last_task, room = last_task + tasks, capacity
+        room -= rows
+        shares.append(_Share(target, last_task - tasks + 1, tasks))
+    return shares
+
+
+def _with_task(rows: DataFrame, shares: Sequence[_Share]) -> DataFrame:
+    """Add each row's ``task``, and shorten its ``target`` to that file's place in ``shares``."""
+    schema = "number int, target string, first_task int, tasks int"
+    files = small_frame(rows.sparkSession, [(n, *own) for n, own in enumerate(shares)], schema)
+    task = files["first_task"] + F.pmod("row_index", files["tasks"]).cast("int")
+    return rows.join(F.broadcast(files), "target").select(
+        *[rows[name] for name in rows.drop("target", "row_index").columns],
+        files["number"].alias("target"),
+        task.alias("task"),
+    )
+
+
 def _folder_of(path: str) -> str:
     return path[: path.rfind("/") + 1]
 

@@ -1,6 +1,7 @@
 """Changing stored tables, including across failures."""
 
 import datetime as dt
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -8,7 +9,7 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
-from civitally.storage import folders
+from civitally.storage import folders, patches
 from civitally.storage.scratch import scratch_folder, shared_folder
 from civitally.storage.tables import Table
 from civitally.storage.warehouse import Warehouse
@@ -119,6 +120,27 @@ def test_a_merge_writes_once_and_only_the_files_of_its_keys(filled, monkeypatch)
     assert rows_of(filled.read(EVENTS)) == [*ROWS, (5, JAN_2), (6, JAN_2)]
 
 
+def test_a_merge_divides_a_large_file_among_tasks_even_if_its_rows_are_equal(filled, monkeypatch):
+    monkeypatch.setattr(patches, "ROWS_PER_TASK", 100)
+    equal = [(None, JAN_1)] * 150 + [(7, JAN_2)] * 200
+    filled.append(EVENTS, events(filled, [*equal, (5, JAN_1)]))
+    filled.merge(EVENTS, events(filled, [(5, JAN_2), (6, FEB_1)]), ["id"])
+    assert max(pq.read_metadata(path).num_rows for path in files(filled, "*/*")) <= 100
+    expected = events(filled, [*ROWS, *equal, (5, JAN_2), (6, FEB_1)])
+    assert rows_of(reopened(filled).read(EVENTS)) == rows_of(expected)
+
+
+@pytest.mark.parametrize("scale", [1, 1_000, 100_000])
+def test_a_larger_merge_gets_more_tasks_and_not_larger_ones(scale):
+    counts = [(f"file-{n}", rows * scale) for n, rows in enumerate([3, 400, 1, 1, 90, 700, 2] * 9)]
+    loads = Counter()
+    for (_, rows), share in zip(counts, patches._share_out(counts, cores=4), strict=True):
+        assert (share.tasks == 1) == (rows <= patches.ROWS_PER_TASK)
+        loads.update({share.first_task + n: rows / share.tasks for n in range(share.tasks)})
+    assert sorted(loads) == list(range(len(loads)))
+    assert max(loads.values()) <= patches.ROWS_PER_TASK
+
+
 def test_compaction_leaves_one_file_per_small_month(filled):
     for load in ("first", "second"):
         filled.append(EVENTS, events(filled, ROWS), load)

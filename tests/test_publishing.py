@@ -8,7 +8,7 @@ from civitally import schemas
 from civitally.operators.linkage import link_keyless_rows
 from civitally.plans import deliveries, maintenance, rebuilds, star_schema
 from civitally.queries import publishing
-from civitally.storage import tables
+from civitally.storage import patches, tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.failures import reopened, stopped_at
 from tests.sample_data import (
@@ -45,6 +45,11 @@ def totals(warehouse):
     return dict(rows_of(days, "CAST(target_date AS timestamp_ntz)", "total_requests"))
 
 
+def largest_file(warehouse):
+    files = warehouse.read(tables.REQUESTS).selectExpr("input_file_name() AS file")
+    return max(rows for _, rows in files.groupBy("file").count().collect())
+
+
 def test_only_sound_deliveries_reach_the_marts_despite_a_stop(spark, warehouse):
     def night(first_key, count=4):
         return [raw_row(first_key + n, MAY_2) for n in range(count)]
@@ -88,6 +93,14 @@ def test_a_withdrawal_restores_what_it_must_and_survives_a_stop(spark, warehouse
     assert rows_of(warehouse.read(tables.REQUESTS), "unique_key") == [(1,), (1,), (3,), (None,)]
 
 
+def test_a_restatement_shares_a_busy_month_among_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(patches, "ROWS_PER_TASK", 20)
+    fill(warehouse, [raw_row(key, MAY_1) for key in range(90)])
+    maintenance.restate_marts(warehouse, delivered(spark, [raw_row(1, JUNE_1)]))
+    assert largest_file(warehouse) <= 20
+    assert totals(warehouse) == {MAY_1: 89, JUNE_1: 1}
+
+
 def test_star_ids_are_equal_exactly_when_their_values_are(spark, data, tmp_path):
     folder = write_folder(tmp_path, awkward_tables(), data)
     star = publishing.star_schema_publish(spark, folder)

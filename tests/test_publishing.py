@@ -101,6 +101,16 @@ def test_a_restatement_shares_a_busy_month_among_tasks(spark, warehouse, monkeyp
     assert totals(warehouse) == {MAY_1: 89, JUNE_1: 1}
 
 
+def test_a_withdrawal_shares_a_busy_month_among_tasks(spark, warehouse, monkeypatch):
+    fill(warehouse, [raw_row(key, MAY_1) for key in range(90)])
+    arrivals = delivered(spark, [raw_row(1, MAY_2), raw_row(90, JUNE_1)])
+    maintenance.upsert_requests(warehouse, arrivals)
+    monkeypatch.setattr(patches, "ROWS_PER_TASK", 20)
+    deliveries.withdraw_delivery(warehouse, arrivals, dt.date(2025, 1, 1))
+    assert largest_file(warehouse) <= 20
+    assert totals(warehouse) == {MAY_1: 90}
+
+
 def test_star_ids_are_equal_exactly_when_their_values_are(spark, data, tmp_path):
     folder = write_folder(tmp_path, awkward_tables(), data)
     star = publishing.star_schema_publish(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from civitally.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
+# A hash table cannot spill, so a task gets about this much of a hashed join side at most.
+HASHED_BYTES_PER_TASK = 32 << 20
+
 # A scan tests so many ranges of keys. Fewer would let more rows through, and never lose one.
 _KEY_RANGES = 16
 
@@ -42,6 +46,24 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if size <= limit_bytes else rows
 
 
+def hashed(rows: DataFrame, key: str = "unique_key", size: int | None = None) -> DataFrame:
+    """Mark a stored or materialized join side, with one row per key, to be held in hash tables.
+
+    The other side streams past and is never sorted, so a task's memory does not depend on it.
+    Rows whose ``size`` in bytes is beyond a broadcast are shared among as many tasks as they need.
+    """
+    size = rows.agg(_size_in_memory(rows)).first()[0] if size is None else size
+    if size <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(rows)
+    spark, tasks = rows.sparkSession, math.ceil(size / HASHED_BYTES_PER_TASK)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Adaptive execution may merge tasks down to one per core. Fixing their number prevents that,
+    # but also keeps it from splitting hot keys, so it is done only where it is needed.
+    if tasks > min(partitions, spark.sparkContext.defaultParallelism):
+        rows = rows.repartition(max(tasks, partitions), key)
+    return rows.hint("shuffle_hash")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -52,6 +74,30 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+class KeySet:
+    """The distinct rows of ``keys``, to filter large tables by. Null matches null."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.columns = keys.columns
+        self._keys, self._size = measured(keys.distinct())
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._size <= BROADCAST_LIMIT_BYTES:
+            return join_null_safe(rows, F.broadcast(self._keys), self.columns, how)
+        # Nulls are equal inside structs too, and a struct is one column to partition by.
+        key = F.struct(*self.columns)
+        keys = hashed(self._keys.select(key.alias("right_key")), "right_key", self._size)
+        return rows.join(keys, key == F.col("right_key"), how)
+
+
 def look_up(stored: DataFrame, batch: DataFrame, key: str = "unique_key") -> DataFrame:
     """The rows of a stored table whose integer key occurs in ``batch``.
 
@@ -65,7 +111,7 @@ def look_up(stored: DataFrame, batch: DataFrame, key: str = "unique_key") -> Dat
         return stored.limit(0)
     ranges = _key_ranges(keys, key, middle)
     near = stored.where(" OR ".join(f"{key} >= {a}L AND {key} <= {b}L" for a, b in ranges))
-    return near.join(F.broadcast(keys) if size <= BROADCAST_LIMIT_BYTES else keys, key, "left_semi")
+    return near.join(hashed(keys, key, size), key, "left_semi")
 
 
 def _key_ranges(keys: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civitally import schemas
 from civitally.operators.changes import ARRIVAL_ORDER, first_per_key, last_per_key
-from civitally.operators.joins import anti_join_new_keys, broadcast_if_small, look_up
+from civitally.operators.joins import anti_join_new_keys, hashed, look_up
 from civitally.operators.requests import (
     ClosedRule,
     filter_dated,
@@ -155,18 +155,18 @@ def withdraw_delivery(
     others = {dt.date.fromisoformat(load) for load in warehouse.loads(WITHDRAWN_ARRIVALS)} - {day}
     withdrawn = filter_days(arrivals, arrival_day, [day])
     withdrawn = parse_requests(warehouse.append(WITHDRAWN_ARRIVALS, withdrawn, load_id))
-    keys = broadcast_if_small(filter_keyed(withdrawn).select("unique_key").distinct())
+    keys = materialize(filter_keyed(withdrawn).select("unique_key").distinct())
     merged = materialize(
         parse_requests(filter_other_days(arrivals, arrival_day, others))
-        .join(keys, "unique_key", "left_semi")
+        .join(hashed(keys), "unique_key", "left_semi")
         .select(*ARRIVAL_ORDER, *tables.REQUESTS.columns)
     )
     remaining = materialize(last_per_key(merged.where(arrival_day != day)))
     history = warehouse.read(tables.RAW_REQUESTS) if history is None else history
-    unmatched = broadcast_if_small(keys.join(remaining, "unique_key", "left_anti"))
+    unmatched = materialize(keys.join(remaining, "unique_key", "left_anti"))
     returning = materialize(
         parse_requests(history)
-        .join(unmatched, "unique_key", "left_semi")
+        .join(hashed(unmatched), "unique_key", "left_semi")
         .select(tables.REQUESTS.columns)
         .union(remaining.where(arrival_day < day).select(tables.REQUESTS.columns))
     )

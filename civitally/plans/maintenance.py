@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators import changes, quality
-from civitally.operators.joins import broadcast_if_small, look_up
+from civitally.operators.joins import hashed, look_up
 from civitally.operators.linkage import link_keyless_rows
 from civitally.operators.requests import parse_requests
 from civitally.operators.series import distinct_days
@@ -102,7 +102,7 @@ def restate_marts(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """
     merge = _plan_merge(warehouse, arrivals)
     before = warehouse.read_days(tables.REQUESTS, merge.days)
-    keys = broadcast_if_small(merge.winners.select("unique_key"))
+    keys = hashed(merge.winners.select("unique_key"))
     untouched = before.join(keys, "unique_key", "left_anti")
     after = untouched.unionByName(merge.winners.select(*before.columns))
     moved = warehouse.replace(RESTATED_GROUPS, changes.metric_changes(before, after))

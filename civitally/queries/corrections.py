@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.operators import changes
+from civitally.operators.joins import hashed
 from civitally.operators.requests import parse_requests
 from civitally.plans import maintenance
 from civitally.queries.sql_terms import ARRIVALS, EXPORT, HISTORY, RAW, SERVICE, mean_hours
@@ -45,7 +46,7 @@ def request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         warehouse.read(tables.REQUESTS)
         .select("unique_key", *times, *texts, "response_time_hours")
-        .join(warehouse.read(maintenance.LAST_MERGE), "unique_key", "left")
+        .join(hashed(warehouse.read(maintenance.LAST_MERGE)), "unique_key", "left")
         .fillna("kept", ["merge_action"])
     )
 

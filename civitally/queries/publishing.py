@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civitally.operators.joins import hashed
 from civitally.plans import deliveries, maintenance, nightly, star_schema
 from civitally.queries.sql_terms import ARRIVALS, HISTORY, RAW
 from civitally.queries.warehouse_runs import backfilled_warehouse
@@ -57,13 +59,15 @@ def delivery_rollback(
     nightly.refresh_stale(warehouse)
     history = read_table(spark, data_dir, "raw_requests")
     outcomes = deliveries.withdraw_delivery(warehouse, arrivals, day, history)
+    winners = warehouse.read(maintenance.LAST_MERGE).select("unique_key", "arrival_id")
     restored = outcomes.where("outcome = 'restored'").withColumnRenamed("arrival_id", "earlier_id")
+    # One row per date.
     totals = warehouse.read(tables.DAILY_TOTALS).withColumnRenamed("target_date", "created_date")
     return (
         warehouse.read(tables.REQUESTS)
-        .join(warehouse.read(maintenance.LAST_MERGE), "unique_key", "left")
-        .join(restored, "unique_key", "left")
-        .join(totals, "created_date", "left")
+        .join(hashed(winners), "unique_key", "left")
+        .join(hashed(restored), "unique_key", "left")
+        .join(F.broadcast(totals), "created_date", "left")
         .selectExpr(
             "unique_key",
             "created_at",

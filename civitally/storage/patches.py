@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import join_null_safe
+from civitally.operators.joins import KeySet
 from civitally.storage import folders
 from civitally.storage.scratch import small_frame
 from civitally.storage.tables import NULL_PARTITION, Table
@@ -35,7 +35,7 @@ class _Share(NamedTuple):
 
 
 def stage_patch(
-    table: Table, stored: DataFrame, keys: DataFrame, fresh: DataFrame, staging: str
+    table: Table, stored: DataFrame, keys: KeySet, fresh: DataFrame, staging: str
 ) -> dict[str, str]:
     """Stage files in which ``fresh`` rows replace the ``stored`` rows of ``keys``.
 
@@ -46,7 +46,7 @@ def stage_patch(
     fresh = fresh.select(*[F.col(field.name).cast(field.dataType) for field in stored.schema])
     path = F.substring_index("_metadata.file_path", "/", -len(table.layout) - 1)
     located = stored.select("*", path.alias("target"), "_metadata.file_size", "_metadata.row_index")
-    touched = join_null_safe(located, keys, on, "left_semi").select("file_size", "target")
+    touched = keys.matching(located).select("file_size", "target")
     files = sorted(touched.distinct().collect(), reverse=True)
     hosts = {_folder_of(file): file for size, file in files if size < _SMALL_FILE_BYTES}
 
@@ -59,7 +59,7 @@ def stage_patch(
     counts = sorted(old.unionByName(new).groupBy("target").count().collect())
     shares = _share_out(counts, spark.sparkContext.defaultParallelism)
     (
-        join_null_safe(_with_task(old, shares), keys, on, "left_anti")
+        keys.others(_with_task(old, shares))
         .unionByName(_with_task(new, shares))
         .repartitionById(max((own.first_task + own.tasks for own in shares), default=1), "task")
         .select(*table.columns, "target")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.times import month_start
-from civitally.operators.joins import broadcast_if_small
+from civitally.operators.joins import KeySet
 from civitally.operators.requests import filter_days, filter_other_days
 from civitally.session import prepare
 from civitally.storage import folders
@@ -201,11 +201,11 @@ class Warehouse:
         if table.layout and not self._partitions(table):
             self._overwrite(table, _gathered(table, fresh), "dynamic")
             return
-        keys = broadcast_if_small((rows if keys is None else keys).select(*on).distinct())
+        changing = KeySet((rows if keys is None else keys).select(*on))
         if replaced is not None:
             stored = stored.where(_lies_in(table, _partitions_of(table, replaced)))
         staging = folders.OwnFolder(self.spark, f"{self.root}/staging", table.name)
-        moves = stage_patch(table, stored, keys, fresh, staging.location)
+        moves = stage_patch(table, stored, changing, fresh, staging.location)
         self._commit(table, {"moves": moves}, staging)
 
     def compact(self, table: Table, loads: Collection[str], into: str = BASE_LOAD) -> int:

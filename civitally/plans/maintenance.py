@@ -149,7 +149,8 @@ def _apply_merge(warehouse: Warehouse, merge: _Merge) -> MergeCounts:
         .fillna("inserted"),
     )
     mark_stale(warehouse, merge.days)
-    warehouse.merge(tables.REQUESTS, merge.winners, ["unique_key"], replaced=merge.replaced)
+    # New keys have no rows to take out, so the stored rows are not compared with them again.
+    warehouse.merge(tables.REQUESTS, merge.winners, ["unique_key"], updates, merge.replaced)
 
     done = dict(actions.groupBy("merge_action").count().collect())
     counts = MergeCounts(done.get("inserted", 0), done.get("updated", 0), keyless.count())

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.operators.joins import KeySet
@@ -25,6 +26,8 @@ _SMALL_FILE_BYTES = 32 << 20
 # A task sorts the rows that it writes. Their compressed size says little about what that takes.
 ROWS_PER_TASK = 500_000
 
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+
 
 class _Share(NamedTuple):
     """The consecutive tasks that write the rows of one file."""
@@ -58,15 +61,15 @@ def stage_patch(
     new = fresh.select("*", host.alias("target"), F.xxhash64(*on, *order).alias("row_index"))
     counts = sorted(old.unionByName(new).groupBy("target").count().collect())
     shares = _share_out(counts, spark.sparkContext.defaultParallelism)
-    (
+    patched = (
         keys.others(_with_task(old, shares))
         .unionByName(_with_task(new, shares))
         .repartitionById(max((own.first_task + own.tasks for own in shares), default=1), "task")
         .select(*table.columns, "target")
         .sortWithinPartitions("target", *order)
-        .write.partitionBy("target")
-        .parquet(f"{staging}/rows")
     )
+    with _scan_tasks(spark, math.ceil(sum(rows for _, rows in counts) / ROWS_PER_TASK)):
+        patched.write.partitionBy("target").parquet(f"{staging}/rows")
 
     moves = {}
     written = sorted(folders.matching(spark, f"{staging}/rows", "*/*.parquet"))
@@ -94,6 +97,27 @@ def _share_out(counts: Sequence[tuple[str, int]], cores: int) -> list[_Share]:
     return shares
 
 
+@contextmanager
+def _scan_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have the scans in the block share their files among about so many tasks, or more.
+
+    A task that feeds a wide shuffle buffers all that it reads, and a split of the usual size can
+    hold millions of compressed rows.
+    """
+    usual = spark.conf.get(_SPLIT_SETTING, None)
+    if tasks <= int(usual or spark.sparkContext.defaultParallelism):
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, str(tasks))
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(_SPLIT_SETTING)
+        else:
+            spark.conf.set(_SPLIT_SETTING, usual)
+
+
 def _with_task(rows: DataFrame, shares: Sequence[_Share]) -> DataFrame:
     """Add each row's ``task``, and shorten its ``target`` to that file's place in ``shares``."""
     schema = "number int, target string, first_task int, tasks int"

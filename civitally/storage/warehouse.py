@@ -193,9 +193,10 @@ class Warehouse:
         """Replace the stored rows of some keys by ``rows``.
 
         The keys are those of ``rows``, or those of ``keys`` where some are to end up without
-        any. Only files that hold such a key are rewritten. ``rows`` is read several times, so it
-        should be stored or materialized. A caller that knows where the stored rows of those keys
-        can lie spares all other folders by giving those partition values as ``replaced``.
+        any or are known to be new. Only files that hold such a key are rewritten. ``rows`` is read
+        several times, so it should be stored or materialized. A caller that knows where the stored
+        rows of those keys can lie spares all other folders by giving those partition values as
+        ``replaced``.
         """
         stored, fresh = self.read_with_layout(table), _laid_out(table, rows, BASE_LOAD)
         if table.layout and not self._partitions(table):

@@ -102,7 +102,7 @@ def restate_marts(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """
     merge = _plan_merge(warehouse, arrivals)
     before = warehouse.read_days(tables.REQUESTS, merge.days)
-    keys = hashed(merge.winners.select("unique_key"))
+    keys = hashed(materialize(merge.replaced.select("unique_key").distinct()))
     untouched = before.join(keys, "unique_key", "left_anti")
     after = untouched.unionByName(merge.winners.select(*before.columns))
     moved = warehouse.replace(RESTATED_GROUPS, changes.metric_changes(before, after))

@@ -12,7 +12,7 @@ from civitally.storage import patches, tables
 from tests import plans
 from tests.comparison import rows_of
 from tests.sample_data import raw_row
-from tests.test_publishing import JUNE_1, MAY_1, delivered, fill
+from tests.test_publishing import JUNE_1, MAY_1, delivered, fill, totals
 
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
@@ -69,3 +69,13 @@ def test_many_new_keys_make_no_merge_shuffle_stored_rows_by_key(spark, warehouse
     assert removals and all("BroadcastHashJoin" in step for step in removals), removals
     stored = rows_of(warehouse.read(tables.REQUESTS), "unique_key", "created_at")
     assert stored == [(0, MAY_1), *[(key, JUNE_1) for key in range(1, 10)], (None, MAY_1)]
+
+
+def test_many_new_keys_make_no_restatement_shuffle_stored_rows_by_key(spark, warehouse, removals):
+    fill(warehouse, [raw_row(key, MAY_1) for key in (0, 1, 1, "x")] + [raw_row(1, JUNE_1)])
+    arrivals = delivered(spark, [raw_row(key, JUNE_1) for key in range(1, 10)])
+    moved = maintenance.restate_marts(warehouse, arrivals)
+    assert removals and all("BroadcastHashJoin" in step for step in removals), removals
+    counts = rows_of(moved, "metric_date", "old_requests", "new_requests")
+    assert counts == [(MAY_1.date(), 4, 2), (JUNE_1.date(), 1, 9)]
+    assert totals(warehouse) == {MAY_1: 2, JUNE_1: 9}
